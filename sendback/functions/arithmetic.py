@@ -1,11 +1,18 @@
 """Arithmetic that gives the same result whether or not the session is in ANSI mode."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def literal_map(entries: Mapping) -> Column:
+    """Turn a short Python mapping into a map column."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
 def ratio_or_zero(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Divide, giving 0 where either side is null or the divisor is 0."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -13,11 +13,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def none_of(value: Column, excluded: Iterable) -> Column:
-    """Like SQL's NOT IN, except that a missing value passes."""
-    return value.isNull() | ~value.isin(list(excluded))
-
-
 def is_known() -> Column:
     """True on the labelled lines of a pool."""
     return F.col("known") == 1

@@ -4,8 +4,8 @@ from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+
+from sendback.models.learners import GBTClassifier, RandomForestClassifier, RandomForestRegressor
 
 _MAX_DEPTH = 30
 

@@ -45,7 +45,7 @@ def with_default_ages_imputed(pool: DataFrame, rules: ShopRules = SHOP) -> DataF
     return pool.withColumns({"age": age, "imputed": imputed})
 
 
-def typical_age(pool: DataFrame, rules: ShopRules = SHOP) -> Column:
+def typical_age(pool: DataFrame, rules: ShopRules = SHOP) -> float | None:
     """The median age on labelled lines whose birth date is neither missing nor a default."""
     return overall_median(pool.where(is_known() & ~_lacks_birth_date(rules)), durations.age())
 

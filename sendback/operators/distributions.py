@@ -1,14 +1,15 @@
-"""Histograms and kernel density curves of long tables with a non-null ``value`` column."""
+"""Histograms, and kernel density curves of long tables with a non-null ``value`` column."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendback.functions.arithmetic import clamp
+from sendback.functions.arithmetic import clamp, literal_map
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.quantiles import value_counts
+from sendback.operators.reshaping import to_long
 from sendback.operators.sizing import shuffle_tasks
 
 # Values this close, in bandwidths, are replaced by their mean. That changes a kernel by under
@@ -19,36 +20,42 @@ _CELL_WIDTH = 1 / 256
 _REACH = 6
 
 
-def histograms(values: DataFrame, measure: str, series: str, n_bins: int) -> DataFrame:
-    """Density histograms, one per ``measure`` and ``series``, on bins shared within the measure.
+def histograms(
+    rows: DataFrame, measures: Mapping[str, Column], series: str, n_bins: int
+) -> DataFrame:
+    """Density histograms, one per measure and ``series``, on bins shared within the measure.
 
     Empty bins are listed too. A constant measure has no width to divide and gives no rows.
     """
     if n_bins < 1:
         raise ValueError(f"n_bins must be at least 1, not {n_bins}")
-    extents = values.groupBy(measure).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    low, span = F.col("low"), F.col("high") - F.col("low")
-    own_bin = F.least(F.floor(F.try_divide(n_bins * (F.col("value") - low), span)), F.lit(n_bins - 1))
-    histogram = [measure, series, "low", "high"]
+    values = {name: value.cast("double") for name, value in measures.items()}
+    extents = rows.agg(*(F.struct(F.min(v), F.max(v) - F.min(v)) for v in values.values())).first()
+    lows, spans = (dict(zip(values, part)) for part in zip(*extents))
+    places = {
+        name: F.try_divide(n_bins * (value - lows[name]), F.lit(spans[name]))
+        for name, value in values.items()
+    }
+    low, width = literal_map(lows)[F.col("measure")], literal_map(spans)[F.col("measure")] / n_bins
     n_values = F.coalesce(F.col("counts")[F.col("bin")], F.lit(0))
     return (
-        values.join(F.broadcast(extents), measure)
-        .where(span > 0)
-        .groupBy(*histogram, own_bin.cast("int").alias("bin"))
+        to_long(rows, [series], places, ("measure", "bin"), "int")
+        .where(F.isnotnull("bin"))
+        .groupBy("measure", series, F.least("bin", F.lit(n_bins - 1)).alias("bin"))
         .count()
-        .groupBy(*histogram)
+        .groupBy("measure", series)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
             F.sum("count").alias("total"),
         )
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
         .select(
-            measure,
+            "measure",
             series,
             "bin",
-            (low + F.col("bin") * (span / n_bins)).alias("bin_start"),
+            (low + F.col("bin") * width).alias("bin_start"),
             n_values.alias("n_values"),
-            (n_values / (span / n_bins * F.col("total"))).alias("density"),
+            (n_values / (width * F.col("total"))).alias("density"),
         )
     )
 

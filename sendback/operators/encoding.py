@@ -1,6 +1,6 @@
 """Replace categories by scores learned from the label."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -57,6 +57,12 @@ class Encoding:
         """The score of a level that nothing is known about."""
         return 0.5 if self.method == "mean" else 0.0
 
+    def of_features(self, features: Sequence[str], **thresholds: int) -> "Encoding":
+        """The same recipe for other columns. Each keeps its threshold unless one is named."""
+        own = levels.thresholds_by_feature(self.features, self.thresholds) | thresholds
+        chosen = tuple(own.get(feature, min(own.values())) for feature in features)
+        return replace(self, features=tuple(features), thresholds=chosen)
+
     def fit(self, lines: DataFrame, label: str = LABEL) -> "LevelScores":
         """Score every level. Lines with a null label count only toward the thresholds."""
         counts, (score,) = self._count_and_score(lines, label, [F.lit(True)])
@@ -95,11 +101,15 @@ class Encoding:
         ]
 
     def _merged_counts(self, lines: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-        rare = levels.is_rare(levels.thresholds_by_feature(self.features, self.thresholds))
-        merged = F.when(rare, RARE_LEVEL).otherwise(F.coalesce("level", F.lit(self.null_level)))
+        thresholds = levels.thresholds_by_feature(self.features, self.thresholds)
+        counts = levels.count_levels(lines, self.features, **conditions)
+        counts = counts.withColumn("has_values", F.isnotnull("level"))
+        if max(thresholds.values()) == 1 and self.null_level is None:
+            return counts
+        named = F.coalesce("level", F.lit(self.null_level))
+        merged = F.when(levels.is_rare(thresholds), RARE_LEVEL).otherwise(named)
         return (
-            levels.count_levels(lines, self.features, **conditions)
-            .withColumns({"level": merged, "has_values": F.col("level").isNotNull()})
+            counts.withColumn("level", merged)
             .groupBy(*LEVEL_KEY)
             .agg(F.max("has_values").alias("has_values"), *(F.sum(n).alias(n) for n in conditions))
         )

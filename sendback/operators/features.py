@@ -16,12 +16,25 @@ from sendback.operators import baskets, prices
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.quantiles import overall_median
 from sendback.operators.reshaping import single_precision
+from sendback.operators.sizing import across_cores, measure
 from sendback.operators.trading_days import date_axis, day_numbers, with_day
-from sendback.shop import POOL_KEY, SHOP, ShopRules
+from sendback.shop import LINE_ID, POOL_KEY, SHOP, ShopRules
 from sendback.sources.schemas import KNOWN_LINES
 
 POOL_COLUMNS = ("known", *KNOWN_LINES.names)
 
+# Columns that the statistics behind the features are computed from.
+_STATISTICS_COLUMNS = (
+    *POOL_KEY,
+    "user_id",
+    "item_id",
+    "item_price",
+    "order_date",
+    "delivery_date",
+    "user_dob",
+    "user_reg_date",
+)
+
 # Columns that models see only through the features derived from them.
 _NOT_FOR_MODELS = (
     "known",
@@ -35,11 +48,10 @@ _NOT_FOR_MODELS = (
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """Which price levels to relate prices to, over how many trading days, and for which shop."""
+    """Which price levels to relate prices to, and over how many trading days."""
 
     aggregates: tuple[str, ...] = prices.AGGREGATES
     window: int = prices.ROLLING_DAYS
-    rules: ShopRules = SHOP
 
     def __post_init__(self) -> None:
         prices.check_price_options(self.aggregates, self.window)
@@ -48,7 +60,9 @@ class FeatureOptions:
 DEFAULT_OPTIONS = FeatureOptions()
 
 
-def derive_features(pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+def derive_features(
+    pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS, rules: ShopRules = SHOP
+) -> DataFrame:
     """Add every feature to a cleaned pool. No feature depends on the label or on row order."""
     by_basket, by_item_day, times = call_concurrently(
         pool.sparkSession,
@@ -56,12 +70,16 @@ def derive_features(pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS)
         lambda: _price_lookup(pool, day_numbers(prices.priced(pool)), options),
         lambda: time_columns(pool),
     )
-    lines = with_order_day(join_lookups(pool, by_basket, by_item_day), pool)
-    return _arrange(lines, times, _basket_columns(options), _price_columns(options), options)
+    lines = with_order_day(join_lookups(across_cores(pool, LINE_ID), by_basket, by_item_day), pool)
+    return _arrange(lines, times, _basket_columns(rules), _price_columns(options), rules)
 
 
 def update_features(
-    table: DataFrame, previous: DataFrame, changed: DataFrame, options: FeatureOptions
+    table: DataFrame,
+    previous: DataFrame,
+    changed: DataFrame,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    rules: ShopRules = SHOP,
 ) -> DataFrame:
     """Bring a feature table up to date after some of its lines were replaced.
 
@@ -71,29 +89,36 @@ def update_features(
     appeared or vanished, which shifts the frames of all articles.
     """
     spark = table.sparkSession
-    users, items, old_axis, new_axis = call_concurrently(
+    pool, changed, old_axis = call_concurrently(
         spark,
-        lambda: Lookup.of_keys(changed, ["user_id"]),
-        lambda: Lookup.of_keys(changed, ["item_id"]),
+        lambda: measure(table.select(*_STATISTICS_COLUMNS)).table,
+        lambda: measure(changed.select("user_id", "item_id")).table,
         date_axis(prices.priced(previous)).first,
-        date_axis(prices.priced(table)).first,
     )
-    repriced = join_lookups(table, items, how="left_semi") if old_axis == new_axis else table
+
+    def lines_sharing(key: str) -> DataFrame:
+        return join_lookups(pool, Lookup.of_keys(changed, [key]), how="left_semi")
+
+    def price_lookup() -> Lookup:
+        same_days = date_axis(prices.priced(pool)).first() == old_axis
+        repriced = lines_sharing("item_id") if same_days else pool
+        return _price_lookup(repriced, day_numbers(prices.priced(pool)), options)
+
     by_basket, by_item_day, times = call_concurrently(
         spark,
-        lambda: _basket_lookup(join_lookups(table, users, how="left_semi")),
-        lambda: _price_lookup(repriced, day_numbers(prices.priced(table)), options),
-        lambda: time_columns(table),
+        lambda: _basket_lookup(lines_sharing("user_id")),
+        price_lookup,
+        lambda: time_columns(pool),
     )
-    lines = with_order_day(join_lookups(table.drop("orderday"), by_basket, by_item_day), table)
-    new_basket = F.col("basket_lines").isNotNull()
-    new_price = F.col(f"{options.aggregates[0]}_price").isNotNull() | F.col("item_price").isNull()
+    lines = join_lookups(table.drop("orderday"), by_basket, by_item_day, key_source=pool)
+    new_basket = F.isnotnull("basket_lines")
+    new_price = F.isnotnull(f"{options.aggregates[0]}_price") | F.isnull("item_price")
     return _arrange(
-        lines,
+        with_order_day(lines, pool),
         times,
-        _where_recomputed(new_basket, _basket_columns(options)),
+        _where_recomputed(new_basket, _basket_columns(rules)),
         _where_recomputed(new_price, _price_columns(options)),
-        options,
+        rules,
     )
 
 
@@ -105,11 +130,15 @@ def with_order_day(lines: DataFrame, pool: DataFrame) -> DataFrame:
 def time_columns(pool: DataFrame) -> dict[str, Column]:
     """Age, customer lifetime and delivery time, with the pool's medians for implausible values."""
     age, days = durations.rounded_age(), durations.delivery_days()
-    usual_days = overall_median(pool.where(days >= 0), days)
+    usual_age, usual_days = call_concurrently(
+        pool.sparkSession,
+        lambda: overall_median(pool, age),
+        lambda: overall_median(pool.where(days >= 0), days),
+    )
     return {
-        "age": F.coalesce(age, overall_median(pool, age)),
+        "age": F.coalesce(age.cast("double"), F.lit(usual_age)),
         "clt": durations.customer_lifetime(),
-        "delivery_time": F.when(days < 0, usual_days).otherwise(days),
+        "delivery_time": F.when(days < 0, usual_days).otherwise(days.cast("double")),
     }
 
 
@@ -168,8 +197,8 @@ def _price_lookup(lines: DataFrame, days: DataFrame, options: FeatureOptions) ->
     return Lookup.of(rolling.drop(*daily_levels).join(overall, "item_id"), prices.ITEM_DAY)
 
 
-def _basket_columns(options: FeatureOptions) -> dict[str, Column]:
-    frequency = baskets.relative_purchase_frequency(options.rules)
+def _basket_columns(rules: ShopRules) -> dict[str, Column]:
+    frequency = baskets.relative_purchase_frequency(rules)
     return {"rel_pfreq": frequency, **baskets.basket_flag_columns()}
 
 
@@ -187,10 +216,10 @@ def _arrange(
     times: dict[str, Column],
     basket_columns: dict[str, Column],
     price_columns: dict[str, Column],
-    options: FeatureOptions,
+    rules: ShopRules,
 ) -> DataFrame:
     """Lay out the feature table: source columns first, then the features by theme."""
-    flags = line_flag_columns(options.rules)
+    flags = line_flag_columns(rules)
     features = {
         "dd_null": flags.pop("dd_null"),
         "dd_1994": flags.pop("dd_1994"),
@@ -198,7 +227,7 @@ def _arrange(
         **times,
         **basket_columns,
         **flags,
-        **indicator_columns("user_title", options.rules.titles, "title"),
+        **indicator_columns("user_title", rules.titles, "title"),
         **price_columns,
     }
     return lines.select(*POOL_COLUMNS, *(value.alias(name) for name, value in features.items()))

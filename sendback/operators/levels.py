@@ -5,15 +5,15 @@ data, so these tables stay distributed.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendback.functions.arithmetic import literal_map
 from sendback.functions.flags import flag
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.reshaping import to_long
-from sendback.operators.sizing import row_bytes, small_table_bytes
+from sendback.operators.sizing import measure_parts
 from sendback.shop import LINE_ID
 from sendback.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def thresholds_by_feature(
 
 def is_rare(thresholds: Mapping[str, int]) -> Column:
     """True on rows of ``count_levels`` below their feature's threshold. Null is never rare."""
-    threshold = F.create_map(*map(F.lit, chain(*thresholds.items())))[F.col("feature")]
+    threshold = literal_map(thresholds)[F.col("feature")]
     return F.col("level").isNotNull() & (F.col("n_lines") < threshold)
 
 
@@ -78,26 +78,23 @@ def look_up_levels(
     """Copy ``column`` of a stored level table to the lines, as ``outputs[feature]`` per feature.
 
     Each feature's part is measured on its own, so that colours are broadcast even where
-    customers have to be shuffled.
+    customers have to be shuffled. Levels are cast back to the feature's type, as numbers join
+    faster than text.
     """
     table = table.select(*LEVEL_KEY, column)
-    sizes = dict(table.groupBy("feature").agg(F.sum(row_bytes(table.drop("feature")))).collect())
-    limit = small_table_bytes(lines.sparkSession)
-    keys = {feature: f"_level_of_{feature}" for feature in outputs}
+    sizes = measure_parts(table, "feature")
     lookups = [
         Lookup(
             table.where(F.col("feature") == feature).select(
-                F.col("level").alias(key), F.col(column).alias(outputs[feature])
+                F.col("level").try_cast(lines.schema[feature].dataType).alias(feature),
+                F.col(column).alias(output),
             ),
-            [key],
-            small=sizes.get(feature, 0) <= limit,
+            [feature],
+            sizes[feature],
         )
-        for feature, key in keys.items()
+        for feature, output in outputs.items()
     ]
-    as_text = {key: F.col(feature).cast("string") for feature, key in keys.items()}
-    key_source = (lines if key_source is None else key_source).withColumns(as_text)
-    keyed = lines.withColumns(as_text)
-    return join_lookups(keyed, *lookups, spread_by=row_id, key_source=key_source).drop(*as_text)
+    return join_lookups(lines, *lookups, spread_by=row_id, key_source=key_source)
 
 
 def collapse_rare(
@@ -135,7 +132,7 @@ def with_indicator_rows(
     lines: DataFrame, column: str, names: Mapping[str, str], level_column: str
 ) -> DataFrame:
     """One-hot encode in long form: a row per line and level, with ``column_name`` and ``flag``."""
-    entries = F.create_map(*map(F.lit, chain(*names.items()))).cast("map<string, string>")
+    entries = literal_map(names).cast("map<string, string>")
     return lines.select("*", F.explode(entries).alias(level_column, "column_name")).withColumn(
         "flag", flag(F.col(column) == F.col(level_column))
     )

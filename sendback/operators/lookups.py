@@ -2,33 +2,54 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendback.operators.sizing import measure, piece_count
+from sendback.operators.sizing import measure, piece_count, shuffle_tasks, small_table_bytes
 from sendback.shop import LINE_ID
 
+# Spark applies its broadcast threshold to compressed files; rows in memory may take this many
+# times as much.
+_IN_MEMORY_FACTOR = 4
+
+# Keys are counted in hash buckets, so many that few cold keys share a bucket with a hot one.
+_BUCKETS_PER_PIECE = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and whether it was found small enough to broadcast."""
+    """A table with one row per key, and its measured size."""
 
     table: DataFrame
     keys: Sequence[str]
-    small: bool
+    n_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Measure ``table`` and wrap it."""
         sized = measure(table)
-        return cls(sized.table, keys, sized.small)
+        return cls(sized.table, keys, sized.n_bytes)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Wrap the distinct keys of ``rows``, for semi and anti joins."""
         return cls.of(rows.select(*keys).distinct(), keys)
 
+    @cached_property
+    def strategy(self) -> str:
+        """The cheapest join that the size allows, as a Spark hint.
+
+        A table that fits in memory is broadcast. If only each task's share of it fits, both sides
+        are shuffled. Beyond that they are also sorted, which can spill to disk.
+        """
+        spark = self.table.sparkSession
+        limit = _IN_MEMORY_FACTOR * small_table_bytes(spark)
+        if self.n_bytes <= limit:
+            return "broadcast"
+        return "shuffle_hash" if self.n_bytes / shuffle_tasks(spark) <= limit else "merge"
+
 
 def join_lookups(
     rows: DataFrame,
@@ -39,53 +60,48 @@ def join_lookups(
 ) -> DataFrame:
     """Join each lookup to ``rows`` as a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
-    Small lookups are broadcast, after all shuffles so that their columns are not carried through
-    them. Large ones are shuffled, and the rows of each hot key are spread over several tasks by
-    their ``spread_by`` value, which should tell them apart. A key that includes it is never hot.
-    Hot keys are counted on ``key_source``, if there is a cheaper way to the keys of ``rows``.
+    Broadcast joins come last, so that their columns are not carried through any shuffle. In a
+    shuffled join, the rows of each hot key are spread over several tasks by their ``spread_by``
+    value, which should tell them apart; a key that includes that column is never hot. Hot keys
+    are counted on ``key_source``, if there is a cheaper way to the keys of ``rows``.
     """
     joined, key_source = rows, rows if key_source is None else key_source
-    for lookup in sorted(lookups, key=lambda lookup: lookup.small):
-        if lookup.small:
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
-        elif spread_by in lookup.keys:
-            joined = joined.join(lookup.table.hint("merge"), list(lookup.keys), how)
+    for lookup in sorted(lookups, key=lambda lookup: lookup.strategy == "broadcast"):
+        if lookup.strategy == "broadcast" or spread_by in lookup.keys:
+            joined = joined.join(lookup.table.hint(lookup.strategy), list(lookup.keys), how)
         else:
-            hot_keys = _hot_keys(key_source, lookup.keys)
-            joined = _salted_join(joined, lookup, hot_keys, how, spread_by)
+            joined = _salted_join(joined, lookup, how, spread_by, key_source)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that overflow one piece of ``rows``, with the pieces that each needs.
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, how: str, spread_by: str, key_source: DataFrame
+) -> DataFrame:
+    """Give each row of a hot key one of several salts, and repeat its lookup row for all of them.
 
-    Fewer than ``piece_count`` keys can do so, however long the table is.
+    Salts come from hashes, not random numbers, so a retried task sends each row the same way.
     """
-    piece_rows = rows.agg(F.count("*") / piece_count(rows.sparkSession) + 1).scalar()
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .select("_key_hash", F.ceil(F.col("count") / piece_rows).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
+    bucket = F.pmod(key_hash, F.lit(_BUCKETS_PER_PIECE * piece_count(rows.sparkSession)))
+    hot_buckets = F.broadcast(_hot_buckets(key_source, bucket))
+    n_salts = F.coalesce(F.col("_n_salts"), F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_bucket", bucket).join(hot_buckets, "_bucket", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, how: str, spread_by: str
-) -> DataFrame:
-    # Salts come from hashes, not random numbers, so a retried task sends each row the same way.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    rows, table = (
-        side.withColumn("_key_hash", key_hash)
-        .join(F.broadcast(hot_keys), "_key_hash", "left")
-        .withColumn("_salt", salt)
-        .drop("_key_hash", "_salts")
-        for side, salt in (
-            (rows, F.pmod(F.xxhash64(spread_by), salts)),
-            (lookup.table, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
-    )
-    # The hint stops Spark from broadcasting a table that is small only while compressed.
-    return rows.join(table.hint("merge"), [*lookup.keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    repeated = salted(lookup.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(repeated.hint(lookup.strategy), [*lookup.keys, "_salt"], how).drop("_salt")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets that overflow one piece of ``rows``, with the number of pieces each needs.
+
+    Fewer than ``piece_count`` buckets can do so, however long the table is.
+    """
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    piece_rows = counts.agg(F.sum("count") / piece_count(rows.sparkSession) + 1).scalar()
+    n_salts = F.ceil(F.col("count") / piece_rows)
+    return counts.select("_bucket", n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)

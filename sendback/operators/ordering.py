@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import ColumnOrName
-from sendback.operators.sizing import measure, piece_count
+from sendback.operators.sizing import measure, piece_count, small_table_bytes
 
 
 def running_totals(
@@ -25,7 +25,7 @@ def running_totals(
     """
     groups = list(by) or ["_everything"]
     sized = measure(rows if by else rows.withColumn("_everything", F.lit(0)))
-    if sized.small:
+    if sized.n_bytes <= small_table_bytes(rows.sparkSession):
         totals = _window_totals(sized.table, groups, order, amounts)
     else:
         sliced = _with_slices(sized.table, groups, order, sized.n_rows)
@@ -92,7 +92,7 @@ def _with_slices(
     its values are. The choice of cuts affects only the balance of the work, never the result.
     """
     n_pieces = piece_count(rows.sparkSession)
-    max_cuts = 2 * n_pieces
+    max_cuts = 2 * n_pieces - 1
     keyed = rows.withColumns({"_group": F.struct(*by), "_key": F.struct(*order)})
     draw = F.xxhash64("_group", "_key")
     cuts = (

@@ -53,6 +53,6 @@ def five_numbers() -> tuple[Column, ...]:
     return F.min("value"), quantile(0.25), quantile(0.5), quantile(0.75), F.max("value")
 
 
-def overall_median(rows: DataFrame, value: Column) -> Column:
-    """The exact median of ``value`` over all rows, as a scalar subquery; null without values."""
-    return accumulate(value_counts(rows, [], value), []).agg(quantile(0.5)).scalar()
+def overall_median(rows: DataFrame, value: Column) -> float | None:
+    """Compute the exact median of ``value`` over all rows; ``None`` without values."""
+    return accumulate(value_counts(rows, [], value), []).agg(quantile(0.5)).first()[0]

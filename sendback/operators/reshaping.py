@@ -57,9 +57,3 @@ def single_precision(table: DataFrame) -> DataFrame:
 def fill_missing(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls in numeric and text columns by the missing-value marker."""
     return table.fillna(MISSING, subset=list(columns)).fillna(str(MISSING), subset=list(columns))
-
-
-def columns_between(table: DataFrame, first: str, last: str) -> list[str]:
-    """Name the columns from ``first`` to ``last``, both included."""
-    columns = table.columns
-    return columns[columns.index(first) : columns.index(last) + 1]

@@ -1,9 +1,11 @@
-"""Decide whether a summary table is small, before choosing how to join or rank it.
+"""Find out how big a table is before choosing how to join or rank it.
 
-"Small" means within the session's ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1
-makes every table large, which forces the plans meant for big data.
+All limits follow the session's ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1 makes
+every table count as large, which forces the plans meant for big data.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +18,22 @@ from sendback.sources.scratch import materialize
 _WORD_BYTES = 8
 
 # Work is cut finer than the shuffle, so that hashing the pieces to tasks evens out.
-_PIECES_PER_TASK = 16
+_PIECES_PER_TASK = 8
+
+# The least amount of compressed input that is worth a task of its own.
+_MIN_TASK_BYTES = 128 * 1024
 
 
 class Sized(NamedTuple):
-    """A table and what is known of its size. A large one is stored and its rows are counted."""
+    """A table and its size. Only a table that had to be stored has its rows counted."""
 
     table: DataFrame
-    small: bool
+    n_bytes: int
     n_rows: int | None = None
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """Return the size up to which a table may be broadcast or sorted by a single task."""
+    """Return the size up to which a table is small: one task can hold and sort it with ease."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -42,8 +47,38 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_TASK * shuffle_tasks(spark)
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of scalars, strings and numeric arrays takes, uncompressed."""
+def measure(summary: DataFrame) -> Sized:
+    """Size a table that is no longer than its inputs.
+
+    A summary of small inputs is small and stays lazy. Any other is computed once into the shared
+    checkpoint folder, and its uncompressed rows are measured there.
+    """
+    input_bytes = _largest_input_bytes(summary)
+    if input_bytes <= small_table_bytes(summary.sparkSession):
+        return Sized(summary, input_bytes)
+    stored = materialize(summary)
+    return Sized(stored, *stored.agg(sum_or_zero(_row_bytes(stored)), F.count("*")).first())
+
+
+def measure_parts(stored: DataFrame, by: str) -> Mapping[str, int]:
+    """Size the part of a stored table that belongs to each of the few values of a column."""
+    input_bytes = _largest_input_bytes(stored)
+    if input_bytes <= small_table_bytes(stored.sparkSession):
+        return defaultdict(lambda: input_bytes)
+    return defaultdict(int, stored.groupBy(by).agg(F.sum(_row_bytes(stored.drop(by)))).collect())
+
+
+def across_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Deal a small input, which one task would read, to several before costly work on each row."""
+    spark, input_bytes = rows.sparkSession, _largest_input_bytes(rows)
+    n_tasks = min(spark.sparkContext.defaultParallelism, input_bytes // _MIN_TASK_BYTES)
+    if input_bytes > small_table_bytes(spark) or n_tasks < 2:
+        return rows
+    return rows.repartition(n_tasks, *spread_by)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of scalars, strings and numeric arrays takes."""
     size = F.lit(_WORD_BYTES * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, StringType):
@@ -53,20 +88,6 @@ def row_bytes(table: DataFrame) -> Column:
     return size
 
 
-def measure(summary: DataFrame) -> Sized:
-    """Find out whether a table that is no longer than its inputs is small.
-
-    A summary of small inputs is small and stays lazy. Any other is computed once into the shared
-    checkpoint folder and measured there.
-    """
-    limit = small_table_bytes(summary.sparkSession)
-    if _largest_input_bytes(summary) <= limit:
-        return Sized(summary, small=True)
-    stored = materialize(summary)
-    n_rows, n_bytes = stored.agg(F.count("*"), sum_or_zero(row_bytes(stored))).first()
-    return Sized(stored, small=n_bytes <= limit, n_rows=n_rows)
-
-
 def _largest_input_bytes(table: DataFrame) -> int:
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

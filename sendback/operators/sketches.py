@@ -11,8 +11,8 @@ from sendback.operators.reshaping import SCOPES, complete, to_long, with_scopes
 # 2**16 HyperLogLog registers give a standard error of 0.4%.
 _REGISTER_BITS = 16
 
-# Quantile sketches misplace a rank by at most one part in this many.
-_RANK_ACCURACY = 5_000
+# A KLL sketch of this size misplaces a rank by less than 0.02% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def estimate_levels(pool: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -57,12 +57,22 @@ def estimate_overlap(pool: DataFrame, features: Sequence[str]) -> DataFrame:
 def estimate_quartiles(pool: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Estimate the quartiles of each measure per scope. Every estimate is a value that occurs."""
     quartiles = (1, 2, 3)
+    per_input = (
+        to_long(pool, ["known"], measures)
+        .where(F.isnotnull("value"))
+        .groupBy("known", "measure")
+        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    ranks = F.lit([quartile / 4 for quartile in quartiles])
     estimates = (
-        with_scopes(to_long(pool, ["known"], measures))
+        with_scopes(per_input)
         .groupBy("scope", "measure")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", [q / 4 for q in quartiles], _RANK_ACCURACY).alias("values"),
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(
+            "scope",
+            "measure",
+            F.kll_sketch_get_n_double("sketch").alias("n_values"),
+            F.kll_sketch_get_quantile_double("sketch", ranks).alias("values"),
         )
     )
     return (

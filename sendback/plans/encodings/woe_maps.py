@@ -11,7 +11,7 @@ from sendback.operators.levels import LEVEL_KEY
 from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.shop import CATEGORIES
 from sendback.sources.scratch import scratch_path
-from sendback.sources.tables import Source, read_table, write_table
+from sendback.sources.tables import Source, read_table, rules_of, write_table
 from sendback.sources.versions import current_version, new_version
 
 _COUNTS_SCHEMA = "feature string, level string, n_lines bigint, n_returned bigint"
@@ -23,7 +23,7 @@ def woe_map(spark: SparkSession, source: Source, output: str | None = None) -> D
     Writes the ``map``, and the ``counts`` from which it can be brought up to date.
     """
     with new_version(spark, output) as folder:
-        return _store(_count(read_table(spark, source, "known_lines")), folder)
+        return _store(_count(read_table(spark, source, "known_lines"), source), folder)
 
 
 def load_woe_map(spark: SparkSession, output: str) -> LevelScores:
@@ -49,8 +49,8 @@ def update_woe_map(spark: SparkSession, source: Source, output: str) -> DataFram
         counts = (
             spark.read.schema(_COUNTS_SCHEMA)
             .parquet(f"{previous}/counts")
-            .union(changes.negated(_count(before), LEVEL_KEY))
-            .union(_count(changes.labelled_lines(messages.new)))
+            .union(changes.negated(_count(before, source), LEVEL_KEY))
+            .union(_count(changes.labelled_lines(messages.new), source))
         )
         new_map = _store(changes.summed(counts, LEVEL_KEY).where(F.col("n_lines") > 0), folder)
     old_map = _read_map(spark, previous).select(*LEVEL_KEY, F.col("woe").alias("old_woe"))
@@ -64,8 +64,8 @@ def refresh_woe_map(spark: SparkSession, source: Source, output: str | None = No
     return update_woe_map(spark, source, output)
 
 
-def _count(lines: DataFrame) -> DataFrame:
-    return information.outcome_counts(align_ids(lines), CATEGORIES)
+def _count(lines: DataFrame, source: Source) -> DataFrame:
+    return information.outcome_counts(align_ids(lines, rules_of(source)), CATEGORIES)
 
 
 def _store(counts: DataFrame, folder: str) -> DataFrame:

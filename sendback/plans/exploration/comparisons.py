@@ -1,6 +1,6 @@
 """Whether the lines to be scored look like the lines that the models learn from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.functions import durations
@@ -10,7 +10,7 @@ from sendback.operators.prices import ROLLING_DAYS
 from sendback.operators.reshaping import to_long
 from sendback.plans.lines import read_pool, read_raw_pool
 from sendback.shop import ID_CATEGORIES
-from sendback.sources.tables import Source
+from sendback.sources.tables import Source, rules_of
 
 
 def daily_series(spark: SparkSession, source: Source, window: int = ROLLING_DAYS) -> DataFrame:
@@ -20,12 +20,14 @@ def daily_series(spark: SparkSession, source: Source, window: int = ROLLING_DAYS
 
 def histogram_compare(spark: SparkSession, source: Source, n_bins: int = 50) -> DataFrame:
     """Compare price, ids, age and customer lifetime between the inputs on shared bins."""
-    return distributions.histograms(_compared_values(spark, source), "measure", "known", n_bins)
+    pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
+    return distributions.histograms(pool, _compared_measures(), "known", n_bins)
 
 
 def density_compare(spark: SparkSession, source: Source, n_points: int = 200) -> DataFrame:
     """Compare price, ids, age and customer lifetime between the inputs as smooth curves."""
-    values = _compared_values(spark, source)
+    pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
+    values = to_long(pool, ["known"], _compared_measures()).where(F.isnotnull("value"))
     return distributions.densities_on_shared_grid(values, "measure", "known", n_points).select(
         "measure",
         "known",
@@ -82,8 +84,6 @@ def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.estimate_overlap(read_pool(spark, source), ID_CATEGORIES)
 
 
-def _compared_values(spark: SparkSession, source: Source) -> DataFrame:
-    pool = with_default_ages_imputed(read_pool(spark, source))
+def _compared_measures() -> dict[str, Column]:
     measures = {name: F.col(name) for name in ("item_price", *ID_CATEGORIES, "age")}
-    measures["clt"] = durations.customer_lifetime()
-    return to_long(pool, ["known"], measures).dropna(subset="value")
+    return measures | {"clt": durations.customer_lifetime()}

@@ -8,8 +8,7 @@ from sendback.operators import baskets, cohorts
 from sendback.operators.cleaning import stack
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.plans.lines import read_known, read_pool
-from sendback.shop import SHOP, ShopRules
-from sendback.sources.tables import Source, read_table
+from sendback.sources.tables import Source, read_table, rules_of
 
 
 def return_rate_by_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,9 +40,9 @@ def top_customer_history(spark: SparkSession, source: Source) -> DataFrame:
     return cohorts.customer_history(pool, leader.user_id if leader else None)
 
 
-def flag_return_rates(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def flag_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Check each derived flag against the label: how many lines it marks, and how they differ."""
-    pool = read_pool(spark, source, rules)
+    pool = read_pool(spark, source)
     summary = pool.groupBy(*baskets.BASKET_KEY).agg(*baskets.basket_size_and_top_price())
     known = join_lookups(pool.where(is_known()), Lookup.of(summary, baskets.BASKET_KEY))
-    return cohorts.rates_by_flag(known, line_flag_columns(rules) | baskets.basket_flag_columns())
+    return cohorts.rates_by_flag(known, line_flag_columns(rules_of(source)) | baskets.basket_flag_columns())

@@ -1,9 +1,11 @@
 """The first look at a new delivery of data: all main reports and their headline figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendback.concurrency import map_concurrently
+from sendback.concurrency import call_concurrently, map_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import flag, is_delivered, is_known
 from sendback.operators.cleaning import typical_age
@@ -11,8 +13,8 @@ from sendback.operators.reshaping import to_long
 from sendback.plans.encodings import evidence
 from sendback.plans.exploration import comparisons, customers, profiles
 from sendback.plans.lines import read_pool
-from sendback.shop import LABEL, SHOP
-from sendback.sources.tables import Source, write_table
+from sendback.shop import LABEL, ShopRules
+from sendback.sources.tables import Source, rules_of, write_table
 from sendback.sources.versions import new_version
 
 REPORTS = (
@@ -39,27 +41,28 @@ def explore_order_lines(
 ) -> DataFrame:
     """Write every main report under its own name, and return the headline ``findings``."""
     with new_version(spark, output) as folder:
-        tables = map_concurrently(
+
+        def write(report: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
+            return write_table(report(spark, source), f"{folder}/{report.__name__}")
+
+        tables, headlines = call_concurrently(
             spark,
-            lambda report: write_table(report(spark, source), f"{folder}/{report.__name__}"),
-            REPORTS,
+            lambda: map_concurrently(spark, write, REPORTS),
+            lambda: _headline_figures(read_pool(spark, source), rules_of(source)),
         )
         written = dict(zip(REPORTS, tables))
-        overlap = written[comparisons.key_overlap].where(F.col("feature") == "user_id")
-        ivs = written[evidence.information_value]
-        findings = (
-            _headline_figures(read_pool(spark, source))
-            .union(overlap.select(F.lit("user_overlap"), "overlap_share"))
-            .union(ivs.select(F.concat(F.lit("iv_"), "feature"), "iv"))
-        )
+        users = written[comparisons.key_overlap].where(F.col("feature") == "user_id")
+        overlap = users.select(F.lit("user_overlap"), "overlap_share")
+        ivs = written[evidence.information_value].select(F.concat(F.lit("iv_"), "feature"), "iv")
+        findings = headlines.union(overlap).union(ivs)
         return write_table(findings, f"{folder}/findings")
 
 
-def _headline_figures(pool: DataFrame) -> DataFrame:
+def _headline_figures(pool: DataFrame, rules: ShopRules) -> DataFrame:
     segments = {
         "undelivered": ~is_delivered(),
-        "default_delivery": F.col("delivery_date") == SHOP.placeholder_delivery_date,
-        "sale": F.col("order_date").between(*SHOP.summer_sale),
+        "default_delivery": F.col("delivery_date") == rules.placeholder_delivery_date,
+        "sale": F.col("order_date").between(*rules.summer_sale),
     }
     labelled = {
         "known_count": F.count("*"),
@@ -72,5 +75,5 @@ def _headline_figures(pool: DataFrame) -> DataFrame:
     summary = pool.where(is_known()).agg(*(value.alias(name) for name, value in labelled.items()))
     figures = {name: F.col(name) for name in labelled}
     figures["unknown_count"] = pool.where(~is_known()).agg(F.count("*")).scalar()
-    figures["median_age"] = typical_age(pool)
+    figures["median_age"] = F.lit(typical_age(pool, rules))
     return to_long(summary, [], figures, _FINDING)

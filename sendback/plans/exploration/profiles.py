@@ -12,8 +12,8 @@ from sendback.operators.ordering import rank_report, with_rank
 from sendback.operators.quantiles import accumulate, value_counts
 from sendback.operators.reshaping import complete
 from sendback.plans.lines import read_known, read_pool, read_raw_pool
-from sendback.shop import CATEGORIES, LABEL, SHOP, ShopRules
-from sendback.sources.tables import Source
+from sendback.shop import CATEGORIES, LABEL
+from sendback.sources.tables import Source, rules_of
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,12 +32,12 @@ def approx_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.estimate_quartiles(read_raw_pool(spark, source), _raw_measures())
 
 
-def quality_violations(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def quality_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Count the lines of each input that break each data-quality rule."""
     price = F.col("item_price")
     violations = {
         "dob_missing": F.isnull("user_dob"),
-        "dob_default": F.col("user_dob").isin(list(rules.default_birth_dates)),
+        "dob_default": F.col("user_dob").isin(list(rules_of(source).default_birth_dates)),
         "delivery_missing": ~is_delivered(),
         "delivered_before_order": durations.delivery_days() < 0,
         "registered_after_order": durations.tenure_days() < 0,

@@ -22,10 +22,10 @@ from sendback.operators.information import CORRECTION
 from sendback.plans.features.line_features import stack_order_lines
 from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.plans.lines import read_pool
-from sendback.shop import CATEGORIES, SCORED_CATEGORIES, SHOP, ShopRules
+from sendback.shop import CATEGORIES, SCORED_CATEGORIES
 from sendback.sources import files
 from sendback.sources.scratch import scratch_path
-from sendback.sources.tables import Source, write_table
+from sendback.sources.tables import Source, rules_of, write_table
 from sendback.sources.versions import current_version, new_version
 
 # Customers with fewer than five lines share one score, which keeps that score from overfitting.
@@ -80,11 +80,11 @@ def write_feature_tables(
     """
     if encoding and not set(encoding.features) <= set(CATEGORIES):
         raise ValueError(f"only {CATEGORIES} can be encoded, not {encoding.features}")
-    pool = stack_order_lines(spark, source, options.rules)
+    pool, rules = stack_order_lines(spark, source), rules_of(source)
     if encoding is None:
-        return _store(derive_features(pool, options), folder, options)
+        return _store(derive_features(pool, options, rules), folder, options)
     features, scores = call_concurrently(
-        spark, lambda: derive_features(pool, options), lambda: encoding.fit(pool)
+        spark, lambda: derive_features(pool, options, rules), lambda: encoding.fit(pool)
     )
     encoded = scores.transform(features, counted=True, relabel=True, key_source=pool)
     return _store(encoded, folder, options, SCORED_CATEGORIES)
@@ -127,27 +127,27 @@ def build_basic_features(spark: SparkSession, source: Source) -> DataFrame:
     return derive_basic_features(read_pool(spark, source))
 
 
-def update_feature_tables(
-    spark: SparkSession, source: Source, output: str, rules: ShopRules = SHOP
-) -> DataFrame:
+def update_feature_tables(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Apply the change feed to the unencoded tables under ``output``; return the new full table.
 
     Only the stored tables and the feed are read. Messages that were applied before, or are older
     than one that was, change nothing.
     """
-    root = variant_root(output)
+    root, rules = variant_root(output), rules_of(source)
     previous = current_version(spark, root)
     built_with = files.read_json(spark, f"{previous}/options.json")
-    options = FeatureOptions(tuple(built_with["aggregates"]), built_with["window"], rules)
+    options = FeatureOptions(tuple(built_with["aggregates"]), built_with["window"])
     before = spark.read.parquet(f"{previous}/full")
     known, unknown = (before.where(side).drop("known") for side in (is_known(), ~is_known()))
     with new_version(spark, root) as folder:
         messages = record_new_messages(spark, source, previous, folder).new
         replaced, untouched = changes.split_by_mention(known, messages)
-        written = blank_placeholder_births(align_ids(changes.labelled_lines(messages), rules), rules)
+        aligned = align_ids(changes.labelled_lines(messages), rules)
+        written = blank_placeholder_births(aligned, rules)
         after = stack(untouched.unionByName(written, allowMissingColumns=True), unknown)
         changed = written.union(replaced.select(*written.columns))
-        return _store(update_features(after, before, changed, options), folder, options).full
+        updated = update_features(after, before, changed, options, rules)
+        return _store(updated, folder, options).full
 
 
 def refresh_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -10,18 +10,18 @@ from sendback.operators.features import time_columns, with_order_day
 from sendback.operators.levels import indicator_levels, with_indicator_rows
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.plans.lines import read_pool
-from sendback.shop import POOL_KEY, SHOP, ShopRules
-from sendback.sources.tables import Source
+from sendback.shop import POOL_KEY
+from sendback.sources.tables import Source, rules_of
 
 
-def stack_order_lines(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def stack_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Pool both inputs with catalogue ids and without placeholder birth dates."""
-    return blank_placeholder_births(read_pool(spark, source, rules), rules)
+    return blank_placeholder_births(read_pool(spark, source), rules_of(source))
 
 
-def line_flags(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def line_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Flag odd deliveries, unsized articles, the summer sale and telling colours on every line."""
-    return _per_line(read_pool(spark, source, rules), line_flag_columns(rules))
+    return _per_line(read_pool(spark, source), line_flag_columns(rules_of(source)))
 
 
 def title_one_hot(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,24 +41,24 @@ def title_indicators(spark: SparkSession, source: Source) -> DataFrame:
     return _per_line(pool, indicator_columns("user_title", titles, "title"))
 
 
-def time_features(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def time_features(spark: SparkSession, source: Source) -> DataFrame:
     """Derive day number, age, customer lifetime and delivery time, imputing by pooled medians."""
-    pool = stack_order_lines(spark, source, rules)
+    pool = stack_order_lines(spark, source)
     columns = {"orderday": F.col("orderday"), **time_columns(pool)}
     return _per_line(with_order_day(pool, pool), columns)
 
 
-def impute_default_ages(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def impute_default_ages(spark: SparkSession, source: Source) -> DataFrame:
     """Give lines with a missing or default birth date the median age of the labelled lines."""
-    pool = with_default_ages_imputed(read_pool(spark, source, rules), rules)
+    pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
     return pool.select(*POOL_KEY, "age", "imputed")
 
 
-def purchase_frequency(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def purchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Number each customer's baskets, and relate that to the days the customer was observed."""
-    pool = read_pool(spark, source, rules)
+    pool = read_pool(spark, source)
     lines = join_lookups(pool, Lookup.of(baskets.summarize_baskets(pool), baskets.BASKET_KEY))
-    frequency = baskets.relative_purchase_frequency(rules)
+    frequency = baskets.relative_purchase_frequency(rules_of(source))
     return lines.select(*POOL_KEY, "basket_no", frequency.alias("rel_pfreq"))
 
 

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sendback.operators.cleaning import align_ids, stack
-from sendback.shop import SHOP, ShopRules
-from sendback.sources.tables import Source, read_table
+from sendback.sources.tables import Source, read_table, rules_of
 
 
-def read_known(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def read_known(spark: SparkSession, source: Source) -> DataFrame:
     """The labelled lines, with catalogue ids."""
-    return align_ids(read_table(spark, source, "known_lines"), rules)
+    return align_ids(read_table(spark, source, "known_lines"), rules_of(source))
 
 
-def read_pool(spark: SparkSession, source: Source, rules: ShopRules = SHOP) -> DataFrame:
+def read_pool(spark: SparkSession, source: Source) -> DataFrame:
     """Both inputs under a ``known`` tag, with catalogue ids and otherwise uncleaned."""
-    return stack(read_known(spark, source, rules), read_table(spark, source, "unknown_lines"))
+    return stack(read_known(spark, source), read_table(spark, source, "unknown_lines"))
 
 
 def read_raw_pool(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
+from sendback.shop import SHOP, ShopRules
 from sendback.sources import schemas
 
 # RFC 4180 with a header line; text is kept exactly as written.
@@ -22,7 +23,7 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the input tables lie.
+    """Where the input tables lie, and the ``rules`` of the shop they come from.
 
     A table without a path of its own is looked for at ``<folder>/<table>.parquet``. A path that
     ends in ``.csv`` is read as CSV, any other as Parquet; either may be a file or a folder.
@@ -34,11 +35,17 @@ class Inputs:
     line_updates: str | None = None
     export_lines: str | None = None
     past_scores: str | None = None
+    rules: ShopRules = SHOP
 
 
 Source = str | Inputs
 
 
+def rules_of(source: Source) -> ShopRules:
+    """Return the shop rules that apply to a data folder or to explicit ``Inputs``."""
+    return source.rules if isinstance(source, Inputs) else SHOP
+
+
 def table_path(source: Source, table: str) -> str:
     """Return the path of an input table, given a data folder or explicit ``Inputs``."""
     inputs = source if isinstance(source, Inputs) else Inputs(folder=str(source))
@@ -95,4 +102,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """Turn a few Python rows into a table that needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

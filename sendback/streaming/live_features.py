@@ -43,7 +43,8 @@ def stream_basket_flags(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Flag the most expensive and the solo lines as they arrive, revising baskets that grow."""
-    flags = follow(spark, source, "unknown_lines", _update_baskets, output, pace).read(BASKET_FLAGS)
+    lines = pace.read(spark, source, "unknown_lines").select(LINE_ID, *BASKET_KEY, "item_price")
+    flags = follow(lines, _update_baskets, output, pace).read(BASKET_FLAGS)
     return flags.select(LINE_ID, "basket_lines", "most_exp_item", "solo_purchase")
 
 
@@ -51,25 +52,24 @@ def stream_rolling_prices(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each article's rolling price levels current as lines arrive, late ones included."""
-    store = follow(spark, source, "unknown_lines", _update_prices, output, pace)
-    return store.read(ROLLING_PRICES).drop("batch_id")
+    lines = pace.read(spark, source, "unknown_lines").select(*ITEM_DAY, "item_price")
+    return follow(lines, _update_prices, output, pace).read(ROLLING_PRICES).drop("batch_id")
 
 
 def _update_baskets(store: Store, batch: DataFrame) -> None:
     """Flag the new lines together with the stored lines of their baskets."""
-    columns = [LINE_ID, *BASKET_KEY, "item_price"]
 
     def in_grown_basket(rows: DataFrame) -> DataFrame:
         same_days = rows.where(_ordered_on(_dates_of(batch)))
         return join_lookups(same_days, Lookup.of_keys(batch, BASKET_KEY), how="left_semi")
 
-    earlier = measure(store.read(BASKET_FLAGS, in_grown_basket).select(*columns)).table
-    lines = earlier.union(batch.select(*columns))
+    earlier = measure(store.read(BASKET_FLAGS, in_grown_basket).select(*batch.columns)).table
+    lines = earlier.union(batch)
     summary = lines.groupBy(*BASKET_KEY).agg(*baskets.basket_size_and_top_price())
     flagged = join_lookups(lines, Lookup.of(summary, BASKET_KEY)).withColumns(
         baskets.basket_flag_columns()
     )
-    store.upsert(BASKET_FLAGS, _stamped(store, flagged.drop("basket_top_price")))
+    store.upsert(BASKET_FLAGS, _stamped(store, flagged))
 
 
 def _update_prices(store: Store, batch: DataFrame) -> None:
@@ -99,8 +99,7 @@ def _update_prices(store: Store, batch: DataFrame) -> None:
 
     counts = store.read(PRICE_COUNTS, lambda rows: reached(rows, ROLLING_DAYS - 1))
     rolling = prices.with_rolling_levels(prices.levels_of_counts(counts, ITEM_DAY), days)
-    revised = reached(rolling.drop(*(f"{name}_price" for name in prices.AGGREGATES)), 0)
-    store.upsert(ROLLING_PRICES, _stamped(store, revised))
+    store.upsert(ROLLING_PRICES, _stamped(store, reached(rolling, days_back=0)))
 
 
 def _dates_of(rows: DataFrame) -> set[date]:

@@ -25,14 +25,16 @@ def stream_ingest_csv(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Ingest CSV lines as they arrive: a re-sent line replaces the earlier, bad ones are set aside."""
-    return follow(spark, source, "export_lines", _ingest, output, pace).read(EXPORTED_LINES)
+    raw_lines = pace.read(spark, source, "export_lines")
+    return follow(raw_lines, _ingest, output, pace).read(EXPORTED_LINES)
 
 
 def stream_upsert_lines(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each order line's current state from a feed of late, repeated and unordered changes."""
-    return read_current_lines(follow(spark, source, "line_updates", _upsert, output, pace))
+    messages = pace.read(spark, source, "line_updates")
+    return read_current_lines(follow(messages, _upsert, output, pace))
 
 
 def read_current_lines(store: Store) -> DataFrame:

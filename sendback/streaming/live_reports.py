@@ -10,7 +10,7 @@ from sendback.operators.levels import LEVEL_KEY
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.sizing import measure
 from sendback.shop import CATEGORIES, LABEL, LINE_ID
-from sendback.sources.tables import Source
+from sendback.sources.tables import Source, rules_of
 from sendback.streaming.jobs import CATCH_UP, Pace, follow
 from sendback.streaming.store import Store, Table
 
@@ -40,14 +40,16 @@ def stream_daily_series(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily order counts and return rates current as deliveries and corrections arrive."""
-    return follow(spark, source, "line_updates", _update_days, output, pace).read(DAILY_SERIES)
+    messages = pace.read(spark, source, "line_updates").select(*LINE_STATES.columns)
+    return follow(messages, _update_days, output, pace).read(DAILY_SERIES)
 
 
 def stream_information_value(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep level counts and each category's information value current as labelled lines arrive."""
-    store = follow(spark, source, "known_lines", _update_information, output, pace)
+    known = align_ids(pace.read(spark, source, "known_lines"), rules_of(source))
+    store = follow(known.select(*CATEGORIES, LABEL), _update_information, output, pace)
     return store.read(INFORMATION_VALUES)
 
 
@@ -85,7 +87,7 @@ def _count_days(states: DataFrame) -> DataFrame:
 
 def _update_information(store: Store, batch: DataFrame) -> None:
     """Add the batch's counts, then score all levels again, since the class totals have moved."""
-    store.upsert(LEVEL_COUNTS, information.outcome_counts(align_ids(batch), CATEGORIES))
+    store.upsert(LEVEL_COUNTS, information.outcome_counts(batch, CATEGORIES))
     counts = store.read(LEVEL_COUNTS)
     totals = information.class_totals_of_counts(counts, "user_title")
     store.replace(INFORMATION_VALUES, information.information_values(counts, totals, CATEGORIES))

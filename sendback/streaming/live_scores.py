@@ -11,7 +11,6 @@ from sendback.operators.encoding import Encoding
 from sendback.operators.information import CORRECTION
 from sendback.operators.splitting import SEED
 from sendback.plans.lines import read_known
-from sendback.shop import LINE_ID
 from sendback.sources.scratch import scratch_path
 from sendback.sources.tables import Source
 from sendback.sources.versions import current_version, last_commit, new_version
@@ -63,7 +62,6 @@ def stream_score_lines(
     predictor = ReturnPredictor.load(spark, current_version(spark, model_root))
 
     def score(store: Store, batch: DataFrame) -> None:
-        predicted = predictor.predict(with_arrival_features(batch))
-        store.upsert(PREDICTIONS, predicted.select(LINE_ID, *_SCORES, "dd_null", "probability"))
+        store.upsert(PREDICTIONS, predictor.predict(with_arrival_features(batch)))
 
-    return follow(spark, source, "unknown_lines", score, output, pace).read(PREDICTIONS)
+    return follow(pace.read(spark, source, "unknown_lines"), score, output, pace).read(PREDICTIONS)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -49,6 +50,12 @@ def assert_same_rows(
         assert _close(list(got), list(wanted), tolerance), f"{tuple(got)} != {tuple(wanted)}"
 
 
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The ROC area by its definition, from all pairs of a returned and a kept line."""
+    scores, returned = np.array(scores), np.array(labels) == 1
+    return (np.sign(np.subtract.outer(scores[returned], scores[~returned])).mean() + 1) / 2
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
