@@ -20,7 +20,7 @@ from sendback.operators.prices import AGGREGATES
 from sendback.operators.splitting import SEED
 from sendback.plans.encodings import woe_maps
 from sendback.plans.exploration import overview
-from sendback.plans.features import feature_tables
+from sendback.plans.features import feature_tables, model_tables
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
 from sendback.plans.training import scoring, tuning
@@ -34,7 +34,7 @@ from sendback.streaming.jobs import Pace
 Job = Callable[[SparkSession], DataFrame | None]
 Options = TypeVar("Options")
 
-ENCODINGS = {"log_odds": feature_tables.LOG_ODDS_ENCODING, "mean": feature_tables.MEAN_ENCODING}
+ENCODINGS = {"log_odds": model_tables.LOG_ODDS_ENCODING, "mean": model_tables.MEAN_ENCODING}
 
 # Jobs that take nothing but their inputs and an output root.
 PLAIN_JOBS = {

@@ -26,7 +26,7 @@ def basket_size_and_top_price() -> list[Column]:
 
 
 def basket_flag_columns() -> dict[str, Column]:
-    """Flags for the lines at their basket's top price, ties included, and for lines bought alone."""
+    """Flags for the lines at their basket's top price, ties included, and for lone lines."""
     return {
         "most_exp_item": flag(F.col("item_price") == F.col("basket_top_price")),
         "solo_purchase": flag(F.col("basket_lines") == 1),

@@ -83,7 +83,8 @@ def rates_by_flag(known: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
         ["n_lines", "n_returned"],
     )
     both_values = Window.partitionBy("flag")
-    overall = F.try_divide(F.sum("n_returned").over(both_values), F.sum("n_lines").over(both_values))
+    all_lines, all_returned = (F.sum(name).over(both_values) for name in ("n_lines", "n_returned"))
+    overall = F.try_divide(all_returned, all_lines)
     rate = F.try_divide("n_returned", "n_lines")
     return counts.withColumns({"return_rate": rate, "lift": F.try_divide(rate, overall)})
 

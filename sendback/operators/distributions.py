@@ -111,8 +111,10 @@ def _kernel_densities(
     value, bandwidth = F.col("value"), F.col("bandwidth")
     varying = Lookup.of(curves.where((F.col("least") < F.col("most")) & (bandwidth > 0)), by)
     offset = value - F.col("least")
+    shuffled = varying.strategy != "broadcast"
+    counts = value_counts(values, by, "value") if shuffled else values.withColumn("n", F.lit(1))
     cells = (
-        join_lookups(value_counts(values, by, "value"), varying, how="inner", spread_by="value")
+        join_lookups(counts, varying, how="inner", spread_by="value")
         .groupBy(*curve, "least", F.floor(offset / (bandwidth * _CELL_WIDTH)).alias("cell"))
         .agg(F.sum("n").alias("n"), (F.sum(offset * F.col("n")) / F.sum("n")).alias("offset"))
         .withColumn("value", F.col("least") + F.col("offset"))

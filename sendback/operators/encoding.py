@@ -12,6 +12,7 @@ from sendback.functions.arithmetic import sum_or_zero
 from sendback.functions.evidence import Outcomes
 from sendback.operators import levels
 from sendback.operators.levels import LEVEL_KEY, RARE_LEVEL
+from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.splitting import N_FOLDS
 from sendback.shop import LABEL, LINE_ID
 from sendback.sources import files
@@ -135,38 +136,41 @@ class LevelScores:
     n_folds: int | None = None
 
     def transform(
-        self,
-        lines: DataFrame,
-        counted: Column | bool,
-        relabel: bool = False,
-        row_id: str = LINE_ID,
-        key_source: DataFrame | None = None,
+        self, lines: DataFrame, counted: Column | bool, row_id: str = LINE_ID
     ) -> DataFrame:
         """Add a score column per feature.
 
         ``counted`` marks the lines that took part in the fit. Their rare values get the score of
         the merged level. Other lines are looked up by their own value and get the neutral score
-        if it has none. With ``relabel``, the features become the text of their merged levels.
-        For ``key_source`` see ``join_lookups``.
+        if it has none.
         """
-        outputs, counted = self.encoding.score_columns, F.lit(counted)
-        neutral = self.encoding.neutral_score
-        neutral = F.lit([neutral] * self.n_folds if self.n_folds else neutral)
-        columns = {}
+        return self.complete(join_lookups(lines, *self.lookups(lines), spread_by=row_id), counted)
+
+    def lookups(self, lines: DataFrame) -> list[Lookup]:
+        """The first half of ``transform``: what must be joined to the lines."""
+        table = self.table.where("has_values")
+        return levels.level_lookups(lines, table, "score", self.encoding.score_columns)
+
+    def complete(
+        self, joined: DataFrame, counted: Column | bool, relabel: bool = False
+    ) -> DataFrame:
+        """The second half: score the values that the lookups missed.
+
+        With ``relabel``, the features become the text of their merged levels.
+        """
+        outputs, null_level = self.encoding.score_columns, self.encoding.null_level
+        counted, neutral = F.lit(counted), F.lit(self._neutral_score)
+        columns = {name: F.col(name) for name in joined.columns if name not in outputs.values()}
         for feature, name in outputs.items():
-            rare = F.lit(self._special_scores.get((feature, RARE_LEVEL), neutral))
-            if self.encoding.null_level is None:
+            rare = F.when(counted, self._special_score(feature, RARE_LEVEL)).otherwise(neutral)
+            if null_level is None:
                 missing = F.when(~counted, neutral)
             else:
-                missing = F.lit(self._special_scores.get((feature, self.encoding.null_level), neutral))
-            present = F.coalesce(F.col(name), F.when(counted, rare).otherwise(neutral))
-            columns[name] = F.when(F.col(feature).isNull(), missing).otherwise(present)
+                missing = self._special_score(feature, null_level)
+            columns[name] = F.when(F.isnull(feature), missing).otherwise(F.coalesce(name, rare))
             if relabel:
-                found = F.col(name).isNotNull()
-                columns[feature] = levels.merged_level(feature, found, self.encoding.null_level)
-        table = self.table.where("has_values")
-        scored = levels.look_up_levels(lines, table, "score", outputs, row_id, key_source)
-        return scored.withColumns(columns).select(*lines.columns, *outputs.values())
+                columns[feature] = levels.merged_level(feature, F.isnotnull(name), null_level)
+        return joined.select(*(value.alias(name) for name, value in columns.items()))
 
     def blended(self) -> "LevelScores":
         """Average each level's fold scores into one steadier score."""
@@ -191,6 +195,14 @@ class LevelScores:
         }
         return cls(Encoding(**fields), spark.read.parquet(f"{folder}/levels"), recipe["n_folds"])
 
+    @property
+    def _neutral_score(self) -> float | list[float]:
+        neutral = self.encoding.neutral_score
+        return [neutral] * self.n_folds if self.n_folds else neutral
+
+    def _special_score(self, feature: str, level: str) -> Column:
+        return F.lit(self._special_scores.get((feature, level), self._neutral_score))
+
     @cached_property
     def _special_scores(self) -> dict[tuple[str, str], float | list[float]]:
         """Scores of the rare and the null level: at most two per feature."""

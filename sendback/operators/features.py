@@ -4,6 +4,7 @@ Statistics are computed from narrow projections and joined back at the end, so t
 shuffled at most twice: by basket, and by article and day.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,12 @@ from sendback.concurrency import call_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import indicator_columns, line_flag_columns
 from sendback.operators import baskets, prices
-from sendback.operators.lookups import Lookup, join_lookups
+from sendback.operators.lookups import Lookup, absorb, join_lookups
 from sendback.operators.quantiles import overall_median
 from sendback.operators.reshaping import single_precision
 from sendback.operators.sizing import across_cores, measure
 from sendback.operators.trading_days import date_axis, day_numbers, with_day
-from sendback.shop import LINE_ID, POOL_KEY, SHOP, ShopRules
+from sendback.shop import LINE_ID, POOL_KEY, SCORED_CATEGORIES, SHOP, ShopRules
 from sendback.sources.schemas import KNOWN_LINES
 
 POOL_COLUMNS = ("known", *KNOWN_LINES.names)
@@ -61,17 +62,26 @@ DEFAULT_OPTIONS = FeatureOptions()
 
 
 def derive_features(
-    pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS, rules: ShopRules = SHOP
+    pool: DataFrame,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    rules: ShopRules = SHOP,
+    extra: Sequence[Lookup] = (),
 ) -> DataFrame:
-    """Add every feature to a cleaned pool. No feature depends on the label or on row order."""
+    """Add every feature to a cleaned pool. No feature depends on the label or on row order.
+
+    The columns of ``extra`` lookups are appended. Those by customer or article cost no further
+    shuffle of the lines.
+    """
     by_basket, by_item_day, times = call_concurrently(
         pool.sparkSession,
         lambda: _basket_lookup(pool),
         lambda: _price_lookup(pool, day_numbers(prices.priced(pool)), options),
         lambda: time_columns(pool),
     )
-    lines = with_order_day(join_lookups(across_cores(pool, LINE_ID), by_basket, by_item_day), pool)
-    return _arrange(lines, times, _basket_columns(rules), _price_columns(options), rules)
+    lines = join_lookups(across_cores(pool, LINE_ID), *absorb([by_basket, by_item_day], extra))
+    layout = _layout(times, _basket_columns(rules), _price_columns(options), rules)
+    appended = (name for each in extra for name in each.table.columns if name not in each.keys)
+    return with_order_day(lines, pool).select(*layout, *appended)
 
 
 def update_features(
@@ -113,13 +123,13 @@ def update_features(
     lines = join_lookups(table.drop("orderday"), by_basket, by_item_day, key_source=pool)
     new_basket = F.isnotnull("basket_lines")
     new_price = F.isnotnull(f"{options.aggregates[0]}_price") | F.isnull("item_price")
-    return _arrange(
-        with_order_day(lines, pool),
+    layout = _layout(
         times,
         _where_recomputed(new_basket, _basket_columns(rules)),
         _where_recomputed(new_price, _price_columns(options)),
         rules,
     )
+    return with_order_day(lines, pool).select(*layout)
 
 
 def with_order_day(lines: DataFrame, pool: DataFrame) -> DataFrame:
@@ -142,9 +152,10 @@ def time_columns(pool: DataFrame) -> dict[str, Column]:
     }
 
 
-def model_table(features: DataFrame, known: bool) -> DataFrame:
-    """Cut the labelled or the unlabelled model table out of a feature table."""
-    return single_precision(features.where(F.col("known") == int(known)).drop(*_NOT_FOR_MODELS))
+def model_table(features: DataFrame, known: bool, encoded: bool = False) -> DataFrame:
+    """Cut out one input's model table. An ``encoded`` one goes without the raw categories."""
+    hidden = (*_NOT_FOR_MODELS, *(SCORED_CATEGORIES if encoded else ()))
+    return single_precision(features.where(F.col("known") == int(known)).drop(*hidden))
 
 
 def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) -> DataFrame:
@@ -211,14 +222,13 @@ def _where_recomputed(recomputed: Column, columns: dict[str, Column]) -> dict[st
     return {name: F.when(recomputed, new).otherwise(F.col(name)) for name, new in columns.items()}
 
 
-def _arrange(
-    lines: DataFrame,
+def _layout(
     times: dict[str, Column],
     basket_columns: dict[str, Column],
     price_columns: dict[str, Column],
     rules: ShopRules,
-) -> DataFrame:
-    """Lay out the feature table: source columns first, then the features by theme."""
+) -> list[Column | str]:
+    """The columns of the feature table: source columns first, then the features by theme."""
     flags = line_flag_columns(rules)
     features = {
         "dd_null": flags.pop("dd_null"),
@@ -230,4 +240,4 @@ def _arrange(
         **indicator_columns("user_title", rules.titles, "title"),
         **price_columns,
     }
-    return lines.select(*POOL_COLUMNS, *(value.alias(name) for name, value in features.items()))
+    return [*POOL_COLUMNS, *(value.alias(name) for name, value in features.items())]

@@ -14,12 +14,15 @@ from sendback.functions.evidence import (
     weight_of_evidence,
 )
 from sendback.operators.levels import RARE_LEVEL, count_levels
+from sendback.operators.ordering import rank_report
 from sendback.operators.reshaping import complete
 from sendback.shop import LABEL
 
 # Replaces a class share of zero, whose logarithm would be infinite.
 CORRECTION = 0.00001
 
+MAX_THRESHOLD = 30
+
 
 def outcome_counts(
     known: DataFrame, features: Sequence[str] | Mapping[str, Column], label: str = LABEL
@@ -68,11 +71,19 @@ def information_values(
     )
 
 
+def rank_by_information(
+    counts: DataFrame, totals: Outcomes, features: Sequence[str], correction: float = CORRECTION
+) -> DataFrame:
+    """Rank the features by ``iv``. Values that differ only by rounding noise go by name."""
+    values = information_values(counts, totals, features, correction).drop("n_levels", "n_lines")
+    return rank_report(values, [F.round("iv", 12).desc(), "feature"], "iv_rank")
+
+
 def threshold_sweep(
     counts: DataFrame,
     totals: Outcomes,
     features: Sequence[str],
-    max_threshold: int,
+    max_threshold: int = MAX_THRESHOLD,
     correction: float = CORRECTION,
 ) -> DataFrame:
     """The information value of each feature after merging rare levels at every threshold.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sendback.functions.arithmetic import literal_map
 from sendback.functions.flags import flag
 from sendback.operators.lookups import Lookup, join_lookups
-from sendback.operators.reshaping import to_long
+from sendback.operators.ordering import rank_report
+from sendback.operators.reshaping import complete, to_long
 from sendback.operators.sizing import measure_parts
 from sendback.shop import LINE_ID
 from sendback.sources.scratch import materialize
@@ -41,6 +42,13 @@ def count_levels(
     )
 
 
+def rank_by_cardinality(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rank the features of ``count_levels`` by their number of levels; null counts as one."""
+    sizes = counts.groupBy("feature").agg(F.count("*").alias("n_levels"))
+    report = complete(sizes, {"feature": features}, ["n_levels"])
+    return rank_report(report, [F.desc("n_levels"), "feature"], "size_rank")
+
+
 def thresholds_by_feature(
     features: Sequence[str], thresholds: int | Sequence[int]
 ) -> dict[str, int]:
@@ -67,15 +75,10 @@ def merged_level(feature: str, frequent: Column, null_level: str | None) -> Colu
     return F.when(value.isNull(), null_level).when(frequent, value).otherwise(RARE_LEVEL)
 
 
-def look_up_levels(
-    lines: DataFrame,
-    table: DataFrame,
-    column: str,
-    outputs: Mapping[str, str],
-    row_id: str = LINE_ID,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Copy ``column`` of a stored level table to the lines, as ``outputs[feature]`` per feature.
+def level_lookups(
+    lines: DataFrame, table: DataFrame, column: str, outputs: Mapping[str, str]
+) -> list[Lookup]:
+    """Lookups that bring ``column`` of a stored level table to the lines, as ``outputs[feature]``.
 
     Each feature's part is measured on its own, so that colours are broadcast even where
     customers have to be shuffled. Levels are cast back to the feature's type, as numbers join
@@ -83,7 +86,7 @@ def look_up_levels(
     """
     table = table.select(*LEVEL_KEY, column)
     sizes = measure_parts(table, "feature")
-    lookups = [
+    return [
         Lookup(
             table.where(F.col("feature") == feature).select(
                 F.col("level").try_cast(lines.schema[feature].dataType).alias(feature),
@@ -94,7 +97,6 @@ def look_up_levels(
         )
         for feature, output in outputs.items()
     ]
-    return join_lookups(lines, *lookups, spread_by=row_id, key_source=key_source)
 
 
 def collapse_rare(
@@ -115,7 +117,8 @@ def collapse_rare(
         feature: merged_level(feature, F.col(count).isNotNull(), null_level)
         for feature, count in counts.items()
     }
-    counted = look_up_levels(lines, frequent, "n_lines", counts, row_id)
+    lookups = level_lookups(lines, frequent, "n_lines", counts)
+    counted = join_lookups(lines, *lookups, spread_by=row_id)
     return counted.withColumns(merged).drop(*counts.values())
 
 

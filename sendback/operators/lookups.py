@@ -75,6 +75,25 @@ def join_lookups(
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
+def absorb(hosts: Sequence[Lookup], guests: Sequence[Lookup]) -> list[Lookup]:
+    """Move each large guest into a host whose key includes its own, and return what is left.
+
+    Joining the result takes one shuffle of the rows less per moved guest. Every row that it is
+    joined to must have a match in all hosts.
+    """
+    hosts, separate = list(hosts), []
+    for guest in guests:
+        places = [place for place, host in enumerate(hosts) if set(guest.keys) <= set(host.keys)]
+        if guest.strategy == "broadcast" or not places:
+            separate.append(guest)
+            continue
+        host = hosts[places[0]]
+        table = host.table.join(guest.table.hint(guest.strategy), list(guest.keys), "left")
+        n_bytes = host.n_bytes * len(table.columns) // len(host.table.columns)
+        hosts[places[0]] = Lookup(table, host.keys, n_bytes)
+    return hosts + separate
+
+
 def _salted_join(
     rows: DataFrame, lookup: Lookup, how: str, spread_by: str, key_source: DataFrame
 ) -> DataFrame:

@@ -37,8 +37,9 @@ def priced(lines: DataFrame) -> DataFrame:
 def price_levels(
     lines: DataFrame, by: Sequence[str], aggregates: Sequence[str] = AGGREGATES
 ) -> DataFrame:
-    """Return ``<aggregate>_price`` for each group that has a price."""
-    return levels_of_counts(value_counts(lines, by, "item_price"), by, aggregates).drop("n_prices")
+    """Return ``<aggregate>_price`` for each group; null if none of its lines has a price."""
+    counts = value_counts(lines, by, "item_price", keep_empty=True)
+    return levels_of_counts(counts, by, aggregates).drop("n_prices")
 
 
 def levels_of_counts(
@@ -137,9 +138,8 @@ def _sale_days(lines: DataFrame, days: DataFrame, window: int) -> DataFrame:
         F.last("recent", ignorenulls=True).over(_by_day()),
         F.first("recent", ignorenulls=True).over(whole),
     )
-    counts = value_counts(lines, ITEM_DAY, "item_price", keep_empty=True)
     return (
-        with_day(levels_of_counts(counts, ITEM_DAY, ("median", "max")), days)
+        with_day(price_levels(lines, ITEM_DAY, ("median", "max")), days)
         .repartition(shuffle_tasks(lines.sparkSession), "item_id")
         .withColumn("recent", own)
         .withColumn("recent", nearest)
@@ -147,7 +147,7 @@ def _sale_days(lines: DataFrame, days: DataFrame, window: int) -> DataFrame:
 
 
 def _with_filled_levels(rows: DataFrame, window: int) -> DataFrame:
-    """Read the levels of ``day`` off ``recent``, moving the frame to the nearest one with a price."""
+    """Read the levels of ``day`` off ``recent``, from the nearest frame that has a price."""
     priced_day = F.array_max("recent.day")
     frame_end = F.least(F.greatest("day", priced_day), priced_day + window - 1)
     frame = F.filter("recent", lambda entry: entry["day"] > F.col("frame_end") - window)
@@ -170,7 +170,7 @@ def price_matrix(lines: DataFrame, aggregate: str = "max") -> DataFrame:
     Element i belongs to day i of ``day_numbers(priced(lines))``.
     """
     days = day_numbers(priced(lines))
-    daily = with_day(price_levels(lines, ITEM_DAY, [aggregate]), days)
+    daily = with_day(price_levels(priced(lines), ITEM_DAY, [aggregate]), days)
     cells = F.map_from_entries(F.collect_list(F.struct("day", f"{aggregate}_price")))
     return (
         daily.groupBy("item_id")

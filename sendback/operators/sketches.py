@@ -1,4 +1,4 @@
-"""Approximate profiles from fixed-size sketches, which spare the shuffle of all distinct values."""
+"""Approximate profiles from fixed-size summaries, without shuffling all distinct values."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import clamp
 from sendback.operators.reshaping import SCOPES, complete, to_long, with_scopes
+from sendback.operators.sizing import shuffle_tasks
 
 # 2**16 HyperLogLog registers give a standard error of 0.4%.
 _REGISTER_BITS = 16
@@ -14,23 +15,26 @@ _REGISTER_BITS = 16
 # A KLL sketch of this size misplaces a rank by less than 0.02% of the values, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 16_384
 
+# Hash buckets per value that could be frequent. So at most one bucket in this many is heavy.
+_BUCKETS_PER_CANDIDATE = 32
+
+_MAX_MERGE_GROUPS = 1_000
+
 
 def estimate_levels(pool: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count the filled values (exactly) and the distinct ones (roughly) per scope and feature."""
-    # Sketches ignore empty text, so they are fed hashes.
-    sketches = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n_filled"),
-            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _REGISTER_BITS).alias(
-                "sketch"
-            ),
-        )
-        for name in features
+
+    def summary(name: str) -> Column:
+        # Sketches ignore empty text, so they are fed hashes.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _REGISTER_BITS)
+        counts = F.count(name).alias("n_filled"), sketch.alias("sketch")
+        return F.struct(F.lit(name).alias("feature"), *counts)
+
+    partial = pool.groupBy("known", _merge_group(pool)).agg(
+        F.array(*map(summary, features)).alias("summaries")
     )
-    per_input = pool.groupBy("known").agg(F.array(*sketches).alias("sketches"))
     estimates = (
-        with_scopes(per_input.select("known", F.inline("sketches")))
+        with_scopes(partial.select("known", F.inline("summaries")))
         .groupBy("scope", "feature")
         .agg(
             F.sum("n_filled").alias("n_filled"),
@@ -54,31 +58,36 @@ def estimate_overlap(pool: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def estimate_quartiles(pool: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Estimate the quartiles of each measure per scope. Every estimate is a value that occurs."""
-    quartiles = (1, 2, 3)
-    per_input = (
-        to_long(pool, ["known"], measures)
-        .where(F.isnotnull("value"))
-        .groupBy("known", "measure")
-        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
-    )
-    ranks = F.lit([quartile / 4 for quartile in quartiles])
-    estimates = (
-        with_scopes(per_input)
-        .groupBy("scope", "measure")
-        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+def quantile_sketches(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Reduce the non-null values of each group to a bounded number of rows with a ``sketch``."""
+    sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
+    values = rows.where(F.isnotnull(value))
+    return values.groupBy(*by, _merge_group(rows)).agg(sketch.alias("sketch"))
+
+
+def sketched_quantiles(sketches: DataFrame, by: Sequence[str], n_parts: int) -> DataFrame:
+    """Merge ``quantile_sketches`` into ``n_values`` and the ``cuts`` between equal parts."""
+    ranks = F.lit([part / n_parts for part in range(1, n_parts)])
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    return (
+        sketches.groupBy(*by)
+        .agg(merged.alias("sketch"))
         .select(
-            "scope",
-            "measure",
+            *by,
             F.kll_sketch_get_n_double("sketch").alias("n_values"),
-            F.kll_sketch_get_quantile_double("sketch", ranks).alias("values"),
+            F.kll_sketch_get_quantile_double("sketch", ranks).alias("cuts"),
         )
     )
+
+
+def estimate_quartiles(pool: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Estimate the quartiles of each measure per scope. Every estimate is a value that occurs."""
+    per_input = quantile_sketches(to_long(pool, ["known"], measures), ["known", "measure"], "value")
+    estimates = sketched_quantiles(with_scopes(per_input), ["scope", "measure"], n_parts=4)
     return (
         complete(estimates, {"scope": SCOPES, "measure": list(measures)}, ["n_values"])
-        .withColumn("quartile", F.explode(F.lit(list(quartiles))))
-        .withColumn("estimate", F.get("values", F.col("quartile") - 1))
+        .withColumn("quartile", F.explode(F.lit([1, 2, 3])))
+        .withColumn("estimate", F.get("cuts", F.col("quartile") - 1))
         .select("scope", "measure", "quartile", "n_values", "estimate")
     )
 
@@ -86,23 +95,29 @@ def estimate_quartiles(pool: DataFrame, measures: Mapping[str, Column]) -> DataF
 def frequent_values(lines: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Find the non-null values that occur on at least ``min_share`` of the lines.
 
-    A first pass keeps a bounded list of candidates per column, which misses no such value. A
-    second counts only these, so the counts are exact and false candidates fall away.
+    A first pass counts lines in a fixed number of hash buckets. A frequent value makes its bucket
+    heavy, which at most 1 / ``min_share`` buckets per column can be. A second pass counts only
+    the values in these, so none is missed and the counts are exact.
     """
-    candidates = lines.stat.freqItems(list(columns), support=min_share / 2)
-    listed = to_long(
-        candidates,
-        [],
-        {name: F.col(f"{name}_freqItems") for name in columns},
-        ("attribute", "levels"),
-        "array<string>",
-    ).select("attribute", F.explode("levels").alias("level"))
-    keys = ("attribute", "level")
-    n_lines = lines.agg(F.count("*")).scalar()
-    return (
-        to_long(lines, [], {name: F.col(name) for name in columns}, keys, "string")
-        .join(F.broadcast(listed), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") / n_lines >= min_share)
+    if not 0 < min_share <= 1:
+        raise ValueError(f"min_share must lie between 0 and 1, not {min_share}")
+    n_buckets = round(_BUCKETS_PER_CANDIDATE / min_share)
+    values = (
+        to_long(lines, [], {c: F.col(c) for c in columns}, ("attribute", "level"), "string")
+        .where(F.isnotnull("level"))
+        .withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
     )
+    all_lines = lines.agg(F.count("*")).scalar()
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy("attribute", key).agg(F.count("*").alias("n_lines"))
+        return counts.where(F.col("n_lines") / all_lines >= min_share)
+
+    heavy = F.broadcast(frequent(values, "bucket"))
+    return frequent(values.join(heavy, ["attribute", "bucket"], "left_semi"), "level")
+
+
+def _merge_group(rows: DataFrame) -> Column:
+    """Splits the merging of the tasks' sketches, all of which would otherwise meet in one task."""
+    n_groups = min(shuffle_tasks(rows.sparkSession), _MAX_MERGE_GROUPS)
+    return F.pmod(F.spark_partition_id(), F.lit(n_groups)).alias("merge_group")

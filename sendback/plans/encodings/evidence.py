@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from sendback.functions import durations
 from sendback.functions.evidence import information_term, weight_of_evidence
 from sendback.operators import binning, information
-from sendback.operators.information import CORRECTION
-from sendback.operators.ordering import rank_report
+from sendback.operators.information import CORRECTION, MAX_THRESHOLD
 from sendback.plans.lines import read_known
 from sendback.shop import CATEGORIES, LABEL, LINE_ID
 from sendback.sources.tables import Source
@@ -24,16 +23,14 @@ def information_value(
     """Rank and grade the categories by how well they separate returned from kept lines."""
     known = read_known(spark, source)
     counts, totals = information.outcome_counts(known, features), information.class_totals(known)
-    values = information.information_values(counts, totals, features, correction)
-    report = values.select("feature", "iv", "strength")
-    return rank_report(report, [F.round("iv", 12).desc(), "feature"], "iv_rank")
+    return information.rank_by_information(counts, totals, features, correction)
 
 
 def iv_threshold_sweep(
     spark: SparkSession,
     source: Source,
     features: Sequence[str] = CATEGORIES,
-    max_threshold: int = 30,
+    max_threshold: int = MAX_THRESHOLD,
     correction: float = CORRECTION,
 ) -> DataFrame:
     """Follow each category's information value as rarer levels are merged; suggest a threshold."""
@@ -48,7 +45,7 @@ def bin_count_search(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def bin_numeric(spark: SparkSession, source: Source) -> DataFrame:
-    """Replace price, customer lifetime and delivery time of each labelled line by its bin's value."""
+    """Replace each labelled line's price, customer lifetime and delivery time by bin values."""
     known, measures = read_known(spark, source), _measures()
     binned = binning.binned_columns(binning.find_bins(known, measures), measures)
     return known.withColumns(binned).select(LINE_ID, *binned)

@@ -23,9 +23,10 @@ from sendback.operators.splitting import (
     is_held_out,
     with_folds,
 )
-from sendback.plans.features.feature_tables import publish_feature_tables
+from sendback.plans.features.model_tables import feature_rows, write_model_tables
 from sendback.plans.lines import read_known, read_pool
 from sendback.shop import LABEL, LINE_ID, POOL_KEY
+from sendback.sources.scratch import scratch_path
 from sendback.sources.tables import Source
 
 
@@ -87,8 +88,8 @@ def design_matrix(
     spark: SparkSession, source: Source, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Turn the stored model tables into the complete numeric features of the final models."""
-    tables, features = publish_feature_tables(spark, source), FINAL_FEATURES
-    pool = stack(tables.known, tables.unknown)
+    tables = write_model_tables(feature_rows(spark, source), scratch_path(spark, "features"))
+    pool, features = stack(tables.known, tables.unknown), FINAL_FEATURES
     scored = _with_blended_scores(pool, features.encoding, n_folds, seed)
     design = without_nulls(scored, features.columns, features.encoding)
     return design.select(*POOL_KEY, LABEL, "fold", *features.columns)
@@ -124,7 +125,8 @@ def encoding_leakage_audit(
         for feature, column in encoding.score_columns.items()
         for fit, pick in fits.items()
     )
-    areas = evaluate(scored.select(LABEL, F.inline(F.array(*variants))), ["feature", "fit"], "score")
+    ranked = scored.select(LABEL, F.inline(F.array(*variants)))
+    areas = evaluate(ranked, ["feature", "fit"], "score")
     optimism = {
         f"{fit}_optimism": F.col(f"{fit}_auc") - F.col("out_of_fold_auc")
         for fit in ("in_sample", "blended")

@@ -29,6 +29,6 @@ def log_loss_by_model(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _scored_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Usable scores with their labels. Copies are removed first, so no line id is hot in the join."""
+    """Usable scores with their labels. Copies go first, so no line id is hot in the join."""
     scores = read_table(spark, source, "past_scores").where(F.isnotnull("probability")).distinct()
     return scores.join(read_table(spark, source, "known_lines").select(LINE_ID, LABEL), LINE_ID)

@@ -45,4 +45,5 @@ def flag_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     pool = read_pool(spark, source)
     summary = pool.groupBy(*baskets.BASKET_KEY).agg(*baskets.basket_size_and_top_price())
     known = join_lookups(pool.where(is_known()), Lookup.of(summary, baskets.BASKET_KEY))
-    return cohorts.rates_by_flag(known, line_flag_columns(rules_of(source)) | baskets.basket_flag_columns())
+    flags = line_flag_columns(rules_of(source)) | baskets.basket_flag_columns()
+    return cohorts.rates_by_flag(known, flags)

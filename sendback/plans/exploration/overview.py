@@ -1,6 +1,7 @@
 """The first look at a new delivery of data: all main reports and their headline figures."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,54 +9,68 @@ from pyspark.sql import functions as F
 from sendback.concurrency import call_concurrently, map_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import flag, is_delivered, is_known
+from sendback.operators import information
 from sendback.operators.cleaning import typical_age
+from sendback.operators.levels import rank_by_cardinality
 from sendback.operators.reshaping import to_long
-from sendback.plans.encodings import evidence
 from sendback.plans.exploration import comparisons, customers, profiles
-from sendback.plans.lines import read_pool
-from sendback.shop import LABEL, ShopRules
+from sendback.plans.lines import read_known, read_pool
+from sendback.shop import CATEGORIES, LABEL, ShopRules
+from sendback.sources.scratch import as_parquet, materialize
 from sendback.sources.tables import Source, rules_of, write_table
 from sendback.sources.versions import new_version
 
-REPORTS = (
+Reports = Mapping[str, Callable[[], DataFrame]]
+
+_LINE_REPORTS = (
     profiles.column_profile,
     profiles.numeric_summary,
     profiles.quality_violations,
     profiles.return_rate_by_value,
-    profiles.category_cardinality,
     comparisons.histogram_compare,
     comparisons.daily_series,
     comparisons.split_price_stats,
     comparisons.item_price_distributions,
     comparisons.key_overlap,
     customers.top_customers,
-    evidence.information_value,
-    evidence.iv_threshold_sweep,
 )
 
-_FINDING = ("finding", "figure")
-
 
 def explore_order_lines(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Write every main report under its own name, and return the headline ``findings``."""
+    source = as_parquet(spark, source)
+    line_reports = {report.__name__: partial(report, spark, source) for report in _LINE_REPORTS}
     with new_version(spark, output) as folder:
-
-        def write(report: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
-            return write_table(report(spark, source), f"{folder}/{report.__name__}")
-
-        tables, headlines = call_concurrently(
+        of_lines, of_levels, headlines = call_concurrently(
             spark,
-            lambda: map_concurrently(spark, write, REPORTS),
+            lambda: _write_all(spark, line_reports, folder),
+            lambda: _write_all(spark, _level_reports(read_known(spark, source)), folder),
             lambda: _headline_figures(read_pool(spark, source), rules_of(source)),
         )
-        written = dict(zip(REPORTS, tables))
-        users = written[comparisons.key_overlap].where(F.col("feature") == "user_id")
+        users = of_lines["key_overlap"].where(F.col("feature") == "user_id")
         overlap = users.select(F.lit("user_overlap"), "overlap_share")
-        ivs = written[evidence.information_value].select(F.concat(F.lit("iv_"), "feature"), "iv")
-        findings = headlines.union(overlap).union(ivs)
-        return write_table(findings, f"{folder}/findings")
+        ivs = of_levels["information_value"].select(F.concat(F.lit("iv_"), "feature"), "iv")
+        return write_table(headlines.union(overlap).union(ivs), f"{folder}/findings")
+
+
+def _write_all(spark: SparkSession, reports: Reports, folder: str) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{folder}/{name}")
+
+    return dict(zip(reports, map_concurrently(spark, write, reports)))
+
+
+def _level_reports(known: DataFrame) -> Reports:
+    """The reports on categories, which share one count of the levels."""
+    counts = materialize(information.outcome_counts(known, CATEGORIES))
+    totals = information.class_totals(known)
+    return {
+        "category_cardinality": lambda: rank_by_cardinality(counts, CATEGORIES),
+        "information_value": lambda: information.rank_by_information(counts, totals, CATEGORIES),
+        "iv_threshold_sweep": lambda: information.threshold_sweep(counts, totals, CATEGORIES),
+    }
 
 
 def _headline_figures(pool: DataFrame, rules: ShopRules) -> DataFrame:
@@ -76,4 +91,4 @@ def _headline_figures(pool: DataFrame, rules: ShopRules) -> DataFrame:
     figures = {name: F.col(name) for name in labelled}
     figures["unknown_count"] = pool.where(~is_known()).agg(F.count("*")).scalar()
     figures["median_age"] = F.lit(typical_age(pool, rules))
-    return to_long(summary, [], figures, _FINDING)
+    return to_long(summary, [], figures, ("finding", "figure"))

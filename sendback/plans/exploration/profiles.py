@@ -7,10 +7,9 @@ from sendback.functions import durations
 from sendback.functions.flags import is_delivered, is_known
 from sendback.operators import profiling, sketches
 from sendback.operators.information import outcome_counts
-from sendback.operators.levels import LEVEL_KEY, count_levels
-from sendback.operators.ordering import rank_report, with_rank
+from sendback.operators.levels import LEVEL_KEY, count_levels, rank_by_cardinality
+from sendback.operators.ordering import with_rank
 from sendback.operators.quantiles import accumulate, value_counts
-from sendback.operators.reshaping import complete
 from sendback.plans.lines import read_known, read_pool, read_raw_pool
 from sendback.shop import CATEGORIES, LABEL
 from sendback.sources.tables import Source, rules_of
@@ -49,10 +48,7 @@ def quality_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """Count and rank the levels of each category of the labelled lines; null counts as one."""
-    levels = count_levels(read_known(spark, source), CATEGORIES)
-    counts = levels.groupBy("feature").agg(F.count("*").alias("n_levels"))
-    report = complete(counts, {"feature": CATEGORIES}, ["n_levels"])
-    return rank_report(report, [F.desc("n_levels"), "feature"], "size_rank")
+    return rank_by_cardinality(count_levels(read_known(spark, source), CATEGORIES), CATEGORIES)
 
 
 def approx_cardinality(spark: SparkSession, source: Source) -> DataFrame:

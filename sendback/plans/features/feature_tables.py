@@ -1,12 +1,11 @@
 """Build the stored feature tables and keep them up to date."""
 
-from dataclasses import dataclass
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendback.concurrency import call_concurrently
 from sendback.functions.flags import is_known
-from sendback.models.feature_sets import COMMON_LEVEL_LINES
 from sendback.operators import changes
 from sendback.operators.cleaning import align_ids, blank_placeholder_births, stack
 from sendback.operators.encoding import Encoding
@@ -14,35 +13,24 @@ from sendback.operators.features import (
     DEFAULT_OPTIONS,
     FeatureOptions,
     derive_basic_features,
-    derive_features,
-    model_table,
     update_features,
 )
-from sendback.operators.information import CORRECTION
-from sendback.plans.features.line_features import stack_order_lines
+from sendback.plans.features.model_tables import (
+    LOG_ODDS_ENCODING,
+    MEAN_ENCODING,
+    feature_rows,
+    write_model_tables,
+)
 from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.plans.lines import read_pool
-from sendback.shop import CATEGORIES, SCORED_CATEGORIES
 from sendback.sources import files
 from sendback.sources.scratch import scratch_path
 from sendback.sources.tables import Source, rules_of, write_table
 from sendback.sources.versions import current_version, new_version
 
-# Customers with fewer than five lines share one score, which keeps that score from overfitting.
-LOG_ODDS_ENCODING = Encoding(
-    "log_odds",
-    SCORED_CATEGORIES,
-    thresholds=tuple(5 if feature == "user_id" else 1 for feature in SCORED_CATEGORIES),
-    correction=CORRECTION,
-    null_level="nan",
-)
-
-MEAN_ENCODING = Encoding("mean", SCORED_CATEGORIES, COMMON_LEVEL_LINES, null_level="nan")
-
 
-@dataclass(frozen=True)
-class FeatureTables:
-    """The stored tables: every column of every line, and the two model tables."""
+class FeatureTables(NamedTuple):
+    """The stored table with every column of every line, and the model tables cut out of it."""
 
     full: DataFrame
     known: DataFrame
@@ -61,33 +49,10 @@ def publish_feature_tables(
     options: FeatureOptions = DEFAULT_OPTIONS,
     encoding: Encoding | None = None,
 ) -> FeatureTables:
-    """Build the feature tables as a new version under the encoding's ``variant_root``."""
+    """Build ``full``, ``known`` and ``unknown`` as a new version under the ``variant_root``."""
     with new_version(spark, output and variant_root(output, encoding)) as folder:
-        return write_feature_tables(spark, source, folder, options, encoding)
-
-
-def write_feature_tables(
-    spark: SparkSession,
-    source: Source,
-    folder: str,
-    options: FeatureOptions = DEFAULT_OPTIONS,
-    encoding: Encoding | None = None,
-) -> FeatureTables:
-    """Derive all features and write ``full``, ``known`` and ``unknown`` into a new folder.
-
-    With an encoding, rare levels are judged over both inputs, the full table gains the scores,
-    and the model tables lose the raw categories.
-    """
-    if encoding and not set(encoding.features) <= set(CATEGORIES):
-        raise ValueError(f"only {CATEGORIES} can be encoded, not {encoding.features}")
-    pool, rules = stack_order_lines(spark, source), rules_of(source)
-    if encoding is None:
-        return _store(derive_features(pool, options, rules), folder, options)
-    features, scores = call_concurrently(
-        spark, lambda: derive_features(pool, options, rules), lambda: encoding.fit(pool)
-    )
-    encoded = scores.transform(features, counted=True, relabel=True, key_source=pool)
-    return _store(encoded, folder, options, SCORED_CATEGORIES)
+        features = feature_rows(spark, source, options, encoding)
+        return _store(features, folder, options, encoded=encoding is not None)
 
 
 def build_features(
@@ -158,16 +123,9 @@ def refresh_features(spark: SparkSession, source: Source, output: str | None = N
 
 
 def _store(
-    features: DataFrame, folder: str, options: FeatureOptions, hidden: tuple[str, ...] = ()
+    features: DataFrame, folder: str, options: FeatureOptions, encoded: bool = False
 ) -> FeatureTables:
-    """Write the full table, then cut the model tables (less ``hidden``) out of the stored copy."""
-    spark = features.sparkSession
+    """Write the full table, then cut the model tables out of the stored copy."""
+    files.write_json(features.sparkSession, f"{folder}/options.json", asdict(options))
     full = write_table(features, f"{folder}/full")
-    known, unknown = call_concurrently(
-        spark,
-        lambda: write_table(model_table(full, known=True).drop(*hidden), f"{folder}/known"),
-        lambda: write_table(model_table(full, known=False).drop(*hidden), f"{folder}/unknown"),
-    )
-    built_with = {"aggregates": options.aggregates, "window": options.window}
-    files.write_json(spark, f"{folder}/options.json", built_with)
-    return FeatureTables(full, known, unknown)
+    return FeatureTables(full, *write_model_tables(full, folder, encoded))

@@ -30,7 +30,8 @@ def title_one_hot(spark: SparkSession, source: Source) -> DataFrame:
     The first title is left out as the baseline.
     """
     pool = read_pool(spark, source).select(*POOL_KEY, "user_title")
-    names = {title: indicator_name("title", title) for title in indicator_levels(pool, "user_title")}
+    titles = indicator_levels(pool, "user_title")
+    names = {title: indicator_name("title", title) for title in titles}
     return with_indicator_rows(pool, "user_title", names, "title").drop("user_title")
 
 

@@ -34,7 +34,8 @@ def rolling_reference_prices(
     prices.check_price_options(aggregates, window)
     pool = read_pool(spark, source)
     daily = prices.price_levels(pool, ITEM_DAY, aggregates)
-    rolling = prices.with_rolling_levels(daily, day_numbers(prices.priced(pool)), aggregates, window)
+    days = day_numbers(prices.priced(pool))
+    rolling = prices.with_rolling_levels(daily, days, aggregates, window)
     levels = [f"rolling_{name}" for name in aggregates]
     needed = rolling.select(*ITEM_DAY, *(f"{level}_price" for level in levels))
     return _ratios(pool, Lookup.of(needed, ITEM_DAY), levels)

@@ -39,7 +39,7 @@ def record_new_messages(
     harmless to deliver messages again, in parts or out of order.
     """
     feed = read_table(spark, source, "line_updates")
-    previous, updated = (f"{folder}/applied_messages" for folder in (previous_version, next_version))
+    previous, updated = f"{previous_version}/applied_messages", f"{next_version}/applied_messages"
     if not files.exists(spark, previous):
         return Messages(feed.limit(0), write_table(changes.current_messages(feed), updated))
     applied = spark.read.schema(feed.schema).parquet(previous)

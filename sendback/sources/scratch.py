@@ -7,12 +7,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendback.sources import files
-from sendback.sources.tables import write_table
+from sendback.sources import files, schemas
+from sendback.sources.tables import Inputs, Source, is_csv, read_table, write_table
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -44,6 +45,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession, "table"))
 
 
+def as_parquet(spark: SparkSession, source: Source) -> Source:
+    """Convert a source's CSV tables into scratch Parquet, for jobs that make several passes."""
+    if not isinstance(source, Inputs):
+        return source
+    copies = {}
+    for table in schemas.BY_TABLE:
+        if is_csv(getattr(source, table) or ""):
+            copies[table] = scratch_path(spark, table)
+            write_table(read_table(spark, source, table), copies[table])
+    return replace(source, **copies)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Create a fresh folder for the block's scratch tables and remove it when the block ends."""

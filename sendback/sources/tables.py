@@ -56,10 +56,15 @@ def table_path(source: Source, table: str) -> str:
     return f"{inputs.folder.rstrip('/')}/{table}.parquet"
 
 
+def is_csv(path: str) -> bool:
+    """Tell whether an input path names CSV."""
+    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path, schema = table_path(source, table), schemas.BY_TABLE[table]
-    if path.endswith(".csv"):
+    if is_csv(path):
         return read_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 

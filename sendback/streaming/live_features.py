@@ -79,12 +79,12 @@ def _update_prices(store: Store, batch: DataFrame) -> None:
     time also pushes an older one out of the frames of every article in that window.
     """
     added = store.upsert(PRICE_COUNTS, value_counts(batch, ITEM_DAY, "item_price"))
-    old_days = store.read(TRADING_DAYS).select("order_date")
+    old_days, added_days = store.read(TRADING_DAYS).select("order_date"), added.select("order_date")
     old_dates, batch_dates, days, items = call_concurrently(
         store.spark,
         lambda: _dates_of(old_days),
         lambda: _dates_of(added),
-        lambda: store.replace(TRADING_DAYS, day_numbers(old_days.union(added.select("order_date")))),
+        lambda: store.replace(TRADING_DAYS, day_numbers(old_days.union(added_days))),
         lambda: Lookup.of(added.groupBy("item_id").agg(F.lit(True).alias("in_batch")), ["item_id"]),
     )
     axis = sorted(old_dates | batch_dates)

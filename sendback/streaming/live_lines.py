@@ -24,7 +24,7 @@ MESSAGES = Table("messages", ddl(LINE_UPDATES), changes.current_messages)
 def stream_ingest_csv(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Ingest CSV lines as they arrive: a re-sent line replaces the earlier, bad ones are set aside."""
+    """Ingest CSV lines as they arrive, setting bad ones aside; a re-sent line wins."""
     raw_lines = pace.read(spark, source, "export_lines")
     return follow(raw_lines, _ingest, output, pace).read(EXPORTED_LINES)
 

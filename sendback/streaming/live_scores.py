@@ -54,7 +54,7 @@ def train_arrival_model(
 def stream_score_lines(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score arriving lines with the model saved under ``<output>/model``, trained first if absent."""
+    """Score arriving lines with the model under ``<output>/model``, trained first if absent."""
     output = output or scratch_path(spark, "output")
     model_root = f"{output}/model"
     if last_commit(spark, model_root) < 0:

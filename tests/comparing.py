@@ -67,7 +67,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 100)
     return got == wanted

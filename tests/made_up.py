@@ -1,4 +1,4 @@
-"""Small invented input tables. Every person, order and damaged line here is made up for the tests."""
+"""Small input tables. Every person, order and damaged line here is made up for the tests."""
 
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -46,7 +46,8 @@ def line(order_item_id: int, **changes) -> dict:
 def message(update_id: int, minute: int, state: dict, voided: bool = False) -> dict:
     """A message of the change feed that gives a line a new state at some minute."""
     moment = datetime(2017, 1, 1, tzinfo=UTC) + timedelta(minutes=minute)
-    return {"update_id": update_id, "changed_at": moment, "received_at": moment, "voided": voided} | state
+    header = {"update_id": update_id, "changed_at": moment, "received_at": moment, "voided": voided}
+    return header | state
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
@@ -92,7 +93,8 @@ def awkward_tables() -> Tables:
 def uniform_tables() -> Tables:
     """Identical labelled lines of one class with every optional value missing, and nothing else."""
     optional = set(schemas.UNKNOWN_LINES.names) - set(schemas.REQUIRED_COLUMNS)
-    return {"known_lines": [line(number, returned=0, **dict.fromkeys(optional)) for number in range(3)]}
+    missing = dict.fromkeys(optional)
+    return {"known_lines": [line(number, returned=0, **missing) for number in range(3)]}
 
 
 def _often(rng: random.Random, hot, other):
@@ -147,8 +149,8 @@ def _awkward_exports(rng: random.Random) -> list[dict]:
         ]
         if rng.random() < 0.4:
             fields[rng.randrange(len(fields))] = rng.choice(damage)
-        text = rng.choices([",".join(fields), None, "", "order_item_id,order_date"], [30, 1, 1, 1])[0]
-        rows.append({"record_id": number, "file_name": name, "line_no": number + 1, "raw_text": text})
+        (text,) = rng.choices([",".join(fields), None, "", "order_item_id,x"], [30, 1, 1, 1])
+        rows.append(dict(record_id=number, file_name=name, line_no=number + 1, raw_text=text))
     rows.append({"record_id": 700, "file_name": "blank.csv", "line_no": 1, "raw_text": ""})
     return rng.sample(rows, len(rows))
 
@@ -163,7 +165,11 @@ def _awkward_scores(rng: random.Random, known: list[dict]) -> list[dict]:
         "failed": lambda label: None,
     }
     rows = [
-        {"order_item_id": row["order_item_id"], "model_name": name, "probability": guess(row["returned"])}
+        {
+            "order_item_id": row["order_item_id"],
+            "model_name": name,
+            "probability": guess(row["returned"]),
+        }
         for row in [*known, line(5_000)]
         for name, guess in models.items()
     ]

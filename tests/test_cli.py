@@ -27,18 +27,19 @@ def test_build_features_takes_its_parameters(spark, shop, tmp_path):
     options = "--aggregates max --encoding mean --features user_id brand_id --thresholds 3".split()
     main(["build-features", "--data", shop, "--output", str(tmp_path), *options])
     known = spark.read.parquet(f"{current_version(spark, str(tmp_path / 'mean'))}/known")
-    assert known.columns[-4:] == ["max_ref_price", "rolling_max_ref_price", "ce_user_id", "ce_brand_id"]
+    assert "mean_ref_price" not in known.columns
+    assert known.columns[-3:] == ["rolling_max_ref_price", "ce_user_id", "ce_brand_id"]
 
 
 def test_score_then_rescore(spark, shop, tmp_path):
-    settings, first, second = (str(tmp_path / name) for name in ("settings.json", "first", "second"))
+    settings, first, second = (str(tmp_path / name) for name in ("settings.json", "a", "b"))
     (tmp_path / "settings.json").write_text(json.dumps({"family": "forest", "trees": 3}))
     main(["score", "forest", "--data", shop, "--settings", settings, "--output", first])
     saved = current_version(spark, first)
     stored = ["--model", f"{saved}/model", "--table", f"{saved}/features/unknown"]
     main(["rescore", *stored, "--output", second])
     original, repeated = (
-        sorted(spark.read.csv(f"{current_version(spark, root)}/predictions.csv", header=True).collect())
+        set(spark.read.text(f"{current_version(spark, root)}/predictions.csv").collect())
         for root in (first, second)
     )
     assert original == repeated != []

@@ -19,7 +19,8 @@ def changed(**fields):
 
 
 def parse(spark, lines):
-    rows = literal_table(spark, (("known.csv", line) for line in lines), "file_name string, raw_text string")
+    schema = "file_name string, raw_text string"
+    rows = literal_table(spark, (("known.csv", line) for line in lines), schema)
     return parse_export_lines(rows).collect()
 
 

@@ -17,8 +17,10 @@ def diverse(tmp_path_factory):
     with duckdb.connect() as database:
         database.sql(
             f"""CREATE TABLE lines AS SELECT line.* REPLACE (
-                    i AS order_item_id, if(i % 3 = 0, 0, i) AS user_id, i % (1 + i % 900) AS item_id,
-                    exp(hash(i) % 100000 / 1e4) AS item_price, (hash(i) % 7 < i % 5)::INT AS returned,
+                    i AS order_item_id, if(i % 3 = 0, 0, i) AS user_id,
+                    i % (1 + i % 900) AS item_id,
+                    exp(hash(i) % 100000 / 1e4) AS item_price,
+                    (hash(i) % 7 < i % 5)::INT AS returned,
                     user_dob + (i % 9000)::INT AS user_dob)
                 FROM '{folder}/known_lines.parquet' AS line, range(150000) AS numbers(i)"""
         )
@@ -82,7 +84,9 @@ def test_quartiles(spark, folder):
 def test_frequent_values(spark, folder):
     exact = run_sql(
         folder,
-        f"""WITH texts AS (SELECT COLUMNS('^(delivery_date|user_dob|user_reg_date|user_id|item_id)$')::TEXT
+        f"""WITH texts AS (SELECT delivery_date::TEXT AS delivery_date, user_dob::TEXT AS user_dob,
+                                  user_reg_date::TEXT AS user_reg_date,
+                                  user_id::TEXT AS user_id, item_id::TEXT AS item_id
                            FROM ({DEFINITIONS["aligned_lines"]}))
             SELECT name, value, count(*) FROM (UNPIVOT texts ON COLUMNS(*))
             GROUP BY ALL HAVING 200 * count(*) >= (SELECT count(*) FROM known_lines)""",

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from statistics import correlation
+from statistics import correlation, fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from tests.comparing import assert_same_rows, defined_result, pairwise_auc
 
 
 def pooled(folder, known):
-    return [row for row in defined_result(folder, "pooled_lines").to_pylist() if row["known"] == known]
+    lines = defined_result(folder, "pooled_lines").to_pylist()
+    return [line for line in lines if line["known"] == known]
 
 
 def final_level(line, feature, single_users=()):
@@ -140,25 +141,29 @@ def test_design_matrix_holds_filled_features_and_blended_scores(spark, awkward,
 
 def test_fold_mean_encode_uses_only_the_other_folds(spark, awkward, fold_of):
     known = pooled(awkward, 1)
-    expected = [[line["order_item_id"], line["returned"], fold_of[line["order_item_id"]]] for line in known]
+    labels = [line["returned"] for line in known]
+    own_folds = [fold_of[line["order_item_id"]] for line in known]
+    columns = [[line["order_item_id"] for line in known], labels, own_folds]
     for feature in SCORED_CATEGORIES:
         counts = Counter(line[feature] for line in known)
         levels = [
             "misc" if line[feature] is not None and counts[line[feature]] < 10 else line[feature]
             for line in known
         ]
-        for row, level in zip(expected, levels):
-            labels = [other[1] for other, its in zip(expected, levels) if its == level and other[2] != row[2]]
-            rate = sum(labels) / len(labels) if labels else 0.5
-            row.append(None if level is None else rate)
-    assert_same_rows(folds.fold_mean_encode(spark, awkward).collect(), expected)
+        rates = []
+        for level, fold in zip(levels, own_folds):
+            peers = zip(levels, own_folds, labels)
+            seen = [label for same, other, label in peers if same == level and other != fold]
+            rates.append(None if level is None else fmean(seen or [0.5]))
+        columns.append(rates)
+    assert_same_rows(folds.fold_mean_encode(spark, awkward).collect(), zip(*columns))
 
 
 def test_leakage_audit_measures_the_gain_over_out_of_fold_scores(spark, awkward, fold_of, refits):
     audit = {row.feature: row for row in folds.encoding_leakage_audit(spark, awkward).collect()}
     labels = [line["returned"] for line in refits.known]
     for index, feature in enumerate(FINAL_ENCODING.features):
-        honest = [-refits.score(line, feature, fold_of[line["order_item_id"]]) for line in refits.known]
+        honest = [-refits.score(ln, feature, fold_of[ln["order_item_id"]]) for ln in refits.known]
         blended = [-refits.blended(line)[index] for line in refits.known]
         assert audit[feature].out_of_fold_auc == pytest.approx(pairwise_auc(honest, labels))
         assert audit[feature].blended_auc == pytest.approx(pairwise_auc(blended, labels), abs=1e-3)

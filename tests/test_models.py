@@ -27,7 +27,7 @@ SMALL_MODELS = [
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Lines that mostly come back if two columns are both high, and a category that says nothing."""
+    """Lines that mostly come back if two columns are both high, and a meaningless category."""
     draws = {name: f"pmod(xxhash64('{name}', id), 1000) / 1000" for name in (*COLUMNS, "luck")}
     return spark.range(3_000).selectExpr(
         "id AS order_item_id",
@@ -50,7 +50,8 @@ def test_an_ensemble_generalises_and_reloads_exactly(spark, planted, settings, t
 
     importances = ensemble.importances()
     assert sum(importances.values()) == pytest.approx(1)
-    assert importances["strong"] > importances["weak"] > importances["noise"] >= importances["constant"] == 0
+    assert importances["strong"] > importances["weak"] > importances["noise"]
+    assert importances["constant"] == 0
 
     ensemble.save(spark, str(tmp_path / "model"))
     reloaded = Ensemble.load(spark, str(tmp_path / "model"))
@@ -85,7 +86,8 @@ def test_cross_validation_is_not_fooled_by_scores_that_memorise_labels(planted):
 
 def test_elimination_removes_the_planted_features_last_and_keeps_them(planted):
     steps = {step.feature: step for step in eliminate(planted, COLUMNS, SMALL_MODELS[0], n_folds=2)}
-    assert [steps[name].removed_at for name in ("strong", "weak", "noise", "constant")] == [1, 2, 3, 4]
+    assert list(steps) == ["constant", "noise", "weak", "strong"]
+    assert [step.removed_at for step in steps.values()] == [4, 3, 2, 1]
     assert [steps[name].elimination_rank for name in ("strong", "weak", "noise")] == [1, 1, 2]
     assert steps["weak"].cv_accuracy > 0.85 > steps["strong"].cv_accuracy
 

@@ -30,7 +30,11 @@ def test_only_finished_runs_become_current(spark, tmp_path):
 
 def test_of_two_overlapping_runs_the_later_to_finish_fails(spark, tmp_path):
     root = str(tmp_path)
-    with pytest.raises(FileExistsError), new_version(spark, root), new_version(spark, root) as inner:
+    with (
+        pytest.raises(FileExistsError),
+        new_version(spark, root),
+        new_version(spark, root) as inner,
+    ):
         pass
     assert current_version(spark, root) == inner
 

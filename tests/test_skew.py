@@ -51,7 +51,8 @@ def test_lookup_join_spreads_hot_keys(rows, how):
 def test_running_totals_spread_large_groups(rows, by):
     order, amount = [F.col("text"), -F.col("order_item_id")], F.col("order_item_id") % 5
     group = Window.partitionBy(*by)
-    expected = rows.select("*", F.sum(amount).over(group.orderBy(*order)), F.sum(amount).over(group))
+    running, total = F.sum(amount).over(group.orderBy(*order)), F.sum(amount).over(group)
+    expected = rows.select("*", running, total)
     totals = running_totals(rows, by, order, {"amount": amount})
     assert_same_rows(collect_balanced(totals), expected.collect())
 

@@ -38,7 +38,7 @@ def in_three_files(folder, table):
 
 
 @pytest.mark.parametrize("name", INPUT_OF)
-def test_stream_survives_stops_before_and_after_a_commit(spark, awkward, tmp_path, monkeypatch, name):
+def test_stream_survives_stops_around_a_commit(spark, awkward, tmp_path, monkeypatch, name):
     source = Inputs(**{INPUT_OF[name]: in_three_files(tmp_path / "inbox", INPUT_OF[name])})
     commit, stops = store.Store.commit, {1: "before", 2: "after"}
 
@@ -73,7 +73,7 @@ def test_parts_are_combined_as_batches_accumulate(spark, tmp_path, monkeypatch):
     totals = store.Table("totals", "key int, n bigint", lambda rows: changes.summed(rows, ["key"]))
     for batch_id in range(5):
         batch = literal_table(spark, [(batch_id % 2, batch_id)], totals.schema)
-        apply_batch(lambda tables, rows: tables.upsert(totals, rows), str(tmp_path), batch, batch_id)
+        apply_batch(lambda into, rows: into.upsert(totals, rows), str(tmp_path), batch, batch_id)
     stored = store.Store(spark, str(tmp_path)).read(totals)
     assert_same_rows(stored.collect(), [(0, 6), (1, 4)])
     assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
@@ -82,7 +82,7 @@ def test_parts_are_combined_as_batches_accumulate(spark, tmp_path, monkeypatch):
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, shop, awkward, tmp_path):
     source = Inputs(shop, unknown_lines=in_three_files(tmp_path / "inbox", "unknown_lines"))
     for _ in range(2):
-        streamed = live_scores.stream_score_lines(spark, source, str(tmp_path / "store"), ONE_BY_ONE)
+        streamed = live_scores.stream_score_lines(spark, source, f"{tmp_path}/store", ONE_BY_ONE)
     predictor = ReturnPredictor.load(spark, current_version(spark, f"{tmp_path}/store/model"))
     lines = live_scores.with_arrival_features(read_table(spark, awkward, "unknown_lines"))
     batch = predictor.predict(lines)

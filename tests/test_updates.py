@@ -61,7 +61,8 @@ def test_a_new_trading_day_shifts_the_frames_of_untouched_articles(spark, tmp_pa
     new_line = made_up.line(9_000, order_date=made_up.OPENING_DAY + timedelta(50), user_id=9_000)
     tables = made_up.awkward_tables() | {"line_updates": [made_up.message(1, 0, new_line)]}
     folder = made_up.write_tables(tmp_path, **tables)
-    assert_matches_definition(feature_tables.refresh_features(spark, folder), folder, "refresh_features")
+    refreshed = feature_tables.refresh_features(spark, folder)
+    assert_matches_definition(refreshed, folder, "refresh_features")
 
 
 def test_merging_into_the_merged_lines_changes_none(spark, awkward, tmp_path):
@@ -77,4 +78,4 @@ def test_a_stored_woe_map_scores_new_lines(spark, awkward, tmp_path):
     woe_of = dict(fitted.select("level", "woe").collect())
     unknown = read_table(spark, awkward, "unknown_lines")
     scored = woe_maps.load_woe_map(spark, str(tmp_path)).transform(unknown, counted=False).collect()
-    assert [row.woe_item_color for row in scored] == [woe_of.get(row.item_color, 0) for row in scored]
+    assert all(row.woe_item_color == woe_of.get(row.item_color, 0) for row in scored)

@@ -49,7 +49,8 @@ def tables(spark, source):
 
 def test_features(tables):
     columns = "orderday age clt delivery_time rel_pfreq most_exp_item solo_purchase".split()
-    features = tables.full.select("order_item_id", *columns, "mean_ref_price", "rolling_mean_ref_price")
+    ratios = ["mean_ref_price", "rolling_mean_ref_price"]
+    features = tables.full.select("order_item_id", *columns, *ratios)
     # Line 10 tells frames apart: seven calendar days would give 20 / 20, its own sales 20 / 30.
     assert_same_rows(
         features.collect(),
@@ -123,7 +124,7 @@ def test_titles_that_would_share_a_column_are_refused(spark, awkward):
 def test_price_matrix_comes_with_its_axis_and_long_form(spark, source, tmp_path):
     price_features.item_price_matrix(spark, source, str(tmp_path), aggregate="mean")
     folder = current_version(spark, str(tmp_path))
-    axis = [row.order_date for row in spark.read.parquet(f"{folder}/dates").orderBy("day").collect()]
+    axis = [day for _, day in sorted(spark.read.parquet(f"{folder}/dates").collect())]
     cells = spark.read.parquet(f"{folder}/cells")
     assert cells.count() == 4 * 8
     assert_same_rows(
