@@ -60,7 +60,9 @@ def with_position(
         ahead = position + 2**power
         reached = F.get(cuts, ahead - 1) <= value
         rows = rows.withColumn(name, F.when(reached, ahead).otherwise(position))
-    return rows
+    # To trace a join key or push a filter, Catalyst substitutes the steps into one another, which
+    # takes exponential time. It does not look through a generator.
+    return rows.withColumn(name, F.explode(F.array(position)))
 
 
 def _window_totals(

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sendback.operators.lookups import Lookup, join_lookups
-from sendback.operators.ordering import running_totals
+from sendback.operators.ordering import running_totals, with_rank
 from sendback.operators.sizing import measure, small_table_bytes
 from sendback.plans.exploration.customers import one_time_buyer_rate
 from tests.comparing import assert_same_rows
@@ -57,6 +57,14 @@ def test_running_totals_spread_large_groups(rows, by):
     assert_same_rows(collect_balanced(totals), expected.collect())
 
 
+def test_ranking_is_planned_quickly_for_a_large_cluster(rows):
+    session = rows.sparkSession.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+    ranked = with_rank(session.range(50), [], ["id"], "rank")
+    assert sorted(ranked.collect()) == [(number, number + 1) for number in range(50)]
+
+
 def test_join_strategy_follows_the_measured_size(spark):
     table, small = spark.range(1), small_table_bytes(spark)
     strategies = [Lookup(table, ["id"], factor * small).strategy for factor in (1, 10, 1_000)]
