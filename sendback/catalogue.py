@@ -16,20 +16,25 @@ from sendback.plans.training import experiments, scoring, tuning
 from sendback.streaming import live_features, live_lines, live_reports, live_scores
 
 
-def _runnable_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The modules' own public functions that need nothing but a session and a source."""
-    found = {}
-    for module in modules:
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            needed = [each.name for each in parameters if each.default is each.empty]
-            public = function.__module__ == module.__name__ and not name.startswith("_")
-            if public and needed == ["spark", "source"]:
-                found[name] = function
-    return found
-
-
-REPORTS = _runnable_in(
+def _is_report(function: Callable) -> bool:
+    """Tell whether a function makes a table from nothing but a session and a source."""
+    signature = inspect.signature(function)
+    needed = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return needed == ["spark", "source"] and signature.return_annotation is DataFrame
+
+
+def _reports_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and _is_report(function)
+    }
+
+
+REPORTS = _reports_in(
     csv_exports,
     line_updates,
     profiles,
@@ -50,4 +55,4 @@ REPORTS = _runnable_in(
     past_models,
 )
 
-STREAMS = _runnable_in(live_lines, live_reports, live_features, live_scores)
+STREAMS = _reports_in(live_lines, live_reports, live_features, live_scores)

@@ -5,6 +5,7 @@ parameters are refused before any work is done.
 """
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -59,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         job = args.prepare(args)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sendback").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"sendback {args.command}").getOrCreate()
     with scratch_scope(spark):
         result = job(spark)

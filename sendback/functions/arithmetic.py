@@ -23,6 +23,11 @@ def integer_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def hash_bucket(hash64: Column, min_buckets: int) -> Column:
+    """Cut the range of a 64-bit hash into at least so many equal buckets, keeping its order."""
+    return F.shiftright(hash64, 64 - min_buckets.bit_length())
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Limit a non-null value to the range from ``low`` to ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -46,8 +46,7 @@ def training_table(lines: DataFrame, concurrent_fits: int = 1) -> Iterator[DataF
     n_rows = stored.count()
     if n_rows == 0:
         raise ValueError("there are no labelled lines to train on")
-    balanced = math.sqrt(n_rows / (_TASK_OVERHEAD_ROWS * concurrent_fits))
-    n_tasks = math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = _training_tasks(n_rows, concurrent_fits)
     table = stored.repartition(n_tasks, LINE_ID).sortWithinPartitions(LINE_ID).persist()
     try:
         table.count()
@@ -109,5 +108,11 @@ class Ensemble:
         return cls(tuple(description["columns"]), settings, reader.load(f"{folder}/trees"))
 
 
+def _training_tasks(n_rows: int, concurrent_fits: int) -> int:
+    """Weigh the cost of more tasks against longer ones. Powers of two fill most clusters evenly."""
+    balanced = math.sqrt(n_rows / (_TASK_OVERHEAD_ROWS * concurrent_fits))
+    return 2 ** math.ceil(math.log2(max(1, balanced, n_rows / _MAX_ROWS_PER_TASK)))
+
+
 def _with_vector(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(lines)

@@ -178,7 +178,7 @@ def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) ->
     )
     levels = Lookup.of(rolling.join(overall, "item_id", "left"), prices.ITEM_DAY)
     ratios = prices.price_ratio_columns(prices.AGGREGATES)
-    return join_lookups(ranked, levels).select(
+    return join_lookups(ranked, levels, key_source=pool).select(
         *POOL_KEY,
         "item_id",
         "dd_null",

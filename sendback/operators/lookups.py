@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,9 +8,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendback.functions.arithmetic import hash_bucket
 from sendback.operators.sizing import measure, piece_count, shuffle_tasks, small_table_bytes
 from sendback.shop import LINE_ID
 
+logger = logging.getLogger(__name__)
+
 # Spark applies its broadcast threshold to compressed files; rows in memory may take this many
 # times as much.
 _IN_MEMORY_FACTOR = 4
@@ -67,6 +71,7 @@ def join_lookups(
     """
     joined, key_source = rows, rows if key_source is None else key_source
     for lookup in sorted(lookups, key=lambda lookup: lookup.strategy == "broadcast"):
+        logger.debug("%s join on %s with %d bytes", lookup.strategy, lookup.keys, lookup.n_bytes)
         if lookup.strategy == "broadcast" or spread_by in lookup.keys:
             joined = joined.join(lookup.table.hint(lookup.strategy), list(lookup.keys), how)
         else:
@@ -102,7 +107,7 @@ def _salted_join(
     Salts come from hashes, not random numbers, so a retried task sends each row the same way.
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
-    bucket = F.pmod(key_hash, F.lit(_BUCKETS_PER_PIECE * piece_count(rows.sparkSession)))
+    bucket = hash_bucket(key_hash, _BUCKETS_PER_PIECE * piece_count(rows.sparkSession))
     hot_buckets = F.broadcast(_hot_buckets(key_source, bucket))
     n_salts = F.coalesce(F.col("_n_salts"), F.lit(1))
 

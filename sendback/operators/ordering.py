@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import ColumnOrName
-from sendback.operators.sizing import measure, piece_count, small_table_bytes
+from sendback.operators.sizing import (
+    PIECES_PER_TASK,
+    Sized,
+    measure,
+    piece_count,
+    small_table_bytes,
+)
+from sendback.sources.scratch import materialize
 
 
 def running_totals(
@@ -25,10 +32,11 @@ def running_totals(
     """
     groups = list(by) or ["_everything"]
     sized = measure(rows if by else rows.withColumn("_everything", F.lit(0)))
-    if sized.n_bytes <= small_table_bytes(rows.sparkSession):
+    cuts = _choose_cuts(sized, groups, order)
+    if cuts is None:
         totals = _window_totals(sized.table, groups, order, amounts)
     else:
-        sliced = _with_slices(sized.table, groups, order, sized.n_rows)
+        sliced = _with_slices(sized.table, groups, order, cuts)
         totals = _sliced_totals(sliced, groups, order, amounts)
     added = (f"{kind}_{name}" for name in amounts for kind in ("running", "total"))
     return totals.select(*rows.columns, *added)
@@ -85,29 +93,45 @@ def _window_totals(
     )
 
 
-def _with_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n_rows: int
-) -> DataFrame:
-    """Add ``_slice``, which rises with ``order``, and ``_is_cut`` for groups that have several.
+def _max_cuts(rows: DataFrame) -> int:
+    return 2 * piece_count(rows.sparkSession) - 1
+
+
+def _keyed(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.withColumns({"_group": F.struct(*by), "_key": F.struct(*order)})
+
 
-    Slices start at rows picked by hash, so a group gets cuts in proportion to its size whatever
-    its values are. The choice of cuts affects only the balance of the work, never the result.
+def _choose_cuts(rows: Sized, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:
+    """For each group that is too large for one task, the sorted keys at which its slices start.
+
+    Those keys are picked by hash, so a group gets cuts in proportion to its size whatever its
+    values are. The choice affects only the balance of the work, never the result. Returns
+    ``None`` if no group needs cutting.
     """
-    n_pieces = piece_count(rows.sparkSession)
-    max_cuts = 2 * n_pieces - 1
-    keyed = rows.withColumns({"_group": F.struct(*by), "_key": F.struct(*order)})
+    spark = rows.table.sparkSession
+    if rows.n_bytes <= small_table_bytes(spark):
+        return None
     draw = F.xxhash64("_group", "_key")
-    cuts = (
-        keyed.where(F.pmod(draw, F.lit(n_rows // n_pieces + 1)) == 0)
-        .orderBy(draw, "_group", "_key")
-        .limit(max_cuts)
+    cuts = materialize(
+        _keyed(rows.table, by, order)
+        .where(F.pmod(draw, F.lit(rows.n_rows // piece_count(spark) + 1)) == 0)
+        .orderBy(draw)
+        .limit(_max_cuts(rows.table))
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
+        .where(F.size("_cuts") > PIECES_PER_TASK // 2)
     )
-    with_cuts = keyed.join(F.broadcast(cuts), "_group", "left")
+    return None if cuts.isEmpty() else cuts
+
+
+def _with_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], cuts: DataFrame
+) -> DataFrame:
+    """Add ``_slice``, which rises with ``order``, and ``_is_cut`` for groups that have several."""
+    with_cuts = _keyed(rows, by, order).join(F.broadcast(cuts), "_group", "left")
     return (
-        with_position(with_cuts, F.col("_key"), F.col("_cuts"), max_cuts, "_slice")
-        .withColumn("_is_cut", F.col("_cuts").isNotNull())
+        with_position(with_cuts, F.col("_key"), F.col("_cuts"), _max_cuts(rows), "_slice")
+        .withColumn("_is_cut", F.isnotnull("_cuts"))
         .drop("_group", "_key", "_cuts")
     )
 

@@ -18,7 +18,7 @@ from sendback.sources.scratch import materialize
 _WORD_BYTES = 8
 
 # Work is cut finer than the shuffle, so that hashing the pieces to tasks evens out.
-_PIECES_PER_TASK = 8
+PIECES_PER_TASK = 8
 
 # The least amount of compressed input that is worth a task of its own.
 _MIN_TASK_BYTES = 128 * 1024
@@ -44,7 +44,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def piece_count(spark: SparkSession) -> int:
     """Return into how many pieces a table is cut so that no task gets an undue share of it."""
-    return _PIECES_PER_TASK * shuffle_tasks(spark)
+    return PIECES_PER_TASK * shuffle_tasks(spark)
 
 
 def measure(summary: DataFrame) -> Sized:

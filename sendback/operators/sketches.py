@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendback.functions.arithmetic import clamp
+from sendback.functions.arithmetic import clamp, hash_bucket
 from sendback.operators.reshaping import SCOPES, complete, to_long, with_scopes
 from sendback.operators.sizing import shuffle_tasks
 
@@ -105,7 +105,7 @@ def frequent_values(lines: DataFrame, columns: Sequence[str], min_share: float)
     values = (
         to_long(lines, [], {c: F.col(c) for c in columns}, ("attribute", "level"), "string")
         .where(F.isnotnull("level"))
-        .withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
+        .withColumn("bucket", hash_bucket(F.xxhash64("level"), n_buckets))
     )
     all_lines = lines.agg(F.count("*")).scalar()
 

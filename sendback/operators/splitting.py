@@ -7,7 +7,7 @@ a task that is retried draws the same lots again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendback.functions.arithmetic import integer_quotient
+from sendback.functions.arithmetic import hash_bucket, integer_quotient
 from sendback.functions.flags import flag
 from sendback.operators.sizing import piece_count
 from sendback.shop import LABEL, LINE_ID
@@ -17,8 +17,6 @@ HOLDOUT_SEED = 2021
 TEST_SHARE = 0.2
 N_FOLDS = 5
 
-_LOT_BITS = 64
-
 
 def lot(seed: int, row_id: str = LINE_ID) -> Column:
     """A uniform signed 64-bit number per row. Distinct whole-number ids get distinct lots."""
@@ -31,7 +29,7 @@ def is_held_out(
     """True on the lines of the test set, each of which is drawn with chance ``test_share``."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    return lot(seed, row_id) < round((test_share - 0.5) * 2**_LOT_BITS)
+    return lot(seed, row_id) < round((test_share - 0.5) * 2**64)
 
 
 def with_folds(
@@ -63,8 +61,7 @@ def _fold_starts(lots: DataFrame, n_folds: int) -> DataFrame:
     A histogram of the lots' leading bits tells which bucket holds each wanted rank, and only
     those few buckets are sorted.
     """
-    bucket_bits = piece_count(lots.sparkSession).bit_length()
-    lots = lots.withColumn("bucket", F.shiftright("lot", _LOT_BITS - bucket_bits))
+    lots = lots.withColumn("bucket", hash_bucket(F.col("lot"), piece_count(lots.sparkSession)))
     in_class = Window.partitionBy("label")
     rank = integer_quotient(F.col("fold") * F.col("class_size") + n_folds - 1, n_folds)
     wanted = (

@@ -4,6 +4,7 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sendback.functions.flags import is_known
 from sendback.operators import changes
@@ -24,8 +25,9 @@ from sendback.plans.features.model_tables import (
 from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.plans.lines import read_pool
 from sendback.sources import files
+from sendback.sources.schemas import ddl
 from sendback.sources.scratch import scratch_path
-from sendback.sources.tables import Source, rules_of, write_table
+from sendback.sources.tables import Source, read_stored, rules_of, write_table
 from sendback.sources.versions import current_version, new_version
 
 
@@ -100,9 +102,9 @@ def update_feature_tables(spark: SparkSession, source: Source, output: str) -> D
     """
     root, rules = variant_root(output), rules_of(source)
     previous = current_version(spark, root)
-    built_with = files.read_json(spark, f"{previous}/options.json")
-    options = FeatureOptions(tuple(built_with["aggregates"]), built_with["window"])
-    before = spark.read.parquet(f"{previous}/full")
+    description = files.read_json(spark, f"{previous}/description.json")
+    options = FeatureOptions(tuple(description["aggregates"]), description["window"])
+    before = read_stored(spark, f"{previous}/full", StructType.fromDDL(description["schema"]))
     known, unknown = (before.where(side).drop("known") for side in (is_known(), ~is_known()))
     with new_version(spark, root) as folder:
         messages = record_new_messages(spark, source, previous, folder).new
@@ -126,6 +128,7 @@ def _store(
     features: DataFrame, folder: str, options: FeatureOptions, encoded: bool = False
 ) -> FeatureTables:
     """Write the full table, then cut the model tables out of the stored copy."""
-    files.write_json(features.sparkSession, f"{folder}/options.json", asdict(options))
-    full = write_table(features, f"{folder}/full")
+    description = asdict(options) | {"schema": ddl(features.schema)}
+    files.write_json(features.sparkSession, f"{folder}/description.json", description)
+    full = write_table(features, f"{folder}/full", partition_by=["known"])
     return FeatureTables(full, *write_model_tables(full, folder, encoded))

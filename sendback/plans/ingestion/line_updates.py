@@ -24,9 +24,9 @@ def merge_line_updates(spark: SparkSession, source: Source, output: str | None =
     A line takes the state of its latest message, and leaves the table if that message voids it or
     reopens its outcome. The copy is stored as ``known_lines.parquet``.
     """
-    current = materialize(changes.current_messages(read_table(spark, source, "line_updates")))
-    merged = changes.merge_labelled(read_table(spark, source, "known_lines"), current)
+    known, feed = (read_table(spark, source, name) for name in ("known_lines", "line_updates"))
     with new_version(spark, output) as folder:
+        merged = changes.merge_labelled(known, materialize(changes.current_messages(feed)))
         return write_table(merged, f"{folder}/known_lines.parquet")
 
 

@@ -97,10 +97,16 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     return read_csv(table.sparkSession, path, table.schema)
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return the stored rows."""
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    table.write.parquet(path, partitionBy=list(partition_by))
+    return read_stored(table.sparkSession, path, table.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that ``write_table`` wrote, with its columns in their original order."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

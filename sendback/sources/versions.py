@@ -5,6 +5,7 @@ Each run writes into a folder of its own under the output root and then adds a n
 rerun replaces them in a single step. Nothing is ever overwritten or deleted.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
@@ -13,7 +14,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from sendback.sources import files
-from sendback.sources.scratch import scratch_path
+from sendback.sources.scratch import scratch_path, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 
 def commit_path(root: str, number: int) -> str:
@@ -31,13 +34,16 @@ def last_commit(spark: SparkSession, root: str) -> int:
 def new_version(spark: SparkSession, root: str | None) -> Iterator[str]:
     """Yield an empty folder that becomes the current version of ``root`` if the block succeeds.
 
-    Without a root, the version is a throwaway one in scratch space.
+    Scratch tables that the block makes are removed when it ends. Without a root, the version is a
+    throwaway one in the surrounding scratch space.
     """
     root = root or scratch_path(spark, "output")
     number = last_commit(spark, root) + 1
     name = f"v{number}-{uuid4().hex[:8]}"
-    yield f"{root}/{name}"
+    with scratch_scope(spark):
+        yield f"{root}/{name}"
     files.write_json(spark, commit_path(root, number), {"folder": name})
+    logger.info("published %s/%s", root, name)
 
 
 def current_version(spark: SparkSession, root: str) -> str:

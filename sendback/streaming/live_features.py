@@ -24,11 +24,13 @@ BASKET_FLAGS = Table(
     "order_item_id bigint, user_id bigint, order_date date, item_price double, "
     "basket_lines bigint, most_exp_item int, solo_purchase int, batch_id bigint",
     lambda rows: changes.latest(rows, [LINE_ID], ["batch_id"]),
+    sorted_by="order_date",
 )
 PRICE_COUNTS = Table(
     "price_counts",
     "item_id bigint, order_date date, value double, n bigint",
     lambda rows: changes.summed(rows, [*ITEM_DAY, "value"]),
+    sorted_by="order_date",
 )
 TRADING_DAYS = Table("trading_days", "day int, order_date date")
 ROLLING_PRICES = Table(
@@ -89,17 +91,17 @@ def _update_prices(store: Store, batch: DataFrame) -> None:
     )
     axis = sorted(old_dates | batch_dates)
 
-    def reached(rows: DataFrame, days_back: int) -> DataFrame:
+    def reached(rows: DataFrame, days_back: int, spread_by: str) -> DataFrame:
         own, shifted = (
             _ordered_on(_around(axis, dates, days_back, ROLLING_DAYS - 1))
             for dates in (batch_dates, batch_dates - old_dates)
         )
-        marked = join_lookups(rows.where(own), items, spread_by="order_date")
+        marked = join_lookups(rows.where(own), items, spread_by=spread_by)
         return marked.where(F.col("in_batch") | shifted).drop("in_batch")
 
-    counts = store.read(PRICE_COUNTS, lambda rows: reached(rows, ROLLING_DAYS - 1))
+    counts = store.read(PRICE_COUNTS, lambda rows: reached(rows, ROLLING_DAYS - 1, "value"))
     rolling = prices.with_rolling_levels(prices.levels_of_counts(counts, ITEM_DAY), days)
-    store.upsert(ROLLING_PRICES, _stamped(store, reached(rolling, days_back=0)))
+    store.upsert(ROLLING_PRICES, _stamped(store, reached(rolling, 0, "order_date")))
 
 
 def _dates_of(rows: DataFrame) -> set[date]:
@@ -113,7 +115,7 @@ def _around(axis: Sequence[date], dates: Collection[date], before: int, after: i
 
 
 def _ordered_on(dates: Collection[date]) -> Column:
-    """A filter that reaches the Parquet scan, which then skips the files of other periods."""
+    """A filter that reaches the Parquet scan, which then skips the rows of other periods."""
     return F.col("order_date").isin(sorted(dates))
 
 

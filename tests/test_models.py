@@ -69,6 +69,13 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(planted):
     assert importances(planted) == importances(planted.repartition(3).sortWithinPartitions("noise"))
 
 
+def test_a_fit_is_the_same_after_cached_partitions_were_lost(planted):
+    with training_table(planted) as table:
+        before = Ensemble.fit(table, COLUMNS, SMALL_MODELS[0]).importances()
+        table.unpersist(blocking=True)
+        assert Ensemble.fit(table, COLUMNS, SMALL_MODELS[0]).importances() == before
+
+
 def test_training_needs_lines(planted):
     with pytest.raises(ValueError, match="no labelled lines"), training_table(planted.limit(0)):
         pass
