@@ -35,6 +35,13 @@ from sendback.streaming.jobs import Pace
 Job = Callable[[SparkSession], DataFrame | None]
 Options = TypeVar("Options")
 
+# Jobs here run many similar queries in a row. Keep their generated code, and do not record where
+# in Python each column expression was built.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 ENCODINGS = {"log_odds": model_tables.LOG_ODDS_ENCODING, "mean": model_tables.MEAN_ENCODING}
 
 # Jobs that take nothing but their inputs and an output root.
@@ -62,7 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sendback").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"sendback {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"sendback {args.command}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     with scratch_scope(spark):
         result = job(spark)
         if result is not None and args.show:
@@ -122,9 +130,9 @@ def build_parser() -> ArgumentParser:
     score.add_argument("--delivered-only", action="store_true")
     score.add_argument("--seed", type=int, default=SEED)
 
-    rescore = add("rescore", "Score a model table with a saved model.", _rescore, False)
-    rescore.add_argument("--model", required=True)
-    rescore.add_argument("--table", required=True)
+    rescore = add("rescore", "Score unlabelled lines with a saved model.", _rescore, False)
+    rescore.add_argument("--model", required=True, help="a model folder that tune or score wrote")
+    rescore.add_argument("--features", required=True, help="a folder that holds model_tables")
 
     stream = add("stream", "Keep a stored table current as files arrive.", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -208,7 +216,11 @@ def _score(args: Namespace) -> Job:
 
 
 def _rescore(args: Namespace) -> Job:
-    return lambda spark: scoring.score_from_saved(spark, args.model, args.table, args.output)
+    def run(spark: SparkSession) -> DataFrame:
+        lines = model_tables.read_model_tables(spark, args.features).unknown
+        return scoring.score_from_saved(spark, args.model, lines, args.output)
+
+    return run
 
 
 def _stream(args: Namespace) -> Job:

@@ -32,6 +32,11 @@ def stack(known: DataFrame, unknown: DataFrame) -> DataFrame:
     )
 
 
+def unstack(pool: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a pool into its labelled and its unlabelled lines, without the tag."""
+    return pool.where(is_known()).drop("known"), pool.where(~is_known()).drop("known")
+
+
 def blank_placeholder_births(lines: DataFrame, rules: ShopRules = SHOP) -> DataFrame:
     """Null the birth dates that are too early to be real."""
     real = F.year("user_dob") > rules.last_placeholder_birth_year

@@ -6,6 +6,7 @@ shuffled at most twice: by basket, and by article and day.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,7 @@ _STATISTICS_COLUMNS = (
 )
 
 # Columns that models see only through the features derived from them.
-_NOT_FOR_MODELS = (
-    "known",
-    "order_date",
-    "delivery_date",
-    "user_dob",
-    "user_reg_date",
-    "user_title",
-)
+_NOT_FOR_MODELS = ("order_date", "delivery_date", "user_dob", "user_reg_date", "user_title")
 
 
 @dataclass(frozen=True)
@@ -61,27 +55,42 @@ class FeatureOptions:
 DEFAULT_OPTIONS = FeatureOptions()
 
 
+class Statistics(NamedTuple):
+    """What the features of a line need to know about the other lines."""
+
+    by_basket: Lookup
+    by_item_day: Lookup
+    times: dict[str, Column]
+
+
+def gather_statistics(pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> Statistics:
+    """Compute the statistics of a cleaned pool. None depends on the label or on row order."""
+    parts = call_concurrently(
+        pool.sparkSession,
+        lambda: _basket_lookup(pool),
+        lambda: _price_lookup(pool, pool, options),
+        lambda: time_columns(pool),
+    )
+    return Statistics(*parts)
+
+
 def derive_features(
     pool: DataFrame,
+    statistics: Statistics,
     options: FeatureOptions = DEFAULT_OPTIONS,
     rules: ShopRules = SHOP,
     extra: Sequence[Lookup] = (),
 ) -> DataFrame:
-    """Add every feature to a cleaned pool. No feature depends on the label or on row order.
+    """Add every feature to the pool whose ``statistics`` were gathered.
 
     The columns of ``extra`` lookups are appended. Those by customer or article cost no further
     shuffle of the lines.
     """
-    by_basket, by_item_day, times = call_concurrently(
-        pool.sparkSession,
-        lambda: _basket_lookup(pool),
-        lambda: _price_lookup(pool, day_numbers(prices.priced(pool)), options),
-        lambda: time_columns(pool),
-    )
-    lines = join_lookups(across_cores(pool, LINE_ID), *absorb([by_basket, by_item_day], extra))
-    layout = _layout(times, _basket_columns(rules), _price_columns(options), rules)
+    lookups = absorb([statistics.by_basket, statistics.by_item_day], extra)
+    lines = with_order_day(join_lookups(across_cores(pool, LINE_ID), *lookups), pool)
+    layout = _layout(statistics.times, _basket_columns(rules), _price_columns(options), rules)
     appended = (name for each in extra for name in each.table.columns if name not in each.keys)
-    return with_order_day(lines, pool).select(*layout, *appended)
+    return lines.select(*layout, *appended)
 
 
 def update_features(
@@ -94,32 +103,15 @@ def update_features(
     """Bring a feature table up to date after some of its lines were replaced.
 
     ``previous`` is the table before, ``table`` the one after with stale or missing features, and
-    ``changed`` holds the old and new states of the lines that differ. Baskets are recomputed only
-    for the customers among these, and price levels only for their articles, unless a trading day
-    appeared or vanished, which shifts the frames of all articles.
+    ``changed`` holds the old and new states of the lines that differ. Lines whose customer and
+    article are untouched keep their stored basket and price features.
     """
-    spark = table.sparkSession
-    pool, changed, old_axis = call_concurrently(
-        spark,
+    pool, changed = call_concurrently(
+        table.sparkSession,
         lambda: measure(table.select(*_STATISTICS_COLUMNS)).table,
         lambda: measure(changed.select("user_id", "item_id")).table,
-        date_axis(prices.priced(previous)).first,
-    )
-
-    def lines_sharing(key: str) -> DataFrame:
-        return join_lookups(pool, Lookup.of_keys(changed, [key]), how="left_semi")
-
-    def price_lookup() -> Lookup:
-        same_days = date_axis(prices.priced(pool)).first() == old_axis
-        repriced = lines_sharing("item_id") if same_days else pool
-        return _price_lookup(repriced, day_numbers(prices.priced(pool)), options)
-
-    by_basket, by_item_day, times = call_concurrently(
-        spark,
-        lambda: _basket_lookup(lines_sharing("user_id")),
-        price_lookup,
-        lambda: time_columns(pool),
     )
+    by_basket, by_item_day, times = _changed_statistics(pool, previous, changed, options)
     lines = join_lookups(table.drop("orderday"), by_basket, by_item_day, key_source=pool)
     new_basket = F.isnotnull("basket_lines")
     new_price = F.isnotnull(f"{options.aggregates[0]}_price") | F.isnull("item_price")
@@ -152,10 +144,10 @@ def time_columns(pool: DataFrame) -> dict[str, Column]:
     }
 
 
-def model_table(features: DataFrame, known: bool, encoded: bool = False) -> DataFrame:
-    """Cut out one input's model table. An ``encoded`` one goes without the raw categories."""
+def for_models(features: DataFrame, encoded: bool = False) -> DataFrame:
+    """Keep what models read of a feature table. An ``encoded`` one loses its raw categories."""
     hidden = (*_NOT_FOR_MODELS, *(SCORED_CATEGORIES if encoded else ()))
-    return single_precision(features.where(F.col("known") == int(known)).drop(*hidden))
+    return single_precision(features.drop(*hidden))
 
 
 def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) -> DataFrame:
@@ -192,12 +184,37 @@ def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) ->
     )
 
 
+def _changed_statistics(
+    pool: DataFrame, previous: DataFrame, changed: DataFrame, options: FeatureOptions
+) -> Statistics:
+    """Statistics for the customers and articles of the changed lines only.
+
+    If a trading day appeared or vanished, the frames of all articles shift and all are included.
+    """
+
+    def lines_sharing(key: str) -> DataFrame:
+        return join_lookups(pool, Lookup.of_keys(changed, [key]), how="left_semi")
+
+    def price_lookup() -> Lookup:
+        before, after = (date_axis(prices.priced(lines)).first() for lines in (previous, pool))
+        return _price_lookup(lines_sharing("item_id") if before == after else pool, pool, options)
+
+    parts = call_concurrently(
+        pool.sparkSession,
+        lambda: _basket_lookup(lines_sharing("user_id")),
+        price_lookup,
+        lambda: time_columns(pool),
+    )
+    return Statistics(*parts)
+
+
 def _basket_lookup(lines: DataFrame) -> Lookup:
     return Lookup.of(baskets.summarize_baskets(lines), baskets.BASKET_KEY)
 
 
-def _price_lookup(lines: DataFrame, days: DataFrame, options: FeatureOptions) -> Lookup:
-    """Overall and rolling levels in one table, so that one join brings both to the lines."""
+def _price_lookup(lines: DataFrame, pool: DataFrame, options: FeatureOptions) -> Lookup:
+    """Overall levels and those rolling over the pool's days, in one table and so in one join."""
+    days = day_numbers(prices.priced(pool))
     daily, overall = call_concurrently(
         lines.sparkSession,
         lambda: prices.price_levels(lines, prices.ITEM_DAY, options.aggregates),

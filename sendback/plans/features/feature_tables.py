@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sendback.functions.flags import is_known
 from sendback.operators import changes
-from sendback.operators.cleaning import align_ids, blank_placeholder_births, stack
+from sendback.operators.cleaning import align_ids, blank_placeholder_births, stack, unstack
 from sendback.operators.encoding import Encoding
 from sendback.operators.features import (
     DEFAULT_OPTIONS,
@@ -51,7 +50,7 @@ def publish_feature_tables(
     options: FeatureOptions = DEFAULT_OPTIONS,
     encoding: Encoding | None = None,
 ) -> FeatureTables:
-    """Build ``full``, ``known`` and ``unknown`` as a new version under the ``variant_root``."""
+    """Build ``full`` and ``model_tables`` as a new version under the ``variant_root``."""
     with new_version(spark, output and variant_root(output, encoding)) as folder:
         features = feature_rows(spark, source, options, encoding)
         return _store(features, folder, options, encoded=encoding is not None)
@@ -105,7 +104,7 @@ def update_feature_tables(spark: SparkSession, source: Source, output: str) -> D
     description = files.read_json(spark, f"{previous}/description.json")
     options = FeatureOptions(tuple(description["aggregates"]), description["window"])
     before = read_stored(spark, f"{previous}/full", StructType.fromDDL(description["schema"]))
-    known, unknown = (before.where(side).drop("known") for side in (is_known(), ~is_known()))
+    known, unknown = unstack(before)
     with new_version(spark, root) as folder:
         messages = record_new_messages(spark, source, previous, folder).new
         replaced, untouched = changes.split_by_mention(known, messages)

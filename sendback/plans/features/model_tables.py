@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendback.concurrency import call_concurrently
 from sendback.models.feature_sets import COMMON_LEVEL_LINES
+from sendback.operators.cleaning import unstack
 from sendback.operators.encoding import Encoding
 from sendback.operators.features import (
     DEFAULT_OPTIONS,
     FeatureOptions,
     derive_features,
-    model_table,
+    for_models,
+    gather_statistics,
 )
 from sendback.operators.information import CORRECTION
 from sendback.plans.features.line_features import stack_order_lines
@@ -52,9 +54,11 @@ def feature_rows(
         raise ValueError(f"only {CATEGORIES} can be encoded, not {encoding.features}")
     pool, rules = stack_order_lines(spark, as_parquet(spark, source)), rules_of(source)
     if encoding is None:
-        return derive_features(pool, options, rules)
-    scores = encoding.fit(pool)
-    features = derive_features(pool, options, rules, scores.lookups(pool))
+        return derive_features(pool, gather_statistics(pool, options), options, rules)
+    statistics, scores = call_concurrently(
+        spark, lambda: gather_statistics(pool, options), lambda: encoding.fit(pool)
+    )
+    features = derive_features(pool, statistics, options, rules, scores.lookups(pool))
     return scores.complete(features, counted=True, relabel=True)
 
 
@@ -63,14 +67,16 @@ def labelled_model_table(
 ) -> DataFrame:
     """Build only the labelled model table, in scratch space, for a report that needs no more."""
     features = feature_rows(spark, source, encoding=encoding)
-    return materialize(model_table(features, known=True, encoded=encoding is not None))
+    known, _ = unstack(for_models(features, encoded=encoding is not None))
+    return materialize(known)
 
 
 def write_model_tables(features: DataFrame, folder: str, encoded: bool = False) -> ModelTables:
-    """Write the model tables ``known`` and ``unknown`` into a folder and read them back."""
-    tables = call_concurrently(
-        features.sparkSession,
-        lambda: write_table(model_table(features, True, encoded), f"{folder}/known"),
-        lambda: write_table(model_table(features, False, encoded), f"{folder}/unknown"),
-    )
-    return ModelTables(*tables)
+    """Write both model tables in one pass, as partitions of ``model_tables``; read them back."""
+    path = f"{folder}/model_tables"
+    return ModelTables(*unstack(write_table(for_models(features, encoded), path, ["known"])))
+
+
+def read_model_tables(spark: SparkSession, folder: str) -> ModelTables:
+    """Read the model tables that an earlier job wrote into ``folder``."""
+    return ModelTables(*unstack(spark.read.parquet(f"{folder}/model_tables")))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from sendback.cli import SESSION_SETTINGS
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -19,8 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=768m")
         .getOrCreate()
     )

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from sendback.cli import main
+from sendback.plans.features.model_tables import read_model_tables
 from sendback.sources.versions import current_version
 from tests.comparing import assert_matches_definition
 
@@ -26,7 +27,7 @@ def test_a_report_is_shown_stored_and_located(spark, shop, tmp_path, capsys):
 def test_build_features_takes_its_parameters(spark, shop, tmp_path):
     options = "--aggregates max --encoding mean --features user_id brand_id --thresholds 3".split()
     main(["build-features", "--data", shop, "--output", str(tmp_path), *options])
-    known = spark.read.parquet(f"{current_version(spark, str(tmp_path / 'mean'))}/known")
+    known = read_model_tables(spark, current_version(spark, f"{tmp_path}/mean")).known
     assert "mean_ref_price" not in known.columns
     assert known.columns[-3:] == ["rolling_max_ref_price", "ce_user_id", "ce_brand_id"]
 
@@ -36,13 +37,12 @@ def test_score_then_rescore(spark, shop, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps({"family": "forest", "trees": 3}))
     main(["score", "forest", "--data", shop, "--settings", settings, "--output", first])
     saved = current_version(spark, first)
-    stored = ["--model", f"{saved}/model", "--table", f"{saved}/features/unknown"]
-    main(["rescore", *stored, "--output", second])
+    main(["rescore", "--model", f"{saved}/model", "--features", saved, "--output", second])
     original, repeated = (
         set(spark.read.text(f"{current_version(spark, root)}/predictions.csv").collect())
         for root in (first, second)
     )
-    assert original == repeated != []
+    assert original == repeated and len(original) > 1
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,8 @@ def test_feature_tables(spark, awkward, deliveries, tmp_path):
         updated = feature_tables.update_feature_tables(spark, delivery, output)
     assert_matches_definition(updated, awkward, "refresh_features")
     folder = current_version(spark, feature_tables.variant_root(output))
-    assert spark.read.parquet(f"{folder}/known").count() == updated.where("known = 1").count()
+    known = spark.read.parquet(f"{folder}/model_tables/known=1")
+    assert known.count() == updated.where("known = 1").count()
 
 
 def test_a_new_trading_day_shifts_the_frames_of_untouched_articles(spark, tmp_path):
