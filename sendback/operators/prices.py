@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sendback.functions.arithmetic import array_median, ratio_or_zero
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.quantiles import accumulate, counted_mean, quantile, value_counts
-from sendback.operators.sizing import shuffle_tasks
+from sendback.operators.sizing import across_cores, shuffle_tasks
 from sendback.operators.trading_days import date_axis, day_numbers, with_day
 
 AGGREGATES = ("mean", "median", "max")
@@ -73,7 +73,7 @@ def with_rolling_levels(
         "max": F.max("max_price").over(frame),
     }
     rolling = {f"rolling_{name}_price": levels[name] for name in aggregates}
-    return with_day(daily, days).withColumns(rolling).drop("day")
+    return with_day(across_cores(daily, "item_id"), days).withColumns(rolling).drop("day")
 
 
 def price_ratio_columns(levels: Sequence[str]) -> dict[str, Column]:
@@ -173,7 +173,8 @@ def price_matrix(lines: DataFrame, aggregate: str = "max") -> DataFrame:
     daily = with_day(price_levels(priced(lines), ITEM_DAY, [aggregate]), days)
     cells = F.map_from_entries(F.collect_list(F.struct("day", f"{aggregate}_price")))
     return (
-        daily.groupBy("item_id")
+        across_cores(daily, "item_id")
+        .groupBy("item_id")
         .agg(cells.alias("cells"))
         .withColumn("days", days.agg(F.sequence(F.lit(0), F.max("day"))).scalar())
         .select(
