@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sendback.concurrency import call_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import indicator_columns, line_flag_columns
-from sendback.operators import baskets, prices
+from sendback.operators import baskets, price_grids, prices
 from sendback.operators.lookups import Lookup, absorb, join_lookups
 from sendback.operators.quantiles import overall_median
 from sendback.operators.reshaping import single_precision
@@ -165,7 +165,7 @@ def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) ->
     ranked, rolling, overall = call_concurrently(
         pool.sparkSession,
         lambda: baskets.with_line_rank(lines),
-        lambda: prices.filled_levels_on_sale_days(pool, window),
+        lambda: price_grids.filled_levels_on_sale_days(pool, window),
         lambda: prices.price_levels(pool, ["item_id"]),
     )
     levels = Lookup.of(rolling.join(overall, "item_id", "left"), prices.ITEM_DAY)

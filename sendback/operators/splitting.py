@@ -32,6 +32,12 @@ def is_held_out(
     return lot(seed, row_id) < round((test_share - 0.5) * 2**64)
 
 
+def check_fold_count(n_folds: int) -> None:
+    """Refuse fewer folds than a validation needs."""
+    if n_folds < 2:
+        raise ValueError(f"n_folds must be at least 2, not {n_folds}")
+
+
 def with_folds(
     lines: DataFrame,
     n_folds: int = N_FOLDS,
@@ -44,8 +50,7 @@ def with_folds(
     Each class is ordered by lot and cut into equal runs. Only the lots at which the runs start
     are searched for; the fold is then a comparison, and the lines are never shuffled.
     """
-    if n_folds < 2:
-        raise ValueError(f"n_folds must be at least 2, not {n_folds}")
+    check_fold_count(n_folds)
     own_lot = lot(seed, row_id)
     lots = lines.select(F.col(label).alias("label"), own_lot.alias("lot")).dropna()
     starts_passed = (

@@ -1 +1 @@
-"""Turn categories and measures into scores, and judge what the scores are worth."""
+"""Turn categories and measures into scores, and measure what the scores are worth."""

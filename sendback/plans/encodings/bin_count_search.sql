@@ -19,4 +19,5 @@ sound AS (
     HAVING n_bins IN (1, count(*) FILTER (n_lines > (SELECT count(*) // 20 FROM known_lines)))
 )
 SELECT * FROM bins
-SEMI JOIN (SELECT measure, max(n_bins) AS n_bins FROM sound GROUP BY measure) USING (measure, n_bins)
+SEMI JOIN (SELECT measure, max(n_bins) AS n_bins FROM sound GROUP BY measure)
+    USING (measure, n_bins)

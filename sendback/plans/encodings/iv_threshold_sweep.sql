@@ -12,7 +12,9 @@ shares AS (
 ),
 sweep AS (
     SELECT feature, threshold::INT AS threshold, count(merged_level) AS n_levels,
-           coalesce(sum((a - b) * round(ln(if(a = 0, 0.00001, a) / if(b = 0, 0.00001, b)), 4)), 0) AS iv
+           coalesce(
+               sum((a - b) * round(ln(if(a = 0, 0.00001, a) / if(b = 0, 0.00001, b)), 4)), 0
+           ) AS iv
     FROM (SELECT feature, unnest(range(1, 31)) AS threshold FROM ${categories})
     LEFT JOIN shares USING (feature, threshold)
     GROUP BY feature, threshold

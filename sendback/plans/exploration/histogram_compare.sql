@@ -5,7 +5,12 @@ counts AS (
     FROM varying
     GROUP BY ALL
 ),
-totals AS (SELECT measure, known, low, (high - low) / 50 AS width, count(*) AS total FROM varying GROUP BY ALL)
+totals AS (
+    SELECT measure, known, low, (high - low) / 50 AS width, count(*) AS total
+    FROM varying
+    GROUP BY ALL
+)
 SELECT measure, known, bin, low + bin * width AS bin_start, coalesce(n, 0) AS n_values,
        n_values / (width * total) AS density
-FROM (SELECT *, unnest(range(50))::INT AS bin FROM totals) LEFT JOIN counts USING (measure, known, bin)
+FROM (SELECT *, unnest(range(50))::INT AS bin FROM totals)
+LEFT JOIN counts USING (measure, known, bin)

@@ -4,10 +4,12 @@ WITH candidates(place, feature, candidate) AS (
 ),
 ids AS (
     SELECT 1 AS known, item_price, unnest(range(1, 6)) AS place,
-           unnest([brand_id, brand_id - 100, item_id, trunc(item_id / 2), trunc(item_id / 2 - 1)]) AS id
+           unnest([brand_id, brand_id - 100,
+                   item_id, trunc(item_id / 2), trunc(item_id / 2 - 1)]) AS id
     FROM known_lines
     UNION ALL
-    SELECT 0, item_price, unnest(range(1, 6)), unnest([brand_id, brand_id, item_id, item_id, item_id])
+    SELECT 0, item_price, unnest(range(1, 6)),
+           unnest([brand_id, brand_id, item_id, item_id, item_id])
     FROM unknown_lines
 ),
 profiles AS (

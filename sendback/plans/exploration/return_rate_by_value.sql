@@ -1,6 +1,7 @@
 WITH levels AS (
     SELECT returned, unnest(['delivery_date', 'user_dob', 'delivery_days']) AS attribute,
-           unnest([delivery_date::TEXT, user_dob::TEXT, (delivery_date - order_date)::TEXT]) AS level
+           unnest([delivery_date::TEXT, user_dob::TEXT,
+                   (delivery_date - order_date)::TEXT]) AS level
     FROM known_lines
 )
 SELECT attribute,

@@ -9,7 +9,8 @@ daily AS (
     GROUP BY item_id, order_date
 ),
 levels AS (
-    SELECT *, median(daily_median) OVER frame AS median_level, max(daily_max) OVER frame AS max_level
+    SELECT *, median(daily_median) OVER frame AS median_level,
+           max(daily_max) OVER frame AS max_level
     FROM daily
     WINDOW frame AS (PARTITION BY item_id ORDER BY order_date ROWS 6 PRECEDING)
 )

@@ -8,6 +8,7 @@ cells AS (
     FROM grid LEFT JOIN priced USING (item_id, order_date)
     GROUP BY item_id, order_date
 )
-SELECT item_id, count(price)::INT AS priced_dates, list(price ORDER BY order_date) AS daily_max_prices
+SELECT item_id, count(price)::INT AS priced_dates,
+       list(price ORDER BY order_date) AS daily_max_prices
 FROM cells
 GROUP BY item_id

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sendback.concurrency import call_concurrently
-from sendback.operators import prices
+from sendback.operators import price_grids, prices
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.prices import AGGREGATES, ITEM_DAY, ROLLING_DAYS
 from sendback.operators.trading_days import day_numbers
@@ -45,7 +45,7 @@ def filled_rolling_prices(
     spark: SparkSession, source: Source, window: int = ROLLING_DAYS
 ) -> DataFrame:
     """Give every article a rolling price level on every trading day, sold that day or not."""
-    return prices.filled_levels(read_pool(spark, source), window)
+    return price_grids.filled_levels(read_pool(spark, source), window)
 
 
 def item_price_matrix(
@@ -59,10 +59,10 @@ def item_price_matrix(
     with new_version(spark, output) as folder:
         matrix, days = call_concurrently(
             spark,
-            lambda: write_table(prices.price_matrix(pool, aggregate), f"{folder}/matrix"),
+            lambda: write_table(price_grids.price_matrix(pool, aggregate), f"{folder}/matrix"),
             lambda: write_table(day_numbers(prices.priced(pool)), f"{folder}/dates"),
         )
-        write_table(prices.price_cells(matrix, days, aggregate), f"{folder}/cells")
+        write_table(price_grids.price_cells(matrix, days, aggregate), f"{folder}/cells")
     return matrix
 
 

@@ -6,7 +6,9 @@ WITH split AS (
             FOR x IN regexp_extract_all(raw_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM export_lines
 ),
-grouped AS (SELECT *, [f[1], f[4], f[7], f[9]] AS ids, [f[2], f[3], f[11], f[13]] AS dates FROM split)
+grouped AS (
+    SELECT *, [f[1], f[4], f[7], f[9]] AS ids, [f[2], f[3], f[11], f[13]] AS dates FROM split
+)
 SELECT record_id, line_no, file_name, known,
        try_cast(f[1] AS BIGINT) AS order_item_id, try_cast(f[2] AS DATE) AS order_date,
        try_cast(f[3] AS DATE) AS delivery_date, try_cast(f[4] AS BIGINT) AS item_id,
@@ -15,7 +17,8 @@ SELECT record_id, line_no, file_name, known,
        f[10] AS user_title, try_cast(f[11] AS DATE) AS user_dob, f[12] AS user_state,
        try_cast(f[13] AS DATE) AS user_reg_date, try_cast(f[14] AS INT) AS returned,
        CASE
-           WHEN coalesce(raw_text, '') = '' OR starts_with(raw_text, 'order_item_id,') THEN 'skipped'
+           WHEN coalesce(raw_text, '') = '' OR starts_with(raw_text, 'order_item_id,')
+               THEN 'skipped'
            WHEN NOT well_quoted OR len(f) <> 13 + known THEN 'bad_shape'
            WHEN list_count(ids) < 4 OR f[2] IS NULL OR (known = 1 AND f[14] IS NULL)
                THEN 'missing_required'

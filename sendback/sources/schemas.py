@@ -34,6 +34,9 @@ UNKNOWN_LINES = StructType(
 
 KNOWN_LINES = StructType([*UNKNOWN_LINES, StructField(LABEL, IntegerType())])
 
+# What CSV files call the label, and the predicted probability of it.
+CSV_LABEL = "return"
+
 # Columns that no order line may lack.
 REQUIRED_COLUMNS = (LINE_ID, "order_date", "item_id", "brand_id", "user_id")
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from sendback.shop import SHOP, ShopRules
+from sendback.shop import LABEL, SHOP, ShopRules
 from sendback.sources import schemas
 
 # RFC 4180 with a header line; text is kept exactly as written.
@@ -26,7 +26,7 @@ class Inputs:
     """Where the input tables lie, and the ``rules`` of the shop they come from.
 
     A table without a path of its own is looked for at ``<folder>/<table>.parquet``. A path that
-    ends in ``.csv`` is read as CSV, any other as Parquet; either may be a file or a folder.
+    ends in ``.csv`` or ``.csv.gz`` is read as CSV, any other as Parquet. It may name a folder.
     """
 
     folder: str | None = None
@@ -84,17 +84,26 @@ def stream_table(
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV that is trusted to be well formed: a malformed line fails the job.
 
-    Fields are matched by position. Empty fields and ``NaN`` become null.
+    Columns are found by their headers, in any order. Empty fields and ``NaN`` become null.
     """
-    rows = spark.read.schema(schema).csv(path, mode="FAILFAST", **CSV_OPTIONS)
+    header = spark.read.csv(path, **CSV_OPTIONS).columns
+    titles = {name: name for name in schema.names}
+    if LABEL in titles and LABEL not in header:
+        titles[LABEL] = schemas.CSV_LABEL
+    if missing := set(titles.values()) - set(header):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    types = {titles[field.name]: field.dataType for field in schema}
+    layout = StructType([StructField(title, types.get(title, StringType())) for title in header])
+    rows = spark.read.csv(path, layout, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
     doubles = [field.name for field in schema if field.dataType == DoubleType()]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
+    declared = rows.select(*(F.col(title).alias(name) for name, title in titles.items()))
+    return declared.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a new folder of headed CSV files and return the stored rows."""
     table.write.csv(path, **CSV_OPTIONS)
-    return read_csv(table.sparkSession, path, table.schema)
+    return table.sparkSession.read.csv(path, table.schema, **CSV_OPTIONS)
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

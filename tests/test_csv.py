@@ -77,9 +77,17 @@ def test_a_folder_of_exports_becomes_a_source_and_a_quarantine(spark, tmp_path):
     assert quarantine.collect() == [("known_1.csv", damaged, "bad_value")]
 
 
-def test_trusted_csv_survives_being_written_and_read(spark, awkward, tmp_path):
+def test_trusted_csv_is_read_back_whatever_its_column_order(spark, awkward, tmp_path):
     lines = read_table(spark, awkward, "known_lines").replace("", None)
-    assert_same_rows(write_csv(lines, str(tmp_path / "lines.csv")).collect(), lines.collect())
+    path = str(tmp_path / "lines.csv")
+    write_csv(lines.selectExpr("'unused' AS remark", *reversed(lines.columns)), path)
+    assert_same_rows(read_csv(spark, path, KNOWN_LINES).collect(), lines.collect())
+
+
+def test_trusted_csv_must_have_all_columns(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text(HEADER.replace("item_size", "size"))
+    with pytest.raises(ValueError, match="item_size"):
+        read_csv(spark, str(tmp_path / "lines.csv"), KNOWN_LINES)
 
 
 def test_trusted_csv_reads_nan_as_missing_and_fails_on_damage(spark, tmp_path):
