@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARALLELISM = 8
+
 
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],
-    parallelism: int = 8,
+    parallelism: int = _PARALLELISM,
 ) -> list[Result]:
     """Apply ``action`` to every item on its own thread and return the results in order.
 
@@ -34,6 +36,8 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
-def call_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def call_concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], parallelism: int = _PARALLELISM
+) -> list[Any]:
     """Call argument-free actions side by side and return their results in order."""
-    return map_concurrently(spark, lambda action: action(), actions)
+    return map_concurrently(spark, lambda action: action(), actions, parallelism)

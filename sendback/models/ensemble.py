@@ -55,6 +55,16 @@ def training_table(lines: DataFrame, concurrent_fits: int = 1) -> Iterator[DataF
         table.unpersist()
 
 
+def fits_at_once(lines: DataFrame) -> int:
+    """How many fits on these lines may run side by side.
+
+    Small fits leave most cores idle. Large ones fill the cluster on their own, and since each
+    caches a copy of the lines, running several would only exhaust its memory.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return max(1, cores * _MAX_ROWS_PER_TASK // max(1, lines.count()))
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """A fitted MLlib model with its settings and the columns it reads, in order."""

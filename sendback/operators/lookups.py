@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import hash_bucket
-from sendback.operators.sizing import measure, piece_count, shuffle_tasks, small_table_bytes
+from sendback.operators.sizing import (
+    measure,
+    piece_count,
+    shuffle_tasks,
+    small_input_bytes,
+    small_table_bytes,
+)
 from sendback.shop import LINE_ID
 
 logger = logging.getLogger(__name__)
@@ -41,6 +47,16 @@ class Lookup:
         """Wrap the distinct keys of ``rows``, for semi and anti joins."""
         return cls.of(rows.select(*keys).distinct(), keys)
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """For a small table of ``rows``, such as a micro-batch, keep only the keys that it has.
+
+        A large lookup is then scanned but not shuffled. What remains is no longer than the rows.
+        """
+        if self.strategy == "broadcast" or (n_bytes := small_input_bytes(rows)) is None:
+            return self
+        present = F.broadcast(rows.select(*self.keys).distinct())
+        return Lookup(self.table.join(present, list(self.keys), "left_semi"), self.keys, n_bytes)
+
     @cached_property
     def strategy(self) -> str:
         """The cheapest join that the size allows, as a Spark hint.
@@ -70,7 +86,8 @@ def join_lookups(
     are counted on ``key_source``, if there is a cheaper way to the keys of ``rows``.
     """
     joined, key_source = rows, rows if key_source is None else key_source
-    for lookup in sorted(lookups, key=lambda lookup: lookup.strategy == "broadcast"):
+    narrowed = (lookup.narrowed_to(key_source) for lookup in lookups)
+    for lookup in sorted(narrowed, key=lambda lookup: lookup.strategy == "broadcast"):
         logger.debug("%s join on %s with %d bytes", lookup.strategy, lookup.keys, lookup.n_bytes)
         if lookup.strategy == "broadcast" or spread_by in lookup.keys:
             joined = joined.join(lookup.table.hint(lookup.strategy), list(lookup.keys), how)

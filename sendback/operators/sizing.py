@@ -47,14 +47,20 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_TASK * shuffle_tasks(spark)
 
 
+def small_input_bytes(table: DataFrame) -> int | None:
+    """Return the size of the largest input behind ``table`` if even that is small."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    return largest if largest <= small_table_bytes(table.sparkSession) else None
+
+
 def measure(summary: DataFrame) -> Sized:
     """Size a table that is no longer than its inputs.
 
     A summary of small inputs is small and stays lazy. Any other is computed once into the shared
     checkpoint folder, and its uncompressed rows are measured there.
     """
-    input_bytes = _largest_input_bytes(summary)
-    if input_bytes <= small_table_bytes(summary.sparkSession):
+    if (input_bytes := small_input_bytes(summary)) is not None:
         return Sized(summary, input_bytes)
     stored = materialize(summary)
     return Sized(stored, *stored.agg(sum_or_zero(_row_bytes(stored)), F.count("*")).first())
@@ -62,19 +68,16 @@ def measure(summary: DataFrame) -> Sized:
 
 def measure_parts(stored: DataFrame, by: str) -> Mapping[str, int]:
     """Size the part of a stored table that belongs to each of the few values of a column."""
-    input_bytes = _largest_input_bytes(stored)
-    if input_bytes <= small_table_bytes(stored.sparkSession):
+    if (input_bytes := small_input_bytes(stored)) is not None:
         return defaultdict(lambda: input_bytes)
     return defaultdict(int, stored.groupBy(by).agg(F.sum(_row_bytes(stored.drop(by)))).collect())
 
 
 def across_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Deal a small input, which one task would read, to several before costly work on each row."""
-    spark, input_bytes = rows.sparkSession, _largest_input_bytes(rows)
-    n_tasks = min(spark.sparkContext.defaultParallelism, input_bytes // _MIN_TASK_BYTES)
-    if input_bytes > small_table_bytes(spark) or n_tasks < 2:
-        return rows
-    return rows.repartition(n_tasks, *spread_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, (small_input_bytes(rows) or 0) // _MIN_TASK_BYTES)
+    return rows.repartition(n_tasks, *spread_by) if n_tasks > 1 else rows
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -86,8 +89,3 @@ def _row_bytes(table: DataFrame) -> Column:
         elif isinstance(field.dataType, ArrayType):
             size += _WORD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
     return size
-
-
-def _largest_input_bytes(table: DataFrame) -> int:
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

@@ -71,6 +71,15 @@ def test_join_strategy_follows_the_measured_size(spark):
     assert strategies == ["broadcast", "shuffle_hash", "merge"]
 
 
+def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark, capsys):
+    few = spark.range(5).selectExpr("id AS order_item_id", "30 * id AS key")
+    table = spark.range(100).selectExpr("id AS key", "-id AS score")
+    joined = join_lookups(few, Lookup(table, ["key"], n_bytes=10**12))
+    assert [row.score for row in sorted(joined.collect())] == [0, -30, -60, -90, None]
+    joined.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_a_stored_table_is_measured_uncompressed(rows):
     sized = measure(rows.select(F.repeat(F.lit("x"), 1_000).alias("text")))
     assert sized.n_rows == N_ROWS

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the batches, their order and the stops between them."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -11,7 +13,7 @@ from sendback.catalogue import STREAMS
 from sendback.models.predictor import ReturnPredictor
 from sendback.operators import changes
 from sendback.sources.tables import literal_table, read_table
-from sendback.sources.versions import current_version
+from sendback.sources.versions import current_version, last_commit
 from sendback.streaming import live_scores, store
 from sendback.streaming.jobs import Pace, apply_batch
 from tests import made_up
@@ -68,6 +70,25 @@ def test_a_late_date_shifts_the_frames_of_other_articles(spark_at_scale, tmp_pat
     assert_matches_definition(result, whole, "stream_rolling_prices")
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    source, output = Inputs(unknown_lines=str(tmp_path / "inbox")), str(tmp_path / "store")
+    (tmp_path / "inbox").mkdir()
+    with ThreadPoolExecutor(1) as thread:
+        job = STREAMS["stream_basket_flags"]
+        running = thread.submit(job, spark, source, output, Pace(interval="200 milliseconds"))
+        try:
+            for number in range(2):
+                made_up.write_rows(tmp_path / "draft", "unknown_lines", [made_up.line(number)])
+                (tmp_path / "draft").rename(tmp_path / "inbox" / f"{number}.parquet")
+                deadline = time.monotonic() + 60
+                while last_commit(spark, output) < number and time.monotonic() < deadline:
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().collect(), [(0, 2, 1, 0), (1, 2, 1, 0)])
+
+
 def test_parts_are_combined_as_batches_accumulate(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "PARTS_PER_RANK", 2)
     totals = store.Table("totals", "key int, n bigint", lambda rows: changes.summed(rows, ["key"]))
