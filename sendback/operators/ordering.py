@@ -105,8 +105,8 @@ def _choose_cuts(rows: Sized, by: Sequence[str], order: Sequence[ColumnOrName])
     """For each group that is too large for one task, the sorted keys at which its slices start.
 
     Those keys are picked by hash, so a group gets cuts in proportion to its size whatever its
-    values are. The choice affects only the balance of the work, never the result. Returns
-    ``None`` if no group needs cutting.
+    values are. Their number is bounded so that they can be broadcast. The choice affects only the
+    balance of the work, never the result. Returns ``None`` if no group needs cutting.
     """
     spark = rows.table.sparkSession
     if rows.n_bytes <= small_table_bytes(spark):
@@ -128,12 +128,13 @@ def _with_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], cuts: DataFrame
 ) -> DataFrame:
     """Add ``_slice``, which rises with ``order``, and ``_is_cut`` for groups that have several."""
-    with_cuts = _keyed(rows, by, order).join(F.broadcast(cuts), "_group", "left")
-    return (
-        with_position(with_cuts, F.col("_key"), F.col("_cuts"), _max_cuts(rows), "_slice")
+    with_cuts = (
+        _keyed(rows, by, order)
+        .join(F.broadcast(cuts), "_group", "left")
         .withColumn("_is_cut", F.isnotnull("_cuts"))
-        .drop("_group", "_key", "_cuts")
     )
+    sliced = with_position(with_cuts, F.col("_key"), F.col("_cuts"), _max_cuts(rows), "_slice")
+    return sliced.drop("_group", "_key", "_cuts")
 
 
 def _sliced_totals(

@@ -88,6 +88,17 @@ def build_features_mean_encoded(
     return stack(tables.known, tables.unknown)
 
 
+def build_model_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Store and return only the two unencoded model tables, which is all that rescoring needs."""
+    with new_version(spark, output) as folder:
+        return stack(*write_model_tables(feature_rows(spark, source, options), folder))
+
+
 def build_basic_features(spark: SparkSession, source: Source) -> DataFrame:
     """Derive unimputed date features, days per purchase, price ratios and rolling price levels."""
     return derive_basic_features(read_pool(spark, source))

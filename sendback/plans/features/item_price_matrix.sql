@@ -1,14 +1,4 @@
-WITH priced AS (SELECT * FROM ${pooled_lines} WHERE item_price IS NOT NULL),
-grid AS (
-    SELECT item_id, unnest((SELECT list(DISTINCT order_date) FROM priced)) AS order_date
-    FROM (SELECT DISTINCT item_id FROM priced)
-),
-cells AS (
-    SELECT item_id, order_date, max(item_price) AS price
-    FROM grid LEFT JOIN priced USING (item_id, order_date)
-    GROUP BY item_id, order_date
-)
-SELECT item_id, count(price)::INT AS priced_dates,
-       list(price ORDER BY order_date) AS daily_max_prices
-FROM cells
+SELECT item_id, count(max_price)::INT AS priced_dates,
+       list(max_price ORDER BY order_date) AS daily_max_prices
+FROM ${item_price_cells}
 GROUP BY item_id

@@ -1,12 +1,3 @@
--- What the encoded model tables keep of the feature table, in single precision.
-SELECT * EXCLUDE (order_date, delivery_date, user_dob, user_reg_date, user_title,
-                  item_id, user_id, item_color, item_size, brand_id, user_state)
-         REPLACE (item_price::FLOAT AS item_price, age::FLOAT AS age,
-                  delivery_time::FLOAT AS delivery_time, rel_pfreq::FLOAT AS rel_pfreq,
-                  mean_ref_price::FLOAT AS mean_ref_price,
-                  median_ref_price::FLOAT AS median_ref_price,
-                  max_ref_price::FLOAT AS max_ref_price,
-                  rolling_mean_ref_price::FLOAT AS rolling_mean_ref_price,
-                  rolling_median_ref_price::FLOAT AS rolling_median_ref_price,
-                  rolling_max_ref_price::FLOAT AS rolling_max_ref_price)
-FROM ${build_features}
+-- What the encoded model tables keep of the plain ones.
+SELECT * EXCLUDE (item_id, user_id, item_color, item_size, brand_id, user_state)
+FROM ${build_model_tables}

@@ -66,6 +66,13 @@ def item_price_matrix(
     return matrix
 
 
+def item_price_cells(spark: SparkSession, source: Source, aggregate: str = "max") -> DataFrame:
+    """List the price matrix in long form: one row per article and day, empty cells included."""
+    pool = read_pool(spark, source)
+    matrix = price_grids.price_matrix(pool, aggregate)
+    return price_grids.price_cells(matrix, day_numbers(prices.priced(pool)), aggregate)
+
+
 def scaled_item_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Scale each price to [0, 1] within its article and input, so that discounts compare."""
     scaled = prices.with_scaled_price(read_pool(spark, source), ["known", "item_id"])

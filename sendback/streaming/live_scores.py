@@ -11,8 +11,9 @@ from sendback.operators.encoding import Encoding
 from sendback.operators.information import CORRECTION
 from sendback.operators.splitting import SEED
 from sendback.plans.lines import read_known
+from sendback.shop import SHOP, ShopRules
 from sendback.sources.scratch import scratch_path
-from sendback.sources.tables import Source
+from sendback.sources.tables import Source, rules_of
 from sendback.sources.versions import current_version, last_commit, new_version
 from sendback.streaming.jobs import CATCH_UP, Pace, follow
 from sendback.streaming.store import Store, Table
@@ -33,9 +34,9 @@ PREDICTIONS = Table(
 )
 
 
-def with_arrival_features(lines: DataFrame) -> DataFrame:
+def with_arrival_features(lines: DataFrame, rules: ShopRules = SHOP) -> DataFrame:
     """Add the derived columns that ``ARRIVAL_FEATURES`` names."""
-    return lines.withColumns({**line_flag_columns(), "clt": durations.customer_lifetime()})
+    return lines.withColumns({**line_flag_columns(rules), "clt": durations.customer_lifetime()})
 
 
 def train_arrival_model(
@@ -46,7 +47,7 @@ def train_arrival_model(
     seed: int = SEED,
 ) -> None:
     """Train on all labelled lines and publish the model as a new version under ``model_root``."""
-    known = with_arrival_features(read_known(spark, source))
+    known = with_arrival_features(read_known(spark, source), rules_of(source))
     with new_version(spark, model_root) as folder:
         ReturnPredictor.fit(known, ARRIVAL_FEATURES, settings, seed).save(spark, folder)
 
@@ -62,6 +63,6 @@ def stream_score_lines(
     predictor = ReturnPredictor.load(spark, current_version(spark, model_root))
 
     def score(store: Store, batch: DataFrame) -> None:
-        store.upsert(PREDICTIONS, predictor.predict(with_arrival_features(batch)))
+        store.upsert(PREDICTIONS, predictor.predict(with_arrival_features(batch, rules_of(source))))
 
     return follow(pace.read(spark, source, "unknown_lines"), score, output, pace).read(PREDICTIONS)

@@ -55,6 +55,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("extreme"), **made_up.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def uniform(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("uniform"), **made_up.uniform_tables())

@@ -90,6 +90,28 @@ def awkward_tables() -> Tables:
     }
 
 
+def extreme_tables() -> Tables:
+    """A few awkward lines with negative and huge ids and prices, and dates centuries apart."""
+    rng, awkward = random.Random(3), awkward_tables()
+    extremes = {
+        "item_price": [-5.0, 5.0, -0.0, 0.125, 1e-9, 1e12],
+        "item_id": [-3, -1, 0, 1, 3, 2**52 + 1],
+        "user_id": [-1, 0, 2**62],
+        "brand_id": [-1, 0, 99],
+        "order_date": [date(1000, 1, 1), date(2016, 3, 30), date(9999, 12, 31)],
+        "user_dob": [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)],
+    }
+
+    def stretched(row: dict) -> dict:
+        return row | {name: rng.choice(extremes[name]) for name in extremes if rng.random() < 0.15}
+
+    return {
+        "known_lines": [stretched(row) for row in awkward["known_lines"][:60]],
+        "unknown_lines": [stretched(row) for row in awkward["unknown_lines"][:30]],
+        "line_updates": [message(number, 0, stretched(line(number))) for number in range(50, 70)],
+    }
+
+
 def uniform_tables() -> Tables:
     """Identical labelled lines of one class with every optional value missing, and nothing else."""
     optional = set(schemas.UNKNOWN_LINES.names) - set(schemas.REQUIRED_COLUMNS)
