@@ -23,6 +23,8 @@ CORRECTION = 0.00001
 
 MAX_THRESHOLD = 30
 
+PROFILE_KEY = ("feature", "n_lines", "n_returned")
+
 
 def outcome_counts(
     known: DataFrame, features: Sequence[str] | Mapping[str, Column], label: str = LABEL
@@ -53,18 +55,23 @@ def woe_table(counts: DataFrame, totals: Outcomes, correction: float = CORRECTIO
     return counts.dropna(subset="level").withColumn("woe", woe)
 
 
+def outcome_profile(counts: DataFrame) -> DataFrame:
+    """Count the non-null levels (``n_levels``) that have the same outcomes.
+
+    Such levels get the same score, so this short table is all that an information value needs.
+    """
+    return counts.dropna(subset="level").groupBy(*PROFILE_KEY).agg(F.count("*").alias("n_levels"))
+
+
 def information_values(
-    counts: DataFrame, totals: Outcomes, features: Sequence[str], correction: float = CORRECTION
+    profile: DataFrame, totals: Outcomes, features: Sequence[str], correction: float = CORRECTION
 ) -> DataFrame:
-    """One row per feature: its non-null levels and their lines, its ``iv`` and ``strength``."""
-    report = (
-        counts.dropna(subset="level")
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("n_levels"),
-            F.sum("n_lines").alias("n_lines"),
-            F.sum(information_term(level_outcomes(), totals, correction)).alias("iv"),
-        )
+    """Per feature of an ``outcome_profile``: its levels, their lines, ``iv`` and ``strength``."""
+    n_levels, term = F.col("n_levels"), information_term(level_outcomes(), totals, correction)
+    report = profile.groupBy("feature").agg(
+        F.sum(n_levels).alias("n_levels"),
+        F.sum(n_levels * F.col("n_lines")).alias("n_lines"),
+        F.sum(n_levels * term).alias("iv"),
     )
     return complete(report, {"feature": features}, ["n_levels", "n_lines", "iv"]).withColumn(
         "strength", iv_strength(F.col("iv"))
@@ -75,7 +82,8 @@ def rank_by_information(
     counts: DataFrame, totals: Outcomes, features: Sequence[str], correction: float = CORRECTION
 ) -> DataFrame:
     """Rank the features by ``iv``. Values that differ only by rounding noise go by name."""
-    values = information_values(counts, totals, features, correction).drop("n_levels", "n_lines")
+    profile = counts.dropna(subset="level").withColumn("n_levels", F.lit(1))
+    values = information_values(profile, totals, features, correction).drop("n_levels", "n_lines")
     return rank_report(values, [F.round("iv", 12).desc(), "feature"], "iv_rank")
 
 

@@ -1,11 +1,17 @@
 """Streams that keep reports current by adding up counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendback.concurrency import call_concurrently
+from sendback.functions.arithmetic import sum_or_zero
+from sendback.functions.evidence import Outcomes
 from sendback.functions.flags import is_delivered
 from sendback.operators import changes, information
 from sendback.operators.cleaning import align_ids
+from sendback.operators.information import PROFILE_KEY
 from sendback.operators.levels import LEVEL_KEY
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.sizing import measure
@@ -30,6 +36,10 @@ LEVEL_COUNTS = Table(
     "feature string, level string, n_lines bigint, n_returned bigint",
     lambda rows: changes.summed(rows, LEVEL_KEY),
 )
+OUTCOME_PROFILE = Table(
+    "outcome_profile", "feature string, n_lines bigint, n_returned bigint, n_levels bigint"
+)
+CLASS_TOTALS = Table("class_totals", "n_lines bigint, n_returned bigint")
 INFORMATION_VALUES = Table(
     "information_values",
     "feature string, n_levels bigint, n_lines bigint, iv double, strength string",
@@ -53,13 +63,18 @@ def stream_information_value(
     return store.read(INFORMATION_VALUES)
 
 
-def _update_days(store: Store, batch: DataFrame) -> None:
-    """Take the previous states of the batch's lines off their days, and add the current ones."""
+def _read_matching(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in ``rows``. The others are scanned but not shuffled."""
 
-    def in_batch(rows: DataFrame) -> DataFrame:
-        return join_lookups(rows, Lookup.of_keys(batch, [LINE_ID]), how="left_semi")
+    def matching(stored: DataFrame) -> DataFrame:
+        return join_lookups(stored, Lookup.of_keys(rows, keys), how="left_semi", spread_by=keys[-1])
 
-    before = measure(store.read(LINE_STATES, in_batch)).table
+    return measure(store.read(table, matching)).table
+
+
+def _update_days(store: Store, batch: DataFrame) -> None:
+    """Take the previous states of the batch's lines off their days, and add the current ones."""
+    before = _read_matching(store, LINE_STATES, batch, [LINE_ID])
     after = changes.current_messages(before.union(batch.select(*before.columns)))
     days = (
         store.read(DAILY_SERIES)
@@ -86,8 +101,26 @@ def _count_days(states: DataFrame) -> DataFrame:
 
 
 def _update_information(store: Store, batch: DataFrame) -> None:
-    """Add the batch's counts, then score all levels again, since the class totals have moved."""
-    store.upsert(LEVEL_COUNTS, information.outcome_counts(batch, CATEGORIES))
-    counts = store.read(LEVEL_COUNTS)
-    totals = information.class_totals_of_counts(counts, "user_title")
-    store.replace(INFORMATION_VALUES, information.information_values(counts, totals, CATEGORIES))
+    """Every level's score moves with the class totals, so the short profile is scored anew."""
+    profile, totals = call_concurrently(
+        store.spark, lambda: _update_profile(store, batch), lambda: _update_totals(store, batch)
+    )
+    store.replace(INFORMATION_VALUES, information.information_values(profile, totals, CATEGORIES))
+
+
+def _update_profile(store: Store, batch: DataFrame) -> DataFrame:
+    """Add the batch to the level counts, and move its levels to their new places in the profile."""
+    counts = information.outcome_counts(batch, CATEGORIES).dropna(subset="level")
+    added = store.upsert(LEVEL_COUNTS, counts)
+    after = _read_matching(store, LEVEL_COUNTS, added, LEVEL_KEY)
+    before = changes.summed(after.unionByName(changes.negated(added, LEVEL_KEY)), LEVEL_KEY)
+    left = information.outcome_profile(before.where(F.col("n_lines") > 0))
+    moves = information.outcome_profile(after).union(changes.negated(left, PROFILE_KEY))
+    profile = changes.summed(store.read(OUTCOME_PROFILE).union(moves), PROFILE_KEY)
+    return store.replace(OUTCOME_PROFILE, profile.where(F.col("n_levels") > 0))
+
+
+def _update_totals(store: Store, batch: DataFrame) -> Outcomes:
+    added = batch.agg(F.count(LABEL), sum_or_zero(LABEL))
+    totals = store.replace(CLASS_TOTALS, changes.summed(store.read(CLASS_TOTALS).union(added), []))
+    return Outcomes(*map(F.lit, totals.first()))
