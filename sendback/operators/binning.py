@@ -1,6 +1,6 @@
 """Bin numeric measures so that no bin is too thin to be scored."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,20 +24,42 @@ def find_bins(
     """
     if parts < 2:
         raise ValueError(f"parts must be at least 2, not {parts}")
-    counts = ["n_lines", *conditions]
     values = (
         to_long(lines.withColumns(conditions), list(conditions), measures)
         .dropna(subset="value")
         .groupBy("measure", "value")
         .agg(F.count("*").alias("n_lines"), *(F.count_if(name).alias(name) for name in conditions))
     )
+    too_few = lines.agg(integer_quotient(F.count("*"), parts)).scalar()
+    return _finest_binning(_all_binnings(values, ["n_lines", *conditions], parts - 1), too_few)
+
+
+def binned_columns(bins: DataFrame, measures: Mapping[str, Column]) -> dict[str, Column]:
+    """Turn the short table of ``find_bins`` into ``binned_<measure>`` expressions.
+
+    A value that the bins have not seen goes to the nearest bin that starts below it, or the first.
+    """
+    found = sorted(bins.collect(), key=lambda row: row.bin, reverse=True)
+    columns = {}
+    for name, value in measures.items():
+        choices = (
+            F.when(value >= row.low if row.bin else value.isNotNull(), row.bin_value)
+            for row in found
+            if row.measure == name
+        )
+        columns[f"binned_{name}"] = F.coalesce(*choices, F.lit(None).cast("double"))
+    return columns
+
+
+def _all_binnings(values: DataFrame, counts: Sequence[str], max_bins: int) -> DataFrame:
+    """The bins of each measure's distinct values, for every number of bins up to ``max_bins``."""
     n_bins = F.col("n_bins")
     # ceil(i * q / (m - 1)) - 1 for position i among m values and q bins, without rounding error.
     position, last_position = F.col("running_values") - 1, F.col("total_values") - 1
     own_bin = F.when(position > 0, integer_quotient(position * n_bins - 1, last_position))
-    candidates = (
+    return (
         running_totals(values, ["measure"], ["value"], {"values": F.lit(1)})
-        .withColumn("n_bins", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+        .withColumn("n_bins", F.explode(F.sequence(F.lit(1), F.lit(max_bins))))
         .groupBy("measure", own_bin.otherwise(0).cast("int").alias("bin"), "n_bins")
         .agg(
             F.min("value").alias("low"),
@@ -46,8 +68,11 @@ def find_bins(
             F.avg("value").alias("bin_value"),
         )
     )
-    too_few = lines.agg(integer_quotient(F.count("*"), parts)).scalar()
-    same_measure = Window.partitionBy("measure")
+
+
+def _finest_binning(candidates: DataFrame, too_few: Column) -> DataFrame:
+    """Keep each measure's binning with the most bins that all hold more than ``too_few`` lines."""
+    n_bins, same_measure = F.col("n_bins"), Window.partitionBy("measure")
     same_binning = same_measure.orderBy("n_bins").rangeBetween(0, 0)
     qualifies = (F.count_if("is_thick").over(same_binning) == n_bins) | (n_bins == 1)
     return (
@@ -57,20 +82,3 @@ def find_bins(
         .where(n_bins == F.col("finest"))
         .select(*candidates.columns)
     )
-
-
-def binned_columns(bins: DataFrame, measures: Mapping[str, Column]) -> dict[str, Column]:
-    """Turn the short table of ``find_bins`` into ``binned_<measure>`` expressions.
-
-    A value that the bins have not seen goes to the nearest bin that starts below it, or the first.
-    """
-    found = sorted(bins.collect(), key=lambda row: row.bin, reverse=True)
-    columns = {}
-    for name, value in measures.items():
-        choices = (
-            F.when(value >= row.low if row.bin else value.isNotNull(), row.bin_value)
-            for row in found
-            if row.measure == name
-        )
-        columns[f"binned_{name}"] = F.coalesce(*choices, F.lit(None).cast("double"))
-    return columns

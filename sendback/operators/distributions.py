@@ -100,38 +100,47 @@ def _curves(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _kernel_densities(
     values: DataFrame, curves: DataFrame, by: Sequence[str], n_points: int
 ) -> DataFrame:
-    """Gaussian kernel ``density`` of each group with two distinct values, at each ``grid_point``.
-
-    Values are first merged into narrow cells. Their number grows only with the fifth root of a
-    group's size, so the largest group needs few more kernel evaluations than any other.
-    """
+    """Gaussian kernel ``density`` at each ``grid_point``, for the groups that are not constant."""
     if n_points < 2:
         raise ValueError(f"n_points must be at least 2, not {n_points}")
     curve = [*by, "n_values", "low", "high", "bandwidth"]
-    value, bandwidth = F.col("value"), F.col("bandwidth")
+    value, bandwidth, span = F.col("value"), F.col("bandwidth"), F.col("high") - F.col("low")
     varying = Lookup.of(curves.where((F.col("least") < F.col("most")) & (bandwidth > 0)), by)
-    offset = value - F.col("least")
-    shuffled = varying.strategy != "broadcast"
-    counts = value_counts(values, by, "value") if shuffled else values.withColumn("n", F.lit(1))
-    cells = (
-        join_lookups(counts, varying, how="inner", spread_by="value")
-        .groupBy(*curve, "least", F.floor(offset / (bandwidth * _CELL_WIDTH)).alias("cell"))
-        .agg(F.sum("n").alias("n"), (F.sum(offset * F.col("n")) / F.sum("n")).alias("offset"))
-        .withColumn("value", F.col("least") + F.col("offset"))
-    )
+
+    def on_grid(x: Column) -> Column:
+        return clamp((x - F.col("low")) / span, 0, 1) * (n_points - 1)
+
     # Each curve's first cell reaches the whole grid, so that no grid point goes without a row.
-    span = F.col("high") - F.col("low")
     reach = F.when(F.col("cell") == 0, span).otherwise(_REACH * bandwidth)
-    first, last = (
-        clamp(to_grid((edge - F.col("low")) / span * (n_points - 1)), 0, n_points - 1).cast("int")
-        for to_grid, edge in ((F.floor, value - reach), (F.ceil, value + reach))
-    )
+    first = F.floor(on_grid(value - reach)).cast("int")
+    last = F.ceil(on_grid(value + reach)).cast("int")
     distance = (grid_position(n_points) - value) / bandwidth
     area = F.col("n_values") * bandwidth * math.sqrt(2 * math.pi)
     return (
-        cells.repartition(shuffle_tasks(values.sparkSession), *by)
+        _cells(values, varying)
+        .repartition(shuffle_tasks(values.sparkSession), *by)
         .withColumn("grid_point", F.explode(F.sequence(first, last)))
         .groupBy(*curve, "grid_point")
         .agg((F.sum(F.col("n") * F.exp(-distance * distance / 2)) / area).alias("density"))
         .select(*by, "grid_point", "low", "high", "bandwidth", "density")
     )
+
+
+def _cells(values: DataFrame, curves: Lookup) -> DataFrame:
+    """Merge each curve's values into narrow cells, each with its count ``n`` and mean ``value``.
+
+    The number of cells grows only with about the fifth root of a group's size, so the largest
+    group needs few more kernel evaluations than any other.
+    """
+    if curves.strategy == "broadcast":
+        counts = values.withColumn("n", F.lit(1))
+    else:
+        counts = value_counts(values, curves.keys, "value")
+    offset = F.col("value") - F.col("least")
+    cell = F.floor(offset / (F.col("bandwidth") * _CELL_WIDTH))
+    return (
+        join_lookups(counts, curves, how="inner", spread_by="value")
+        .groupBy(*curves.table.columns, cell.alias("cell"))
+        .agg(F.sum("n").alias("n"), (F.sum(offset * F.col("n")) / F.sum("n")).alias("offset"))
+        .withColumn("value", F.col("least") + F.col("offset"))
+    )

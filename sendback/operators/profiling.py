@@ -1,16 +1,13 @@
-"""Describe pooled order lines and compare their two inputs."""
+"""Describe the columns, measures and prices of order lines."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendback.functions.arithmetic import clamp, ratio_or_zero, sample_std
-from sendback.functions.flags import is_known
-from sendback.operators.prices import ROLLING_DAYS, min_max_scaled
+from sendback.functions.arithmetic import sample_std
 from sendback.operators.quantiles import accumulate, counted_mean, five_numbers, value_counts
 from sendback.operators.reshaping import SCOPES, complete, to_long, with_scopes
-from sendback.shop import LABEL
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -60,14 +57,6 @@ def count_violations(pool: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def input_size(pool: DataFrame) -> Column:
-    """The number of lines in the input that a row's ``known`` names."""
-    n_known, n_unknown = (
-        pool.where(F.col("known") == tag).agg(F.count("*")).scalar() for tag in (1, 0)
-    )
-    return F.when(is_known(), n_known).otherwise(n_unknown)
-
-
 def price_statistics() -> list[Column]:
     """Aggregates: mean and sample standard deviation of the price."""
     return [F.avg("item_price").alias("mean_price"), sample_std("item_price").alias("std_price")]
@@ -79,154 +68,3 @@ def price_distributions(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     numbers = (number.alias(name) for name, number in zip(names, five_numbers()))
     counts = value_counts(lines, by, "item_price", keep_empty=True)
     return accumulate(counts, by).groupBy(*by).agg(F.sum("n").alias("n_prices"), *numbers)
-
-
-def ids_in_long_form(pool: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """One row per line and id column, with ``known``, ``feature`` and ``key_id``."""
-    ids = {name: F.col(name) for name in features}
-    return to_long(pool, ["known", *keep], ids, ("feature", "key_id"), "long")
-
-
-def prices_by_id(pool: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Lines, share of the input and price statistics of every id, in each input."""
-    return (
-        ids_in_long_form(pool, features, "item_price")
-        .groupBy("feature", "key_id", "known")
-        .agg(F.count("*").alias("n_lines"), *price_statistics())
-        .withColumn("share", F.col("n_lines") / input_size(pool))
-        .select("feature", "key_id", "known", "n_lines", "share", "mean_price", "std_price")
-    )
-
-
-def id_overlap(pool: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count each feature's distinct ids in either input and in both, with their shares."""
-    counts = (
-        ids_in_long_form(pool, features)
-        .groupBy("feature", "key_id")
-        .agg(F.max(is_known()).alias("in_known"), F.max(~is_known()).alias("in_unknown"))
-        .groupBy("feature")
-        .agg(
-            F.count_if("in_known").alias("n_known"),
-            F.count_if("in_unknown").alias("n_unknown"),
-            F.count_if(F.col("in_known") & F.col("in_unknown")).alias("n_shared"),
-        )
-    )
-    n_known, n_unknown, n_shared = F.col("n_known"), F.col("n_unknown"), F.col("n_shared")
-    return complete(counts, {"feature": features}, counts.columns[1:]).withColumns(
-        {
-            "known_only_share": F.try_divide(n_known - n_shared, n_known),
-            "unknown_only_share": F.try_divide(n_unknown - n_shared, n_unknown),
-            "overlap_share": F.try_divide(n_shared, n_unknown),
-        }
-    )
-
-
-def compare_recodings(
-    pool: DataFrame, recodings: Mapping[str, Mapping[str, Column]], tolerance: float = 1e-9
-) -> DataFrame:
-    """Tell how alike the two inputs look after each candidate recoding of the labelled ids.
-
-    ``recodings`` maps each id feature to named expressions of ``key_id``. ``share_distance`` is
-    the total variation distance between the inputs' id distributions, and ``price_gap`` the mean
-    difference of an id's mean prices. Of equally close candidates the first named ``is_best``.
-    """
-    candidates = [(feature, name) for feature, named in recodings.items() for name in named]
-    recoded_ids = F.array(
-        *(
-            F.when(F.col("feature") != feature, None)
-            .when(is_known(), recodings[feature][name])
-            .otherwise(F.col("key_id"))
-            for feature, name in candidates
-        )
-    )
-
-    def by_input(column: str) -> list[Column]:
-        return [F.sum(F.when(side, F.col(column))) for side in (is_known(), ~is_known())]
-
-    shares = [F.coalesce(share, F.lit(0.0)) for share in by_input("share")]
-    prices = list(map(F.try_divide, by_input("price_sum"), by_input("n_prices")))
-    distances = (
-        ids_in_long_form(pool, list(recodings), "item_price")
-        .groupBy("known", "feature", "key_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("item_price").alias("n_prices"),
-            F.sum("item_price").alias("price_sum"),
-        )
-        .withColumn("share", ratio_or_zero("n_lines", input_size(pool)))
-        .select("*", F.posexplode(recoded_ids).alias("position", "recoded_id"))
-        .dropna(subset="recoded_id")
-        .groupBy("position", "recoded_id")
-        .agg(
-            (F.min("known") < F.max("known")).alias("is_shared"),
-            F.abs(shares[0] - shares[1]).alias("share_gap"),
-            F.abs(prices[0] - prices[1]).alias("price_gap"),
-        )
-        .groupBy("position")
-        .agg(
-            F.count_if("is_shared").alias("shared_ids"),
-            (F.sum("share_gap") / 2).alias("share_distance"),
-            F.avg("price_gap").alias("price_gap"),
-        )
-    )
-    features, names = (F.lit(list(part))[F.col("position")] for part in zip(*candidates))
-    same_feature = Window.partitionBy("feature")
-    closest = F.col("share_distance") <= F.min("share_distance").over(same_feature) + tolerance
-    first_closest = F.min(F.when(F.col("closest"), F.col("position"))).over(same_feature)
-    return (
-        complete(distances, {"position": range(len(candidates))}, ["shared_ids", "share_distance"])
-        .withColumns({"feature": features, "candidate": names})
-        .withColumn("closest", closest)
-        .withColumn("is_best", F.col("position") == first_closest)
-        .select("feature", "candidate", "shared_ids", "share_distance", "price_gap", "is_best")
-    )
-
-
-def daily_trends(pool: DataFrame, window: int = ROLLING_DAYS) -> DataFrame:
-    """Lines, mean scaled price and return rate per input and day, with moving averages.
-
-    Scaling is linear, so it is applied to each article's daily mean price and the lines
-    themselves are neither joined nor sorted. A moving average needs ``window`` values.
-    """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-    same_item = Window.partitionBy("known", "item_id")
-    day_low, day_high = F.min("item_price"), F.max("item_price")
-    scaled = min_max_scaled(
-        F.col("price"), F.min("low").over(same_item), F.max("high").over(same_item)
-    )
-    days = (
-        pool.groupBy("known", "item_id", "order_date")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(LABEL).alias("n_returned"),
-            F.count("item_price").alias("n_prices"),
-            clamp(F.avg("item_price"), day_low, day_high).alias("price"),
-            day_low.alias("low"),
-            day_high.alias("high"),
-        )
-        .withColumn("scaled_sum", scaled * F.col("n_prices"))
-        .groupBy("known", "order_date")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.try_divide(F.sum("scaled_sum"), F.sum("n_prices")).alias("avg_price"),
-            (F.sum("n_returned") / F.sum("n_lines")).alias("return_rate"),
-        )
-    )
-    by_date = Window.partitionBy("known").orderBy("order_date")
-    frame = by_date.rowsBetween(1 - window, 0)
-    moving = {
-        "n_lines": "moving_lines",
-        "avg_price": "moving_price",
-        "return_rate": "moving_return_rate",
-    }
-    return days.select(
-        "known",
-        "order_date",
-        (F.row_number().over(by_date) - 1).alias("order_day"),
-        *moving,
-        *(
-            F.when(F.count(daily).over(frame) == window, F.avg(daily).over(frame)).alias(name)
-            for daily, name in moving.items()
-        ),
-    )

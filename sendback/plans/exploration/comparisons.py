@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.functions import durations
-from sendback.operators import distributions, profiling, sketches
+from sendback.operators import distributions, id_matching, profiling, sketches, trends
 from sendback.operators.cleaning import decode_id, with_default_ages_imputed
 from sendback.operators.prices import ROLLING_DAYS
 from sendback.operators.reshaping import to_long
@@ -15,7 +15,7 @@ from sendback.sources.tables import Source, rules_of
 
 def daily_series(spark: SparkSession, source: Source, window: int = ROLLING_DAYS) -> DataFrame:
     """Track demand, discount level and return rate per day, which reveals promotions."""
-    return profiling.daily_trends(read_pool(spark, source), window)
+    return trends.daily_trends(read_pool(spark, source), window)
 
 
 def histogram_compare(spark: SparkSession, source: Source, n_bins: int = 50) -> DataFrame:
@@ -57,26 +57,25 @@ def item_price_density(spark: SparkSession, source: Source, n_points: int = 100)
 
 def split_price_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the purchase share and prices of every brand and article between the inputs."""
-    return profiling.prices_by_id(read_pool(spark, source), ["brand_id", "item_id"])
+    return id_matching.prices_by_id(read_pool(spark, source), ["brand_id", "item_id"])
 
 
 def id_alignment_check(spark: SparkSession, source: Source) -> DataFrame:
     """Test which recoding of the labelled brand and article ids best fits the unlabelled lines."""
     stored = F.col("key_id")
     recodings = {
-        "brand_id": {"same": stored, "minus_100": decode_id(stored, shift=100)},
-        "item_id": {
-            "same": stored,
-            "half": decode_id(stored, factor=2),
-            "half_minus_1": decode_id(stored, factor=2, shift=1),
-        },
+        ("brand_id", "same"): stored,
+        ("brand_id", "minus_100"): decode_id(stored, shift=100),
+        ("item_id", "same"): stored,
+        ("item_id", "half"): decode_id(stored, factor=2),
+        ("item_id", "half_minus_1"): decode_id(stored, factor=2, shift=1),
     }
-    return profiling.compare_recodings(read_raw_pool(spark, source), recodings)
+    return id_matching.compare_recodings(read_raw_pool(spark, source), recodings)
 
 
 def key_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Count the customers, articles and brands that the inputs share or have to themselves."""
-    return profiling.id_overlap(read_pool(spark, source), ID_CATEGORIES)
+    return id_matching.id_overlap(read_pool(spark, source), ID_CATEGORIES)
 
 
 def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:

@@ -107,7 +107,7 @@ def test_roc_auc(either_spark, folder):
         (comparisons.item_price_density, "exact_item_price_curves", ["item_id", "known"]),
     ],
 )
-@pytest.mark.parametrize("data", ["shop", "awkward"])
+@pytest.mark.parametrize("data", ["shop", "awkward", "extreme"])
 def test_density_curves(either_spark, request, data, report, definition, curve):
     folder = request.getfixturevalue(data)
     estimated, exact = (
