@@ -19,7 +19,11 @@ from sendback.sources.tables import Source
 def collapse_rare_pooled(
     spark: SparkSession, source: Source, thresholds: int | Sequence[int] = COMMON_LEVEL_LINES
 ) -> DataFrame:
-    """Merge the levels that are rare over both inputs together; missing values become ``nan``."""
+    """Merge the levels that are rare over both inputs together; missing values become ``nan``.
+
+    A level is rare if it has fewer lines than its feature's threshold. Give one threshold, or one
+    per feature.
+    """
     merged = collapse_rare(read_pool(spark, source), SCORED_CATEGORIES, thresholds, "nan")
     return merged.select(*POOL_KEY, *SCORED_CATEGORIES)
 
@@ -27,13 +31,20 @@ def collapse_rare_pooled(
 def collapse_rare_known(
     spark: SparkSession, source: Source, thresholds: int | Sequence[int] = COMMON_LEVEL_LINES
 ) -> DataFrame:
-    """Merge the levels that are rare among the labelled lines; missing values stay missing."""
+    """Merge the levels that are rare among the labelled lines; missing values stay missing.
+
+    A level is rare if it has fewer lines than its feature's threshold. Give one threshold, or one
+    per feature.
+    """
     merged = collapse_rare(read_known(spark, source), SCORED_CATEGORIES, thresholds)
     return merged.select(LINE_ID, *SCORED_CATEGORIES)
 
 
 def mean_encode_in_sample(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each labelled line the return rates of its levels, its own label included."""
+    """Give each labelled line the return rates of its levels, its own label included.
+
+    A level with one line simply repeats that label. ``fold_mean_encode`` avoids this leak.
+    """
     known, encoding = read_known(spark, source), Encoding("mean", SCORED_CATEGORIES)
     scored = encoding.fit(known).transform(known, counted=True)
     return scored.select(LINE_ID, *encoding.score_columns.values())
@@ -42,7 +53,10 @@ def mean_encode_in_sample(spark: SparkSession, source: Source) -> DataFrame:
 def woe_encode_lines(
     spark: SparkSession, source: Source, encoding: Encoding = WIDE_ENCODING
 ) -> DataFrame:
-    """Fit weights of evidence on the labelled lines, rare levels merged, and score both inputs."""
+    """Fit weights of evidence on the labelled lines, rare levels merged, and score both inputs.
+
+    An unlabelled line whose value is missing, unseen or rare gets the neutral score 0.
+    """
     pool = read_pool(spark, source)
     scored = encoding.fit(pool.where(is_known())).transform(pool, counted=is_known())
     return scored.select(*POOL_KEY, *encoding.score_columns.values())
@@ -51,7 +65,11 @@ def woe_encode_lines(
 def scoring_coverage(
     spark: SparkSession, source: Source, threshold: int = COMMON_LEVEL_LINES
 ) -> DataFrame:
-    """Count the unlabelled lines that get no learned score, by category and by cause."""
+    """Count the unlabelled lines that get no learned score, by category and by cause.
+
+    A value can be missing, unseen among the labelled lines, or seen on fewer than ``threshold`` of
+    them. Low coverage means that a score helps less in use than in training.
+    """
     counts = count_levels(
         read_pool(spark, source), SCORED_CATEGORIES, n_known=is_known(), n_unknown=~is_known()
     )

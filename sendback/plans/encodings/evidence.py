@@ -20,7 +20,11 @@ def information_value(
     features: Sequence[str] = CATEGORIES,
     correction: float = CORRECTION,
 ) -> DataFrame:
-    """Rank and grade the categories by how well they separate returned from kept lines."""
+    """Rank and grade the categories by how well they separate returned from kept lines.
+
+    A ``suspicious`` value usually means that many levels have too few lines; see
+    ``iv_threshold_sweep``.
+    """
     known = read_known(spark, source)
     counts, totals = information.outcome_counts(known, features), information.class_totals(known)
     return information.rank_by_information(counts, totals, features, correction)
@@ -33,19 +37,29 @@ def iv_threshold_sweep(
     max_threshold: int = MAX_THRESHOLD,
     correction: float = CORRECTION,
 ) -> DataFrame:
-    """Follow each category's information value as rarer levels are merged; suggest a threshold."""
+    """Follow each category's information value as rarer levels are merged; suggest a threshold.
+
+    The suggestion is the lowest threshold at which the value is no longer suspicious, if there is
+    one.
+    """
     known = read_known(spark, source)
     counts, totals = information.outcome_counts(known, features), information.class_totals(known)
     return information.threshold_sweep(counts, totals, features, max_threshold, correction)
 
 
 def bin_count_search(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each measure's finest binning with more than a twentieth of the lines in every bin."""
+    """Find each measure's finest binning with more than a twentieth of the lines in every bin.
+
+    Thinner bins would give unsteady scores. There is one row per measure and bin.
+    """
     return binning.find_bins(read_known(spark, source), _measures())
 
 
 def bin_numeric(spark: SparkSession, source: Source) -> DataFrame:
-    """Replace each labelled line's price, customer lifetime and delivery time by bin values."""
+    """Replace each labelled line's price, customer lifetime and delivery time by bin values.
+
+    The bins are those of ``bin_count_search``. Labels play no role, and null stays null.
+    """
     known, measures = read_known(spark, source), _measures()
     binned = binning.binned_columns(binning.find_bins(known, measures), measures)
     return known.withColumns(binned).select(LINE_ID, *binned)
@@ -54,7 +68,11 @@ def bin_numeric(spark: SparkSession, source: Source) -> DataFrame:
 def binned_information_value(
     spark: SparkSession, source: Source, correction: float = CORRECTION
 ) -> DataFrame:
-    """Score the bins of the measures, so that measures can be ranked beside the categories."""
+    """Score the bins of the measures, so that measures can be ranked beside the categories.
+
+    ``iv`` is repeated on all bins of a measure. Lines that lack the measure still count in the
+    class totals.
+    """
     known = read_known(spark, source)
     bins = binning.find_bins(known, _measures(), n_returned=F.col(LABEL) == 1)
     outcomes, totals = information.level_outcomes(), information.class_totals(known)

@@ -33,7 +33,10 @@ from sendback.sources.tables import Source
 def holdout_split(
     spark: SparkSession, source: Source, test_share: float = TEST_SHARE, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
-    """Split the labelled lines at random, repeatably, into a training and a test set."""
+    """Split the labelled lines at random, repeatably, into a training and a test set.
+
+    A line's side depends only on its id and the seed, so it stays the same as lines are added.
+    """
     subset = F.when(is_held_out(test_share, seed), "test").otherwise("train")
     return read_known(spark, source).select(LINE_ID, LABEL, subset.alias("subset"))
 
@@ -41,7 +44,11 @@ def holdout_split(
 def stratified_folds(
     spark: SparkSession, source: Source, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Deal the labelled lines into shuffled folds that keep the class balance."""
+    """Deal the labelled lines into shuffled folds that keep the class balance.
+
+    Within each class, fold sizes differ by one at most. The same lines and seed give the same
+    folds.
+    """
     return with_folds(read_known(spark, source).select(LINE_ID, LABEL), n_folds, seed)
 
 
@@ -52,7 +59,11 @@ def fold_woe(
     n_folds: int = N_FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """List every labelled line once per fold left out, with the scores fitted without that fold."""
+    """List every labelled line once per fold left out, with the scores fitted without that fold.
+
+    These are the scores that cross-validation uses: where ``held_out`` is true, the line's own
+    label had no part in them.
+    """
     left_out = F.col("cv_round")
     return (
         _with_fold_scores(read_known(spark, source), encoding, n_folds, seed)
@@ -65,7 +76,10 @@ def fold_woe(
 def fold_mean_encode(
     spark: SparkSession, source: Source, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Give each labelled line the return rates of its levels as measured on the other folds."""
+    """Give each labelled line the return rates of its levels as measured on the other folds.
+
+    A level that occurs in no other fold scores 0.5, and a missing value stays missing.
+    """
     encoding = replace(WIDE_ENCODING, method="mean")
     scores = scores_of_fold(encoding, F.col("fold"))
     lines = _with_fold_scores(read_known(spark, source), encoding, n_folds, seed)
@@ -79,7 +93,11 @@ def blended_woe(
     n_folds: int = N_FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Score both inputs with the mean of each level's fold scores."""
+    """Score both inputs with the mean of each level's fold scores.
+
+    A fit in which the level is absent counts as 0, which pulls the scores of thin levels toward
+    neutral.
+    """
     scored = _with_blended_scores(read_pool(spark, source), encoding, n_folds, seed)
     return scored.select(*POOL_KEY, LABEL, "fold", *encoding.score_columns.values())
 
@@ -87,7 +105,10 @@ def blended_woe(
 def design_matrix(
     spark: SparkSession, source: Source, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Turn the stored model tables into the complete numeric features of the final models."""
+    """Turn the stored model tables into the complete numeric features of the final models.
+
+    Categories carry their ``blended_woe`` scores and other missing values become -1.
+    """
     tables = write_model_tables(feature_rows(spark, source), scratch_path(spark, "features"))
     pool, features = stack(tables.known, tables.unknown), FINAL_FEATURES
     scored = _with_blended_scores(pool, features.encoding, n_folds, seed)

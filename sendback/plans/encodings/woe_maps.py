@@ -58,7 +58,11 @@ def update_woe_map(spark: SparkSession, source: Source, output: str) -> DataFram
 
 
 def refresh_woe_map(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Fit and store the weight-of-evidence table, then bring it up to date with the change feed."""
+    """Fit and store the weight-of-evidence table, then bring it up to date with the change feed.
+
+    A level that lost all its lines keeps a row with a null score, and a new level has no
+    ``old_woe``.
+    """
     output = output or scratch_path(spark, "output")
     woe_map(spark, source, output)
     return update_woe_map(spark, source, output)

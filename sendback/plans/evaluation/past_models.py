@@ -10,17 +10,28 @@ from sendback.sources.tables import Source, read_table
 
 
 def roc_auc_by_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute the exact area under the ROC curve of each model's stored scores."""
+    """Compute the exact area under the ROC curve of each model's stored scores.
+
+    Scores that were loaded twice count once; failed ones and those without a label are ignored.
+    The area is null for a model that met only one class.
+    """
     return metrics.evaluate(_scored_lines(spark, source), ["model_name"]).drop("log_loss")
 
 
 def approx_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each model's area under the ROC curve without ranking all its scores."""
+    """Estimate each model's area under the ROC curve without ranking all its scores.
+
+    The estimate is within about 0.001 of ``roc_auc_by_model``, and the class counts are exact.
+    """
     return metrics.estimate_auc(materialize(_scored_lines(spark, source)), ["model_name"])
 
 
 def log_loss_by_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute the mean cross-entropy of each model's stored scores."""
+    """Compute the mean cross-entropy of each model's stored scores.
+
+    Unlike the ROC area this punishes overconfidence. Probabilities of 0 and 1 are moved just
+    inside, so that the loss is finite.
+    """
     return (
         _scored_lines(spark, source)
         .groupBy("model_name")

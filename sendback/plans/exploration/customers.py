@@ -12,12 +12,20 @@ from sendback.sources.tables import Source, read_table, rules_of
 
 
 def return_rate_by_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how customers' return rates vary with their number of delivered lines."""
+    """Show how customers' return rates vary with their number of delivered lines.
+
+    Every customer weighs the same. Those whose delivered lines are all unlabelled appear under 0,
+    without a rate.
+    """
     return cohorts.rate_by_activity(read_pool(spark, source))
 
 
 def one_time_buyer_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the return rate of customers with a single labelled line to the overall rate."""
+    """Compare the return rate of customers with a single labelled line to the overall rate.
+
+    These customers share one score in the final models, and this shows whether they differ as a
+    group.
+    """
     return cohorts.one_time_buyers(read_known(spark, source))
 
 
@@ -27,13 +35,19 @@ def repeat_solo_basket_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
-    """List the most active customers of each input with their price statistics."""
+    """List the most active customers of each input with their price statistics.
+
+    Activity is the number of priced lines, and ties go to the lower id.
+    """
     inputs = (read_table(spark, source, name) for name in ("known_lines", "unknown_lines"))
     return stack(*(cohorts.most_active_customers(lines, count) for lines in inputs))
 
 
 def top_customer_history(spark: SparkSession, source: Source) -> DataFrame:
-    """List all lines of the customer with the most delivered labelled lines, in date order."""
+    """List all lines of the customer with the most delivered labelled lines, in date order.
+
+    The history covers both inputs and undelivered lines too. Ties go to the lower id.
+    """
     pool = read_pool(spark, source)
     delivered = pool.where(is_known() & is_delivered()).groupBy("user_id").count()
     leader = delivered.orderBy(F.desc("count"), "user_id").first()
@@ -41,7 +55,11 @@ def top_customer_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def flag_return_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each derived flag against the label: how many lines it marks, and how they differ."""
+    """Check each derived flag against the label: how many lines it marks, and how they differ.
+
+    A ``lift`` far from 1 means that the flag is informative. Baskets span both inputs, but only
+    labelled lines are counted.
+    """
     pool = read_pool(spark, source)
     summary = pool.groupBy(*baskets.BASKET_KEY).agg(*baskets.basket_size_and_top_price())
     known = join_lookups(pool.where(is_known()), Lookup.of(summary, baskets.BASKET_KEY))

@@ -16,23 +16,36 @@ from sendback.sources.tables import Source, rules_of
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the type and the filled and missing values of every column of both inputs."""
+    """Report the type and the filled and missing values of every column of both inputs.
+
+    Only null counts as missing: empty text, zero prices and placeholder dates count as filled.
+    """
     return profiling.profile_columns(read_raw_pool(spark, source).drop("known"))
 
 
 def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe price, time spans and label with exact quartiles, per input and overall."""
+    """Describe price, time spans and label with exact quartiles, per input and overall.
+
+    Nothing is cleaned first, so that placeholders show in the extremes.
+    """
     measures = {**_raw_measures(), LABEL: F.col(LABEL)}
     return profiling.summarize_measures(read_raw_pool(spark, source), measures)
 
 
 def approx_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles of price and time spans, to within a thousandth of the ranks."""
+    """Estimate the quartiles of price and time spans, to within a thousandth of the ranks.
+
+    It reads the lines once and shuffles only sketches. The counts of values are exact.
+    """
     return sketches.estimate_quartiles(read_raw_pool(spark, source), _raw_measures())
 
 
 def quality_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the lines of each input that break each data-quality rule."""
+    """Count the lines of each input that break each data-quality rule.
+
+    There is a row for every input and rule, also where nothing breaks it. A line may break several
+    rules.
+    """
     price = F.col("item_price")
     violations = {
         "dob_missing": F.isnull("user_dob"),
@@ -47,17 +60,26 @@ def quality_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Count and rank the levels of each category of the labelled lines; null counts as one."""
+    """Count and rank the levels of each category of the labelled lines; null counts as one.
+
+    A few levels can become indicators, whereas many call for scores learned from the label.
+    """
     return rank_by_cardinality(count_levels(read_known(spark, source), CATEGORIES), CATEGORIES)
 
 
 def approx_cardinality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the number of levels of each category, per input and overall."""
+    """Estimate the number of levels of each category, per input and overall.
+
+    Estimates are usually within one percent. Null is not a level here.
+    """
     return sketches.estimate_levels(read_pool(spark, source), CATEGORIES)
 
 
 def category_frequencies(spark: SparkSession, source: Source) -> DataFrame:
-    """Count every level of every category in both inputs, ranked by frequency."""
+    """Count every level of every category in both inputs, ranked by frequency.
+
+    Levels are given as text, and equally frequent ones are ranked in code point order.
+    """
     counts = count_levels(
         read_pool(spark, source), CATEGORIES, n_known=is_known(), n_unknown=~is_known()
     )
@@ -93,13 +115,19 @@ def return_rate_by_value(spark: SparkSession, source: Source) -> DataFrame:
 def approx_frequent_values(
     spark: SparkSession, source: Source, min_share: float = 0.005
 ) -> DataFrame:
-    """Find default dates and dominant customers or articles without counting every value."""
+    """Find default dates and dominant customers or articles without counting every value.
+
+    It lists the values on at least ``min_share`` of the labelled lines, with exact counts.
+    """
     columns = ("delivery_date", "user_dob", "user_reg_date", "user_id", "item_id")
     return sketches.frequent_values(read_known(spark, source), columns, min_share)
 
 
 def cumulative_price_share(spark: SparkSession, source: Source) -> DataFrame:
-    """List every price with its share and running share of all labelled lines, priced or not."""
+    """List every price with its share and running share of all labelled lines, priced or not.
+
+    The running share ends below 1 if some lines have no price.
+    """
     known = read_known(spark, source)
     n_lines = known.agg(F.count("*")).scalar()
     return accumulate(value_counts(known, [], "item_price"), [], prices=F.lit(1)).select(

@@ -62,7 +62,11 @@ def build_features(
     output: str | None = None,
     options: FeatureOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Build and store the feature tables with raw categories; return the full table."""
+    """Build and store the feature tables with raw categories; return the full table.
+
+    It has one row per line of either input and is read back from storage. The model tables are
+    written beside it.
+    """
     return publish_feature_tables(spark, source, output, options).full
 
 
@@ -72,7 +76,11 @@ def build_features_woe(
     output: str | None = None,
     options: FeatureOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Build and store the feature tables with log-odds scores; return both model tables."""
+    """Build and store the feature tables with log-odds scores; return both model tables.
+
+    Scores are fitted on all labelled lines, so they suit feature selection but flatter a model that
+    is tested on these lines.
+    """
     tables = publish_feature_tables(spark, source, output, options, LOG_ODDS_ENCODING)
     return stack(tables.known, tables.unknown)
 
@@ -83,7 +91,11 @@ def build_features_mean_encoded(
     output: str | None = None,
     options: FeatureOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Build and store the feature tables with return rates as scores; return both model tables."""
+    """Build and store the feature tables with return rates as scores; return both model tables.
+
+    A level without labelled lines scores 0.5. As with log-odds, a line's own label is part of its
+    score.
+    """
     tables = publish_feature_tables(spark, source, output, options, MEAN_ENCODING)
     return stack(tables.known, tables.unknown)
 
@@ -100,7 +112,11 @@ def build_model_tables(
 
 
 def build_basic_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive unimputed date features, days per purchase, price ratios and rolling price levels."""
+    """Derive unimputed date features, days per purchase, price ratios and rolling price levels.
+
+    Placeholder dates and negative spans are left as they are, which shows what the cleaning in the
+    main feature table changes.
+    """
     return derive_basic_features(read_pool(spark, source))
 
 
@@ -128,7 +144,11 @@ def update_feature_tables(spark: SparkSession, source: Source, output: str) -> D
 
 
 def refresh_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build the feature tables, then bring them up to date with the change feed."""
+    """Build the feature tables, then bring them up to date with the change feed.
+
+    The result equals a fresh build on the merged lines. Use ``update_feature_tables`` to update
+    tables that already exist.
+    """
     output = output or scratch_path(spark, "output")
     publish_feature_tables(spark, source, output)
     return update_feature_tables(spark, source, output)

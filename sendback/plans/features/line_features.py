@@ -15,12 +15,19 @@ from sendback.sources.tables import Source, rules_of
 
 
 def stack_order_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Pool both inputs with catalogue ids and without placeholder birth dates."""
+    """Pool both inputs with catalogue ids and without placeholder birth dates.
+
+    Every feature is derived from this pool, so that the same rules apply to the lines that a model
+    learns from and to those that it scores. Nothing is deduplicated.
+    """
     return blank_placeholder_births(read_pool(spark, source), rules_of(source))
 
 
 def line_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag odd deliveries, unsized articles, the summer sale and telling colours on every line."""
+    """Flag odd deliveries, unsized articles, the summer sale and telling colours on every line.
+
+    Each flag is 0 or 1 and depends on its own line only. Text is compared exactly.
+    """
     return _per_line(read_pool(spark, source), line_flag_columns(rules_of(source)))
 
 
@@ -43,20 +50,32 @@ def title_indicators(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def time_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive day number, age, customer lifetime and delivery time, imputing by pooled medians."""
+    """Derive day number, age, customer lifetime and delivery time, imputing by pooled medians.
+
+    The medians are exact and taken over lines. They replace missing ages and negative delivery
+    times; an undelivered line keeps its null.
+    """
     pool = stack_order_lines(spark, source)
     columns = {"orderday": F.col("orderday"), **time_columns(pool)}
     return _per_line(with_order_day(pool, pool), columns)
 
 
 def impute_default_ages(spark: SparkSession, source: Source) -> DataFrame:
-    """Give lines with a missing or default birth date the median age of the labelled lines."""
+    """Give lines with a missing or default birth date the median age of the labelled lines.
+
+    Default dates would otherwise show up as spikes in the age distribution. ``imputed`` marks the
+    lines concerned, and unlabelled lines never influence the median.
+    """
     pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
     return pool.select(*POOL_KEY, "age", "imputed")
 
 
 def purchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
-    """Number each customer's baskets, and relate that to the days the customer was observed."""
+    """Number each customer's baskets, and relate that to the days the customer was observed.
+
+    Observation starts at registration or at the shop's first recorded day, whichever is later. The
+    ratio is null without a registration date. Later baskets never change it.
+    """
     pool = read_pool(spark, source)
     lines = join_lookups(pool, Lookup.of(baskets.summarize_baskets(pool), baskets.BASKET_KEY))
     frequency = baskets.relative_purchase_frequency(rules_of(source))
@@ -64,7 +83,10 @@ def purchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def basket_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag the most expensive lines of each basket, and the lines that were bought alone."""
+    """Flag the most expensive lines of each basket, and the lines that were bought alone.
+
+    Baskets span both inputs. A line without a price is never the most expensive one.
+    """
     pool = read_pool(spark, source)
     summary = pool.groupBy(*baskets.BASKET_KEY).agg(*baskets.basket_size_and_top_price())
     lines = join_lookups(pool, Lookup.of(summary, baskets.BASKET_KEY))
@@ -72,7 +94,10 @@ def basket_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def first_line_per_basket(spark: SparkSession, source: Source) -> DataFrame:
-    """Represent each basket by its first line: labelled before unlabelled, then the lowest id."""
+    """Represent each basket by its first line: labelled before unlabelled, then the lowest id.
+
+    All columns come from that one line, nulls included, so the result is the same on every run.
+    """
     columns = [*POOL_KEY, "item_price", "user_state", "user_reg_date"]
     return baskets.first_lines(read_pool(spark, source), columns)
 

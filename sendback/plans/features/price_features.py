@@ -18,7 +18,11 @@ from sendback.sources.versions import new_version
 def reference_prices(
     spark: SparkSession, source: Source, aggregates: Sequence[str] = AGGREGATES
 ) -> DataFrame:
-    """Divide each price by the mean, median and highest price of its article."""
+    """Divide each price by the mean, median and highest price of its article.
+
+    A ratio below 1 marks a discount. Both inputs count toward the article's levels, and a ratio
+    that is undefined is 0.
+    """
     pool = read_pool(spark, source)
     levels = prices.price_levels(pool, ["item_id"], aggregates)
     return _ratios(pool, Lookup.of(levels, ["item_id"]), aggregates)
@@ -30,7 +34,11 @@ def rolling_reference_prices(
     aggregates: Sequence[str] = AGGREGATES,
     window: int = ROLLING_DAYS,
 ) -> DataFrame:
-    """Divide each price by its article's price levels over the shop's last trading days."""
+    """Divide each price by its article's price levels over the shop's last trading days.
+
+    This reveals short promotions that the overall levels hide. Each day weighs the same however
+    many lines it has, and a ratio that is undefined is 0.
+    """
     prices.check_price_options(aggregates, window)
     pool = read_pool(spark, source)
     daily = prices.price_levels(pool, ITEM_DAY, aggregates)
@@ -44,7 +52,10 @@ def rolling_reference_prices(
 def filled_rolling_prices(
     spark: SparkSession, source: Source, window: int = ROLLING_DAYS
 ) -> DataFrame:
-    """Give every article a rolling price level on every trading day, sold that day or not."""
+    """Give every article a rolling price level on every trading day, sold that day or not.
+
+    ``filled`` marks the days whose window holds no price and whose level was carried over.
+    """
     return price_grids.filled_levels(read_pool(spark, source), window)
 
 
@@ -74,7 +85,10 @@ def item_price_cells(spark: SparkSession, source: Source, aggregate: str = "max"
 
 
 def scaled_item_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Scale each price to [0, 1] within its article and input, so that discounts compare."""
+    """Scale each price to [0, 1] within its article and input, so that discounts compare.
+
+    An article with a single price scales to 0, and a missing price stays missing.
+    """
     scaled = prices.with_scaled_price(read_pool(spark, source), ["known", "item_id"])
     return scaled.select(*POOL_KEY, "item_id", "scaled_price")
 

@@ -32,7 +32,11 @@ def ingest_csv_folder(spark: SparkSession, csv_folder: str, output: str | None =
 
 
 def audit_order_csv(spark: SparkSession, source: Source) -> DataFrame:
-    """Report for each export how many lines are usable, why others fail, and how many repeat."""
+    """Report for each export how many lines are usable, why others fail, and how many repeat.
+
+    There is one row per file. An accepted line is a repeat if its id was accepted earlier, in any
+    file.
+    """
     parsed = exports.parse_export_lines(read_table(spark, source, "export_lines"))
     verdicts = parsed.select("file_name", "line_no", "record_id", LINE_ID, "verdict")
     return exports.audit_files(materialize(verdicts))

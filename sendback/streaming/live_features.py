@@ -44,7 +44,10 @@ ROLLING_PRICES = Table(
 def stream_basket_flags(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Flag the most expensive and the solo lines as they arrive, revising baskets that grow."""
+    """Flag the most expensive and the solo lines as they arrive, revising baskets that grow.
+
+    A basket stays open for good, however far apart its lines arrive.
+    """
     lines = pace.read(spark, source, "unknown_lines").select(LINE_ID, *BASKET_KEY, "item_price")
     flags = follow(lines, _update_baskets, output, pace).read(BASKET_FLAGS)
     return flags.select(LINE_ID, "basket_lines", "most_exp_item", "solo_purchase")
@@ -53,7 +56,10 @@ def stream_basket_flags(
 def stream_rolling_prices(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each article's rolling price levels current as lines arrive, late ones included."""
+    """Keep each article's rolling price levels current as lines arrive, late ones included.
+
+    There is one row per article and day with a price, equal to what a batch job would compute.
+    """
     lines = pace.read(spark, source, "unknown_lines").select(*ITEM_DAY, "item_price")
     return follow(lines, _update_prices, output, pace).read(ROLLING_PRICES).drop("batch_id")
 

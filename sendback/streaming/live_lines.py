@@ -24,7 +24,11 @@ MESSAGES = Table("messages", ddl(LINE_UPDATES), changes.current_messages)
 def stream_ingest_csv(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Ingest CSV lines as they arrive, setting bad ones aside; a re-sent line wins."""
+    """Ingest CSV lines as they arrive, setting bad ones aside; a re-sent line wins.
+
+    The result holds, for each input and line id, the accepted line that was loaded last. Each
+    rejected line is stored once in ``QUARANTINE``.
+    """
     raw_lines = pace.read(spark, source, "export_lines")
     return follow(raw_lines, _ingest, output, pace).read(EXPORTED_LINES)
 
@@ -32,7 +36,11 @@ def stream_ingest_csv(
 def stream_upsert_lines(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each order line's current state from a feed of late, repeated and unordered changes."""
+    """Keep each order line's current state from a feed of late, repeated and unordered changes.
+
+    The latest change wins whenever it arrives. Voided lines are left out of the result until a
+    newer message reinstates them.
+    """
     messages = pace.read(spark, source, "line_updates")
     return read_current_lines(follow(messages, _upsert, output, pace))
 

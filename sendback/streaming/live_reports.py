@@ -49,7 +49,10 @@ INFORMATION_VALUES = Table(
 def stream_daily_series(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily order counts and return rates current as deliveries and corrections arrive."""
+    """Keep daily order counts and return rates current as deliveries and corrections arrive.
+
+    Each line counts once, in its current state. A corrected order date moves it to another day.
+    """
     messages = pace.read(spark, source, "line_updates").select(*LINE_STATES.columns)
     return follow(messages, _update_days, output, pace).read(DAILY_SERIES)
 
@@ -57,7 +60,10 @@ def stream_daily_series(
 def stream_information_value(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep level counts and each category's information value current as labelled lines arrive."""
+    """Keep level counts and each category's information value current as labelled lines arrive.
+
+    After every batch the stored report equals ``information_value`` of all lines so far.
+    """
     known = align_ids(pace.read(spark, source, "known_lines"), rules_of(source))
     store = follow(known.select(*CATEGORIES, LABEL), _update_information, output, pace)
     return store.read(INFORMATION_VALUES)

@@ -55,7 +55,11 @@ def train_arrival_model(
 def stream_score_lines(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score arriving lines with the model under ``<output>/model``, trained first if absent."""
+    """Score arriving lines with the model under ``<output>/model``, trained first if absent.
+
+    Each line is scored once and appended. A model that is published later takes effect when the job
+    is next started.
+    """
     output = output or scratch_path(spark, "output")
     model_root = f"{output}/model"
     if last_commit(spark, model_root) < 0:
