@@ -48,10 +48,11 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def small_input_bytes(table: DataFrame) -> int | None:
-    """Return the size of the largest input behind ``table`` if even that is small."""
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return largest if largest <= small_table_bytes(table.sparkSession) else None
+    """Return the total size of the distinct inputs behind ``table``, if that is small."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    total = sum(int(leaf.stats().sizeInBytes()) for leaf in inputs.values())
+    return total if total <= small_table_bytes(table.sparkSession) else None
 
 
 def measure(summary: DataFrame) -> Sized:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.ordering import running_totals, with_rank
-from sendback.operators.sizing import measure, small_table_bytes
+from sendback.operators.sizing import measure, small_input_bytes, small_table_bytes
 from sendback.plans.exploration.customers import one_time_buyer_rate
 from tests.comparing import assert_same_rows
 
@@ -80,6 +80,13 @@ def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_inputs_are_small_only_if_they_are_so_together(spark):
+    n_rows = small_table_bytes(spark) // 10
+    first, second = spark.range(n_rows), spark.range(n_rows, 2 * n_rows)
+    assert small_input_bytes(first.union(first)) == 8 * n_rows
+    assert small_input_bytes(first.union(second)) is None
+
+
 def test_a_stored_table_is_measured_uncompressed(rows):
     sized = measure(rows.select(F.repeat(F.lit("x"), 1_000).alias("text")))
     assert sized.n_rows == N_ROWS
