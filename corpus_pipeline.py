@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of ``documents``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from sendback.llm.repeats import remove_repeats
 from sendback.llm.simhash import drop_near_duplicates
 from sendback.llm.tables import read_corpus, stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -61,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @stored
-def _apply(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
+def _apply(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)

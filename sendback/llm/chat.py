@@ -67,9 +67,7 @@ class ChatTemplate:
             recovered = self.parse(self.render(attempt["role"], attempt["text"]))
             return F.when(recovered == F.array(turn), attempt)
 
-        attempts = (
-            _turn(*fields).withField("escaping", F.lit(level)) for level, fields in enumerate(ladder)
-        )
+        attempts = (_turn(*step).withField("escaping", F.lit(n)) for n, step in enumerate(ladder))
         ambiguous = F.raise_error(F.lit("the control strings of this template overlap"))
         return F.coalesce(*(bind(attempt, if_identical) for attempt in attempts), ambiguous)
 
@@ -159,10 +157,12 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
             lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])),
         )
 
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
     read_back = F.struct(
         "part",
-        F.array_join(lines, "").alias("all_turns"),
+        F.array_join(F.transform("turns", as_lines), "").alias("all_turns"),
         F.array_join(bind(F.col("formatted"), masked), "").alias("under_loss"),
     )
     under_loss = F.array_join("parts.under_loss", "")

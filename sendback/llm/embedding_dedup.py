@@ -106,7 +106,7 @@ def similar_pairs(
 
 
 def _compare(distinct: DataFrame, dimension: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its ``n_others`` there, and a node it has ``reached``."""
+    """Per pair of tiles and linked ``node``: its ``n_others``, and a node it has ``reached``."""
     axes = _principal_axes(distinct, dimension)
 
     @F.arrow_udf("double")

@@ -76,7 +76,7 @@ class LanguageModel:
         max_bits_per_byte: float = 8.0,
         text: str = "text",
     ) -> DataFrame:
-        """Like ``identify``, but drop texts that are undetermined, ambiguous or in no known language.
+        """Like ``identify``, but drop texts that are undetermined, ambiguous or foreign.
 
         The last are those that even the best model cannot code in ``max_bits_per_byte``.
         """

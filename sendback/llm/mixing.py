@@ -32,7 +32,7 @@ from sendback.sources.scratch import scratch_scope
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates, and the tokens per domain that they aim at and are expected to give."""
+    """Fitted sampling rates, with the tokens per domain that they aim at and will give."""
 
     classifier: DomainClassifier
     pulls: Sequence[Sequence[float]]

@@ -57,7 +57,7 @@ class Layout:
                 passed += size
 
     def probe(self, query: np.ndarray, n_candidates: int) -> tuple[np.ndarray, pa.Array]:
-        """Return the shards of the nearest cells with that many entries, and those cells by shard."""
+        """Find the nearest cells with that many entries; return shards and cells by shard."""
         visited = []
         for cell, passed in self.walk(query):
             if passed >= n_candidates:
@@ -209,7 +209,8 @@ def _probe(
 def _rerank(probes: pa.Table, entries: pa.Table, k: int, dimension: int) -> pa.Table:
     entries = entries.sort_by("cell")
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    vectors, queries = as_matrix(entries["vector"], dimension), as_matrix(probes["query"], dimension)
+    vectors = as_matrix(entries["vector"], dimension)
+    queries = as_matrix(probes["query"], dimension)
     found = [_scores(0, ids[:0], np.empty(0))]
     for query_id, query, probed in zip(probes["query_id"].to_numpy(), queries, probes["cells"]):
         wanted = probed.values.to_numpy()

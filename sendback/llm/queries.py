@@ -65,8 +65,9 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per piece of a document in a sequence of 2,048 tokens, with its ids' checksum."""
     pieces = recipe.pack_documents(read_corpus(spark, folder, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ DOCUMENT_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048, padding=16
 
 
 def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
-    """Fit rates to ``LANGUAGE_WEIGHTS``, with domains learned from the rows that have a ``lang``."""
+    """Fit rates to ``LANGUAGE_WEIGHTS``, with domains learned from the rows with a ``lang``."""
     classifier = DomainClassifier.fit(docs, domain="lang")
     return Mixture.fit(docs, classifier, LANGUAGE_WEIGHTS, max_rate=max_rate)
 

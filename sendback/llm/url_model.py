@@ -73,7 +73,7 @@ class UrlModel:
 
 
 def _features(host: Column, path: Column, n_buckets: int) -> Column:
-    """Pairs ``bucket, value``. Host and path each have length 1, so that neither drowns the other."""
+    """Pairs ``bucket, value``. Host and path each have length 1, so neither drowns the other."""
 
     def feature(bucket: Column, value: Column) -> Column:
         return F.struct(bucket.alias("bucket"), value.alias("value"))

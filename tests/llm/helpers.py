@@ -61,5 +61,5 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def assert_runs_in_the_jvm(result: DataFrame) -> None:
-    plan = physical_plan(result)
-    assert [word for word in ("Python", "Pandas", "Arrow", "RDD", "Cartesian") if word in plan] == []
+    plan, unwanted = physical_plan(result), ("Python", "Pandas", "Arrow", "RDD", "Cartesian")
+    assert [word for word in unwanted if word in plan] == []

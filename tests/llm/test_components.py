@@ -17,8 +17,9 @@ def test_chains_stars_and_random_links_contract_over_several_passes(spark):
     proper = [link for link in links if link[0] != link[1]]
     odd = [(5000, 5000), (None, 7), *links[:5]]
 
+    roots = connected_components(table(session, links + odd, "left long, right long"))
     members = defaultdict(list)
-    for node, root in connected_components(table(session, links + odd, "left long, right long")).collect():
+    for node, root in roots.collect():
         members[root].append(node)
     found = sorted((node, min(group)) for group in members.values() for node in group)
     nodes = {node for link in proper for node in link}

@@ -82,7 +82,8 @@ def test_odd_rows_get_defined_results(spark, model):
 
 def test_texts_in_no_learned_language_are_rejected(spark, model):
     rows = enumerate([prose(7, 50), "漢字かな交じり文" * 10, None, "1234", prose(7, 50, "de")])
-    assert sorted(row.doc_id for row in model.keep_recognised(table(spark, rows)).collect()) == [0, 4]
+    kept = model.keep_recognised(table(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 4]
 
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):

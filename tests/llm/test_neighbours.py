@@ -29,7 +29,8 @@ def plain_neighbours(vectors: dict[int, np.ndarray], query_id: int, k: int) -> l
 
 
 def recall(found: dict[int, list[int]], vectors: dict[int, np.ndarray], k: int) -> float:
-    return np.mean([len({*own} & {*plain_neighbours(vectors, q, k)}) / k for q, own in found.items()])
+    hits = [len({*own} & {*plain_neighbours(vectors, query, k)}) for query, own in found.items()]
+    return np.mean(hits) / k
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, corpus):
@@ -71,7 +72,8 @@ def test_a_crowded_cell_is_spread_and_ties_go_to_the_smaller_id(spark):
 
 def test_the_heap_yields_every_cell_by_falling_product():
     draw = np.random.default_rng(3)
-    quantiser, query = Quantiser(draw.normal(size=(7, 3)), draw.normal(size=(5, 2))), draw.normal(size=5)
+    quantiser = Quantiser(draw.normal(size=(7, 3)), draw.normal(size=(5, 2)))
+    query = draw.normal(size=5)
     products = np.add.outer(quantiser.first @ query[:3], quantiser.second @ query[3:]).ravel()
     assert list(quantiser.traverse(query)) == list(np.argsort(-products))
 

@@ -17,7 +17,8 @@ from sendback.llm.tables import read_corpus
 from sendback.llm.tokens import Encoder, Vocabulary
 from tests.llm.helpers import physical_plan, prose, table, with_clashing_columns
 
-ODD_TEXTS = ["", " ", "It's  A\tb\x0bc\x1cd\xa0e", "e \u0301e\u0301 ΟΔΟΣ İ", "a<|endoftext|>b", "漢😀 12"]
+ODD_TEXTS = ["", " ", "It's  A\tb\x0bc\x1cd\xa0e", "e \u0301e\u0301 ΟΔΟΣ İ"]
+ODD_TEXTS += ["a<|endoftext|>b", "漢😀 12"]
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,8 @@ def test_the_dot_product_pairs_long_answers_with_long_prompts():
     pool = [example(n, 50, n_prompt=5) for n in range(4)]
     pool += [example(4 + n, 50, n_prompt=45) for n in range(4)]
     sequences = fill_sequences(reversed(pool), Limits(tokens=100, segments=8, loss_tokens=50))
-    assert [[piece.doc_id for piece in own] for own in sequences] == [[3, 7], [2, 6], [1, 5], [0, 4]]
+    placed = [[piece.doc_id for piece in own] for own in sequences]
+    assert placed == [[3, 7], [2, 6], [1, 5], [0, 4]]
 
 
 def test_gaps_are_filled_by_cutting_only_if_padding_is_limited():

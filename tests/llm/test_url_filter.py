@@ -18,7 +18,7 @@ def labelled_urls(seed: int, n_urls: int) -> list[tuple[str, bool]]:
     draw, rows = random.Random(seed), []
     for _ in range(n_urls):
         blocked = draw.random() < 0.2
-        word = draw.choice(["casino", "pills", "jackpot"] if blocked else ["news", "wiki", "school"])
+        word = draw.choice(["casino", "pills", "jackpot"] if blocked else ["news", "wiki", "study"])
         site, page = prose(draw.random(), 1), draw.randrange(10_000)
         layouts = (f"{word}-{site}.test/{page}", f"{site}.test/{word}/{page}")
         rows.append((f"https://{draw.choice(layouts)}", blocked))
