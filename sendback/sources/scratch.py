@@ -3,7 +3,6 @@
 A table written here outlives any executor, so losing one never repeats the work behind it.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,14 +20,18 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure Spark checkpoints there.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting. It gets a new folder in its
+    ``spark.sql.warehouse.dir``, which is removed again when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sendback-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/sendback-session-{uuid4().hex}"
+        file_system, own_folder = files.resolve(spark, folder)
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

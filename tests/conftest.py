@@ -47,6 +47,8 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def shop() -> str:
     """A realistic data folder with a few thousand lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
