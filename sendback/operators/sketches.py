@@ -67,7 +67,7 @@ def quantile_sketches(rows: DataFrame, by: Sequence[str], value: str) -> DataFra
 
 def sketched_quantiles(sketches: DataFrame, by: Sequence[str], n_parts: int) -> DataFrame:
     """Merge ``quantile_sketches`` into ``n_values`` and the ``cuts`` between equal parts."""
-    ranks = F.lit([part / n_parts for part in range(1, n_parts)])
+    ranks = F.expr(f"array({', '.join(f'{part / n_parts}D' for part in range(1, n_parts))})")
     merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         sketches.groupBy(*by)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sendback.operators import metrics
 from sendback.shop import LABEL, LINE_ID
-from sendback.sources.scratch import materialize
 from sendback.sources.tables import Source, read_table
 
 
@@ -23,7 +22,7 @@ def approx_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
 
     The estimate is within about 0.001 of ``roc_auc_by_model``, and the class counts are exact.
     """
-    return metrics.estimate_auc(materialize(_scored_lines(spark, source)), ["model_name"])
+    return metrics.estimate_auc(_scored_lines(spark, source), ["model_name"])
 
 
 def log_loss_by_model(spark: SparkSession, source: Source) -> DataFrame:
