@@ -1,6 +1,8 @@
 """0/1 indicators that depend on one line only."""
 
+import re
 from collections.abc import Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,17 +38,17 @@ def line_flag_columns(rules: ShopRules = SHOP) -> dict[str, Column]:
     }
 
 
-def indicator_name(prefix: str, level: str) -> str:
-    """Name the indicator of a level: lower case, with underscores for spaces."""
-    return f"{prefix}_{level.lower().replace(' ', '_')}"
-
-
 def indicator_columns(column: str, levels: Iterable[str], prefix: str) -> dict[str, Column]:
-    """One flag per level. Levels that would share a column name are refused."""
-    indicators = {}
+    """One flag per level, in order, under a name that needs no quoting.
+
+    Names are in lower case, with underscores for all but letters and digits. A name that an earlier
+    level has taken gets the first free suffix of ``_2``, ``_3`` and so on.
+    """
+    indicators, taken = {}, set()
     for level in levels:
-        name = indicator_name(prefix, level)
-        if name in indicators:
-            raise ValueError(f"several levels of {column} would be named {name}")
+        plain = re.sub(r"\W", "_", f"{prefix}_{level.lower()}")
+        options = chain([plain], (f"{plain}_{number}" for number in count(2)))
+        name = next(option for option in options if option.upper() not in taken)
+        taken.add(name.upper())
         indicators[name] = flag(F.col(column) == level)
     return indicators

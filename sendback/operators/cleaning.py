@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sendback.functions import durations
 from sendback.functions.arithmetic import integer_quotient
 from sendback.functions.flags import is_known
-from sendback.operators.quantiles import overall_median
+from sendback.operators.quantiles import overall_medians
 from sendback.shop import SHOP, ShopRules
 
 
@@ -45,14 +45,20 @@ def blank_placeholder_births(lines: DataFrame, rules: ShopRules = SHOP) -> DataF
 
 def with_default_ages_imputed(pool: DataFrame, rules: ShopRules = SHOP) -> DataFrame:
     """Add an unrounded ``age``, and ``imputed`` where it had to be taken from ``typical_age``."""
+    return with_ages(pool, typical_age(pool, rules), rules)
+
+
+def with_ages(pool: DataFrame, stand_in: float | None, rules: ShopRules = SHOP) -> DataFrame:
+    """Like ``with_default_ages_imputed``, where the age to impute is already known."""
     imputed = _lacks_birth_date(rules)
-    age = F.when(imputed, typical_age(pool, rules)).otherwise(durations.age())
+    age = F.when(imputed, stand_in).otherwise(durations.age())
     return pool.withColumns({"age": age, "imputed": imputed})
 
 
 def typical_age(pool: DataFrame, rules: ShopRules = SHOP) -> float | None:
     """The median age on labelled lines whose birth date is neither missing nor a default."""
-    return overall_median(pool.where(is_known() & ~_lacks_birth_date(rules)), durations.age())
+    trusted = pool.where(is_known() & ~_lacks_birth_date(rules))
+    return overall_medians(trusted, {"age": durations.age()})["age"]
 
 
 def _lacks_birth_date(rules: ShopRules) -> Column:

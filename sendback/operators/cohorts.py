@@ -13,6 +13,8 @@ from sendback.operators.profiling import price_statistics
 from sendback.operators.reshaping import complete, to_long
 from sendback.shop import LABEL, POOL_KEY
 
+TOP_CUSTOMERS = 3
+
 
 def rate_by_activity(pool: DataFrame) -> DataFrame:
     """Average the customers' return rates by their number of delivered labelled lines."""
@@ -58,10 +60,15 @@ def solo_baskets_of_repeat_buyers(known: DataFrame) -> DataFrame:
 
 def most_active_customers(lines: DataFrame, count: int) -> DataFrame:
     """The ``count`` customers with the most priced lines, in order of ``place``."""
-    order = [F.desc("n_prices"), F.asc("user_id")]
     totals = lines.groupBy("user_id").agg(
         F.count("item_price").alias("n_prices"), *price_statistics()
     )
+    return leading_customers(totals, count)
+
+
+def leading_customers(totals: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
+    """Like ``most_active_customers``, from a row per customer with its ``n_prices``."""
+    order = [F.desc("n_prices"), F.asc("user_id")]
     leaders = totals.orderBy(*order).limit(count)
     return rank_report(leaders, order, "place").select("place", *totals.columns)
 

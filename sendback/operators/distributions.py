@@ -12,6 +12,8 @@ from sendback.operators.quantiles import value_counts
 from sendback.operators.reshaping import to_long
 from sendback.operators.sizing import shuffle_tasks
 
+HISTOGRAM_BINS = 50
+
 # Values this close, in bandwidths, are replaced by their mean. That changes a kernel by under
 # 0.3% even in its far tail, and by under 0.001% near its centre.
 _CELL_WIDTH = 1 / 256
@@ -20,17 +22,28 @@ _CELL_WIDTH = 1 / 256
 _REACH = 6
 
 
+def measure_extents(measures: Mapping[str, Column]) -> Column:
+    """Aggregate: the least value and the span of each measure."""
+    values = [value.cast("double") for value in measures.values()]
+    return F.array(*(F.array(F.min(value), F.max(value) - F.min(value)) for value in values))
+
+
 def histograms(
-    rows: DataFrame, measures: Mapping[str, Column], series: str, n_bins: int
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    series: str,
+    n_bins: int = HISTOGRAM_BINS,
+    extents: Sequence[Sequence[float]] | None = None,
 ) -> DataFrame:
     """Density histograms, one per measure and ``series``, on bins shared within the measure.
 
-    Empty bins are listed too. A constant measure has no width to divide and gives no rows.
+    Empty bins are listed too. A constant measure has no width to divide and gives no rows. Give
+    the ``measure_extents`` if they are known, which saves a pass.
     """
     if n_bins < 1:
         raise ValueError(f"n_bins must be at least 1, not {n_bins}")
     values = {name: value.cast("double") for name, value in measures.items()}
-    extents = rows.agg(*(F.struct(F.min(v), F.max(v) - F.min(v)) for v in values.values())).first()
+    extents = extents or rows.agg(measure_extents(measures)).first()[0]
     lows, spans = (dict(zip(values, part)) for part in zip(*extents))
     places = {
         name: F.try_divide(n_bins * (value - lows[name]), F.lit(spans[name]))

@@ -1,77 +1,95 @@
 """Derive the features of pooled order lines.
 
-Statistics are computed from narrow projections and joined back at the end, so the wide lines are
-shuffled at most twice: by basket, and by article and day.
+Statistics are computed in three scans of a few columns (baskets, prices, dates) and joined back in
+a fourth, so the wide lines are shuffled at most twice: by basket, and by article and day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.concurrency import call_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import indicator_columns, line_flag_columns
 from sendback.operators import baskets, price_grids, prices
+from sendback.operators.levels import indicator_levels
 from sendback.operators.lookups import Lookup, absorb, join_lookups
-from sendback.operators.quantiles import overall_median
+from sendback.operators.quantiles import overall_medians
 from sendback.operators.reshaping import single_precision
-from sendback.operators.sizing import across_cores, measure
-from sendback.operators.trading_days import date_axis, day_numbers, with_day
+from sendback.operators.sizing import across_cores
+from sendback.operators.trading_days import day_numbers, with_day
 from sendback.shop import LINE_ID, POOL_KEY, SCORED_CATEGORIES, SHOP, ShopRules
 from sendback.sources.schemas import KNOWN_LINES
+from sendback.sources.scratch import materialize
+from sendback.sources.tables import literal_table
 
 POOL_COLUMNS = ("known", *KNOWN_LINES.names)
 
-# Columns that the statistics behind the features are computed from.
-_STATISTICS_COLUMNS = (
-    *POOL_KEY,
-    "user_id",
-    "item_id",
-    "item_price",
-    "order_date",
-    "delivery_date",
-    "user_dob",
-    "user_reg_date",
-)
-
 # Columns that models see only through the features derived from them.
 _NOT_FOR_MODELS = ("order_date", "delivery_date", "user_dob", "user_reg_date", "user_title")
 
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """Which price levels to relate prices to, and over how many trading days."""
+    """Which price levels to relate prices to, and over how many trading days.
+
+    With ``learn_titles``, the title indicators are those of the data and not of the shop's rules.
+    """
 
     aggregates: tuple[str, ...] = prices.AGGREGATES
     window: int = prices.ROLLING_DAYS
+    learn_titles: bool = False
 
     def __post_init__(self) -> None:
         prices.check_price_options(self.aggregates, self.window)
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> "FeatureOptions":
+        """Read the options back from the JSON that describes a stored table."""
+        learn_titles = document.get("learn_titles", False)
+        return cls(tuple(document["aggregates"]), document["window"], learn_titles)
+
 
 DEFAULT_OPTIONS = FeatureOptions()
 
 
+class OverallColumns(NamedTuple):
+    """The features that need only their own line and a few facts about the whole pool."""
+
+    times: dict[str, Column]
+    titles: dict[str, Column]
+
+
 class Statistics(NamedTuple):
     """What the features of a line need to know about the other lines."""
 
     by_basket: Lookup
     by_item_day: Lookup
-    times: dict[str, Column]
+    days: DataFrame
+    overall: OverallColumns
 
 
-def gather_statistics(pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> Statistics:
+def gather_statistics(
+    pool: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS, rules: ShopRules = SHOP
+) -> Statistics:
     """Compute the statistics of a cleaned pool. None depends on the label or on row order."""
-    parts = call_concurrently(
+
+    def of_prices() -> tuple[Lookup, DataFrame]:
+        counts = _price_counts(pool)
+        price_days = day_numbers(counts.dropna(subset="value"))
+        return _price_lookup(counts, price_days, options), day_numbers(counts)
+
+    by_basket, (by_item_day, days), overall = call_concurrently(
         pool.sparkSession,
         lambda: _basket_lookup(pool),
-        lambda: _price_lookup(pool, pool, options),
-        lambda: time_columns(pool),
+        of_prices,
+        lambda: _overall_columns(pool, options, rules),
     )
-    return Statistics(*parts)
+    return Statistics(by_basket, by_item_day, days, overall)
 
 
 def derive_features(
@@ -87,10 +105,10 @@ def derive_features(
     shuffle of the lines.
     """
     lookups = absorb([statistics.by_basket, statistics.by_item_day], extra)
-    lines = with_order_day(join_lookups(across_cores(pool, LINE_ID), *lookups), pool)
-    layout = _layout(statistics.times, _basket_columns(rules), _price_columns(options), rules)
+    lines = join_lookups(across_cores(pool, LINE_ID), *lookups)
+    layout = _layout(statistics.overall, _basket_columns(rules), _price_columns(options), rules)
     appended = (name for each in extra for name in each.table.columns if name not in each.keys)
-    return lines.select(*layout, *appended)
+    return with_day(lines, statistics.days, "orderday").select(*layout, *appended)
 
 
 def update_features(
@@ -103,44 +121,47 @@ def update_features(
     """Bring a feature table up to date after some of its lines were replaced.
 
     ``previous`` is the table before, ``table`` the one after with stale or missing features, and
-    ``changed`` holds the old and new states of the lines that differ. Lines whose customer and
-    article are untouched keep their stored basket and price features.
+    ``changed`` holds the old and new states of the lines that differ. Only the lines of their
+    customers and articles are aggregated and joined again. All others pass through a projection,
+    unless a day with prices appeared or vanished, which shifts the frames of all articles.
     """
-    pool, changed = call_concurrently(
-        table.sparkSession,
-        lambda: measure(table.select(*_STATISTICS_COLUMNS)).table,
-        lambda: measure(changed.select("user_id", "item_id")).table,
+    spark, lines = table.sparkSession, table.drop("orderday")
+    days_before, days_after, overall, marked = call_concurrently(
+        spark,
+        lambda: _calendar(previous),
+        lambda: _calendar(lines),
+        lambda: _overall_columns(lines, options, rules),
+        lambda: _mark_sharing(lines, changed, ("user_id", "item_id")),
     )
-    by_basket, by_item_day, times = _changed_statistics(pool, previous, changed, options)
-    lines = join_lookups(table.drop("orderday"), by_basket, by_item_day, key_source=pool)
-    new_basket = F.isnotnull("basket_lines")
-    new_price = F.isnotnull(f"{options.aggregates[0]}_price") | F.isnull("item_price")
-    layout = _layout(
-        times,
-        _where_recomputed(new_basket, _basket_columns(rules)),
-        _where_recomputed(new_price, _price_columns(options)),
-        rules,
+    price_days = {day for day, has_prices in days_after.items() if has_prices}
+    frames_shifted = price_days != {day for day, has_prices in days_before.items() if has_prices}
+    new_basket = F.isnotnull("_shares_user_id")
+    new_price = F.isnotnull("_shares_item_id") | F.lit(frames_shifted)
+
+    touched = materialize(marked.where(new_basket | new_price))
+    lookups = call_concurrently(
+        spark,
+        lambda: _basket_lookup(touched),
+        lambda: _price_lookup(_price_counts(touched), _numbered(spark, price_days), options),
     )
-    return with_order_day(lines, pool).select(*layout)
-
-
-def with_order_day(lines: DataFrame, pool: DataFrame) -> DataFrame:
-    """Add ``orderday``, the rank of the line's date among the pool's order dates."""
-    return with_day(lines, day_numbers(pool), "orderday")
+    # The statistics of a customer or article are complete only if that one changed.
+    baskets_now = _where_recomputed(new_basket, _basket_columns(rules))
+    prices_now = _where_recomputed(new_price, _price_columns(options))
+    recomputed = join_lookups(touched, *lookups).withColumns(baskets_now | prices_now)
+    current = marked.where(~(new_basket | new_price)).union(recomputed.select(*marked.columns))
+    as_stored = ({name: F.col(name) for name in names} for names in (baskets_now, prices_now))
+    dated = with_day(current, _numbered(spark, days_after), "orderday")
+    return dated.select(*_layout(overall, *as_stored, rules))
 
 
 def time_columns(pool: DataFrame) -> dict[str, Column]:
     """Age, customer lifetime and delivery time, with the pool's medians for implausible values."""
     age, days = durations.rounded_age(), durations.delivery_days()
-    usual_age, usual_days = call_concurrently(
-        pool.sparkSession,
-        lambda: overall_median(pool, age),
-        lambda: overall_median(pool.where(days >= 0), days),
-    )
+    usual = overall_medians(pool, {"age": age, "days": F.when(days >= 0, days)})
     return {
-        "age": F.coalesce(age.cast("double"), F.lit(usual_age)),
+        "age": F.coalesce(age.cast("double"), F.lit(usual["age"])),
         "clt": durations.customer_lifetime(),
-        "delivery_time": F.when(days < 0, usual_days).otherwise(days.cast("double")),
+        "delivery_time": F.when(days < 0, usual["days"]).otherwise(days.cast("double")),
     }
 
 
@@ -184,45 +205,53 @@ def derive_basic_features(pool: DataFrame, window: int = prices.ROLLING_DAYS) ->
     )
 
 
-def _changed_statistics(
-    pool: DataFrame, previous: DataFrame, changed: DataFrame, options: FeatureOptions
-) -> Statistics:
-    """Statistics for the customers and articles of the changed lines only.
+def _calendar(lines: DataFrame) -> dict[date, bool]:
+    """The order dates, each with whether any of its lines has a price."""
+    return dict(lines.groupBy("order_date").agg(F.count("item_price") > 0).collect())
 
-    If a trading day appeared or vanished, the frames of all articles shift and all are included.
-    """
 
-    def lines_sharing(key: str) -> DataFrame:
-        return join_lookups(pool, Lookup.of_keys(changed, [key]), how="left_semi")
+def _numbered(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    return literal_table(spark, enumerate(sorted(days)), "day int, order_date date")
 
-    def price_lookup() -> Lookup:
-        before, after = (date_axis(prices.priced(lines)).first() for lines in (previous, pool))
-        return _price_lookup(lines_sharing("item_id") if before == after else pool, pool, options)
 
-    parts = call_concurrently(
-        pool.sparkSession,
-        lambda: _basket_lookup(lines_sharing("user_id")),
-        price_lookup,
-        lambda: time_columns(pool),
+def _mark_sharing(lines: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_shares_<key>``, which is null unless a changed line has the same value of that key."""
+    values = materialize(changed.select(*keys))
+    marks = (
+        Lookup.of(values.select(key, F.lit(True).alias(f"_shares_{key}")).distinct(), [key])
+        for key in keys
     )
-    return Statistics(*parts)
+    return join_lookups(lines, *marks)
 
 
 def _basket_lookup(lines: DataFrame) -> Lookup:
-    return Lookup.of(baskets.summarize_baskets(lines), baskets.BASKET_KEY)
+    return Lookup.of(baskets.summarize_baskets(lines), baskets.BASKET_KEY, "basket_lines")
+
+
+def _price_counts(lines: DataFrame) -> DataFrame:
+    """Store the ``value_counts`` of the prices per article and day, with all their ``n_lines``."""
+    groups = lines.groupBy(*prices.ITEM_DAY, F.col("item_price").alias("value"))
+    return materialize(groups.agg(F.count("item_price").alias("n"), F.count("*").alias("n_lines")))
 
 
-def _price_lookup(lines: DataFrame, pool: DataFrame, options: FeatureOptions) -> Lookup:
-    """Overall levels and those rolling over the pool's days, in one table and so in one join."""
-    days = day_numbers(prices.priced(pool))
+def _price_lookup(counts: DataFrame, price_days: DataFrame, options: FeatureOptions) -> Lookup:
+    """Overall levels and those rolling over ``price_days``, in one table and so in one join."""
+    by_item = counts.groupBy("item_id", "value").agg(F.sum("n").alias("n"))
+    frequency = F.sum("n_lines").alias("item_day_lines")
     daily, overall = call_concurrently(
-        lines.sparkSession,
-        lambda: prices.price_levels(lines, prices.ITEM_DAY, options.aggregates),
-        lambda: prices.price_levels(lines, ["item_id"], options.aggregates),
+        counts.sparkSession,
+        lambda: prices.levels_of_counts(counts, prices.ITEM_DAY, options.aggregates, frequency),
+        lambda: prices.levels_of_counts(by_item, ["item_id"], options.aggregates),
     )
-    rolling = prices.with_rolling_levels(daily, days, options.aggregates, options.window)
-    daily_levels = (f"{name}_price" for name in options.aggregates)
-    return Lookup.of(rolling.drop(*daily_levels).join(overall, "item_id"), prices.ITEM_DAY)
+    rolling = prices.with_rolling_levels(daily, price_days, options.aggregates, options.window)
+    unused = ("n_prices", *(f"{name}_price" for name in options.aggregates))
+    levels = rolling.drop(*unused).join(overall.drop("n_prices"), "item_id")
+    return Lookup.of(levels, prices.ITEM_DAY, "item_day_lines")
+
+
+def _overall_columns(pool: DataFrame, options: FeatureOptions, rules: ShopRules) -> OverallColumns:
+    titles = indicator_levels(pool, "user_title") if options.learn_titles else rules.titles
+    return OverallColumns(time_columns(pool), indicator_columns("user_title", titles, "title"))
 
 
 def _basket_columns(rules: ShopRules) -> dict[str, Column]:
@@ -240,7 +269,7 @@ def _where_recomputed(recomputed: Column, columns: dict[str, Column]) -> dict[st
 
 
 def _layout(
-    times: dict[str, Column],
+    overall: OverallColumns,
     basket_columns: dict[str, Column],
     price_columns: dict[str, Column],
     rules: ShopRules,
@@ -251,10 +280,10 @@ def _layout(
         "dd_null": flags.pop("dd_null"),
         "dd_1994": flags.pop("dd_1994"),
         "orderday": F.col("orderday"),
-        **times,
+        **overall.times,
         **basket_columns,
         **flags,
-        **indicator_columns("user_title", rules.titles, "title"),
+        **overall.titles,
         **price_columns,
     }
     return [*POOL_COLUMNS, *(value.alias(name) for name, value in features.items())]

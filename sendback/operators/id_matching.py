@@ -13,22 +13,23 @@ from sendback.operators.reshaping import complete, to_long
 Recodings = Mapping[tuple[str, str], Column]
 
 
-def prices_by_id(pool: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Lines, share of the input and price statistics of every id, in each input."""
-    return (
-        _ids_in_long_form(pool, features, "item_price")
-        .groupBy("feature", "key_id", "known")
-        .agg(F.count("*").alias("n_lines"), *price_statistics())
-        .withColumn("share", F.col("n_lines") / _input_size(pool))
-        .select("feature", "key_id", "known", "n_lines", "share", "mean_price", "std_price")
-    )
+def id_totals(pool: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Lines, priced lines and price statistics per ``feature``, ``key_id`` and input."""
+    counts = F.count("*").alias("n_lines"), F.count("item_price").alias("n_prices")
+    ids = _ids_in_long_form(pool, features, "item_price")
+    return ids.groupBy("feature", "key_id", "known").agg(*counts, *price_statistics())
+
+
+def prices_by_id(totals: DataFrame, lines_of_input: Column) -> DataFrame:
+    """Report ``id_totals`` with each id's share of its input."""
+    share = (F.col("n_lines") / lines_of_input).alias("share")
+    return totals.select("feature", "key_id", "known", "n_lines", share, "mean_price", "std_price")
 
 
-def id_overlap(pool: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count each feature's distinct ids in either input and in both, with their shares."""
+def id_overlap(totals: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Count each feature's ids of ``id_totals`` in either input and in both, with their shares."""
     counts = (
-        _ids_in_long_form(pool, features)
-        .groupBy("feature", "key_id")
+        totals.groupBy("feature", "key_id")
         .agg(F.max(is_known()).alias("in_known"), F.max(~is_known()).alias("in_unknown"))
         .groupBy("feature")
         .agg(
@@ -90,7 +91,7 @@ def _recoded_totals(pool: DataFrame, recodings: Recodings) -> DataFrame:
             F.count("item_price").alias("n_prices"),
             F.sum("item_price").alias("price_sum"),
         )
-        .withColumn("share", F.col("n_lines") / _input_size(pool))
+        .withColumn("share", F.col("n_lines") / input_size(pool))
         .select("*", F.posexplode(F.array(*recoded_ids)).alias("position", "recoded_id"))
         .dropna(subset="recoded_id")
     )
@@ -122,7 +123,7 @@ def _ids_in_long_form(pool: DataFrame, features: Sequence[str], *keep: str) -> D
     return to_long(pool, ["known", *keep], ids, ("feature", "key_id"), "long")
 
 
-def _input_size(pool: DataFrame) -> Column:
+def input_size(pool: DataFrame) -> Column:
     """The number of lines in the input that a row's ``known`` names."""
     n_known, n_unknown = (
         pool.where(F.col("known") == tag).agg(F.count("*")).scalar() for tag in (1, 0)

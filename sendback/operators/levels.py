@@ -14,7 +14,7 @@ from sendback.functions.flags import flag
 from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.ordering import rank_report
 from sendback.operators.reshaping import complete, to_long
-from sendback.operators.sizing import measure_parts
+from sendback.operators.sizing import measure_parts, memory_bytes, shuffle_tasks
 from sendback.shop import LINE_ID
 from sendback.sources.scratch import materialize
 
@@ -23,8 +23,8 @@ LEVEL_KEY = ("feature", "level")
 # The level that rare values are merged into.
 RARE_LEVEL = "misc"
 
-# Indicators multiply a table's size by the number of levels, so they suit short lists only.
-MAX_INDICATOR_LEVELS = 10_000
+# A table cannot have any number of columns. Indicators in long form have no such limit.
+MAX_INDICATOR_COLUMNS = 10_000
 
 
 def count_levels(
@@ -123,19 +123,35 @@ def collapse_rare(
 
 
 def indicator_levels(lines: DataFrame, column: str) -> list[str]:
-    """Learn the levels that need an indicator: all in code point order but the first."""
-    values = lines.select(F.col(column).cast("string")).dropna().distinct()
-    levels = sorted(level for (level,) in values.take(MAX_INDICATOR_LEVELS + 1))
-    if len(levels) > MAX_INDICATOR_LEVELS:
-        raise ValueError(f"{column} has too many levels for indicators; encode it by its label")
-    return levels[1:]
+    """Learn the levels that need an indicator column: all in code point order but the first."""
+    found = _distinct_levels(lines, column).take(MAX_INDICATOR_COLUMNS + 2)
+    levels = sorted(level for (level,) in found)[1:]
+    if len(levels) > MAX_INDICATOR_COLUMNS:
+        raise ValueError(f"{column} has too many levels for a column each; use the long form")
+    return levels
 
 
 def with_indicator_rows(
-    lines: DataFrame, column: str, names: Mapping[str, str], level_column: str
+    lines: DataFrame, column: str, level_column: str, row_id: str = LINE_ID
 ) -> DataFrame:
-    """One-hot encode in long form: a row per line and level, with ``column_name`` and ``flag``."""
-    entries = literal_map(names).cast("map<string, string>")
-    return lines.select("*", F.explode(entries).alias(level_column, "column_name")).withColumn(
-        "flag", flag(F.col(column) == F.col(level_column))
+    """One-hot encode in long form: a row per line and level but the first, with its ``flag``.
+
+    The levels stay a table, however many there are. The lines are dealt into shares, and each
+    share meets its own copy of the levels.
+    """
+    levels = materialize(_distinct_levels(lines, column).toDF(level_column))
+    n_shares = shuffle_tasks(lines.sparkSession)
+    copies = levels.where(
+        F.col(level_column) > levels.agg(F.min(level_column)).scalar()
+    ).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    sized = Lookup(copies, ["_share"], n_shares * memory_bytes(levels))
+    return (
+        lines.withColumn("_share", F.pmod(F.hash(row_id), F.lit(n_shares)))
+        .join(copies.hint(sized.strategy), "_share")
+        .select(*lines.columns, level_column)
+        .withColumn("flag", flag(F.col(column) == F.col(level_column)))
     )
+
+
+def _distinct_levels(lines: DataFrame, column: str) -> DataFrame:
+    return lines.select(F.col(column).cast("string")).dropna().distinct()

@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +29,29 @@ _IN_MEMORY_FACTOR = 4
 # Keys are counted in hash buckets, so many that few cold keys share a bucket with a hot one.
 _BUCKETS_PER_PIECE = 8
 
+# Up to this many wanted keys are summarised as this many ranges, which a Parquet scan can test.
+_MAX_LISTED_KEYS = 10_000
+_MAX_KEY_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and its measured size."""
+    """A table with one row per key, and its measured size.
+
+    ``frequency`` names a column that says how many of the rows to be joined have the key, if there
+    is one. Hot keys are then found without another pass over these rows.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     n_bytes: int
+    frequency: str | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def of(cls, table: DataFrame, keys: Sequence[str], frequency: str | None = None) -> "Lookup":
         """Measure ``table`` and wrap it."""
         sized = measure(table)
-        return cls(sized.table, keys, sized.n_bytes)
+        return cls(sized.table, keys, sized.n_bytes, frequency)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -97,6 +108,19 @@ def join_lookups(
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows of a stored table whose keys occur in ``wanted``.
+
+    Ranges of the last key are pushed into the scan of a large table. If its files are sorted by
+    that key, only the pages around the wanted rows are read.
+    """
+    lookup = Lookup.of_keys(wanted, keys)
+    if small_input_bytes(stored) is None:
+        ranges = (F.col(keys[-1]).between(*ends) for ends in _key_ranges(lookup.table, keys[-1]))
+        stored = stored.where(reduce(or_, ranges, F.lit(False)))
+    return join_lookups(stored, lookup, how="left_semi", spread_by=keys[-1])
+
+
 def absorb(hosts: Sequence[Lookup], guests: Sequence[Lookup]) -> list[Lookup]:
     """Move each large guest into a host whose key includes its own, and return what is left.
 
@@ -112,7 +136,7 @@ def absorb(hosts: Sequence[Lookup], guests: Sequence[Lookup]) -> list[Lookup]:
         host = hosts[places[0]]
         table = host.table.join(guest.table.hint(guest.strategy), list(guest.keys), "left")
         n_bytes = host.n_bytes * len(table.columns) // len(host.table.columns)
-        hosts[places[0]] = Lookup(table, host.keys, n_bytes)
+        hosts[places[0]] = replace(host, table=table, n_bytes=n_bytes)
     return hosts + separate
 
 
@@ -125,7 +149,10 @@ def _salted_join(
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys))
     bucket = hash_bucket(key_hash, _BUCKETS_PER_PIECE * piece_count(rows.sparkSession))
-    hot_buckets = F.broadcast(_hot_buckets(key_source, bucket))
+    counted = lookup.table if lookup.frequency else key_source
+    n_rows = F.sum(lookup.frequency) if lookup.frequency else F.count("*")
+    counts = counted.groupBy(bucket.alias("_bucket")).agg(n_rows.alias("count"))
+    hot_buckets = F.broadcast(_hot_buckets(counts))
     n_salts = F.coalesce(F.col("_n_salts"), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -137,12 +164,31 @@ def _salted_join(
     return spread.join(repeated.hint(lookup.strategy), [*lookup.keys, "_salt"], how).drop("_salt")
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """The buckets that overflow one piece of ``rows``, with the number of pieces each needs.
+def _hot_buckets(counts: DataFrame) -> DataFrame:
+    """The buckets whose ``count`` overflows one piece of all rows, with the pieces each needs.
 
-    Fewer than ``piece_count`` buckets can do so, however long the table is.
+    However long the table is, the number of buckets is fixed, and fewer than ``piece_count`` of
+    them can be hot.
     """
-    counts = rows.groupBy(bucket.alias("_bucket")).count()
-    piece_rows = counts.agg(F.sum("count") / piece_count(rows.sparkSession) + 1).scalar()
-    n_salts = F.ceil(F.col("count") / piece_rows)
-    return counts.select("_bucket", n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
+    buckets = F.collect_list(F.struct("_bucket", "count")).alias("buckets")
+    piece_rows = (F.sum("count") / piece_count(counts.sparkSession) + 1).alias("piece_rows")
+    return (
+        counts.agg(buckets, piece_rows)
+        .select(F.inline("buckets"), "piece_rows")
+        .select("_bucket", F.ceil(F.col("count") / F.col("piece_rows")).alias("_n_salts"))
+        .where(F.col("_n_salts") > 1)
+    )
+
+
+def _key_ranges(wanted: DataFrame, key: str) -> list[tuple]:
+    """A few ranges that hold all values of a whole-number or text column, and skip wide gaps."""
+    values = sorted(row[0] for row in wanted.select(key).dropna().take(_MAX_LISTED_KEYS + 1))
+    if len(values) > _MAX_LISTED_KEYS:
+        return [wanted.agg(F.min(key), F.max(key)).first()]
+    places = [
+        int.from_bytes(value.encode()[:16].ljust(16, b"\0")) if isinstance(value, str) else value
+        for value in values
+    ]
+    by_gap = sorted(range(1, len(values)), key=lambda at: places[at - 1] - places[at])
+    bounds = sorted({0, *by_gap[: _MAX_KEY_RANGES - 1], len(values)})
+    return [(values[start], values[stop - 1]) for start, stop in pairwise(bounds)]

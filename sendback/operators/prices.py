@@ -43,15 +43,14 @@ def price_levels(
 
 
 def levels_of_counts(
-    counts: DataFrame, by: Sequence[str], aggregates: Sequence[str] = AGGREGATES
+    counts: DataFrame, by: Sequence[str], aggregates: Sequence[str] = AGGREGATES, *more: Column
 ) -> DataFrame:
-    """Like ``price_levels``, from ``value_counts`` of the prices and with their ``n_prices``."""
+    """Like ``price_levels``, from ``value_counts``, with ``n_prices`` and ``more`` aggregates."""
     check_price_options(aggregates)
     levels = {"mean": counted_mean(), "median": quantile(0.5), "max": F.max("value")}
     ranked = accumulate(counts, by) if "median" in aggregates else counts
-    return ranked.groupBy(*by).agg(
-        F.sum("n").alias("n_prices"), *(levels[name].alias(f"{name}_price") for name in aggregates)
-    )
+    named = (levels[name].alias(f"{name}_price") for name in aggregates)
+    return ranked.groupBy(*by).agg(F.sum("n").alias("n_prices"), *named, *more)
 
 
 def article_days() -> WindowSpec:

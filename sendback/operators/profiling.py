@@ -10,8 +10,13 @@ from sendback.operators.quantiles import accumulate, counted_mean, five_numbers,
 from sendback.operators.reshaping import SCOPES, complete, to_long, with_scopes
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """One row per column with its type and its numbers of filled and missing values."""
+def inline_report(table: DataFrame, report: Column) -> DataFrame:
+    """Evaluate an aggregate that is an array of rows, and return these rows."""
+    return table.agg(report.alias("report")).select(F.inline("report"))
+
+
+def column_profiles(table: DataFrame) -> Column:
+    """Aggregate: a row per column with its type and its numbers of filled and missing values."""
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -21,7 +26,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
         )
         for name, data_type in table.dtypes
     )
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return F.array(*profiles)
 
 
 def summarize_measures(pool: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -45,16 +50,20 @@ def summarize_measures(pool: DataFrame, measures: Mapping[str, Column]) -> DataF
     return complete(summary, {"scope": SCOPES, "measure": list(measures)}, ["n_values"])
 
 
-def count_violations(pool: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count the lines of each input on which each condition holds, and give their share."""
-    counts = pool.groupBy("known").agg(
-        F.count("*").alias("n_rows"), *(F.count_if(rule).alias(n) for n, rule in rules.items())
-    )
-    return (
-        complete(counts, {"known": (1, 0)}, list(rules))
-        .unpivot(["known", "n_rows"], list(rules), "rule", "n_lines")
-        .select("known", "rule", "n_lines", F.try_divide("n_lines", "n_rows").alias("share"))
-    )
+def violation_counts(rules: Mapping[str, Column]) -> Column:
+    """Aggregate: a row per input and condition with the lines that meet it, and their share."""
+
+    def counted(known: int, name: str) -> Column:
+        in_input = F.col("known") == known
+        n_lines = F.count_if(in_input & rules[name])
+        return F.struct(
+            F.lit(known).alias("known"),
+            F.lit(name).alias("rule"),
+            n_lines.alias("n_lines"),
+            F.try_divide(n_lines, F.count_if(in_input)).alias("share"),
+        )
+
+    return F.array(*(counted(known, name) for known in (1, 0) for name in rules))
 
 
 def price_statistics() -> list[Column]:

@@ -4,13 +4,14 @@ Values are counted first and the counts are accumulated in order. A quantile is
 aggregate over the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import ColumnOrName
 from sendback.operators.ordering import running_totals
+from sendback.operators.reshaping import to_long
 
 
 def value_counts(
@@ -53,6 +54,8 @@ def five_numbers() -> tuple[Column, ...]:
     return F.min("value"), quantile(0.25), quantile(0.5), quantile(0.75), F.max("value")
 
 
-def overall_median(rows: DataFrame, value: Column) -> float | None:
-    """Compute the exact median of ``value`` over all rows; ``None`` without values."""
-    return accumulate(value_counts(rows, [], value), []).agg(quantile(0.5)).first()[0]
+def overall_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, float | None]:
+    """Compute the exact median of each value over all rows in one pass; ``None`` without values."""
+    counts = value_counts(to_long(rows, [], values), ["measure"], "value")
+    medians = accumulate(counts, ["measure"]).groupBy("measure").agg(quantile(0.5))
+    return dict.fromkeys(values) | dict(medians.collect())

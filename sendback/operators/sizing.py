@@ -67,10 +67,16 @@ def measure(summary: DataFrame) -> Sized:
     return Sized(stored, *stored.agg(sum_or_zero(_row_bytes(stored)), F.count("*")).first())
 
 
+def memory_bytes(stored: DataFrame) -> int:
+    """Measure the uncompressed rows of a stored table."""
+    return stored.agg(sum_or_zero(_row_bytes(stored))).first()[0]
+
+
 def measure_parts(stored: DataFrame, by: str) -> Mapping[str, int]:
-    """Size the part of a stored table that belongs to each of the few values of a column."""
-    if (input_bytes := small_input_bytes(stored)) is not None:
-        return defaultdict(lambda: input_bytes)
+    """Size the part of a stored table that belongs to each of the few values of a column.
+
+    Its rows are always measured, as long texts can take many times their compressed size.
+    """
     return defaultdict(int, stored.groupBy(by).agg(F.sum(_row_bytes(stored.drop(by)))).collect())
 
 

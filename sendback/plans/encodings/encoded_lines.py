@@ -55,7 +55,8 @@ def woe_encode_lines(
 ) -> DataFrame:
     """Fit weights of evidence on the labelled lines, rare levels merged, and score both inputs.
 
-    An unlabelled line whose value is missing, unseen or rare gets the neutral score 0.
+    An unlabelled line whose value is missing, unseen or rare gets the neutral score 0. The one
+    exception is the value ``misc`` itself, which names the merged level and gets its score.
     """
     pool = read_pool(spark, source)
     scored = encoding.fit(pool.where(is_known())).transform(pool, counted=is_known())

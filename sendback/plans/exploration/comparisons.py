@@ -22,13 +22,15 @@ def daily_series(spark: SparkSession, source: Source, window: int = ROLLING_DAYS
     return trends.daily_trends(read_pool(spark, source), window)
 
 
-def histogram_compare(spark: SparkSession, source: Source, n_bins: int = 50) -> DataFrame:
+def histogram_compare(
+    spark: SparkSession, source: Source, n_bins: int = distributions.HISTOGRAM_BINS
+) -> DataFrame:
     """Compare price, ids, age and customer lifetime between the inputs on shared bins.
 
     Each histogram has area 1, so inputs of different size can be laid over each other.
     """
     pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
-    return distributions.histograms(pool, _compared_measures(), "known", n_bins)
+    return distributions.histograms(pool, compared_measures(), "known", n_bins)
 
 
 def density_compare(spark: SparkSession, source: Source, n_points: int = 200) -> DataFrame:
@@ -38,7 +40,7 @@ def density_compare(spark: SparkSession, source: Source, n_points: int = 200) ->
     curve's peak.
     """
     pool = with_default_ages_imputed(read_pool(spark, source), rules_of(source))
-    values = to_long(pool, ["known"], _compared_measures()).where(F.isnotnull("value"))
+    values = to_long(pool, ["known"], compared_measures()).where(F.isnotnull("value"))
     return distributions.densities_on_shared_grid(values, "measure", "known", n_points).select(
         "measure",
         "known",
@@ -77,7 +79,9 @@ def split_price_stats(spark: SparkSession, source: Source) -> DataFrame:
 
     There is one row per input and id. Large differences suggest that the ids are not aligned.
     """
-    return id_matching.prices_by_id(read_pool(spark, source), ["brand_id", "item_id"])
+    pool = read_pool(spark, source)
+    totals = id_matching.id_totals(pool, ["brand_id", "item_id"])
+    return id_matching.prices_by_id(totals, id_matching.input_size(pool))
 
 
 def id_alignment_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +106,8 @@ def key_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
     Only shared ids can carry a learned score over to the unlabelled lines.
     """
-    return id_matching.id_overlap(read_pool(spark, source), ID_CATEGORIES)
+    totals = id_matching.id_totals(read_pool(spark, source), ID_CATEGORIES)
+    return id_matching.id_overlap(totals, ID_CATEGORIES)
 
 
 def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,6 +118,7 @@ def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.estimate_overlap(read_pool(spark, source), ID_CATEGORIES)
 
 
-def _compared_measures() -> dict[str, Column]:
+def compared_measures() -> dict[str, Column]:
+    """The measures whose distributions are compared, on a pool that has an ``age``."""
     measures = {name: F.col(name) for name in ("item_price", *ID_CATEGORIES, "age")}
     return measures | {"clt": durations.customer_lifetime()}

@@ -34,7 +34,9 @@ def repeat_solo_basket_rate(spark: SparkSession, source: Source) -> DataFrame:
     return cohorts.solo_baskets_of_repeat_buyers(read_known(spark, source))
 
 
-def top_customers(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
+def top_customers(
+    spark: SparkSession, source: Source, count: int = cohorts.TOP_CUSTOMERS
+) -> DataFrame:
     """List the most active customers of each input with their price statistics.
 
     Activity is the number of priced lines, and ties go to the lower id.

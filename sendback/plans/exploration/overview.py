@@ -3,53 +3,51 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.concurrency import call_concurrently, map_concurrently
 from sendback.functions import durations
 from sendback.functions.flags import flag, is_delivered, is_known
-from sendback.operators import information
-from sendback.operators.cleaning import typical_age
+from sendback.operators import cohorts, distributions, id_matching, information, profiling
+from sendback.operators.cleaning import stack, typical_age, unstack, with_ages
 from sendback.operators.levels import rank_by_cardinality
-from sendback.operators.reshaping import to_long
-from sendback.plans.exploration import comparisons, customers, profiles
+from sendback.plans.exploration import comparisons, profiles
 from sendback.plans.lines import read_known, read_pool
-from sendback.shop import CATEGORIES, LABEL, ShopRules
+from sendback.shop import CATEGORIES, ID_CATEGORIES, LABEL, ShopRules
 from sendback.sources.scratch import as_parquet, materialize
 from sendback.sources.tables import Source, rules_of, write_table
 from sendback.sources.versions import new_version
 
 Reports = Mapping[str, Callable[[], DataFrame]]
 
-_LINE_REPORTS = (
-    profiles.column_profile,
+# The reports that have no aggregate in common with another.
+_SEPARATE_REPORTS = (
     profiles.numeric_summary,
-    profiles.quality_violations,
-    profiles.return_rate_by_value,
-    comparisons.histogram_compare,
     comparisons.daily_series,
-    comparisons.split_price_stats,
     comparisons.item_price_distributions,
-    comparisons.key_overlap,
-    customers.top_customers,
 )
 
 
 def explore_order_lines(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Write every main report under its own name, and return the headline ``findings``."""
+    """Write every main report under its own name, and return the headline ``findings``.
+
+    The thirteen reports share their aggregates, so that they take eight scans of the inputs.
+    """
     source = as_parquet(spark, source)
-    line_reports = {report.__name__: partial(report, spark, source) for report in _LINE_REPORTS}
+    pool = read_pool(spark, source)
+    separate = {report.__name__: partial(report, spark, source) for report in _SEPARATE_REPORTS}
     with new_version(spark, output) as folder:
-        of_lines, of_levels, headlines = call_concurrently(
+        headlines, of_ids, of_levels, _ = call_concurrently(
             spark,
-            lambda: _write_all(spark, line_reports, folder),
+            lambda: _write_overall_reports(pool, rules_of(source), folder),
+            lambda: _write_all(spark, _id_reports(pool), folder),
             lambda: _write_all(spark, _level_reports(read_known(spark, source)), folder),
-            lambda: _headline_figures(read_pool(spark, source), rules_of(source)),
+            lambda: _write_all(spark, separate, folder),
         )
-        users = of_lines["key_overlap"].where(F.col("feature") == "user_id")
+        users = of_ids["key_overlap"].where(F.col("feature") == "user_id")
         overlap = users.select(F.lit("user_overlap"), "overlap_share")
         ivs = of_levels["information_value"].select(F.concat(F.lit("iv_"), "feature"), "iv")
         return write_table(headlines.union(overlap).union(ivs), f"{folder}/findings")
@@ -63,32 +61,80 @@ def _write_all(spark: SparkSession, reports: Reports, folder: str) -> dict[str,
 
 
 def _level_reports(known: DataFrame) -> Reports:
-    """The reports on categories, which share one count of the levels."""
-    counts = materialize(information.outcome_counts(known, CATEGORIES))
-    totals = information.class_totals(known)
+    """The reports on categories and dates, which share one count of the levels."""
+    categories = {name: F.col(name) for name in CATEGORIES}
+    every = materialize(information.outcome_counts(known, categories | profiles.date_attributes()))
+    is_category = F.col("feature").isin(*CATEGORIES)
+    counts = every.where(is_category)
+    totals = information.class_totals_of_counts(counts, CATEGORIES[-1])
     return {
         "category_cardinality": lambda: rank_by_cardinality(counts, CATEGORIES),
         "information_value": lambda: information.rank_by_information(counts, totals, CATEGORIES),
         "iv_threshold_sweep": lambda: information.threshold_sweep(counts, totals, CATEGORIES),
+        "return_rate_by_value": lambda: profiles.rank_date_values(every.where(~is_category)),
+    }
+
+
+def _id_reports(pool: DataFrame) -> Reports:
+    """The reports on customers, articles and brands, which share one table of totals."""
+    totals = materialize(id_matching.id_totals(pool, ID_CATEGORIES))
+    is_user = F.col("feature") == "user_id"
+    users = totals.where(is_user).drop("feature", "n_lines").withColumnRenamed("key_id", "user_id")
+    sizes = dict(totals.where(is_user).groupBy("known").sum("n_lines").collect())
+    input_size = F.when(is_known(), sizes.get(1)).otherwise(sizes.get(0))
+    return {
+        "split_price_stats": lambda: id_matching.prices_by_id(totals.where(~is_user), input_size),
+        "key_overlap": lambda: id_matching.id_overlap(totals, ID_CATEGORIES),
+        "top_customers": lambda: stack(*map(cohorts.leading_customers, unstack(users))),
     }
 
 
-def _headline_figures(pool: DataFrame, rules: ShopRules) -> DataFrame:
+def _write_overall_reports(pool: DataFrame, rules: ShopRules, folder: str) -> DataFrame:
+    """Write the reports that share one aggregate over all lines; return its headline figures."""
+    median_age, measures = typical_age(pool, rules), comparisons.compared_measures()
+    aged = with_ages(pool, median_age, rules)
+    summary = materialize(
+        aged.agg(
+            profiling.column_profiles(pool.drop("known")).alias("profiles"),
+            profiling.violation_counts(profiles.quality_rules(rules)).alias("violations"),
+            distributions.measure_extents(measures).alias("extents"),
+            _headline_figures(median_age, rules).alias("headlines"),
+        )
+    )
+    reports = {
+        "column_profile": lambda: summary.select(F.inline("profiles")),
+        "quality_violations": lambda: summary.select(F.inline("violations")),
+        "histogram_compare": lambda: distributions.histograms(
+            aged, measures, "known", extents=summary.first().extents
+        ),
+    }
+    _write_all(pool.sparkSession, reports, folder)
+    return summary.select(F.inline("headlines"))
+
+
+def _headline_figures(median_age: float | None, rules: ShopRules) -> Column:
+    """Aggregate: a row per ``finding`` with its ``figure``. Only labelled lines have a label."""
+
+    def share(segment: Column) -> Column:
+        return F.avg(F.when(is_known(), flag(segment)))
+
     segments = {
         "undelivered": ~is_delivered(),
         "default_delivery": F.col("delivery_date") == rules.placeholder_delivery_date,
         "sale": F.col("order_date").between(*rules.summer_sale),
     }
-    labelled = {
-        "known_count": F.count("*"),
+    figures = {
+        "known_count": F.count_if(is_known()),
+        "unknown_count": F.count_if(~is_known()),
         "return_rate": F.avg(LABEL),
-        "new_customer_share": F.avg(flag(durations.tenure_days() < 0)),
+        "new_customer_share": share(durations.tenure_days() < 0),
+        "median_age": F.lit(median_age),
     }
     for name, segment in segments.items():
-        labelled[f"{name}_share"] = F.avg(flag(segment))
-        labelled[f"{name}_return_rate"] = F.avg(F.when(segment, F.col(LABEL)))
-    summary = pool.where(is_known()).agg(*(value.alias(name) for name, value in labelled.items()))
-    figures = {name: F.col(name) for name in labelled}
-    figures["unknown_count"] = pool.where(~is_known()).agg(F.count("*")).scalar()
-    figures["median_age"] = F.lit(typical_age(pool, rules))
-    return to_long(summary, [], figures, ("finding", "figure"))
+        figures[f"{name}_share"] = share(segment)
+        figures[f"{name}_return_rate"] = F.avg(F.when(segment, F.col(LABEL)))
+    rows = (
+        F.struct(F.lit(name).alias("finding"), figure.cast("double").alias("figure"))
+        for name, figure in figures.items()
+    )
+    return F.array(*rows)

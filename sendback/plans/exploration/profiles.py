@@ -11,7 +11,7 @@ from sendback.operators.levels import LEVEL_KEY, count_levels, rank_by_cardinali
 from sendback.operators.ordering import with_rank
 from sendback.operators.quantiles import accumulate, value_counts
 from sendback.plans.lines import read_known, read_pool, read_raw_pool
-from sendback.shop import CATEGORIES, LABEL
+from sendback.shop import CATEGORIES, LABEL, ShopRules
 from sendback.sources.tables import Source, rules_of
 
 
@@ -20,7 +20,8 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Only null counts as missing: empty text, zero prices and placeholder dates count as filled.
     """
-    return profiling.profile_columns(read_raw_pool(spark, source).drop("known"))
+    lines = read_raw_pool(spark, source).drop("known")
+    return profiling.inline_report(lines, profiling.column_profiles(lines))
 
 
 def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,17 +47,22 @@ def quality_violations(spark: SparkSession, source: Source) -> DataFrame:
     There is a row for every input and rule, also where nothing breaks it. A line may break several
     rules.
     """
+    counts = profiling.violation_counts(quality_rules(rules_of(source)))
+    return profiling.inline_report(read_raw_pool(spark, source), counts)
+
+
+def quality_rules(rules: ShopRules) -> dict[str, Column]:
+    """The conditions that a sound line does not meet."""
     price = F.col("item_price")
-    violations = {
+    return {
         "dob_missing": F.isnull("user_dob"),
-        "dob_default": F.col("user_dob").isin(list(rules_of(source).default_birth_dates)),
+        "dob_default": F.col("user_dob").isin(list(rules.default_birth_dates)),
         "delivery_missing": ~is_delivered(),
         "delivered_before_order": durations.delivery_days() < 0,
         "registered_after_order": durations.tenure_days() < 0,
         "price_unusable": price.isNull() | (price <= 0),
         "returned_undelivered": (F.col(LABEL) == 1) & ~is_delivered(),
     }
-    return profiling.count_violations(read_raw_pool(spark, source), violations)
 
 
 def category_cardinality(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,16 +98,22 @@ def return_rate_by_value(spark: SparkSession, source: Source) -> DataFrame:
 
     Undelivered lines appear once, as the null delivery time.
     """
-    attributes = {
+    return rank_date_values(outcome_counts(read_known(spark, source), date_attributes()))
+
+
+def date_attributes() -> dict[str, Column]:
+    """The dates and spans in which defaults show up as frequent values."""
+    return {
         "delivery_date": F.col("delivery_date"),
         "user_dob": F.col("user_dob"),
         "delivery_days": durations.delivery_days(),
     }
-    rates = (
-        outcome_counts(read_known(spark, source), attributes)
-        .where(F.isnotnull("level") | (F.col("feature") == "delivery_days"))
-        .withColumn("return_rate", F.col("n_returned") / F.col("n_lines"))
-    )
+
+
+def rank_date_values(counts: DataFrame) -> DataFrame:
+    """Make ``return_rate_by_value`` from the ``outcome_counts`` of the ``date_attributes``."""
+    listed = counts.where(F.isnotnull("level") | (F.col("feature") == "delivery_days"))
+    rates = listed.withColumn("return_rate", F.col("n_returned") / F.col("n_lines"))
     order = [-F.col("n_lines"), F.isnull("level"), "level"]
     return with_rank(rates, ["feature"], order, "freq_rank").select(
         F.col("feature").alias("attribute"),

@@ -53,7 +53,7 @@ def publish_feature_tables(
     """Build ``full`` and ``model_tables`` as a new version under the ``variant_root``."""
     with new_version(spark, output and variant_root(output, encoding)) as folder:
         features = feature_rows(spark, source, options, encoding)
-        return _store(features, folder, options, encoded=encoding is not None)
+        return store_feature_tables(features, folder, options, encoded=encoding is not None)
 
 
 def build_features(
@@ -129,7 +129,7 @@ def update_feature_tables(spark: SparkSession, source: Source, output: str) -> D
     root, rules = variant_root(output), rules_of(source)
     previous = current_version(spark, root)
     description = files.read_json(spark, f"{previous}/description.json")
-    options = FeatureOptions(tuple(description["aggregates"]), description["window"])
+    options = FeatureOptions.from_document(description)
     before = read_stored(spark, f"{previous}/full", StructType.fromDDL(description["schema"]))
     known, unknown = unstack(before)
     with new_version(spark, root) as folder:
@@ -140,7 +140,7 @@ def update_feature_tables(spark: SparkSession, source: Source, output: str) -> D
         after = stack(untouched.unionByName(written, allowMissingColumns=True), unknown)
         changed = written.union(replaced.select(*written.columns))
         updated = update_features(after, before, changed, options, rules)
-        return _store(updated, folder, options).full
+        return store_feature_tables(updated, folder, options).full
 
 
 def refresh_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def refresh_features(spark: SparkSession, source: Source, output: str | None = N
     return update_feature_tables(spark, source, output)
 
 
-def _store(
+def store_feature_tables(
     features: DataFrame, folder: str, options: FeatureOptions, encoded: bool = False
 ) -> FeatureTables:
     """Write the full table, then cut the model tables out of the stored copy."""

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendback.functions.flags import indicator_columns, indicator_name, line_flag_columns
-from sendback.operators import baskets
+from sendback.functions.flags import indicator_columns, line_flag_columns
+from sendback.operators import baskets, history
 from sendback.operators.cleaning import blank_placeholder_births, with_default_ages_imputed
-from sendback.operators.features import time_columns, with_order_day
+from sendback.operators.features import time_columns
 from sendback.operators.levels import indicator_levels, with_indicator_rows
 from sendback.operators.lookups import Lookup, join_lookups
+from sendback.operators.trading_days import day_numbers, with_day
 from sendback.plans.lines import read_pool
 from sendback.shop import POOL_KEY
 from sendback.sources.tables import Source, rules_of
@@ -37,9 +38,8 @@ def title_one_hot(spark: SparkSession, source: Source) -> DataFrame:
     The first title is left out as the baseline.
     """
     pool = read_pool(spark, source).select(*POOL_KEY, "user_title")
-    titles = indicator_levels(pool, "user_title")
-    names = {title: indicator_name("title", title) for title in titles}
-    return with_indicator_rows(pool, "user_title", names, "title").drop("user_title")
+    name = F.concat(F.lit("title_"), F.translate(F.lower("title"), " ", "_")).alias("column_name")
+    return with_indicator_rows(pool, "user_title", "title").select(*POOL_KEY, "title", name, "flag")
 
 
 def title_indicators(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +57,7 @@ def time_features(spark: SparkSession, source: Source) -> DataFrame:
     """
     pool = stack_order_lines(spark, source)
     columns = {"orderday": F.col("orderday"), **time_columns(pool)}
-    return _per_line(with_order_day(pool, pool), columns)
+    return _per_line(with_day(pool, day_numbers(pool), "orderday"), columns)
 
 
 def impute_default_ages(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,5 +102,14 @@ def first_line_per_basket(spark: SparkSession, source: Source) -> DataFrame:
     return baskets.first_lines(read_pool(spark, source), columns)
 
 
+def return_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each line the days since its customer's last order, and return rates up to its date.
+
+    Only strictly earlier order dates count, so no line sees its own label or a later one. The rates
+    are those of the customer's and the article's labelled lines, and 0.5 without any.
+    """
+    return history.with_history(read_pool(spark, source)).select(*POOL_KEY, *history.COLUMNS)
+
+
 def _per_line(pool: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return pool.withColumns(columns).select(*POOL_KEY, *columns)

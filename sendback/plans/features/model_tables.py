@@ -54,9 +54,9 @@ def feature_rows(
         raise ValueError(f"only {CATEGORIES} can be encoded, not {encoding.features}")
     pool, rules = stack_order_lines(spark, as_parquet(spark, source)), rules_of(source)
     if encoding is None:
-        return derive_features(pool, gather_statistics(pool, options), options, rules)
+        return derive_features(pool, gather_statistics(pool, options, rules), options, rules)
     statistics, scores = call_concurrently(
-        spark, lambda: gather_statistics(pool, options), lambda: encoding.fit(pool)
+        spark, lambda: gather_statistics(pool, options, rules), lambda: encoding.fit(pool)
     )
     features = derive_features(pool, statistics, options, rules, scores.lookups(pool))
     return scores.complete(features, counted=True, relabel=True)

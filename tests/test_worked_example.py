@@ -116,11 +116,6 @@ def test_learned_title_indicators_equal_those_of_the_feature_table(spark, source
     assert_same_rows(indicators.collect(), tables.full.select(*indicators.columns).collect())
 
 
-def test_titles_that_would_share_a_column_are_refused(spark, awkward):
-    with pytest.raises(ValueError, match="title_mr"):
-        line_features.title_indicators(spark, awkward)
-
-
 def test_price_matrix_comes_with_its_axis_and_long_form(spark, source, tmp_path):
     price_features.item_price_matrix(spark, source, str(tmp_path), aggregate="mean")
     folder = current_version(spark, str(tmp_path))
