@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from sendback.functions.arithmetic import sum_or_zero
 from sendback.functions.evidence import Outcomes
 from sendback.operators import levels
 from sendback.operators.levels import LEVEL_KEY, RARE_LEVEL
-from sendback.operators.lookups import Lookup, join_lookups
+from sendback.operators.lookups import Lookup, join_lookups, rows_with_keys
+from sendback.operators.sizing import small_input_bytes
 from sendback.operators.splitting import N_FOLDS
 from sendback.shop import LABEL, LINE_ID
 from sendback.sources import files
@@ -47,6 +49,11 @@ class Encoding:
             raise ValueError(f"correction must lie between 0 and 1, not {self.correction}")
         levels.thresholds_by_feature(self.features, self.thresholds)
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> "Encoding":
+        """Read the fields of an encoding back from JSON, which has lists for tuples."""
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in document.items()})
+
     @property
     def score_columns(self) -> dict[str, str]:
         """The name of each feature's score column."""
@@ -172,6 +179,15 @@ class LevelScores:
                 columns[feature] = levels.merged_level(feature, F.isnotnull(name), null_level)
         return joined.select(*(value.alias(name) for name, value in columns.items()))
 
+    def needed_by(self, lines: DataFrame) -> "LevelScores":
+        """Of large saved scores, read only those that a micro-batch of lines can need."""
+        if small_input_bytes(self.table) is not None:
+            return self
+        special = (F.lit(level) for level in (RARE_LEVEL, self.encoding.null_level))
+        values = (F.col(feature).cast("string") for feature in self.encoding.features)
+        wanted = lines.select(F.explode(F.array(*values, *special)).alias("level"))
+        return replace(self, table=materialize(rows_with_keys(self.table, wanted, ["level"])))
+
     def blended(self) -> "LevelScores":
         """Average each level's fold scores into one steadier score."""
         if self.n_folds is None:
@@ -181,7 +197,7 @@ class LevelScores:
 
     def save(self, folder: str) -> None:
         """Write the scores and their recipe into a new folder."""
-        self.table.write.parquet(f"{folder}/levels")
+        self.table.sortWithinPartitions("level").write.parquet(f"{folder}/levels")
         recipe = {"encoding": asdict(self.encoding), "n_folds": self.n_folds}
         files.write_json(self.table.sparkSession, f"{folder}/encoding.json", recipe)
 
@@ -189,11 +205,8 @@ class LevelScores:
     def load(cls, spark: SparkSession, folder: str) -> "LevelScores":
         """Read what ``save`` wrote."""
         recipe = files.read_json(spark, f"{folder}/encoding.json")
-        fields = {
-            name: tuple(value) if isinstance(value, list) else value
-            for name, value in recipe["encoding"].items()
-        }
-        return cls(Encoding(**fields), spark.read.parquet(f"{folder}/levels"), recipe["n_folds"])
+        table = spark.read.parquet(f"{folder}/levels")
+        return cls(Encoding.from_document(recipe["encoding"]), table, recipe["n_folds"])
 
     @property
     def _neutral_score(self) -> float | list[float]:

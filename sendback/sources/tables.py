@@ -73,11 +73,14 @@ def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet input table as a stream of its files, present and future."""
+    path = table_path(source, table)
+    if is_csv(path):
+        raise ValueError(f"streams read Parquet, so ingest {path} first")
     reader = spark.readStream.schema(schemas.BY_TABLE[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    parent, slash, name = table_path(source, table).rpartition("/")
+    parent, slash, name = path.rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

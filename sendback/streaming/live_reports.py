@@ -13,7 +13,7 @@ from sendback.operators import changes, information
 from sendback.operators.cleaning import align_ids
 from sendback.operators.information import PROFILE_KEY
 from sendback.operators.levels import LEVEL_KEY
-from sendback.operators.lookups import Lookup, join_lookups
+from sendback.operators.lookups import rows_with_keys
 from sendback.operators.sizing import measure
 from sendback.shop import CATEGORIES, LABEL, LINE_ID
 from sendback.sources.tables import Source, rules_of
@@ -25,6 +25,7 @@ LINE_STATES = Table(
     "order_item_id bigint, changed_at timestamp, update_id bigint, voided boolean, "
     "order_date date, delivery_date date, returned int",
     changes.current_messages,
+    sorted_by=LINE_ID,
 )
 DAILY_SERIES = Table(
     "daily_series",
@@ -35,6 +36,7 @@ LEVEL_COUNTS = Table(
     "level_counts",
     "feature string, level string, n_lines bigint, n_returned bigint",
     lambda rows: changes.summed(rows, LEVEL_KEY),
+    sorted_by="level",
 )
 OUTCOME_PROFILE = Table(
     "outcome_profile", "feature string, n_lines bigint, n_returned bigint, n_levels bigint"
@@ -70,12 +72,8 @@ def stream_information_value(
 
 
 def _read_matching(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys occur in ``rows``. The others are scanned but not shuffled."""
-
-    def matching(stored: DataFrame) -> DataFrame:
-        return join_lookups(stored, Lookup.of_keys(rows, keys), how="left_semi", spread_by=keys[-1])
-
-    return measure(store.read(table, matching)).table
+    """The stored rows whose keys occur in ``rows``. Pages without such keys are not read."""
+    return measure(store.read(table, lambda stored: rows_with_keys(stored, rows, keys))).table
 
 
 def _update_days(store: Store, batch: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Predict returns for order lines as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sendback.functions import durations
@@ -60,6 +62,7 @@ def stream_score_lines(
     Each line is scored once and appended. A model that is published later takes effect when the job
     is next started.
     """
+    arriving = pace.read(spark, source, "unknown_lines")
     output = output or scratch_path(spark, "output")
     model_root = f"{output}/model"
     if last_commit(spark, model_root) < 0:
@@ -67,6 +70,7 @@ def stream_score_lines(
     predictor = ReturnPredictor.load(spark, current_version(spark, model_root))
 
     def score(store: Store, batch: DataFrame) -> None:
-        store.upsert(PREDICTIONS, predictor.predict(with_arrival_features(batch, rules_of(source))))
+        narrowed = replace(predictor, scores=predictor.scores.needed_by(batch))
+        store.upsert(PREDICTIONS, narrowed.predict(with_arrival_features(batch, rules_of(source))))
 
-    return follow(pace.read(spark, source, "unknown_lines"), score, output, pace).read(PREDICTIONS)
+    return follow(arriving, score, output, pace).read(PREDICTIONS)
