@@ -12,7 +12,7 @@ from sendback.plans.exploration import comparisons, customers, overview, profile
 from sendback.plans.features import feature_tables, line_features, price_features
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
-from sendback.plans.training import experiments, scoring, tuning
+from sendback.plans.training import backtests, experiments, pilots, scoring, tuning, workflows
 from sendback.streaming import live_features, live_lines, live_reports, live_scores
 
 
@@ -51,7 +51,10 @@ REPORTS = _reports_in(
     feature_choice,
     experiments,
     tuning,
+    pilots,
     scoring,
+    workflows,
+    backtests,
     past_models,
 )
 

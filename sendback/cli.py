@@ -5,18 +5,22 @@ parameters are refused before any work is done.
 """
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sendback.catalogue import REPORTS, STREAMS
-from sendback.models.settings import FAMILIES
-from sendback.operators.features import DEFAULT_OPTIONS
+from sendback.models.feature_sets import ENCODERS, FINAL_FEATURES, FeatureSet
+from sendback.models.search import Choice
+from sendback.models.settings import CRITERIA, FAMILIES
+from sendback.operators.features import DEFAULT_OPTIONS, FeatureOptions
 from sendback.operators.prices import AGGREGATES
 from sendback.operators.splitting import SEED
 from sendback.plans.encodings import woe_maps
@@ -24,8 +28,8 @@ from sendback.plans.exploration import overview
 from sendback.plans.features import feature_tables, model_tables
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
-from sendback.plans.training import scoring, tuning
-from sendback.shop import CATEGORIES
+from sendback.plans.training import backtests, scoring, tuning, workflows
+from sendback.shop import CATEGORIES, SHOP, ShopRules
 from sendback.sources import schemas
 from sendback.sources.scratch import scratch_scope
 from sendback.sources.tables import Inputs, write_table
@@ -65,11 +69,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         job = args.prepare(args)
-    except ValueError as error:
+    except (OSError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sendback").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"sendback {args.command}")
+    if args.scratch:
+        builder = builder.config("spark.checkpoint.dir", args.scratch)
     spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     with scratch_scope(spark):
         result = job(spark)
@@ -96,6 +102,8 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--data", help="folder that holds <table>.parquet")
             for table in schemas.BY_TABLE:
                 command.add_argument(f"--{table.replace('_', '-')}", metavar="PATH")
+            _add_rules(command)
+        command.add_argument("--scratch", help="shared folder, if spark.checkpoint.dir is not set")
         command.add_argument("--output", required=needs_output, help="root folder of the results")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         return command
@@ -107,8 +115,8 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("csv_folder")
 
     build = add("build-features", "Build the feature table and the model tables.", _build)
-    build.add_argument("--aggregates", nargs="+", choices=AGGREGATES)
-    build.add_argument("--window", type=int, help="trading days of the rolling price levels")
+    _add_price_options(build)
+    build.add_argument("--learn-titles", action="store_true", help="take the titles from the data")
     build.add_argument("--encoding", choices=ENCODINGS, help="replace categories by scores")
     build.add_argument("--features", nargs="+", choices=CATEGORIES, help="categories to score")
     build.add_argument("--thresholds", nargs="+", type=int, help="one, or one per category")
@@ -122,13 +130,31 @@ def build_parser() -> ArgumentParser:
     tune.add_argument("--trials", type=int)
     tune.add_argument("--max-trees", type=int)
     tune.add_argument("--wave", type=int, help="trials that run side by side")
+    tune.add_argument("--criterion", nargs="+", choices=CRITERIA, help="of forests; one or both")
     tune.add_argument("--seed", type=int, default=SEED)
+    _add_feature_choices(tune)
 
     score = add("score", "Train on the labelled lines and score the others.", _score)
-    score.add_argument("family", choices=FAMILIES)
-    score.add_argument("--settings", help="a settings.json that tune wrote")
+    _add_model(score)
+    _add_feature_choices(score)
+    score.add_argument("--features", help="a features.json that tune or tune-and-score wrote")
+    score.add_argument("--tables", help="a folder that holds model_tables, to use as they are")
     score.add_argument("--delivered-only", action="store_true")
-    score.add_argument("--seed", type=int, default=SEED)
+
+    choose = add("tune-and-score", _summary(workflows.tune_and_score), _tune_and_score)
+    _add_model(choose)
+    _add_price_options(choose)
+    choose.add_argument("--encoders", nargs="+", choices=ENCODERS, default=ENCODERS)
+    choose.add_argument("--user-thresholds", nargs="+", type=int, default=workflows.USER_THRESHOLDS)
+
+    backtest = add("backtest", _summary(backtests.backtest_by_month), _backtest)
+    _add_model(backtest)
+    _add_feature_choices(backtest)
+
+    score_csv = add("score-csv", "Go from raw CSV exports to predictions.", _score_csv, False)
+    score_csv.add_argument("csv_folder")
+    _add_rules(score_csv)
+    _add_price_options(score_csv)
 
     rescore = add("rescore", "Score unlabelled lines with a saved model.", _rescore, False)
     rescore.add_argument("--model", required=True, help="a model folder that tune or score wrote")
@@ -143,6 +169,27 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_rules(command: ArgumentParser) -> None:
+    command.add_argument("--rules", type=Path, help="a local JSON file that overrides shop rules")
+
+
+def _add_price_options(command: ArgumentParser) -> None:
+    command.add_argument("--aggregates", nargs="+", choices=AGGREGATES)
+    command.add_argument("--window", type=int, help="trading days of the rolling price levels")
+
+
+def _add_feature_choices(command: ArgumentParser) -> None:
+    _add_price_options(command)
+    command.add_argument("--encoder", choices=ENCODERS, help="how categories are scored")
+    command.add_argument("--user-threshold", type=int, help="lines that earn a customer a score")
+
+
+def _add_model(command: ArgumentParser) -> None:
+    command.add_argument("family", choices=FAMILIES)
+    command.add_argument("--settings", help="a settings.json that tune wrote")
+    command.add_argument("--seed", type=int, default=SEED)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -151,7 +198,25 @@ def _inputs(args: Namespace) -> Inputs:
     paths = {table: getattr(args, table) for table in schemas.BY_TABLE}
     if not args.data and not any(paths.values()):
         raise ValueError("give --data, or the paths of the input tables")
-    return Inputs(args.data, **paths)
+    return Inputs(args.data, **paths, rules=_rules(args))
+
+
+def _rules(args: Namespace) -> ShopRules:
+    return ShopRules.from_document(json.loads(args.rules.read_bytes())) if args.rules else SHOP
+
+
+def _options(defaults: FeatureOptions, args: Namespace) -> FeatureOptions:
+    aggregates = args.aggregates and tuple(args.aggregates)
+    return _changed(defaults, aggregates=aggregates, window=args.window)
+
+
+def _features(defaults: FeatureSet, args: Namespace) -> FeatureSet:
+    features = defaults.with_options(_options(defaults.options, args))
+    if args.encoder:
+        features = features.with_encoder(args.encoder)
+    if args.user_threshold is not None:
+        features = features.with_user_threshold(args.user_threshold)
+    return features
 
 
 def _changed(defaults: Options, **given) -> Options:
@@ -182,10 +247,8 @@ def _ingest(args: Namespace) -> Job:
 
 def _build(args: Namespace) -> Job:
     source, encoding = _inputs(args), ENCODINGS.get(args.encoding)
-    aggregates, features, thresholds = (
-        values and tuple(values) for values in (args.aggregates, args.features, args.thresholds)
-    )
-    options = _changed(DEFAULT_OPTIONS, aggregates=aggregates, window=args.window)
+    features, thresholds = (values and tuple(values) for values in (args.features, args.thresholds))
+    options = _options(FeatureOptions(learn_titles=args.learn_titles), args)
     if encoding:
         encoding = _changed(
             encoding.of_features(features or encoding.features),
@@ -201,17 +264,55 @@ def _build(args: Namespace) -> Job:
 def _tune(args: Namespace) -> Job:
     study = tuning.STUDIES[args.study]
     budget = _changed(study.budget, trials=args.trials, max_trees=args.max_trees, wave=args.wave)
-    return _bind(tuning.run_study, args, study=study, budget=budget, seed=args.seed)
+    criteria = {"criterion": Choice(tuple(args.criterion))} if args.criterion else {}
+    space, features = study.space.with_ranges(**criteria), _features(study.features, args)
+    study = replace(study, space=space, features=features, budget=budget)
+    return _bind(tuning.run_study, args, study=study, seed=args.seed)
 
 
 def _score(args: Namespace) -> Job:
-    return _bind(
+    job = _bind(
         scoring.train_and_score,
         args,
         family=args.family,
         settings_path=args.settings,
         delivered_only=args.delivered_only,
         seed=args.seed,
+        features=_features(FINAL_FEATURES, args),
+        tables_folder=args.tables,
+    )
+
+    def with_stored_features(spark: SparkSession) -> DataFrame:
+        return job(spark, features=_features(scoring.load_features(spark, args.features), args))
+
+    return with_stored_features if args.features else job
+
+
+def _bind_model(job: Callable[..., DataFrame], args: Namespace, **parameters) -> Job:
+    """Like ``_bind``, for a job that takes the model's settings and seed."""
+    run = _bind(job, args, seed=args.seed, **parameters)
+    load = partial(scoring.load_settings, family=args.family, path=args.settings)
+    return lambda spark: run(spark, settings=load(spark))
+
+
+def _tune_and_score(args: Namespace) -> Job:
+    choices = {"encoders": args.encoders, "thresholds": args.user_thresholds}
+    workflows.encoder_candidates(FINAL_FEATURES, **choices)
+    options = _options(DEFAULT_OPTIONS, args)
+    return _bind_model(workflows.tune_and_score, args, options=options, **choices)
+
+
+def _backtest(args: Namespace) -> Job:
+    return _bind_model(backtests.backtest_by_month, args, features=_features(FINAL_FEATURES, args))
+
+
+def _score_csv(args: Namespace) -> Job:
+    return partial(
+        workflows.score_csv_folder,
+        csv_folder=args.csv_folder,
+        output=args.output,
+        rules=_rules(args),
+        options=_options(workflows.LEARNED_TITLES, args),
     )
 
 

@@ -1,8 +1,6 @@
 """Fit, apply, inspect and store a tree ensemble over named numeric columns."""
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +17,6 @@ from sendback.models.settings import TreeSettings, settings_from_document
 from sendback.operators.splitting import SEED
 from sendback.shop import LABEL, LINE_ID
 from sendback.sources import files
-from sendback.sources.scratch import materialize
 
 _MODEL_CLASSES = {
     model.__name__: model
@@ -31,38 +28,36 @@ _MODEL_CLASSES = {
 }
 
 # Starting a training task costs about as much as processing this many rows.
-_TASK_OVERHEAD_ROWS = 4_000
+_TASK_OVERHEAD_ROWS = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
 @contextmanager
-def training_table(lines: DataFrame, concurrent_fits: int = 1) -> Iterator[DataFrame]:
-    """Store and cache lines for repeated passes, in a layout that depends only on their ids.
+def training_table(lines: DataFrame, n_rows: int | None = None) -> Iterator[DataFrame]:
+    """Cache lines for repeated passes, in a layout that depends only on their ids.
 
-    MLlib samples rows by partition and position. A fixed layout makes a seeded fit repeatable,
-    also when a lost executor's partitions are rebuilt from the stored copy.
+    MLlib samples rows by partition and position. A fixed layout makes a seeded fit repeatable on
+    any cluster, whatever runs beside it, and when a lost executor's partitions are rebuilt. Give
+    ``n_rows`` if there is a cheaper way to it than counting ``lines``.
     """
-    stored = materialize(lines)
-    n_rows = stored.count()
+    n_rows = lines.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no labelled lines to train on")
-    n_tasks = _training_tasks(n_rows, concurrent_fits)
-    table = stored.repartition(n_tasks, LINE_ID).sortWithinPartitions(LINE_ID).persist()
+    table = lines.repartition(_training_tasks(n_rows), LINE_ID).sortWithinPartitions(LINE_ID)
     try:
-        table.count()
+        table.persist().count()
         yield table
     finally:
         table.unpersist()
 
 
-def fits_at_once(lines: DataFrame) -> int:
-    """How many fits on these lines may run side by side.
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on so many lines may run side by side. This never affects their results.
 
     Small fits leave most cores idle. Large ones fill the cluster on their own, and since each
     caches a copy of the lines, running several would only exhaust its memory.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return max(1, cores * _MAX_ROWS_PER_TASK // max(1, lines.count()))
+    return max(1, spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK // max(1, n_rows))
 
 
 @dataclass(frozen=True)
@@ -94,11 +89,6 @@ class Ensemble:
         """Each column's share of the ensemble's decrease in impurity."""
         return dict(zip(self.columns, self.model.featureImportances.toArray().tolist()))
 
-    def split_counts(self) -> dict[str, int]:
-        """The number of inner nodes that test each column, for the columns that occur."""
-        tested = re.findall(r"If \(feature (\d+) ", self.model.toDebugString)
-        return dict(Counter(self.columns[int(index)] for index in tested))
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, their settings and the column order into a new folder."""
         self.model.write().session(spark).save(f"{folder}/trees")
@@ -118,9 +108,20 @@ class Ensemble:
         return cls(tuple(description["columns"]), settings, reader.load(f"{folder}/trees"))
 
 
-def _training_tasks(n_rows: int, concurrent_fits: int) -> int:
+def split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the inner nodes (``n_splits``) that test each ``feature`` in a saved ``Ensemble``."""
+    columns = F.lit(files.read_json(spark, f"{folder}/ensemble.json")["columns"])
+    return (
+        spark.read.parquet(f"{folder}/trees/data")
+        .where(F.col("nodeData.leftChild") >= 0)
+        .groupBy(columns[F.col("nodeData.split.featureIndex")].alias("feature"))
+        .agg(F.count("*").alias("n_splits"))
+    )
+
+
+def _training_tasks(n_rows: int) -> int:
     """Weigh the cost of more tasks against longer ones. Powers of two fill most clusters evenly."""
-    balanced = math.sqrt(n_rows / (_TASK_OVERHEAD_ROWS * concurrent_fits))
+    balanced = math.sqrt(n_rows / _TASK_OVERHEAD_ROWS)
     return 2 ** math.ceil(math.log2(max(1, balanced, n_rows / _MAX_ROWS_PER_TASK)))
 
 

@@ -1,28 +1,48 @@
 """Which columns of the model tables a model uses, and how its categories become numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from sendback.operators.encoding import Encoding, LevelScores
+from sendback.operators.features import DEFAULT_OPTIONS, FeatureOptions
 from sendback.operators.information import CORRECTION
 from sendback.operators.reshaping import MISSING, fill_missing
 from sendback.operators.splitting import N_FOLDS
 from sendback.shop import SCORED_CATEGORIES
 
+ENCODERS = ("woe", "mean", "none")
+
 
 @dataclass(frozen=True)
 class FeatureSet:
     """Numeric columns plus, optionally, scored categories.
 
     With ``blend``, a final model is given the mean of each level's fold scores instead of one
-    score fitted on all its lines.
+    score fitted on all its lines. ``options`` say how the model tables are to be built.
     """
 
     numeric: tuple[str, ...]
     encoding: Encoding | None = None
     blend: bool = False
+    options: FeatureOptions = DEFAULT_OPTIONS
+
+    def __post_init__(self) -> None:
+        if self.options.learn_titles and any(name.startswith("title_") for name in self.numeric):
+            raise ValueError("a model that reads fixed title columns cannot use learned titles")
+
+    @classmethod
+    def from_document(cls, document: dict[str, Any]) -> "FeatureSet":
+        """Invert ``to_document``."""
+        encoding = document["encoding"] and Encoding.from_document(document["encoding"])
+        options = FeatureOptions.from_document(document["options"])
+        return cls(tuple(document["numeric"]), encoding, document["blend"], options)
+
+    def to_document(self) -> dict[str, Any]:
+        """Return the feature set in the form in which it is stored as JSON."""
+        return asdict(self)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -30,12 +50,45 @@ class FeatureSet:
         scores = self.encoding.score_columns.values() if self.encoding else ()
         return (*self.numeric, *scores)
 
-    def fit_scores(self, lines: DataFrame, n_folds: int = N_FOLDS) -> LevelScores:
-        """Fit the category scores of a final model. Blending needs the lines' ``fold``."""
+    def with_encoder(self, encoder: str) -> "FeatureSet":
+        """Score the categories by ``woe`` or ``mean``, or leave them out with ``none``.
+
+        Only weights of evidence are blended.
+        """
+        if encoder not in ENCODERS:
+            raise ValueError(f"encoder must be one of {ENCODERS}, not {encoder!r}")
+        encoding = None if encoder == "none" else replace(self._scored(), method=encoder)
+        return replace(self, encoding=encoding, blend=self.blend and encoder == "woe")
+
+    def with_user_threshold(self, threshold: int) -> "FeatureSet":
+        """Let customers with fewer lines than this share one score."""
+        encoding = self._scored()
+        return replace(self, encoding=encoding.of_features(encoding.features, user_id=threshold))
+
+    def with_options(self, options: FeatureOptions) -> "FeatureSet":
+        """Build with other options. A price ratio that they lack goes to their first aggregate."""
+
+        def available(name: str) -> str:
+            aggregate = name.removeprefix("rolling_").removesuffix("_ref_price")
+            is_missing = name.endswith("_ref_price") and aggregate not in options.aggregates
+            return name.replace(aggregate, options.aggregates[0]) if is_missing else name
+
+        numeric = tuple(dict.fromkeys(map(available, self.numeric)))
+        return replace(self, numeric=numeric, options=options)
+
+    def fit_scores(self, lines: DataFrame, n_folds: int = N_FOLDS) -> LevelScores | None:
+        """Fit the category scores, if any, of a final model. Blending needs the lines' ``fold``."""
+        if self.encoding is None:
+            return None
         if self.blend:
             return self.encoding.fit_by_fold(lines, n_folds).blended()
         return self.encoding.fit(lines)
 
+    def _scored(self) -> Encoding:
+        if self.encoding is None:
+            raise ValueError("this feature set scores no categories")
+        return self.encoding
+
 
 def without_nulls(lines: DataFrame, columns: Sequence[str], encoding: Encoding | None) -> DataFrame:
     """Fill missing scores with the neutral score, and other missing features with their marker."""

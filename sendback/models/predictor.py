@@ -1,5 +1,6 @@
 """Everything that scoring needs, in one object that can be saved and loaded."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +18,13 @@ from sendback.sources import files
 
 @dataclass(frozen=True)
 class ReturnPredictor:
-    """Category scores and the ensemble that was trained on them.
+    """Category scores, if the model uses any, and the ensemble that was trained on them.
 
     With ``delivered_only``, the ensemble knows delivered lines only. The others cannot be sent
     back and get probability 0.
     """
 
-    scores: LevelScores
+    scores: LevelScores | None
     ensemble: Ensemble
     delivered_only: bool = False
 
@@ -43,8 +44,9 @@ class ReturnPredictor:
         examples = lines.dropna(subset=LABEL)
         if delivered_only:
             examples = examples.where(F.col("dd_null") == 0)
-        design = without_nulls(scores.transform(examples, True), features.columns, scores.encoding)
-        with training_table(design.select(LINE_ID, LABEL, *features.columns)) as table:
+        design = _design(examples, scores, features.columns, counted=True)
+        needed = design.select(LINE_ID, LABEL, *features.columns)
+        with training_table(needed, examples.count()) as table:
             ensemble = Ensemble.fit(table, features.columns, settings, seed)
         return cls(scores, ensemble, delivered_only)
 
@@ -53,8 +55,7 @@ class ReturnPredictor:
 
         ``counted`` marks lines that were given to ``fit``; see ``LevelScores.transform``.
         """
-        scored = self.scores.transform(lines, counted)
-        design = without_nulls(scored, self.ensemble.columns, self.scores.encoding)
+        design = _design(lines, self.scores, self.ensemble.columns, counted)
         predicted = self.ensemble.with_probability(design)
         if not self.delivered_only:
             return predicted
@@ -65,7 +66,7 @@ class ReturnPredictor:
         """Write the predictor into a new folder. Its description comes last and marks it whole."""
         call_concurrently(
             spark,
-            lambda: self.scores.save(f"{folder}/scores"),
+            lambda: self.scores and self.scores.save(f"{folder}/scores"),
             lambda: self.ensemble.save(spark, f"{folder}/ensemble"),
         )
         files.write_json(spark, f"{folder}/predictor.json", {"delivered_only": self.delivered_only})
@@ -74,9 +75,18 @@ class ReturnPredictor:
     def load(cls, spark: SparkSession, folder: str) -> "ReturnPredictor":
         """Read what ``save`` wrote."""
         description = files.read_json(spark, f"{folder}/predictor.json")
+        has_scores = files.exists(spark, f"{folder}/scores")
         scores, ensemble = call_concurrently(
             spark,
-            lambda: LevelScores.load(spark, f"{folder}/scores"),
+            lambda: LevelScores.load(spark, f"{folder}/scores") if has_scores else None,
             lambda: Ensemble.load(spark, f"{folder}/ensemble"),
         )
         return cls(scores, ensemble, description["delivered_only"])
+
+
+def _design(
+    lines: DataFrame, scores: LevelScores | None, columns: Sequence[str], counted: Column | bool
+) -> DataFrame:
+    """The lines with their category scores, and with nothing missing in the model's columns."""
+    scored = scores.transform(lines, counted) if scores else lines
+    return without_nulls(scored, columns, scores and scores.encoding)

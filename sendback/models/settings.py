@@ -7,6 +7,8 @@ from pyspark.ml import Estimator
 
 from sendback.models.learners import GBTClassifier, RandomForestClassifier, RandomForestRegressor
 
+CRITERIA = ("gini", "entropy")
+
 _MAX_DEPTH = 30
 
 
@@ -20,6 +22,7 @@ class TreeSettings:
         row_share: The share of the lines that each tree is grown on.
         feature_share: The share of the features tried at each node, or the family's usual number.
         min_gain: The least drop in impurity that justifies a split.
+        bins: The number of quantile bins of each feature, between which splits are tried.
     """
 
     family: ClassVar[str]
@@ -29,6 +32,7 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float | None = None
     min_gain: float = 0.0
+    bins: int = 32
 
     def __post_init__(self) -> None:
         for name, valid in self._checks().items():
@@ -50,6 +54,7 @@ class TreeSettings:
             "row_share": 0 < self.row_share <= 1,
             "feature_share": self.feature_share is None or 0 < self.feature_share <= 1,
             "min_gain": self.min_gain >= 0,
+            "bins": self.bins >= 2,
         }
 
     def _common_params(self, label: str, seed: int, usual_features: str) -> dict[str, Any]:
@@ -61,6 +66,7 @@ class TreeSettings:
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": usual_features if share is None else str(float(share)),
             "minInfoGain": self.min_gain,
+            "maxBins": self.bins,
         }
 
 
@@ -89,7 +95,7 @@ class ForestSettings(TreeSettings):
     def _checks(self) -> dict[str, bool]:
         return super()._checks() | {
             "min_leaf_share": 0 <= self.min_leaf_share < 0.5,
-            "criterion": self.criterion in ("gini", "entropy"),
+            "criterion": self.criterion in CRITERIA,
         }
 
 

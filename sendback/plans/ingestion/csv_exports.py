@@ -7,6 +7,7 @@ from sendback.concurrency import map_concurrently
 from sendback.functions.flags import is_known
 from sendback.operators import exports
 from sendback.operators.cleaning import stack
+from sendback.operators.ordering import with_rank
 from sendback.shop import LINE_ID
 from sendback.sources.schemas import KNOWN_LINES, UNKNOWN_LINES
 from sendback.sources.scratch import materialize
@@ -25,10 +26,13 @@ def ingest_order_csv(spark: SparkSession, source: Source, output: str | None = N
 
 def ingest_csv_folder(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
     """Like ``ingest_order_csv``, for a folder of headed CSV files."""
-    lines = spark.read.text(csv_folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("raw_text")
-    )
-    return _ingest(lines, output)
+    return _ingest(_read_files(spark, csv_folder).drop("place"), output)
+
+
+def numbered_csv_lines(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Read CSV files as ``file_name, raw_text, record_id``, numbered by file name and line."""
+    lines = materialize(_read_files(spark, csv_folder))
+    return with_rank(lines, [], ["file_name", "place"], "record_id").drop("place")
 
 
 def audit_order_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,6 +46,14 @@ def audit_order_csv(spark: SparkSession, source: Source) -> DataFrame:
     return exports.audit_files(materialize(verdicts))
 
 
+def _read_files(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """The lines of text files, each with a ``place`` that rises through its file."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(csv_folder).select(
+        "_metadata.file_name", F.col("value").alias("raw_text"), place.alias("place")
+    )
+
+
 def _ingest(raw_lines: DataFrame, output: str | None) -> DataFrame:
     spark = raw_lines.sparkSession
     with new_version(spark, output) as folder:

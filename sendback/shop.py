@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 LINE_ID = "order_item_id"
 LABEL = "returned"
@@ -50,5 +51,19 @@ class ShopRules:
     # Titles with an indicator in the feature tables; "Company" is the baseline.
     titles: tuple[str, ...] = ("Family", "Mr", "Mrs", "not reported")
 
+    @classmethod
+    def from_document(cls, document: dict[str, Any]) -> "ShopRules":
+        """Override the defaults from parsed JSON, in which dates are ISO text."""
+        defaults = vars(cls())
+        if unknown := set(document) - set(defaults):
+            raise ValueError(f"there are no shop rules {sorted(unknown)}")
+        return cls(**{name: _typed_like(defaults[name], value) for name, value in document.items()})
+
+
+def _typed_like(default: Any, value: Any) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_typed_like(default[0], each) for each in value)
+    return date.fromisoformat(value) if isinstance(default, date) else value
+
 
 SHOP = ShopRules()

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from sendback.cli import main
+from sendback.models.predictor import ReturnPredictor
 from sendback.plans.features.model_tables import read_model_tables
 from sendback.sources.versions import current_version
 from tests.comparing import assert_matches_definition
@@ -45,6 +46,34 @@ def test_score_then_rescore(spark, shop, tmp_path):
     assert original == repeated and len(original) > 1
 
 
+def test_rules_come_from_a_file_and_titles_from_the_data(spark, awkward, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"summer_sale": ["2000-01-01", "2100-01-01"], "titles": []}))
+    options = ["--rules", str(rules), "--learn-titles"]
+    main(["build-features", "--data", awkward, "--output", str(tmp_path), *options])
+    known = read_model_tables(spark, current_version(spark, f"{tmp_path}/plain")).known
+    assert {"title_mr", "title_mr_2"} <= set(known.columns)
+    assert known.where("summer_sale = 0").isEmpty()
+
+
+@pytest.mark.parametrize("encoder", ["none", "mean --user-threshold 7"])
+def test_the_options_of_a_search_reach_the_scoring_model(spark, shop, tmp_path, encoder):
+    study, scores = str(tmp_path / "study"), str(tmp_path / "scores")
+    options = f"--trials 1 --max-trees 2 --criterion entropy --aggregates mean --encoder {encoder}"
+    main(["tune", "forest", "--data", shop, "--output", study, *options.split()])
+    tuned = current_version(spark, study)
+    stored = ["--settings", f"{tuned}/settings.json", "--features", f"{tuned}/features.json"]
+    main(["score", "forest", "--data", "nowhere", "--tables", tuned, "--output", scores, *stored])
+
+    model = ReturnPredictor.load(spark, f"{current_version(spark, scores)}/model")
+    assert model.ensemble.settings.criterion == "entropy"
+    assert model.ensemble.columns[10:12] == ("mean_ref_price", "rolling_mean_ref_price")
+    if encoder == "none":
+        assert model.scores is None and len(model.ensemble.columns) == 12
+    else:
+        assert (model.scores.encoding.method, model.scores.encoding.thresholds[0]) == ("mean", 7)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -52,6 +81,11 @@ def test_score_then_rescore(spark, shop, tmp_path):
         "build-features --data in --thresholds 5",
         "build-features --data in --encoding mean --thresholds 5 5",
         "tune forest --data in --trials 0",
+        "tune boosted --data in --criterion entropy",
+        "tune forest --data in --encoder none --user-threshold 3",
+        "tune-and-score forest --data in --user-thresholds 0",
+        "backtest forest --data in --rules missing.json",
+        "score-csv in --window 0",
         "score svm --data in",
         "explore",
     ],

@@ -7,11 +7,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from sendback.models.elimination import eliminate
-from sendback.models.ensemble import Ensemble, training_table
+from sendback.models.ensemble import Ensemble, split_counts, training_table
 from sendback.models.feature_sets import FeatureSet
 from sendback.models.settings import BoostedSettings, ForestSettings, settings_from_document
 from sendback.models.stages import CategoryEncoder
-from sendback.models.validation import cross_validation, mean_over_folds
+from sendback.models.validation import cross_validation, mean_over_folds, validate_each
 from sendback.operators.encoding import Encoding
 from sendback.operators.splitting import with_folds
 from tests.comparing import pairwise_auc
@@ -27,9 +27,13 @@ SMALL_MODELS = [
 
 @pytest.fixture(scope="module")
 def planted(spark):
+    return planted_lines(spark, 3_000)
+
+
+def planted_lines(spark, n_lines):
     """Lines that mostly come back if two columns are both high, and a meaningless category."""
     draws = {name: f"pmod(xxhash64('{name}', id), 1000) / 1000" for name in (*COLUMNS, "luck")}
-    return spark.range(3_000).selectExpr(
+    return spark.range(n_lines).selectExpr(
         "id AS order_item_id",
         "pmod(hash(id), 1000) AS user_id",
         "1 AS constant",
@@ -58,7 +62,8 @@ def test_an_ensemble_generalises_and_reloads_exactly(spark, planted, settings, t
     assert reloaded.settings == settings
     assert reloaded.with_probability(unseen).collect() == scored
     inner_nodes = sum(tree.numNodes // 2 for tree in ensemble.model.trees)
-    assert sum(reloaded.split_counts().values()) == inner_nodes
+    counts = dict(split_counts(spark, str(tmp_path / "model")).collect())
+    assert sum(counts.values()) == inner_nodes and "constant" not in counts
 
 
 def test_a_fit_does_not_depend_on_the_layout_of_its_input(planted):
@@ -91,6 +96,29 @@ def test_cross_validation_is_not_fooled_by_scores_that_memorise_labels(planted):
     assert mean_over_folds(folds, "valid_auc") == pytest.approx(0.5, abs=0.04)
 
 
+def test_a_large_fit_is_the_same_whatever_runs_beside_it(spark):
+    lines, settings = planted_lines(spark, 120_000), ForestSettings(trees=3, depth=3, row_share=0.5)
+    variants = [FeatureSet(COLUMNS), FeatureSet(("weak",)), FeatureSet(("strong",))]
+    (alone,) = validate_each(lines, variants[:1], settings, n_folds=2, training_metrics=False)
+    in_company, *_ = validate_each(lines, variants, settings, n_folds=2)
+    assert [fold.valid_auc for fold in alone] == [fold.valid_auc for fold in in_company]
+    assert [(fold.n_train, fold.train_auc) for fold in alone] == [
+        (fold.n_train, None) for fold in in_company
+    ]
+
+
+def test_more_bins_allow_finer_splits(planted):
+    lines = planted.withColumn("returned", (planted.strong > 0.512).cast("int"))
+
+    def mistakes(bins):
+        settings = BoostedSettings(trees=1, depth=1, bins=bins)
+        with training_table(lines) as table:
+            scored = Ensemble.fit(table, ["strong"], settings).with_probability(table)
+            return scored.where("INT(probability > 0.5) != returned").count()
+
+    assert mistakes(1024) == 0 < mistakes(32)
+
+
 def test_elimination_removes_the_planted_features_last_and_keeps_them(planted):
     steps = {step.feature: step for step in eliminate(planted, COLUMNS, SMALL_MODELS[0], n_folds=2)}
     assert list(steps) == ["constant", "noise", "weak", "strong"]
