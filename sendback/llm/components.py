@@ -1,13 +1,15 @@
 """Connected components of a graph of any size, by randomised contraction."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendback.llm.tables import store, stored
+from sendback.llm.tables import store, stored, stored_lookup
+from sendback.operators.lookups import Lookup, join_lookups
 
 
 @stored
@@ -20,19 +22,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     of a node are never gathered, however many it has.
     """
     merges = []
-    links = store(_without_repeats(links))
+    links = store(_without_repeats(links, "left", "right"))
     while not links.isEmpty():
-        merges.append(store(_choose_roots(links, seed=len(merges))))
-        for end in ("left", "right"):
-            links = links.join(merges[-1].withColumnRenamed("node", end), end)
-            links = links.withColumn(end, F.col("root")).drop("root")
-        links = store(_without_repeats(links))
+        merges.append(stored_lookup(_choose_roots(links, seed=len(merges)), ["node"]))
+        moved = _to_root(links, "left", merges[-1], spread_by="right")
+        moved = _to_root(moved, "right", merges[-1], spread_by="left", key_source=links)
+        links = store(_without_repeats(moved, "left_root", "right_root"))
 
-    roots = merges.pop() if merges else links.toDF("node", "root")
+    if not merges:
+        return links.toDF("node", "root")
+    roots = merges.pop()
     for merge in reversed(merges):
-        later = merge.join(roots.toDF("root", "final_root"), "root", "left")
-        roots = later.select("node", F.coalesce("final_root", "root").alias("root"))
-    return roots
+        later = _to_root(merge.table.toDF("node", "merged"), "merged", roots, spread_by="node")
+        roots = replace(merge, table=store(later.drop("merged").toDF("node", "root")))
+    return roots.table
 
 
 def local_roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -48,12 +51,18 @@ def local_roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray
     return root
 
 
-def _without_repeats(links: DataFrame) -> DataFrame:
-    ends = ("left", "right")
-    proper = links.where(F.col("left") != F.col("right"))
+def _without_repeats(links: DataFrame, *ends: str) -> DataFrame:
+    proper = links.where(F.col(ends[0]) != F.col(ends[1]))
     return proper.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
 
+def _to_root(rows: DataFrame, column: str, roots: Lookup, **salting) -> DataFrame:
+    """Add ``<column>_root``. The rows of a very frequent node are spread over several tasks."""
+    renamed = replace(roots, table=roots.table.toDF(column, "found"), keys=[column])
+    joined = join_lookups(rows, renamed, **salting)
+    return joined.select(*rows.columns, F.coalesce("found", column).alias(f"{column}_root"))
+
+
 def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
     ranked = links.withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("left", "right")}

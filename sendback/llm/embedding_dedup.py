@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import integer_quotient
 from sendback.llm.components import connected_components, local_roots
-from sendback.llm.tables import store, stored
+from sendback.llm.tables import store, stored, stored_lookup
 from sendback.llm.vectors import as_matrix, common_dimension, one_vector_per_id
+from sendback.operators.lookups import join_lookups
 from sendback.operators.ordering import with_rank
 from sendback.operators.sizing import shuffle_tasks
 
@@ -67,12 +68,13 @@ def embedding_groups(
     found = store(_compare(distinct, dimension, threshold, tile_rows))
     n_others = found.groupBy("node").agg(F.sum("n_others").alias("n_others"))
     roots = connected_components(found.select("node", "reached").toDF("left", "right"))
-    least = roots.join(roots.groupBy("root").agg(F.min("node").alias("least")), "root")
+    least = stored_lookup(roots.groupBy("root").agg(F.min("node").alias("least")), ["root"])
+    linked = join_lookups(roots, least, spread_by="node").join(n_others, "node")
 
-    nodes = distinct.join(n_others, "node", "left").join(least, "node", "left")
+    nodes = stored_lookup(distinct.join(linked, "node", "left"), ["group", "vector"])
     n_links = F.coalesce("n_others", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("least", "node", "vec_id")
-    return rows.join(nodes, ["group", "vector"], "left").select(
+    return join_lookups(rows, nodes, spread_by="vec_id").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),

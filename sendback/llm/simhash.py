@@ -18,7 +18,8 @@ from sendback.llm.columns import (
     words_of,
 )
 from sendback.llm.components import connected_components
-from sendback.llm.tables import on_all_cores, store, stored
+from sendback.llm.tables import on_all_cores, store, stored, stored_lookup
+from sendback.operators.lookups import join_lookups
 from sendback.operators.sizing import shuffle_tasks
 
 MAX_DISTANCE = 6
@@ -133,15 +134,16 @@ def _groups(
     # Copies collapse here, so a group of any size enters the search as one fingerprint.
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    keepers = linked.groupBy("root").agg(F.min("first").alias("first_linked"))
-    linked_keepers = roots.join(keepers, "root").withColumnRenamed("node", "fingerprint")
-    keeper_of = distinct.join(linked_keepers, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("first_linked", "first")["key"].alias("keeper")
+    links = hamming_links(distinct.select("fingerprint"), max_distance)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+
+    linked = distinct.join(roots, "fingerprint")
+    keepers = stored_lookup(linked.groupBy("root").agg(F.min("first").alias("linked")), ["root"])
+    kept_for = join_lookups(roots, keepers, spread_by="fingerprint")
+    keeper_of = distinct.join(kept_for, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("linked", "first")["key"].alias("keeper")
     )
-    return prints.join(store(keeper_of), "fingerprint")
+    return join_lookups(prints, stored_lookup(keeper_of, ["fingerprint"]), spread_by="key")
 
 
 def _flip_masks(max_flips: int) -> list[int]:

@@ -1,10 +1,12 @@
 """Read corpus tables, and keep intermediate ones in the shared checkpoint folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sendback.operators.lookups import Lookup
+from sendback.operators.sizing import memory_bytes
 from sendback.sources.scratch import scratch_path, scratch_scope
 from sendback.sources.tables import write_table
 
@@ -39,7 +41,7 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step from a table to a table: store its result and free what it stored itself."""
 
     @wraps(step)
-    def run(table: DataFrame, *args, **options) -> DataFrame:
+    def run(table: DataFrame, /, *args, **options) -> DataFrame:
         path = scratch_path(table.sparkSession, "table")
         with scratch_scope(table.sparkSession):
             return store(step(table, *args, **options), path)
@@ -47,12 +49,18 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def stored_lookup(table: DataFrame, keys: Sequence[str], frequency: str | None = None) -> Lookup:
+    """Store and measure a table with a row per key, for a join that salts the hot keys."""
+    copy = store(table)
+    return Lookup(copy, keys, memory_bytes(copy), frequency)
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out an input of a few small files, which would leave cores idle. Others stay put."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     n_bytes = _input_bytes(table)
     n_tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    if n_bytes > _FULL_TASK_BYTES or len(table.inputFiles()) >= n_tasks / 2:
+    if n_bytes > _FULL_TASK_BYTES or max(1, len(table.inputFiles())) >= n_tasks / 2:
         return table
     return table.repartition(n_tasks)
 

@@ -10,6 +10,7 @@ from tests.llm.helpers import least_reachable, table
 def test_chains_stars_and_random_links_contract_over_several_passes(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     draw = random.Random(1)
     links = [(node, node + 1) for node in range(150)]
     links += [(-(2**63), node) for node in range(1000, 1200)]
