@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of ``documents``.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sendback.llm.language import LanguageModel
 from sendback.llm.repeats import remove_repeats
 from sendback.llm.simhash import drop_near_duplicates
 from sendback.llm.tables import read_corpus, stored
+from sendback.sources.versions import new_version
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -64,6 +66,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and publish its ``pieces`` as a new version under the output root."""
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="root folder of the results")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("sendback corpus").getOrCreate()
+    with new_version(spark, args.output) as folder:
+        run(spark, args.corpus).write.parquet(f"{folder}/pieces")
+
+
 @stored
 def _apply(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -33,6 +33,12 @@ class ScanSettings:
     window: int = 8
     stride: int = 4
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.rows_per_band, self.stride, self.window - self.stride) < 1:
+            raise ValueError("lengths must be at least 1, and windows longer than their stride")
+        if not (0 < self.min_containment <= 1 and 0 < self.miss_chance < 1):
+            raise ValueError("min_containment and miss_chance must lie between 0 and 1")
+
     @property
     def piece(self) -> int:
         """The longest run of shingles that always lies within one window."""

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from sendback.llm.tables import store
+from sendback.sources.versions import current_version
 from tests.llm.helpers import SYLLABLES, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,8 +46,10 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     assert {row.doc_id for row in after["packing"]} == {row.doc_id for row in after["mixing"]}
 
 
-def test_a_corpus_runs_through_to_full_sequences(spark, corpus):
-    fills = corpus_pipeline.run(spark, corpus).groupBy("sequence_id").sum("length").collect()
+def test_a_corpus_runs_through_to_full_sequences(spark, corpus, tmp_path):
+    corpus_pipeline.main([corpus, str(tmp_path)])
+    pieces = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/pieces")
+    fills = pieces.groupBy("sequence_id").sum("length").collect()
     assert max(fill for _, fill in fills) == 2048
     assert sum(fill for _, fill in fills) > 0.9 * 2048 * len(fills)
 
