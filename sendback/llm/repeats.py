@@ -117,7 +117,7 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFram
     one of the two sets has.
     """
     suspects = store(_suspect_segments(texts, window))
-    distinct = store(_first_copies(_with_bytes(suspects, texts, window)))
+    distinct = _distinct_segments(suspects, texts, window)
     first_edges = _first_occurrences(_uncrowded(distinct, window, block_bytes), window, block_bytes)
 
     starts = F.col("segments.start")
@@ -142,11 +142,12 @@ def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
         f"{_KEY_FIELDS}, salt int, n_windows int, start int, anchor long",
     )
     n_sharing = F.count("*").over(Window.partitionBy("anchor", F.greatest("salt", F.lit(0))))
+    segment = F.struct("start", "n_windows", "anchor")
     return (
         segments.withColumn("n_sharing", n_sharing)
         .where((F.col("n_sharing") > 1) | (F.col("salt") != 0))
         .groupBy(*_KEY)
-        .agg(F.collect_set(F.struct("start", "n_windows", "anchor")).alias("segments"))
+        .agg(F.sort_array(F.collect_set(segment)).alias("segments"))
     )
 
 
@@ -173,15 +174,20 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         )
 
 
-def _with_bytes(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """One row per segment, with the ``data`` that its windows cover."""
+@stored
+def _distinct_segments(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The first copy of each suspect segment, with the ``data`` that its windows cover.
+
+    Neighbouring segments overlap, so they are small as Parquet. Storing them between the two
+    shuffles keeps the texts and the segments from taking up disk at the same time.
+    """
 
     def fetch(data: Column, segment: Column) -> Column:
         covered = F.substring(data, segment["start"] + 1, segment["n_windows"] + (window - 1))
         return segment.dropFields("n_windows").withField("data", covered)
 
     fetched = bind(F.col("data"), lambda data: F.transform("segments", lambda s: fetch(data, s)))
-    return texts.join(suspects, _KEY).select(*_KEY, F.inline(fetched))
+    return _first_copies(store(texts.join(suspects, _KEY).select(*_KEY, F.inline(fetched))))
 
 
 def _first_copies(segments: DataFrame) -> DataFrame:
