@@ -154,6 +154,8 @@ def _pack_partition(
         *sequences, unfinished = fill_sequences(unfinished + fresh, limits)
         yield _as_batch(sequences, next_id)
         next_id += len(sequences)
+        # Arrow would keep its freed buffers for the life of the worker, which outlasts this task.
+        pa.default_memory_pool().release_unused()
     yield _as_batch([unfinished], next_id)
 
 

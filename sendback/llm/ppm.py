@@ -15,7 +15,7 @@ PAD = 0xFF
 MAX_ORDER = 6
 
 _ALPHABET = 256
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 class Level(NamedTuple):
