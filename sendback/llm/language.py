@@ -67,7 +67,9 @@ class LanguageModel:
         content = text_or_empty(text)
         judged = F.when(content.rlike(r"\p{L}"), content).otherwise("")
         judge = F.arrow_udf(self._judge, "lang_pred string, score double, bits_per_byte double")
-        return with_fields(on_all_cores(docs), judge(_padded(judged, self.order)))
+        # Spark would push a filter on the result below this step, and so code every text twice.
+        verdict = judge.asNondeterministic()(_padded(judged, self.order))
+        return with_fields(on_all_cores(docs), verdict)
 
     def keep_recognised(
         self,

@@ -13,7 +13,7 @@ from sendback.llm.language import LanguageModel
 from sendback.llm.queries import predicted_languages
 from sendback.llm.sampling import sample_by_label
 from sendback.llm.tables import read_corpus
-from tests.llm.helpers import prose, table, with_clashing_columns
+from tests.llm.helpers import physical_plan, prose, table, with_clashing_columns
 
 LABELLED = "text string, lang string"
 LESSONS = [(prose(n, 80, language), language) for language in ("de", "en") for n in range(5)]
@@ -82,8 +82,9 @@ def test_odd_rows_get_defined_results(spark, model):
 
 def test_texts_in_no_learned_language_are_rejected(spark, model):
     rows = enumerate([prose(7, 50), "漢字かな交じり文" * 10, None, "1234", prose(7, 50, "de")])
-    kept = model.keep_recognised(table(spark, rows)).collect()
-    assert sorted(row.doc_id for row in kept) == [0, 4]
+    kept = model.keep_recognised(table(spark, rows))
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 4]
 
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):
