@@ -14,7 +14,7 @@ from sendback.llm import ppm
 from sendback.llm.batches import byte_view
 from sendback.llm.columns import text_or_empty, with_fields
 from sendback.llm.sampling import sample_by_label
-from sendback.llm.tables import on_all_cores
+from sendback.llm.tables import on_all_cores, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -64,6 +64,7 @@ class LanguageModel:
         beforehand. A text that is null or has no letter gets ``und``, score 0 and no code length,
         as does every text if no language was learned. Columns of these names are replaced.
         """
+        use_small_batches(docs.sparkSession)
         content = text_or_empty(text)
         judged = F.when(content.rlike(r"\p{L}"), content).otherwise("")
         judge = F.arrow_udf(self._judge, "lang_pred string, score double, bits_per_byte double")

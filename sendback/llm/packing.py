@@ -16,22 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sendback.llm.batches import row_slices
 from sendback.llm.columns import text_or_empty
-from sendback.llm.tables import in_full_tasks, store
+from sendback.llm.tables import in_full_tasks, store, use_small_batches
 from sendback.llm.tokens import Encoder, Vocabulary
 
 _NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
 _POOL_PIECES = 2048
-_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -93,6 +90,7 @@ def pack_examples(
     Null texts are empty, and so are just the end id. Repeated rows are packed each time, ids may
     be null, and of equally good pieces the earlier row is placed first. Other columns are ignored.
     """
+    use_small_batches(examples.sparkSession)
     rows = examples.select(
         F.col(doc_id).cast("long").alias("doc_id"),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
@@ -165,16 +163,13 @@ def _pieces(
     """Tokenize the rows, and cut the examples that no sequence could hold."""
     encoder, end = Encoder(vocabulary), np.array([vocabulary.end_id], "<u4")
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("prompt", "text"))
-        for rows in row_slices(sizes, _TEXT_BYTES_AT_ONCE):
-            some = batch[rows]
-            prompts, texts = encoder.encode(some["prompt"]), encoder.encode(some["text"])
-            for doc_id, prompt, text in zip(some["doc_id"].to_pylist(), prompts, texts):
-                ids = np.concatenate([prompt, text, end], dtype=end.dtype)
-                rest = Piece(doc_id, ids, len(prompt), 0, len(ids))
-                while rest.length:
-                    head, rest = rest.cut(limits.tokens, limits.loss_tokens)
-                    yield head
+        prompts, texts = encoder.encode(batch["prompt"]), encoder.encode(batch["text"])
+        for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
+            ids = np.concatenate([prompt, text, end], dtype=end.dtype)
+            rest = Piece(doc_id, ids, len(prompt), 0, len(ids))
+            while rest.length:
+                head, rest = rest.cut(limits.tokens, limits.loss_tokens)
+                yield head
 
 
 def _as_batch(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:

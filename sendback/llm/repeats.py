@@ -25,7 +25,7 @@ from sendback.llm.anchors import MIN_WINDOW, anchored_segments
 from sendback.llm.batches import byte_view, concatenated_ranges
 from sendback.llm.columns import bind, document_key, text_or_empty, unused_name
 from sendback.llm.suffix_array import common_prefixes, sort_suffixes
-from sendback.llm.tables import on_all_cores, store, stored
+from sendback.llm.tables import on_all_cores, store, stored, use_small_batches
 from sendback.operators.sizing import shuffle_tasks
 
 _KEY = ["doc_id", "text_hash"]
@@ -137,6 +137,7 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFram
 
 def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``segments`` whose anchor occurs more than once in the corpus."""
+    use_small_batches(texts.sparkSession)
     segments = on_all_cores(texts).mapInArrow(
         partial(_cut_segments, window=window),
         f"{_KEY_FIELDS}, salt int, n_windows int, start int, anchor long",

@@ -18,7 +18,7 @@ from sendback.llm.columns import (
     words_of,
 )
 from sendback.llm.components import connected_components
-from sendback.llm.tables import on_all_cores, store, stored, stored_lookup
+from sendback.llm.tables import on_all_cores, store, stored, stored_lookup, use_small_batches
 from sendback.operators.lookups import join_lookups
 from sendback.operators.sizing import shuffle_tasks
 
@@ -37,6 +37,7 @@ def fingerprint_documents(
     A-Z are lower-cased and the text is split at ASCII white space. A bit is 1 if it is set in the
     XXH64 of more than half of the word shingles, repeats included. No words give 0.
     """
+    use_small_batches(docs.sparkSession)
     words = on_all_cores(docs).select(
         document_key(doc_id, text).alias("key"),
         words_of(ascii_lower(text_or_empty(text))).alias("words"),

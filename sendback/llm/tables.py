@@ -11,6 +11,7 @@ from sendback.sources.scratch import scratch_path, scratch_scope
 from sendback.sources.tables import write_table
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Compressed input that is just worth a task, and that keeps a task busy.
 _MIN_TASK_BYTES = 256 << 10
@@ -55,6 +56,16 @@ def stored_lookup(table: DataFrame, keys: Sequence[str], frequency: str | None =
     return Lookup(copy, keys, memory_bytes(copy), frequency)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 4 MB, unless it has a limit of its own.
+
+    Spark's default lets a batch of documents reach 64 MB. It is held several times over, outside
+    the heap and in Python, and neither gives all of that memory back afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out an input of a few small files, which would leave cores idle. Others stay put."""
     cores = table.sparkSession.sparkContext.defaultParallelism
