@@ -61,9 +61,9 @@ def document_key(doc_id: str, text: str) -> Column:
 
     Repeated rows have one key, and different texts that were given one id have several.
     """
-    return F.struct(
-        F.col(doc_id).cast("long").alias("doc_id"), F.hash(text_or_empty(text)).alias("text_hash")
-    )
+    # Its fields are nullable, as in a stored key, so that a join needs no cast and no new shuffle.
+    key = F.struct(F.col(doc_id), F.hash(text_or_empty(text)))
+    return key.cast("struct<doc_id long, text_hash int>")
 
 
 def unused_name(table: DataFrame, name: str) -> str:

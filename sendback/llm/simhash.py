@@ -82,7 +82,7 @@ def drop_near_duplicates(
         docs.withColumn(key, document_key(doc_id, text))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(keepers, key, "left_semi")
+        .join(keepers, key)
         .drop(key, copy)
     )
 

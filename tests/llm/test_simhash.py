@@ -9,7 +9,7 @@ import xxhash
 from sendback.llm.queries import simhash_duplicates
 from sendback.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
 from sendback.llm.tables import read_corpus
-from tests.llm.helpers import least_reachable, prose, table, with_clashing_columns
+from tests.llm.helpers import least_reachable, physical_plan, prose, table, with_clashing_columns
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -63,13 +63,15 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, max_d
     assert least_reachable(signed, links) == least_reachable(signed, close)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark_at_scale):
     first, second, third, fourth = (prose(seed, 300) for seed in range(4))
     rows = [(5, first), (2, first.upper()), (None, first), (7, second), (7, second), (7, third)]
     rows += [(None, fourth), (None, fourth), (9, None), (8, "")]
-    docs = with_clashing_columns(table(spark, rows), "key", "COPY", "keeper")
+    docs = with_clashing_columns(table(spark_at_scale, rows), "key", "COPY", "keeper")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    # The documents are shuffled once, and so are the keys that stay.
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 2
     expected = [(2, first.upper()), (7, second), (7, third), (None, fourth), (8, "")]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         ((*row, *["mine"] * 4) for row in expected), key=str
