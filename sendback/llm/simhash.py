@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash, with links found by meeting in the middle."""
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -87,7 +88,7 @@ def drop_near_duplicates(
     )
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, max_distance: int, n_passes: int = 2) -> DataFrame:
     """Link distinct values of ``fingerprint`` so that all within ``max_distance`` are connected.
 
     Each fingerprint emits every variant within half the distance: its *ball*. Two close
@@ -98,32 +99,34 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     All fingerprints that meet in a variant are close to any whose ball holds it. They are linked
     to the least of these, the *hub*, so a meeting of n fingerprints gives n - 1 links and not all
     pairs. No variant is hot, as few distinct values are near enough to reach it.
+
+    The variants are shuffled in ``n_passes`` shares, one after the other, to limit the disk used.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     half = max_distance // 2
     ball, reach = _flip_masks(half), _flip_masks(max_distance - half)
-    n_hubs = fingerprints.count() * len(ball)
+    n_hubs = fingerprints.count() * len(ball) // n_passes
     n_tasks = max(shuffle_tasks(fingerprints.sparkSession), n_hubs // _HUBS_PER_TASK)
     own, mask = F.col("fingerprint"), F.col("mask")
 
-    def variants(masks: list[int]) -> DataFrame:
+    def variants(masks: list[int], share: int) -> DataFrame:
         return (
             fingerprints.repartition(n_tasks, "fingerprint")
             .select(own, F.explode(constant(masks, "array<long>")).alias("mask"))
             .where((F.bit_count(mask) <= half) | (own.bitwiseAND(mask) == mask))
             .select(own.bitwiseXOR(mask).alias("variant"), own)
+            .where(F.pmod(F.xxhash64("variant"), F.lit(n_passes)) == share)
             .repartition(n_tasks, "variant")
         )
 
-    hubs = variants(ball).groupBy("variant").agg(F.min(own).alias("hub"))
-    return (
-        variants(reach)
-        .join(hubs.hint("shuffle_hash"), "variant")
-        .select(F.col("hub").alias("left"), own.alias("right"))
-        .distinct()
-        .where(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))).between(1, max_distance))
-    )
+    def collisions(share: int) -> DataFrame:
+        hubs = variants(ball, share).groupBy("variant").agg(F.min(own).alias("hub"))
+        met = variants(reach, share).join(hubs.hint("shuffle_hash"), "variant")
+        return store(met.where(own != F.col("hub")).select("hub", own).distinct())
+
+    pairs = reduce(DataFrame.union, map(collisions, range(n_passes))).toDF("left", "right")
+    return pairs.where(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance)
 
 
 @stored
