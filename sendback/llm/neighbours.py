@@ -22,7 +22,7 @@ from sendback.llm.tables import store
 from sendback.llm.vectors import as_matrix, common_dimension, one_vector_per_id
 from sendback.operators.sizing import shuffle_tasks
 
-# The driver and every task hold a count per cell, so there are at most a million cells.
+# Every task holds a count per cell, so there are at most a million cells.
 MAX_CENTROIDS = 1024
 
 _ENTRIES_PER_CELL = 16
@@ -126,7 +126,7 @@ class MultiIndex:
         n_tasks = shuffle_tasks(queries.sparkSession)
         probes = store(
             self._usable(queries)
-            .repartition(n_tasks, "vec_id")
+            .repartition(n_tasks)
             .mapInArrow(probe, "query_id long, query array<double>, shard long, cells array<int>")
         )
         # A shard that many queries visit is repeated, once for each block of them.
