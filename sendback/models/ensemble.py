@@ -28,7 +28,7 @@ _MODEL_CLASSES = {
 }
 
 # Starting a training task costs about as much as processing this many rows.
-_TASK_OVERHEAD_ROWS = 10_000
+_TASK_OVERHEAD_ROWS = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
