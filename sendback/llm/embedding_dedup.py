@@ -4,15 +4,18 @@ Unit vectors are turned to their principal axes, so that the leading coordinates
 After some of them, the product of the others is at most the product of their norms. A pair is
 given up as soon as even that cannot lift it to the threshold, which loses no link.
 
-Vectors are sorted along the first axis and cut into tiles. Two tiles are one unit of work, if
-they are near enough on that axis to hold a link at all. Such a unit returns a row per linked
-vector and never the pairs, so a crowd of near copies costs comparisons but no shuffle.
+Vectors are sorted along the first axis and cut into *blocks*. Two blocks are one unit of work, if
+they are near enough on that axis to hold a link at all. Blocks are large, so that a vector is
+shuffled to few units, and a task compares them in *tiles* that are small enough for its cache. A
+unit returns a row per linked vector and never the pairs, so a crowd of near copies costs
+comparisons but no shuffle.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +30,43 @@ from sendback.operators.lookups import join_lookups
 from sendback.operators.ordering import with_rank
 from sendback.operators.sizing import shuffle_tasks
 
-# Bounds are loosened by this much, so that rounding in the rotation cannot cost a link.
-_SLACK = 1e-9
-
 # The shares of the coordinates after which the bound is tested.
 _CHECKPOINTS = (0.25, 0.5, 1.0)
 
 
+class Tile(NamedTuple):
+    """Some ``vectors``, their ``places`` in a unit of work, and their ``span`` on the first axis.
+
+    Each of the ``stages`` has the principal coordinates between two checkpoints, then the norm of
+    all that follow them, then the norm of both together.
+    """
+
+    places: np.ndarray
+    vectors: np.ndarray
+    stages: list[np.ndarray]
+    span: tuple[float, float]
+
+    @classmethod
+    def of(cls, places: np.ndarray, vectors: np.ndarray, axes: np.ndarray) -> "Tile":
+        """Turn vectors to the axes, once for all the tiles that they are compared with."""
+        vectors = _rescaled(vectors)
+        turned = _unit(vectors) @ axes
+        cuts = [0, *(math.ceil(share * len(axes)) for share in _CHECKPOINTS)]
+        rest = {cut: _norms(turned[:, cut:]) for cut in cuts}
+        stages = [
+            np.column_stack([turned[:, low:high], rest[high], rest[low]]).astype(np.float32)
+            for low, high in pairwise(cuts)
+        ]
+        return cls(places, vectors, stages, (turned[:, 0].min(), turned[:, 0].max()))
+
+
 @stored
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
     tile_rows: int = 1024,
+    block_bytes: int = 8 << 20,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -47,7 +74,8 @@ def embedding_groups(
 
     Vectors are linked if their cosine, in double precision, is at least ``threshold`` and their
     ``within`` values are equal and not null. ``component_id`` is the least id reachable by links,
-    and that vector is ``kept``. ``tile_rows`` bounds a task's memory and does not affect results.
+    and that vector is ``kept``. ``tile_rows`` and ``block_bytes`` bound a task's memory, and do not
+    affect results.
 
     A vector that is null or zero, holds a null or non-finite component, or is not of the table's
     usual length links with nothing. Rows with one id are one vector, and rows without an id are
@@ -65,7 +93,8 @@ def embedding_groups(
         .groupBy("group", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    found = store(_compare(distinct, dimension, threshold, tile_rows))
+    block_rows = max(tile_rows, block_bytes // (8 * dimension))
+    found = store(_compare(distinct, dimension, threshold, tile_rows, block_rows))
     n_others = found.groupBy("node").agg(F.sum("n_others").alias("n_others"))
     roots = connected_components(found.select("node", "reached").toDF("left", "right"))
     least = stored_lookup(roots.groupBy("root").agg(F.min("node").alias("least")), ["root"])
@@ -83,57 +112,63 @@ def embedding_groups(
 
 
 def similar_pairs(
-    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float, allowed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the row numbers of the ``allowed`` pairs of two tiles that reach the threshold."""
-    left, right = _rescaled(left), _rescaled(right)
-    turned_left, turned_right = _unit(left) @ axes, _unit(right) @ axes
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    so_far, hopeful = np.zeros(allowed.shape), allowed
-    for low, high in pairwise([0, *(math.ceil(share * len(axes)) for share in _CHECKPOINTS)]):
-        so_far += turned_left[rows, low:high] @ turned_right[columns, low:high].T
-        at_most = np.outer(_norms(turned_left[rows, high:]), _norms(turned_right[columns, high:]))
-        hopeful = hopeful & (so_far + at_most >= threshold - _SLACK)
-        open_rows, open_columns = hopeful.any(axis=1), hopeful.any(axis=0)
-        rows, columns = rows[open_rows], columns[open_columns]
+    left: Tile, right: Tile, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return some places of either tile, and a matrix that marks all linked pairs among them.
+
+    Every cosine is at most 1 to begin with. Each stage takes the bound on the remaining coordinates
+    out, and puts the product of the next ones and the bound on the rest in. The few pairs that last
+    are decided on the original vectors.
+    """
+    lowest = threshold - 1 - _slack(left.vectors.shape[1])
+    rows, columns, so_far = np.arange(len(left.places)), np.arange(len(right.places)), None
+    for ours, theirs in zip(left.stages, right.stages):
+        theirs = theirs[columns]
+        theirs[:, -1] *= -1
+        change = ours[rows] @ theirs.T
+        so_far = change if so_far is None else so_far + change
+        open_rows = so_far.max(axis=1) >= lowest
+        rows, so_far = rows[open_rows], so_far[open_rows]
         if len(rows) == 0:
-            return rows, columns
-        still_open = np.ix_(open_rows, open_columns)
-        so_far, hopeful = so_far[still_open], hopeful[still_open]
+            return rows, rows, np.zeros((0, 0), bool)
+        open_columns = so_far.max(axis=0) >= lowest
+        columns, so_far = columns[open_columns], so_far.compress(open_columns, axis=1)
 
-    left, right = left[rows], right[columns]
-    cosines = left @ right.T / np.outer(_norms(left), _norms(right))
-    row_places, column_places = np.nonzero(hopeful & (cosines >= threshold))
-    return rows[row_places], columns[column_places]
+    ours, theirs = left.vectors[rows], right.vectors[columns]
+    linked = ours @ theirs.T / np.outer(_norms(ours), _norms(theirs)) >= threshold
+    if left is right:
+        linked &= np.less.outer(rows, columns)
+    return left.places[rows], right.places[columns], linked
 
 
-def _compare(distinct: DataFrame, dimension: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its ``n_others``, and a node it has ``reached``."""
+def _compare(
+    distinct: DataFrame, dimension: int, threshold: float, tile_rows: int, block_rows: int
+) -> DataFrame:
+    """Per pair of blocks and linked ``node``: its ``n_others``, and a node it has ``reached``."""
     axes = _principal_axes(distinct, dimension)
 
     @F.arrow_udf("double")
     def first_coordinate(vectors: pa.Array) -> pa.Array:
         return pa.array(_unit(_rescaled(as_matrix(vectors, dimension))) @ axes[:, 0])
 
-    def compare_tiles(members: pa.Table) -> pa.Table:
-        return _links_of_tiles(members, axes, threshold)
+    def compare_blocks(members: pa.Table) -> pa.Table:
+        return _links_of_blocks(members.sort_by("position"), axes, threshold, tile_rows)
 
     placed = distinct.withColumn("position", first_coordinate("vector"))
-    tiled = store(
+    blocks = store(
         with_rank(placed, ["group"], ["position", "node"], "rank").withColumn(
-            "tile", integer_quotient(F.col("rank") - 1, tile_rows)
+            "block", integer_quotient(F.col("rank") - 1, block_rows)
         )
     )
-    # Linked unit vectors are at most this far apart, on the first axis as on any.
-    pairs = _tile_pairs(tiled, reach=math.sqrt(2 - 2 * (threshold - _SLACK)))
-    sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("lower", "upper"))))
+    pairs = _block_pairs(blocks, _reach(threshold, dimension))
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("lower", "upper"))))
     unit_of_work = ("group", "lower", "upper")
     return (
-        tiled.join(sides, ["group", "tile"])
-        .select(*unit_of_work, "tile", "node", "copies", "vector")
+        blocks.join(sides, ["group", "block"])
+        .select(*unit_of_work, "block", "position", "node", "copies", "vector")
         .repartition(shuffle_tasks(distinct.sparkSession), *unit_of_work)
         .groupBy(*unit_of_work)
-        .applyInArrow(compare_tiles, "node long, n_others long, reached long")
+        .applyInArrow(compare_blocks, "node long, n_others long, reached long")
     )
 
 
@@ -160,42 +195,80 @@ def _second_moments(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterat
     yield pa.record_batch({"cell": cells, "moment": moments.flat[cells]})
 
 
-def _tile_pairs(tiled: DataFrame, reach: float) -> DataFrame:
-    """Pair each tile, as ``lower``, with itself and each ``upper`` one that starts within reach.
+def _block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
+    """Pair each block, as ``lower``, with itself and each ``upper`` one that starts within reach.
 
-    The window is a sweep along the axis over two marks per tile: where it starts, and how far it
+    The window is a sweep along the axis over two marks per block: where it starts, and how far it
     reaches.
     """
     marks = F.array(
         F.struct(F.min("position").alias("mark"), F.lit(False).alias("is_reach")),
         F.struct((F.max("position") + reach).alias("mark"), F.lit(True).alias("is_reach")),
     )
-    last_started = F.max("tile").over(Window.partitionBy("group").orderBy("mark"))
+    last_started = F.max("block").over(Window.partitionBy("group").orderBy("mark"))
     return (
-        tiled.groupBy("group", "tile")
+        blocks.groupBy("group", "block")
         .agg(marks.alias("marks"))
-        .select("group", "tile", F.inline("marks"))
+        .select("group", "block", F.inline("marks"))
         .withColumn("last", last_started)
         .where("is_reach")
-        .repartition("group", "tile")
-        .select("group", "tile", F.explode(F.sequence("tile", "last")))
+        .repartition("group", "block")
+        .select("group", "block", F.explode(F.sequence("block", "last")))
         .toDF("group", "lower", "upper")
     )
 
 
-def _links_of_tiles(members: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    nodes, copies, tiles = (members[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors = as_matrix(members["vector"], len(axes))
-    lower, upper = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
-    # Within a single tile, each pair is compared once.
-    allowed = np.less.outer(lower, upper) | (tiles.min() < tiles.max())
-    rows, columns = similar_pairs(vectors[lower], vectors[upper], axes, threshold, allowed)
-
-    left, right = lower[rows], upper[columns]
-    n_others = np.bincount(left, copies[right], len(nodes)).astype(np.int64)
-    n_others += np.bincount(right, copies[left], len(nodes)).astype(np.int64)
-    reached = nodes[local_roots(left, right, len(nodes))]
-    return pa.table({"node": nodes, "n_others": n_others, "reached": reached}).filter(n_others > 0)
+def _links_of_blocks(
+    members: pa.Table, axes: np.ndarray, threshold: float, tile_rows: int
+) -> pa.Table:
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    n_others, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for tiles in _tile_pairs(members, axes, _reach(threshold, len(axes)), tile_rows):
+        left, right, linked = similar_pairs(*tiles, threshold)
+        if linked.any():
+            n_others[left] += np.einsum("ij,j->i", linked, copies[right])
+            n_others[right] += np.einsum("ij,i->j", linked, copies[left])
+            root = _merged(root, left, right, linked)
+    found = pa.table({"node": nodes, "n_others": n_others, "reached": nodes[root]})
+    return found.filter(n_others > 0)
+
+
+def _tile_pairs(
+    members: pa.Table, axes: np.ndarray, reach: float, tile_rows: int
+) -> Iterator[tuple[Tile, Tile]]:
+    """Pair the tiles of two blocks, or of one with each other, that lie within reach."""
+    vectors, blocks = as_matrix(members["vector"], len(axes)), members["block"].to_numpy()
+
+    def tiles_of(block: int) -> list[Tile]:
+        places = np.flatnonzero(blocks == block)
+        runs = np.split(places, range(tile_rows, len(places), tile_rows))
+        return [Tile.of(run, vectors[run], axes) for run in runs]
+
+    sides = [tiles_of(block) for block in np.unique(blocks)]
+    pairs = product(*sides) if len(sides) == 2 else combinations_with_replacement(*sides, 2)
+    return ((lower, upper) for lower, upper in pairs if upper.span[0] - lower.span[1] <= reach)
+
+
+def _merged(
+    root: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """Join the components of linked places, by one link per row and per column in turn."""
+    while (apart := linked & np.not_equal.outer(root[left], root[right])).any():
+        rows = apart.any(axis=1)
+        partners = right[apart.argmax(axis=1)[rows]]
+        root = local_roots(root[left[rows]], root[partners], len(root))[root]
+        left, right, linked = right, left, apart.T
+    return root
+
+
+def _slack(dimension: int) -> float:
+    """How far bounds are loosened, so that rounding in single precision cannot cost a link."""
+    return 4 * (dimension + 8) * float(np.finfo(np.float32).eps)
+
+
+def _reach(threshold: float, dimension: int) -> float:
+    """How far apart linked unit vectors can be, on the first axis as on any."""
+    return math.sqrt(2 - 2 * (threshold - _slack(dimension)))
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 
 def common_dimension(table: DataFrame, embedding: str) -> int:
     """Return the most frequent length of the usable vectors, the larger in a tie; 1 if none."""
-    vector = _as_doubles(embedding)
+    vector = _as_reals(table, embedding)
     lengths = table.where(_is_usable(vector)).groupBy(F.size(vector).alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     return commonest.length if commonest else 1
@@ -17,13 +18,13 @@ def common_dimension(table: DataFrame, embedding: str) -> int:
 def one_vector_per_id(
     table: DataFrame, dimension: int, vec_id: str, embedding: str, **carried: Column
 ) -> DataFrame:
-    """Return ``vec_id``, ``vector`` in double precision, and the ``carried`` columns.
+    """Return ``vec_id``, ``vector`` and the ``carried`` columns.
 
     ``vector`` is null where the embedding is null or zero, holds a null or non-finite component,
     or has another length than ``dimension``. Of rows with one id the one with the greatest usable
     vector counts, and rows without an id are left out.
     """
-    vector = _as_doubles(embedding)
+    vector = _as_reals(table, embedding)
     usable = F.when((F.size(vector) == dimension) & _is_usable(vector), vector)
     row = F.struct(usable.alias("vector"), *(value.alias(name) for name, value in carried.items()))
     return (
@@ -36,13 +37,16 @@ def one_vector_per_id(
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Stack non-null vectors as the rows of a matrix."""
+    """Stack non-null vectors as the rows of a matrix, in double precision."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), dimension)
+    return whole.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(whole), dimension)
 
 
-def _as_doubles(embedding: str) -> Column:
-    return F.col(embedding).cast("array<double>")
+def _as_reals(table: DataFrame, embedding: str) -> Column:
+    """Single precision stays so until a task computes with it, which halves every shuffle."""
+    given = table.select(embedding).schema[0].dataType
+    is_single = isinstance(given, ArrayType) and given.elementType == FloatType()
+    return F.col(embedding).cast("array<float>" if is_single else "array<double>")
 
 
 def _is_usable(vector: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sendback.llm.definitions import EMBEDDING_DUPLICATES_SQL
-from sendback.llm.embedding_dedup import embedding_groups
+from sendback.llm.embedding_dedup import Tile, embedding_groups, similar_pairs
 from sendback.llm.queries import embedding_duplicates
 from tests.comparing import assert_same_table
 from tests.llm.helpers import (
@@ -23,8 +23,10 @@ def test_the_query_equals_its_definition(spark, corpus):
     assert_same_table(embedding_duplicates(spark, corpus).toArrow(), expected)
 
 
-@pytest.mark.parametrize("within, tile_rows", [("label", 25), (None, 1024)])
-def test_clusters_around_the_threshold_equal_all_pairs(spark_at_scale, within, tile_rows):
+@pytest.mark.parametrize("within, tile_rows, block_rows", [("label", 25, 60), (None, 1024, 1024)])
+def test_clusters_around_the_threshold_equal_all_pairs(
+    spark_at_scale, within, tile_rows, block_rows
+):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(30, 16)) * np.linspace(3, 0.3, 16)
     members = np.concatenate([np.zeros(130, int), draw.integers(0, 30, 230)])
@@ -41,10 +43,24 @@ def test_clusters_around_the_threshold_equal_all_pairs(spark_at_scale, within, t
     assert 30 < len(set(least.values())) < 350
 
     rows = table(spark_at_scale, zip(ids, vectors.tolist(), labels.tolist()), EMBEDDINGS)
-    found = embedding_groups(rows, within=within, tile_rows=tile_rows)
+    found = embedding_groups(rows, 0.98, within, tile_rows, block_bytes=block_rows * 16 * 8)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 768])
+def test_rounded_bounds_lose_no_pair_at_the_threshold(dimension):
+    draw = np.random.default_rng(dimension)
+    axes = np.linalg.qr(draw.normal(size=(dimension, dimension))).Q
+    planes = np.linalg.qr(draw.normal(size=(200, dimension, 2))).Q
+    cosines = 0.98 + np.tile([1e-12, -1e-12], 100)[:, None]
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+
+    tiles = (Tile.of(np.arange(200), side, axes) for side in (planes[..., 0], partners))
+    left, right, linked = similar_pairs(*tiles, 0.98)
+    with_partner = left[(linked & np.equal.outer(left, right)).any(axis=1)]
+    assert with_partner.tolist() == list(range(0, 200, 2))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
