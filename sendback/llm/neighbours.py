@@ -2,14 +2,15 @@
 
 Every vector is filed under a cell of a ``Quantiser``. The cells, end to end, are cut into *shards*
 of about equal size, so that a crowded cell spreads over several. A query walks its nearest cells
-until they hold enough entries and is sent to their shards, where those entries are reranked by
-their exact products.
+until they hold enough entries. It is sent to their shards with the *radius* that the walk reached,
+which names those cells in one number. There their entries are reranked by their exact products.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendback.llm.batches import concatenated_ranges, run_starts
-from sendback.llm.quantiser import Quantiser
+from sendback.llm.quantiser import Quantiser, products
 from sendback.llm.tables import store
 from sendback.llm.vectors import as_matrix, common_dimension, one_vector_per_id
 from sendback.operators.sizing import shuffle_tasks
@@ -26,7 +27,9 @@ from sendback.operators.sizing import shuffle_tasks
 MAX_CENTROIDS = 1024
 
 _ENTRIES_PER_CELL = 16
-_QUERIES_PER_TASK = 512
+_CELLS_PER_STRETCH = 128
+_QUERIES_PER_TASK = 8192
+_QUERIES_PER_PRODUCT = 256
 _SCORES = "query_id long, vec_id long, score double"
 
 
@@ -48,28 +51,40 @@ class Layout:
         places = self._cell_starts[own] + hashes.to_numpy() % self.cell_sizes[own]
         return pa.array(places // self.shard_rows)
 
-    def walk(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Yield the cells that have entries, nearest first, each with the entries before it."""
-        passed = 0
-        for cell in self.quantiser.traverse(query):
-            if size := self.cell_sizes.item(cell):
-                yield cell, passed
-                passed += size
-
-    def probe(self, query: np.ndarray, n_candidates: int) -> tuple[np.ndarray, pa.Array]:
-        """Find the nearest cells with that many entries; return shards and cells by shard."""
-        visited = []
-        for cell, passed in self.walk(query):
-            if passed >= n_candidates:
+    def walk(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield stretches of the filled cells, nearest first, and the entries before each cell."""
+        order, passed = self.quantiser.traverse(query), 0
+        while len(cells := np.fromiter(islice(order, _CELLS_PER_STRETCH), np.int64)):
+            cells = cells[self.cell_sizes[cells] > 0]
+            sizes = self.cell_sizes[cells]
+            yield cells, passed + np.cumsum(sizes) - sizes
+            passed += sizes.sum()
+
+    def probe(self, query: np.ndarray, n_candidates: int) -> tuple[np.ndarray, float]:
+        """Find the nearest cells with that many entries; return their shards and their radius.
+
+        The radius lies midway to the next cell, so that rounding cannot move a cell across it.
+        """
+        stretches, beyond = [], np.inf
+        for cells, passed in self.walk(query):
+            stretches.append(cells[passed < n_candidates])
+            if len(further := cells[passed >= n_candidates]):
+                beyond = self.quantiser.distances(query, further[0])
                 break
-            visited.append(cell)
-        cells = np.sort(np.array(visited, np.int32))
+        cells = np.concatenate(stretches)
         first = self._cell_starts[cells] // self.shard_rows
         last = (self._cell_starts[cells] + self.cell_sizes[cells] - 1) // self.shard_rows
-        shards = concatenated_ranges(first, last - first + 1)
-        starts = run_starts(shards)
-        bounds = np.append(starts, len(shards)).astype(np.int32)
-        return shards[starts], pa.ListArray.from_arrays(bounds, np.repeat(cells, last - first + 1))
+        shards = np.unique(concatenated_ranges(first, last - first + 1))
+        return shards, np.mean([*self.quantiser.distances(query, cells[-1:]), beyond])
+
+    def depths(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
+        """Return how many candidates it takes to reach each wanted cell, in rising order."""
+        found = []
+        for cells, passed in self.walk(query):
+            found += np.repeat(passed + 1, np.equal.outer(cells, wanted).sum(axis=1)).tolist()
+            if len(found) == len(wanted):
+                break
+        return found
 
 
 @dataclass(frozen=True)
@@ -124,11 +139,9 @@ class MultiIndex:
         """
         probe = partial(_probe, layout=self.layout, n_candidates=max(n_candidates, k + 1))
         n_tasks = shuffle_tasks(queries.sparkSession)
-        probes = store(
-            self._usable(queries)
-            .repartition(n_tasks)
-            .mapInArrow(probe, "query_id long, query array<double>, shard long, cells array<int>")
-        )
+        usable = self._usable(queries).toDF("query_id", "query").repartition(n_tasks, "query_id")
+        fields = f"{usable.schema.toDDL()}, shard long, radius double"
+        probes = store(usable.mapInArrow(probe, fields))
         # A shard that many queries visit is repeated, once for each block of them.
         n_blocks = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("n_blocks")
         load = store(probes.groupBy("shard").agg(n_blocks))
@@ -142,10 +155,10 @@ class MultiIndex:
             .groupBy("shard", "block")
             for side, block in ((probes, own_block), (self.entries, every_block))
         )
-        dimension = self.layout.quantiser.dimension
+        quantiser = self.layout.quantiser
 
         def rerank(probed: pa.Table, entries: pa.Table) -> pa.Table:
-            return _rerank(probed, entries, k, dimension)
+            return _rerank(probed, entries, k, quantiser)
 
         return _ranked(visitors.cogroup(visited).applyInArrow(rerank, _SCORES), k)
 
@@ -163,18 +176,15 @@ class MultiIndex:
         matrix = as_matrix(sample["vector"], self.layout.quantiser.dimension)
         exhaust = partial(_exhaustive, query_ids=query_ids, queries=matrix, k=k)
         truth = _ranked(self.entries.mapInArrow(exhaust, f"{_SCORES}, cell long"), k)
-        true_cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
-
-        depths = []
-        for query_id, query in zip(query_ids.tolist(), matrix):
-            missing = true_cells.get(query_id, [])
-            for cell, passed in self.layout.walk(query):
-                if not missing:
-                    break
-                if cell in missing:
-                    depths += [passed + 1] * missing.count(cell)
-                    missing = [other for other in missing if other != cell]
-        return int(np.quantile(depths, recall, method="higher")) if depths else k
+        walk = partial(_depths, layout=self.layout, queries=dict(zip(query_ids.tolist(), matrix)))
+        depths = (
+            truth.repartition(shuffle_tasks(queries.sparkSession), "query_id")
+            .groupBy("query_id")
+            .agg(F.collect_list("cell").alias("cells"))
+            .mapInArrow(walk, "depth long")
+            .toArrow()["depth"]
+        )
+        return int(np.quantile(depths, recall, method="higher")) if len(depths) else k
 
     def _usable(self, queries: DataFrame) -> DataFrame:
         dimension = self.layout.quantiser.dimension
@@ -200,29 +210,67 @@ def _probe(
     batches: Iterator[pa.RecordBatch], layout: Layout, n_candidates: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, query in enumerate(as_matrix(batch["vector"], layout.quantiser.dimension)):
-            shards, cells = layout.probe(query, n_candidates)
-            repeated = batch.take(np.full(len(shards), row)).rename_columns(["query_id", "query"])
-            yield repeated.append_column("shard", pa.array(shards)).append_column("cells", cells)
+        for row, query in enumerate(as_matrix(batch["query"], layout.quantiser.dimension)):
+            shards, radius = layout.probe(query, n_candidates)
+            sent = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
+            yield sent.append_column("radius", pa.repeat(radius, len(shards)))
 
 
-def _rerank(probes: pa.Table, entries: pa.Table, k: int, dimension: int) -> pa.Table:
+def _depths(
+    batches: Iterator[pa.RecordBatch], layout: Layout, queries: dict[int, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for query_id, cells in zip(batch["query_id"].to_pylist(), batch["cells"]):
+            depths = layout.depths(queries[query_id], cells.values.to_numpy())
+            yield pa.record_batch({"depth": depths})
+
+
+def _rerank(probes: pa.Table, entries: pa.Table, k: int, quantiser: Quantiser) -> pa.Table:
     entries = entries.sort_by("cell")
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    vectors = as_matrix(entries["vector"], dimension)
-    queries = as_matrix(probes["query"], dimension)
+    vectors = as_matrix(entries["vector"], quantiser.dimension)
     found = [_scores(0, ids[:0], np.empty(0))]
-    for query_id, query, probed in zip(probes["query_id"].to_numpy(), queries, probes["cells"]):
-        wanted = probed.values.to_numpy()
-        starts, stops = (np.searchsorted(cells, wanted, side) for side in ("left", "right"))
-        rows = concatenated_ranges(starts, stops - starts)
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-        scores = np.einsum("ij,j->i", vectors[rows], query)
-        best = _best(scores, ids[rows], query_id, k)
-        found.append(_scores(query_id, ids[rows[best]], scores[best]))
+    for batch in probes.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
+        queries = as_matrix(batch["query"], quantiser.dimension)
+        # One more than k, as a query may meet itself.
+        lists = _shortlists(queries, batch["radius"].to_numpy(), vectors, cells, k + 1, quantiser)
+        for query_id, query, rows in zip(batch["query_id"].to_numpy(), queries, lists):
+            scores = products(vectors[rows], query)
+            best = _best(scores, ids[rows], query_id, k)
+            found.append(_scores(query_id, ids[rows[best]], scores[best]))
     return pa.Table.from_batches(found).combine_chunks()
 
 
+def _shortlists(
+    queries: np.ndarray,
+    radii: np.ndarray,
+    vectors: np.ndarray,
+    cells: np.ndarray,
+    k: int,
+    quantiser: Quantiser,
+) -> Iterator[np.ndarray]:
+    """Yield, per query, the rows within its radius that can be among the ``k`` best.
+
+    Each cell is multiplied once with all its visitors. How a matrix product rounds depends on a
+    row's place, so whatever comes within rounding of the ``k``-th score stays on the list.
+    """
+    starts = run_starts(cells)
+    sizes = np.diff(starts, append=len(cells))
+    distances = np.array([quantiser.distances(query, cells[starts]) for query in queries])
+    visited = ~(distances > radii[:, None])
+    scores = np.empty((len(queries), len(vectors)))
+    for start, stop, visitors in zip(starts, starts + sizes, visited.T):
+        scores[visitors, start:stop] = queries[visitors] @ vectors[start:stop].T
+
+    rounding = 4 * quantiser.dimension * np.finfo(float).eps * np.abs(vectors).max(initial=0)
+    for query, own_cells, own_scores in zip(queries, visited, scores):
+        rows = np.flatnonzero(np.repeat(own_cells, sizes))
+        if len(rows) > k:
+            rough = own_scores[rows]
+            rows = rows[~(rough < np.partition(rough, -k)[-k] - rounding * np.abs(query).sum())]
+        yield rows
+
+
 def _exhaustive(
     batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:

@@ -37,30 +37,43 @@ class Quantiser:
         first, second = _halves(vectors)
         return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
 
+    def distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Return how far ``query`` is from each of the cells."""
+        to_first, to_second = self._centroid_distances(query)
+        rows, columns = np.divmod(cells, len(self.second))
+        return to_first[rows] + to_second[columns]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """Yield all cells by rising distance from ``query``, that is, by falling inner product.
 
-        A cell's distance is the sum of its centroids'. With both lists of centroids sorted, a pair
-        enters the heap only when the pair before it has left, so a short walk costs little.
+        A cell's distance is the sum of its centroids'. The heap holds each first centroid with the
+        nearest second one that it has not been paired with yet, so a short walk costs little.
         """
-        halves = zip((self.first, self.second), _halves(query))
-        rows, columns = (_by_distance(-centroids @ half) for centroids, half in halves)
-        heap = [(rows[0][0] + columns[0][0], 0, 0)]
+        to_first, to_second = self._centroid_distances(query)
+        order = np.argsort(to_second, kind="stable")
+        rows, columns, seconds = to_first.tolist(), to_second[order].tolist(), order.tolist()
+        width = len(seconds)
+        heap = sorted((distance + columns[0], row, 0) for row, distance in enumerate(rows))
         while heap:
-            _, row, column = heapq.heappop(heap)
-            yield rows[row][1] * len(columns) + columns[column][1]
-            if column == 0 and row + 1 < len(rows):
-                heapq.heappush(heap, (rows[row + 1][0] + columns[0][0], row + 1, 0))
-            if column + 1 < len(columns):
-                heapq.heappush(heap, (rows[row][0] + columns[column + 1][0], row, column + 1))
+            _, row, column = heap[0]
+            yield row * width + seconds[column]
+            if (column := column + 1) < width:
+                heapq.heapreplace(heap, (rows[row] + columns[column], row, column))
+            else:
+                heapq.heappop(heap)
 
+    def _centroid_distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        middle = self.first.shape[1]
+        return -products(self.first, query[:middle]), -products(self.second, query[middle:])
 
-def _halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, 2, axis=-1)
 
+def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Multiply each row with ``query``. Unlike in a matrix product, equal rows always tie."""
+    return np.einsum("ij,j->i", vectors, query)
 
-def _by_distance(distances: np.ndarray) -> list[tuple[float, int]]:
-    return sorted(zip(distances.tolist(), range(len(distances))))
+
+def _halves(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, 2, axis=-1)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

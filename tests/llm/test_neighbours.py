@@ -59,7 +59,8 @@ def test_clustered_vectors_need_few_candidates_also_for_unmeasured_queries(spark
     assert recall(found, dict(enumerate(matrix)), 10) >= 0.9
 
 
-def test_a_crowded_cell_is_spread_and_ties_go_to_the_smaller_id(spark):
+def test_a_crowded_cell_is_spread_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr("sendback.llm.neighbours._QUERIES_PER_TASK", 512)
     matrix = np.random.default_rng(2).integers(1, 5, (900, 5)).astype(float)
     matrix[::3] = 4.0
     embeddings = table(spark, enumerate(matrix.tolist()), VECTORS)
@@ -70,6 +71,21 @@ def test_a_crowded_cell_is_spread_and_ties_go_to_the_smaller_id(spark):
     assert found == {query: plain_neighbours(vectors, query, 7) for query in range(600)}
 
 
+def test_exactly_the_entries_of_the_walked_cells_are_reranked(spark):
+    matrix = np.random.default_rng(4).normal(size=(2000, 8)).astype(np.float32).astype(float)
+    embeddings = table(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<float>")
+    index = MultiIndex.build(embeddings, shard_rows=300)
+    found = neighbours_of(index.search(embeddings.where("vec_id < 40"), 10, n_candidates=50))
+    quantiser = index.layout.quantiser
+    cells = quantiser.cells_of(matrix)
+    for query in range(40):
+        walk, candidates = quantiser.traverse(matrix[query]), []
+        while len(candidates) < 50:
+            candidates += np.flatnonzero(cells == next(walk)).tolist()
+        vectors = {vec_id: matrix[vec_id] for vec_id in (query, *candidates)}
+        assert found[query] == plain_neighbours(vectors, query, 10)
+
+
 def test_the_heap_yields_every_cell_by_falling_product():
     draw = np.random.default_rng(3)
     quantiser = Quantiser(draw.normal(size=(7, 3)), draw.normal(size=(5, 2)))
