@@ -95,16 +95,24 @@ def format_chats(
     A row has the ``formatted`` text, its ``n_turns``, how many of them are ``n_escaped``, and the
     ``loss_spans``: ``start`` (from 0) and ``length`` in code points of each text of the trained
     role. Turns are numbered within their conversation, and every ``turns_per_part`` numbers start a
-    new part, so that no task holds an endless conversation. Parts end to end are the whole.
+    new part, so that no task holds an endless conversation. Its ``n_parts`` parts, end to end, are
+    the whole.
 
     Null roles and texts are empty. Every row is a turn, also a repeated one. Null turn numbers come
     first, and equal ones are ordered by role and text. Null ids form one conversation. Other
     columns are ignored.
     """
     source = _turn(text_or_empty("role"), text_or_empty("text"))
+    part = integer_quotient(F.col("turn").cast("long"), turns_per_part)
+    key = F.struct("conv_id", part.alias("part")).alias("key")
+    divided = (
+        turns.select(key)
+        .distinct()
+        .withColumn("n_parts", F.count("*").over(Window.partitionBy("key.conv_id")))
+        .where(F.col("n_parts") > 1)
+    )
     escaped = turns.select(
-        "conv_id",
-        integer_quotient(F.col("turn").cast("long"), turns_per_part).alias("part"),
+        key,
         "turn",
         bind(source, template.escape).alias("escaped"),
         F.xxhash64(source).alias("source_hash"),
@@ -112,7 +120,7 @@ def format_chats(
     role, text = F.col("escaped.role"), F.col("escaped.text")
     rendered = template.render(role, text)
     so_far = (
-        Window.partitionBy("conv_id", "part")
+        Window.partitionBy("key")
         .orderBy("turn", unescape(role), unescape(text))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -120,7 +128,7 @@ def format_chats(
     loss_span = F.struct(text_start.alias("start"), F.length(text).alias("length"))
     parts = (
         escaped.withColumn("end", F.sum(F.length(rendered)).over(so_far))
-        .groupBy("conv_id", "part")
+        .groupBy("key")
         .agg(
             _in_order(F.struct("end", rendered.alias("rendered"), "source_hash")).alias("turns"),
             _in_order(F.when(unescape(role) == template.trained_role, loss_span)).alias("spans"),
@@ -133,9 +141,9 @@ def format_chats(
         failure = F.raise_error(F.lit("turns that read back alone do not read back together"))
         return F.when(recovered == F.col("turns.source_hash"), formatted).otherwise(failure)
 
-    return parts.select(
-        "conv_id",
-        "part",
+    return parts.join(divided.hint("shuffle_hash"), "key", "left").select(
+        "key.*",
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
         bind(F.array_join("turns.rendered", ""), verified).alias("formatted"),
         F.size("turns").cast("long").alias("n_turns"),
         "n_escaped",
@@ -148,7 +156,7 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     ``turns_sha256`` covers role, ``\n``, text and ``\n`` of each parsed turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss spans. SHA-256 cannot be taken in
-    parts, so unlike the formatting this holds each conversation whole.
+    parts, so a conversation of several is brought together. All others are digested where they lie.
     """
 
     def masked(formatted: Column) -> Column:
@@ -160,28 +168,34 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read_back = F.struct(
+    read_back = parts.withColumn("turns", template.parse(F.col("formatted"))).select(
+        "conv_id",
         "part",
+        "n_parts",
+        F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", as_lines), "").alias("all_turns"),
         F.array_join(bind(F.col("formatted"), masked), "").alias("under_loss"),
+        F.length("formatted").alias("formatted_chars"),
     )
-    under_loss = F.array_join("parts.under_loss", "")
-    return (
-        parts.withColumn("turns", template.parse(F.col("formatted")))
+    texts, counts = ("all_turns", "under_loss"), ("n_turns", "formatted_chars")
+    rejoined = (
+        read_back.where(F.col("n_parts") > 1)
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            _in_order(read_back).alias("parts"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.all_turns", ""), 256).alias("turns_sha256"),
-            F.length(under_loss).cast("long").alias("loss_chars"),
-            F.sha2(under_loss, 256).alias("loss_sha256"),
-            "formatted_chars",
+            _in_order(F.struct("part", *texts)).alias("parts"),
+            *(F.sum(name).alias(name) for name in counts),
         )
+        .withColumns({name: F.array_join(f"parts.{name}", "") for name in texts})
+        .drop("parts")
+    )
+    whole = read_back.where(F.col("n_parts") == 1).select(rejoined.columns)
+    return whole.union(rejoined).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("all_turns", 256).alias("turns_sha256"),
+        F.length("under_loss").cast("long").alias("loss_chars"),
+        F.sha2("under_loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

@@ -69,6 +69,16 @@ def test_hostile_turns_survive_the_round_trip_in_parts(spark, template):
         assert digests[n] == (n, 10, sha256(lines), len(loss), sha256(loss), len(formatted))
 
 
+def test_whole_and_divided_conversations_are_digested_alike(spark):
+    lengths = {1: 2, 2: 7, None: 4}
+    rows = [(n, at, "assistant", f"{n} {at}") for n in lengths for at in range(lengths[n])]
+    turns = table(spark, rows, TURNS)
+    parts = format_chats(turns, turns_per_part=3)
+    assert {(row.conv_id, row.n_parts) for row in parts.collect()} == {(1, 1), (2, 3), (None, 2)}
+    divided, whole = (chat_digests(each).collect() for each in (parts, format_chats(turns)))
+    assert len(divided) == 3 and set(divided) == set(whole)
+
+
 def test_the_parser_refuses_text_outside_the_grammar(spark):
     texts = ["x### a: b</turn>\n", "### a: b", "### a</turn>\n", "### a: b</turn>c</turn>\n", None]
     parsed = table(spark, enumerate(texts)).select(ChatTemplate().parse(F.col("text")))
