@@ -100,10 +100,13 @@ def embedding_groups(
     least = stored_lookup(roots.groupBy("root").agg(F.min("node").alias("least")), ["root"])
     linked = join_lookups(roots, least, spread_by="node").join(n_others, "node")
 
-    nodes = stored_lookup(distinct.join(linked, "node", "left"), ["group", "vector"])
+    # Only copies need their vector to find their node. Every other row is its own.
+    copied = stored_lookup(distinct.where(F.col("copies") > 1), ["group", "vector"])
+    node = F.coalesce("node", "vec_id").alias("node")
+    members = store(join_lookups(rows, copied, spread_by="vec_id").select("vec_id", node, "copies"))
     n_links = F.coalesce("n_others", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    component = F.coalesce("least", "node", "vec_id")
-    return join_lookups(rows, nodes, spread_by="vec_id").select(
+    component = F.coalesce("least", "node")
+    return join_lookups(members, stored_lookup(linked, ["node"]), spread_by="vec_id").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
