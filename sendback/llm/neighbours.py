@@ -139,7 +139,7 @@ class MultiIndex:
         """
         probe = partial(_probe, layout=self.layout, n_candidates=max(n_candidates, k + 1))
         n_tasks = shuffle_tasks(queries.sparkSession)
-        usable = self._usable(queries).toDF("query_id", "query").repartition(n_tasks, "query_id")
+        usable = self._usable(queries).toDF("query_id", "query").repartition(n_tasks)
         fields = f"{usable.schema.toDDL()}, shard long, radius double"
         probes = store(usable.mapInArrow(probe, fields))
         # A shard that many queries visit is repeated, once for each block of them.
@@ -178,9 +178,9 @@ class MultiIndex:
         truth = _ranked(self.entries.mapInArrow(exhaust, f"{_SCORES}, cell long"), k)
         walk = partial(_depths, layout=self.layout, queries=dict(zip(query_ids.tolist(), matrix)))
         depths = (
-            truth.repartition(shuffle_tasks(queries.sparkSession), "query_id")
-            .groupBy("query_id")
+            truth.groupBy("query_id")
             .agg(F.collect_list("cell").alias("cells"))
+            .repartition(shuffle_tasks(queries.sparkSession))
             .mapInArrow(walk, "depth long")
             .toArrow()["depth"]
         )
