@@ -1,7 +1,9 @@
 """Read corpus tables, and keep intermediate ones in the shared checkpoint folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,10 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_TASK_BYTES = 256 << 10
 _FULL_TASK_BYTES = 128 << 20
 
+# Per session and setting, the value that each open ``session_setting`` block found, oldest first.
+_overridden: dict[tuple[int, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet``."""
@@ -30,12 +36,25 @@ def store(table: DataFrame, path: str | None = None) -> DataFrame:
     a job and not the sum over its steps.
     """
     spark = table.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
         return write_table(table, path or scratch_path(spark, "table"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Of blocks that overlap, the last to end restores it."""
+    with _overriding:
+        found = _overridden.setdefault((id(spark), key), [])
+        found.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        with _overriding:
+            if (before := found.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
