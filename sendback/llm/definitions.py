@@ -1,7 +1,13 @@
 """Plain SQL, in DuckDB's dialect and without regard to scale, for the results that it can state."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from sendback.llm.lexical_search import TERM_PATTERN
 from sendback.llm.license_templates import LICENSE_TEMPLATES
 
+_LOWER_TEXT = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+_TERMS = f"regexp_extract_all({_LOWER_TEXT}, '{TERM_PATTERN}')"
+
 _TEMPLATE_ROWS = ", ".join(
     f"($${name}$$, $${passage}$$)"
     for name, passages in LICENSE_TEMPLATES.items()
@@ -62,3 +68,26 @@ SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_lin
     min(other) AS component_id, min(other) = vec_id AS kept
 FROM reachable r GROUP BY vec_id
 """
+
+BENCHMARK_MATCHES_SQL = rf"""
+WITH occurrences AS (
+    SELECT doc_id, unnest({_TERMS}) AS term FROM documents
+), frequencies AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM occurrences
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM (SELECT DISTINCT * FROM benchmark))
+        JOIN frequencies USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

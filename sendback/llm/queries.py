@@ -7,21 +7,23 @@ from sendback.llm import recipe
 from sendback.llm.columns import text_or_empty
 from sendback.llm.embedding_dedup import embedding_groups
 from sendback.llm.language import LanguageModel
+from sendback.llm.lexical_search import SignatureIndex
 from sendback.llm.licenses import scan_licenses
 from sendback.llm.neighbours import MultiIndex
+from sendback.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from sendback.llm.repeats import find_repeats, kept_bytes, span_bytes
 from sendback.llm.simhash import simhash_groups
-from sendback.llm.tables import read_corpus
+from sendback.llm.tables import read_corpus, use_small_batches
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document, with the licenses whose notices it holds."""
-    return scan_licenses(read_corpus(spark, folder, "documents"))
+    return scan_licenses(_documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: how much repeats 100 earlier bytes, and a checksum of the rest."""
-    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    docs = _documents(spark, folder).select("doc_id", "text")
     text, spans = text_or_empty("text"), F.col("repeats")
     return find_repeats(docs, window=100).select(
         "doc_id",
@@ -48,7 +50,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document, with its predicted language. A quarter is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_corpus(spark, folder, "documents").select(
+    docs = _documents(spark, folder).select(
         "doc_id", "text", "lang", held_out.alias("held_out")
     )
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
@@ -57,14 +59,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document, with its domain posteriors, its fitted rate and its drawn copies."""
-    docs = read_corpus(spark, folder, "documents")
+    docs = _documents(spark, folder)
     mixture = recipe.language_mixture(docs, max_rate=4.0)
     return mixture.with_rates(docs.select("doc_id", "source", "text")).drop("text")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per piece of a document in a sequence of 2,048 tokens, with its ids' checksum."""
-    pieces = recipe.pack_documents(read_corpus(spark, folder, "documents"))
+    pieces = recipe.pack_documents(_documents(spark, folder))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -72,5 +74,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document, with its SimHash and the least id that links of 3 bits lead to."""
-    groups = simhash_groups(read_corpus(spark, folder, "documents"), 3, max_distance=3)
+    groups = simhash_groups(_documents(spark, folder), 3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents with the highest BM25 score for each benchmark item."""
+    index = SignatureIndex.build(_documents(spark, folder))
+    matches = index.search(read_corpus(spark, folder, "benchmark"), 20, query_id="item_id")
+    return matches.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: checksums of its piece ids and their decoding, and its byte span."""
+    model = PieceModel.load("piece_bpe_32k.model")
+    encoded = encode_pieces(_documents(spark, folder).select("doc_id", "text"), model)
+    spanned = F.element_at("bounds", -1) - F.element_at("bounds", 1)
+    return decode_pieces(encoded.select("doc_id", "ids", spanned.alias("n_bytes")), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_bytes",
+    )
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus(spark, folder, "documents")

@@ -51,7 +51,7 @@ def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
 def run_corpus_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a corpus folder."""
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "conversations"):
+        for name in ("documents", "embeddings", "conversations", "benchmark"):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
