@@ -67,7 +67,7 @@ class SignatureIndex:
         cls,
         docs: DataFrame,
         folder: str | None = None,
-        bits_per_term: int = 16,
+        bits_per_term: int = 32,
         doc_id: str = "doc_id",
         text: str = "text",
     ) -> "SignatureIndex":

@@ -19,7 +19,7 @@ from sendback.llm.batches import byte_view
 # The least frequency in each tier.
 TIERS = np.array([1, 2, 3, 5, 9])
 
-_HASHES = 3
+_HASHES = 4
 _TERMS_PER_SUM = 512
 _FIRST_RESCORED = 32
 

@@ -78,7 +78,7 @@ def test_crowded_signatures_many_batches_and_two_folders_change_nothing(spark_at
 def test_bounds_hold_for_all_documents_and_exclude_most(monkeypatch):
     draw = random.Random(2)
     texts = pa.array([zipf_text(draw, draw.randint(20, 300)) for _ in range(1000)])
-    block = build_block(np.arange(1000), texts, bits_per_term=16)
+    block = build_block(np.arange(1000), texts, bits_per_term=32)
     terms = pa.array(sorted(set(zipf_text(draw, 30).split())))
     size = (1000, block["n_terms"][0].as_py())
     search = BlockSearch(block, terms, term_hashes(terms), Bm25(), size)
