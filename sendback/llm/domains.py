@@ -34,12 +34,13 @@ class DomainClassifier:
         text: str = "text",
         max_bytes_per_domain: int = 1_000_000,
         n_buckets: int = 4096,
+        max_labels: int = 2_000,
     ) -> "DomainClassifier":
         """Count words in about ``max_bytes_per_domain`` of whole texts of each domain.
 
         Rows without a domain or a word teach nothing. All domains are equally likely beforehand.
         """
-        sample = sample_by_label(labelled, domain, text, max_bytes_per_domain)
+        sample = sample_by_label(labelled, domain, text, max_bytes_per_domain, max_labels)
         buckets = sample.select("label", F.explode(_buckets(F.col("text"), n_buckets)))
         counts: dict[str, list[int]] = {}
         for label, bucket, count in buckets.groupBy(*buckets.columns).count().collect():

@@ -32,18 +32,19 @@ class LanguageModel:
         labelled: DataFrame,
         order: int = 3,
         max_bytes_per_language: int = 2_000_000,
+        max_labels: int = 2_000,
         text: str = "text",
         lang: str = "lang",
     ) -> "LanguageModel":
         """Count contexts in about ``max_bytes_per_language`` of whole texts of each language.
 
-        That bound also bounds the trees, which go to every executor. Rows without a language or
-        a text teach nothing, and copies of a text count once.
+        With ``max_labels``, the most languages allowed, that bounds the trees, which go to every
+        executor. Rows without a language or a text teach nothing, and copies of a text count once.
         """
         if not 1 <= order <= ppm.MAX_ORDER:
             raise ValueError(f"order must be from 1 to {ppm.MAX_ORDER}")
         counts = (
-            sample_by_label(labelled, lang, text, max_bytes_per_language)
+            sample_by_label(labelled, lang, text, max_bytes_per_language, max_labels)
             .select("label", _padded(F.col("text"), order).alias("data"))
             .mapInArrow(partial(_count_grams, order=order), "label string, gram long, n long")
             .groupBy("label", "gram")

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from sendback.llm.columns import constant, uniform_draw
 
-MAX_LABELS = 2_000
 
-
-def sample_by_label(labelled: DataFrame, label: str, text: str, max_bytes: int) -> DataFrame:
+def sample_by_label(
+    labelled: DataFrame, label: str, text: str, max_bytes: int, max_labels: int = 2_000
+) -> DataFrame:
     """Return ``label, text`` of distinct whole texts until each label has ``max_bytes`` of them.
 
-    Texts are taken in the order of their hashes, so the sample depends on neither ids nor
+    Texts are taken in the order of their hashes, so the sample depends on neither ids, copies nor
     partitioning. Every label gets at least one text. Rows without a label or a text are skipped.
+    More than ``max_labels`` labels are refused, as the sample would outgrow its bound.
     """
     examples = labelled.select(
         F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text")
@@ -20,10 +21,11 @@ def sample_by_label(labelled: DataFrame, label: str, text: str, max_bytes: int)
     draw, n_bytes = uniform_draw(F.col("text")), F.octet_length("text")
 
     # Twice the share that is needed passes the filter, so a label's window sees little more.
-    cutoff = F.greatest(2 * max_bytes / F.sum(n_bytes), F.min(draw))
-    cutoffs = dict(examples.groupBy("label").agg(cutoff).orderBy("label").take(MAX_LABELS + 1))
-    if len(cutoffs) > MAX_LABELS:
-        raise ValueError(f"{label} has over {MAX_LABELS} values, too many for a class label")
+    sizes = examples.select("label", draw.alias("draw"), n_bytes.alias("n_bytes")).distinct()
+    cutoff = F.greatest(2 * max_bytes / F.sum("n_bytes"), F.min("draw"))
+    cutoffs = dict(sizes.groupBy("label").agg(cutoff).orderBy("label").take(max_labels + 1))
+    if len(cutoffs) > max_labels:
+        raise ValueError(f"{label} has over {max_labels} values; raise max_labels to learn them")
     drawn = examples.where(
         draw <= F.try_element_at(constant(cutoffs, "map<string,double>"), F.col("label"))
     )

@@ -106,6 +106,20 @@ def test_the_sample_is_bounded_and_has_every_label(spark):
     assert 2000 <= sizes["en"] < 2200 and sizes["de"] == len(rows[-1][0].encode())
 
 
+def test_copies_of_a_text_do_not_change_the_sample(spark):
+    rows = [(prose(n, 20), "en") for n in range(1000)]
+    once, often = (
+        set(sample_by_label(table(spark, own, LABELLED), "lang", "text", 20_000).collect())
+        for own in (rows, rows + rows[:1] * 20_000)
+    )
+    assert once == often and len(once) > 100
+
+
+def test_the_most_labels_allowed_is_a_parameter(spark):
+    with pytest.raises(ValueError, match="raise max_labels"):
+        LanguageModel.fit(table(spark, LESSONS, LABELLED), max_labels=1)
+
+
 def test_the_query_is_right_on_held_out_documents(spark, corpus):
     truth = dict(read_corpus(spark, corpus, "documents").select("doc_id", "lang").collect())
     rows = predicted_languages(spark, corpus).collect()
