@@ -13,7 +13,7 @@ comparisons but no shuffle.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sendback.functions.arithmetic import integer_quotient
 from sendback.llm.components import connected_components, local_roots
 from sendback.llm.tables import store, stored, stored_lookup
-from sendback.llm.vectors import as_matrix, common_dimension, one_vector_per_id
+from sendback.llm.vectors import as_matrix, dimensions_of, one_vector_per_id
 from sendback.operators.lookups import join_lookups
 from sendback.operators.ordering import with_rank
 from sendback.operators.sizing import shuffle_tasks
@@ -77,15 +77,15 @@ def embedding_groups(
     and that vector is ``kept``. ``tile_rows`` and ``block_bytes`` bound a task's memory, and do not
     affect results.
 
-    A vector that is null or zero, holds a null or non-finite component, or is not of the table's
-    usual length links with nothing. Rows with one id are one vector, and rows without an id are
-    left out. Other columns are ignored.
+    Vectors of different lengths have no cosine, so each length is compared by itself. A vector
+    that is null or zero, or holds a null or non-finite component, links with nothing. Rows with one
+    id are one vector, and rows without an id are left out. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
-    dimension = common_dimension(embeddings, embedding)
     group = F.col(within) if within else F.lit(0)
-    rows = store(one_vector_per_id(embeddings, dimension, vec_id, embedding, group=group))
+    rows = store(one_vector_per_id(embeddings, vec_id, embedding, group=group))
 
     # Exact copies are compared once, as the least of their ids.
     distinct = store(
@@ -93,8 +93,11 @@ def embedding_groups(
         .groupBy("group", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    block_rows = max(tile_rows, block_bytes // (8 * dimension))
-    found = store(_compare(distinct, dimension, threshold, tile_rows, block_rows))
+    by_length = (
+        _compare(distinct, dimension, threshold, tile_rows, block_bytes)
+        for dimension in dimensions_of(distinct, "vector", min_rows=2) or [1]
+    )
+    found = reduce(DataFrame.union, map(store, by_length))
     n_others = found.groupBy("node").agg(F.sum("n_others").alias("n_others"))
     roots = connected_components(found.select("node", "reached").toDF("left", "right"))
     least = stored_lookup(roots.groupBy("root").agg(F.min("node").alias("least")), ["root"])
@@ -145,10 +148,12 @@ def similar_pairs(
 
 
 def _compare(
-    distinct: DataFrame, dimension: int, threshold: float, tile_rows: int, block_rows: int
+    distinct: DataFrame, dimension: int, threshold: float, tile_rows: int, block_bytes: int
 ) -> DataFrame:
     """Per pair of blocks and linked ``node``: its ``n_others``, and a node it has ``reached``."""
+    distinct = distinct.where(F.size("vector") == dimension)
     axes = _principal_axes(distinct, dimension)
+    block_rows = max(tile_rows, block_bytes // (8 * dimension))
 
     @F.arrow_udf("double")
     def first_coordinate(vectors: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ which names those cells in one number. There their entries are reranked by their
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sendback.llm.batches import concatenated_ranges, run_starts
 from sendback.llm.quantiser import Quantiser, products
 from sendback.llm.tables import store
-from sendback.llm.vectors import as_matrix, common_dimension, one_vector_per_id
+from sendback.llm.vectors import as_matrix, dimensions_of, one_vector_per_id
 from sendback.operators.sizing import shuffle_tasks
 
 # Every task holds a count per cell, so there are at most a million cells.
@@ -91,9 +91,10 @@ class Layout:
 class MultiIndex:
     """The stored ``entries`` (``vec_id, vector, cell, shard``) and their layout.
 
-    A vector that is null or zero, holds a null or non-finite component, or is not of the table's
-    usual length is neither indexed nor searched for. Rows with one id are one vector, rows without
-    an id are left out, and other columns are ignored. An empty index finds nothing.
+    An index holds vectors of one length; ``find_neighbours`` builds one for each. A vector that is
+    null or zero, or holds a null or non-finite component, is neither indexed nor searched for. Rows
+    with one id are one vector, rows without an id are left out, and other columns are ignored. An
+    empty index finds nothing, and neither does a query of another length.
     """
 
     entries: DataFrame
@@ -111,8 +112,11 @@ class MultiIndex:
         embedding: str = "embedding",
     ) -> "MultiIndex":
         """Fit the codebooks on at most ``sample_rows`` vectors, and index all vectors."""
-        dimension = common_dimension(embeddings, embedding)
-        vectors = store(one_vector_per_id(embeddings, dimension, vec_id, embedding).dropna())
+        vectors = store(one_vector_per_id(embeddings, vec_id, embedding).dropna())
+        shortest, dimension = vectors.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+        if shortest != dimension:
+            raise ValueError("the vectors differ in length; index each length by itself")
+        dimension = dimension or 1
         n_rows = vectors.count()
         sample = as_matrix(_sample(vectors, n_rows, sample_rows)["vector"], dimension)
         n_centroids = min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
@@ -187,8 +191,30 @@ class MultiIndex:
         return int(np.quantile(depths, recall, method="higher")) if len(depths) else k
 
     def _usable(self, queries: DataFrame) -> DataFrame:
-        dimension = self.layout.quantiser.dimension
-        return one_vector_per_id(queries, dimension, self.vec_id, self.embedding).dropna()
+        vectors = one_vector_per_id(queries, self.vec_id, self.embedding)
+        return vectors.where(F.size("vector") == self.layout.quantiser.dimension)
+
+
+def find_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.96,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+) -> DataFrame:
+    """Index ``embeddings`` and search for ``queries`` at a measured recall; see ``MultiIndex``.
+
+    Vectors of different lengths have no inner product, so a query's candidates are all vectors of
+    its own length, however rare that is.
+    """
+
+    def of_length(dimension: int) -> DataFrame:
+        own = embeddings.where(F.size(embedding) == dimension)
+        index = MultiIndex.build(own, vec_id=vec_id, embedding=embedding)
+        return index.search(queries, k, index.candidates_for(queries, k, recall))
+
+    return reduce(DataFrame.union, map(of_length, dimensions_of(queries, embedding) or [1]))
 
 
 def _sample(vectors: DataFrame, n_rows: int, limit: int) -> pa.Table:

@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 
-def common_dimension(table: DataFrame, embedding: str) -> int:
-    """Return the most frequent length of the usable vectors, the larger in a tie; 1 if none."""
-    vector = _as_reals(table, embedding)
-    lengths = table.where(_is_usable(vector)).groupBy(F.size(vector).alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    return commonest.length if commonest else 1
-
-
 def one_vector_per_id(
-    table: DataFrame, dimension: int, vec_id: str, embedding: str, **carried: Column
+    table: DataFrame, vec_id: str, embedding: str, **carried: Column
 ) -> DataFrame:
     """Return ``vec_id``, ``vector`` and the ``carried`` columns.
 
-    ``vector`` is null where the embedding is null or zero, holds a null or non-finite component,
-    or has another length than ``dimension``. Of rows with one id the one with the greatest usable
-    vector counts, and rows without an id are left out.
+    ``vector`` is null where the embedding is null or zero, or holds a null or non-finite component.
+    Of rows with one id the one with the greatest usable vector counts, and rows without an id are
+    left out.
     """
     vector = _as_reals(table, embedding)
-    usable = F.when((F.size(vector) == dimension) & _is_usable(vector), vector)
+    usable = F.when(_is_usable(vector), vector)
     row = F.struct(usable.alias("vector"), *(value.alias(name) for name, value in carried.items()))
     return (
         table.select(F.col(vec_id).cast("long").alias("vec_id"), row.alias("row"))
@@ -36,6 +28,13 @@ def one_vector_per_id(
     )
 
 
+def dimensions_of(table: DataFrame, embedding: str, min_rows: int = 1) -> list[int]:
+    """Return the lengths that at least ``min_rows`` usable vectors have, in ascending order."""
+    vector = _as_reals(table, embedding)
+    lengths = table.where(_is_usable(vector)).groupBy(F.size(vector).alias("length")).count()
+    return sorted(row.length for row in lengths.where(F.col("count") >= min_rows).collect())
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Stack non-null vectors as the rows of a matrix, in double precision."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

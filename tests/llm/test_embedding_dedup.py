@@ -62,7 +62,7 @@ def test_rounded_bounds_lose_no_pair_at_the_threshold(dimension):
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
     alike = [(30, [1e200, 1e200], 1), (31, [1e-200, 1e-200], 1), (32, [1.0, 1.0], 1)]
@@ -75,5 +75,14 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_every_length_is_compared_however_rare(spark):
+    rows = [(n, [1.0, n], 1) for n in range(5)]
+    rows += [(10, [1.0, 2.0, 3.0], 1), (11, [1.0, 2.0, 3.1], 1), (12, [1.0, 2.0, 3.0], 2)]
+    rows += [(20, [1.0] * 4, 2), (21, [1.0] * 4, 2)]
+    found = sorted(embedding_groups(table(spark, rows, EMBEDDINGS), within="label").collect())
+    assert [row.component_id for row in found] == [0, 1, 2, 2, 2, 10, 10, 12, 20, 20]
+    assert [row.n_links for row in found] == [0, 0, 1, 2, 1, 1, 1, 0, 1, 1]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(table(spark, [], EMBEDDINGS)).collect() == []

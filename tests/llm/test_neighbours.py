@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sendback.llm.neighbours import MultiIndex
+from sendback.llm.neighbours import MultiIndex, find_neighbours
 from sendback.llm.quantiser import Quantiser
 from sendback.llm.queries import nearest_neighbours
 from sendback.llm.tables import read_corpus
@@ -59,6 +59,15 @@ def test_clustered_vectors_need_few_candidates_also_for_unmeasured_queries(spark
     assert recall(found, dict(enumerate(matrix)), 10) >= 0.9
 
 
+def test_isotropic_vectors_reach_the_recall_on_held_out_queries(spark):
+    matrix = np.random.default_rng(5).normal(size=(2000, 32))
+    embeddings = table(spark, enumerate(matrix.tolist()), VECTORS)
+    index = MultiIndex.build(embeddings)
+    n_candidates = index.candidates_for(embeddings.where("vec_id % 20 = 1"), 20)
+    found = neighbours_of(index.search(embeddings.where("vec_id % 20 = 0"), 20, n_candidates))
+    assert n_candidates < 2000 and recall(found, dict(enumerate(matrix)), 20) >= 0.93
+
+
 def test_a_crowded_cell_is_spread_and_ties_go_to_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr("sendback.llm.neighbours._QUERIES_PER_TASK", 512)
     matrix = np.random.default_rng(2).integers(1, 5, (900, 5)).astype(float)
@@ -95,7 +104,7 @@ def test_the_heap_yields_every_cell_by_falling_product():
 
 
 def test_odd_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0])]
     rows += [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [2.0, 1.0]), (12, [-1.0, 3.0])]
     embeddings = with_clashing_columns(table(spark, rows, VECTORS), "cell", "vector", "score")
@@ -104,6 +113,15 @@ def test_odd_vectors_take_no_part(spark):
     assert found == {10: [11, 12], 11: [10, 12], 12: [11, 10]}
 
 
+def test_a_query_meets_all_vectors_of_its_length_however_rare(spark):
+    rows = [(n, [1.0, n]) for n in range(3)] + [(20, [1.0] * 3), (21, [2.0] * 3), (40, [1.0])]
+    embeddings = table(spark, rows, VECTORS)
+    found = find_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+    assert neighbours_of(found) == {0: [1, 2], 20: [21]}
+    with pytest.raises(ValueError, match="differ in length"):
+        MultiIndex.build(embeddings)
+
+
 def test_an_empty_index_finds_nothing(spark):
     nothing, something = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     index = MultiIndex.build(nothing)
