@@ -15,6 +15,7 @@ Hashes only decide where a window goes. Whether two windows are equal is decided
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +105,12 @@ def _kept_pieces(text: Column, spans: Column) -> Column:
 
 
 def _whole_characters(piece: Column) -> Column:
-    trimmed = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.when(F.is_valid_utf8(piece), piece).otherwise(trimmed)
+    """Drop the up to three bytes at either end that belong to a character which was cut."""
+    data = piece.cast("binary")
+    trims = sorted(product(range(4), repeat=2), key=sum)
+    trimmed = (F.substring(data, head + 1, F.length(data) - head - tail) for head, tail in trims)
+    valid = (F.try_validate_utf8(each.cast("string")) for each in trimmed)
+    return F.coalesce(*valid, F.make_valid_utf8(piece))
 
 
 @stored

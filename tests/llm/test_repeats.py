@@ -94,5 +94,11 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert sorted(map(tuple, remaining.collect())) == [(*row, *["mine"] * 5) for row in expected]
 
 
+def test_a_real_replacement_character_beside_a_cut_one_stays(spark):
+    passage = prose(1, 50)
+    rows = [(1, f"ä{passage}é"), (2, f"\ufffda\ufffdĤ{passage}è\ufffdb\ufffd")]
+    assert max(remove_repeats(table(spark, rows)).collect()) == (2, "\ufffda\ufffd\ufffdb\ufffd")
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert found_spans(table(spark, [])) == {}
