@@ -88,7 +88,8 @@ def pack_examples(
     ``loss_tokens`` bear loss. Sequence ids are unique but not consecutive.
 
     Null texts are empty, and so are just the end id. Repeated rows are packed each time, ids may
-    be null, and of equally good pieces the earlier row is placed first. Other columns are ignored.
+    be null, and of equally good pieces the earlier row is placed first. Other columns are ignored,
+    and an empty table gives no pieces.
     """
     rows = examples.select(
         F.col(doc_id).cast("long").alias("doc_id"),

@@ -58,7 +58,7 @@ def simhash_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the least id reachable by links. Null and empty texts have fingerprint 0 and link like any
     other. Repeated rows give repeated results. A row without an id takes part but never names a
-    component, so a component of such rows alone has a null id.
+    component, so a component of such rows alone has a null id. An empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance, doc_id, text)
     return groups.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

@@ -1,15 +1,22 @@
 """Turn texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sendback.llm.batches import row_slices
+from sendback.llm.columns import text_or_empty
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MAX_REMEMBERED_WORDS = 2_000_000
@@ -34,10 +41,21 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Read a tokenizer file from ``folder``, by default the one in ``TOKENIZER_DIR``."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        if wordwise and not _ignores_white_space(Tokenizer.from_str(definition)):
+        if wordwise and not _ignores_white_space(_tokenizer(definition)):
             raise ValueError(f"{name} encodes white space, so it cannot be applied word by word")
         return cls(definition, end_id, wordwise)
 
+    def id_count(self, text: str = "text") -> Column:
+        """Count the ids that packing gives a text, the end id included. A null text is empty."""
+
+        @F.arrow_udf("long")
+        def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(self)
+            for texts in batches:
+                yield pa.array([len(ids) + 1 for ids in encoder.encode(texts)], pa.int64())
+
+        return count(text_or_empty(text))
+
 
 class Encoder:
     """One task's tokenizer, with a bounded memory of the words that it has encoded."""
@@ -45,7 +63,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         # A task has one core, and Spark already runs a task on each.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer = _tokenizer(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = vocabulary.wordwise
@@ -54,6 +72,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each whole text, without special tokens added."""
+        if not pc.max(pc.binary_length(texts)).as_py():
+            return [np.empty(0, np.uint32)] * len(texts)
         if self._wordwise:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             id_lists = self._recall(words.flatten())
@@ -88,7 +108,13 @@ class Encoder:
         return pa.concat_arrays(id_lists)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+def _tokenizer(definition: str) -> "Tokenizer":
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
+def _ignores_white_space(tokenizer: "Tokenizer") -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -1,10 +1,12 @@
 """Packed pieces give back every example's ids, within all three limits."""
 
+import math
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from operator import le, sub
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +91,23 @@ def test_the_dot_product_pairs_long_answers_with_long_prompts():
     assert placed == [[3, 7], [2, 6], [1, 5], [0, 4]]
 
 
+def test_placement_equals_that_of_a_plain_packer():
+    draw, capacity = random.Random(2), (128, 4, 64)
+    pool = [example(n, (k := draw.randint(1, 64)), draw.randint(0, k)) for n in range(200)]
+    waiting = {piece.doc_id: (piece.length, 1, piece.loss_tokens) for piece in pool}
+    scarcity = [sum(asked) / limit**3 for asked, limit in zip(zip(*waiting.values()), capacity)]
+    expected = []
+    while waiting:
+        expected.append([])
+        room = capacity
+        while fitting := [n for n, own in waiting.items() if all(map(le, own, room))]:
+            best = max(fitting, key=lambda n: sum(map(math.prod, zip(waiting[n], room, scarcity))))
+            room = tuple(map(sub, room, waiting.pop(best)))
+            expected[-1].append(best)
+    placed = fill_sequences(pool, Limits(*capacity))
+    assert [[piece.doc_id for piece in own] for own in placed] == expected
+
+
 def test_gaps_are_filled_by_cutting_only_if_padding_is_limited():
     pool = [example(n, 60) for n in range(10)]
     assert len(list(fill_sequences(pool, Limits(100, 8, 100)))) == 10
