@@ -30,7 +30,8 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones a block. It is named as its host and
     path. Without one, ``rule`` is null and the page is blocked if its probability is above
     ``threshold``. A URL that is null or lacks ``://`` has an empty host and path and is left to the
-    model. Every row is judged, repeated or not, and columns of these names are replaced.
+    model. Every row is judged, repeated or not, and an empty table stays empty. Columns of these
+    names are replaced.
     """
     by_precedence = sorted(
         rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule)

@@ -1,5 +1,6 @@
 """Logistic regression on hashed character n-grams of a URL's host and path."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from sendback.llm.columns import ascii_lower, bind, constant, text_or_empty
 from sendback.llm.tables import store
 from sendback.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 GRAM_LENGTHS = (3, 4, 5)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -28,9 +31,13 @@ def path_of(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight for each bucket of host n-grams, then for those of path n-grams, then the bias."""
+    """A weight for each bucket of host n-grams, then for those of path n-grams, then the bias.
+
+    ``slope`` is the length of the loss's gradient at these weights, which is 0 at the optimum.
+    """
 
     weights: Sequence[float]
+    slope: float = 0.0
 
     @classmethod
     def fit(
@@ -41,14 +48,15 @@ class UrlModel:
         max_urls_per_class: int = 1_000,
         n_buckets: int = 4096,
         penalty: float = 1e-4,
-        max_steps: int = 25,
+        max_steps: int = 100,
         tolerance: float = 2e-3,
     ) -> "UrlModel":
         """Fit on up to ``max_urls_per_class`` distinct URLs of each class, chosen by hash.
 
         Both classes weigh the same, and ``penalty`` is on the squared weights. Each step of the
-        descent is one aggregation; it ends when the gradient is shorter than ``tolerance``. Rows
-        without a label are skipped, and with none left every URL gets one half.
+        descent is one aggregation; it ends when the gradient is shorter than ``tolerance``, or with
+        a warning after ``max_steps``. Rows without a label are skipped, and with none left every
+        URL gets one half.
         """
         weights = [0.0] * (2 * n_buckets + 1)
         with scratch_scope(labelled.sparkSession):
@@ -65,7 +73,9 @@ class UrlModel:
                 flattest = min(flattest, (math.hypot(*slope), weights))
                 # Barzilai-Borwein: the inverse of the curvature along the step just taken.
                 step *= _dot(before, before) / (_dot(before, before) - _dot(before, slope))
-        return cls(flattest[1])
+        if flattest[0] > tolerance:
+            logger.warning("after %d steps the gradient's length is %.2g", max_steps, flattest[0])
+        return cls(weights=flattest[1], slope=flattest[0])
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """Return the probability that a URL with this host and path should be blocked."""

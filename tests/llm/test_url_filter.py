@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from sendback.llm.queries import page_verdicts
 from sendback.llm.recipe import URL_RULES
+from sendback.llm.tables import read_corpus
 from sendback.llm.url_filter import Rule, judge_urls
 from sendback.llm.url_model import UrlModel
 from tests.llm.helpers import assert_runs_in_the_jvm, prose, table, with_clashing_columns
@@ -40,6 +43,48 @@ def test_the_model_is_right_on_held_out_urls(spark, model):
         assert sum(hits) >= 0.97 * len(hits)
 
 
+def test_features_and_fit_equal_newtons_method_in_numpy(spark):
+    rows, n_buckets, penalty = sorted(set(labelled_urls(3, 80))), 64, 0.01
+    parts = [url.removeprefix("https://").replace("/", " /", 1).split() for url, _ in rows]
+
+    def grams(part: str) -> set[str]:
+        return {f"^{part}$"[at : at + n] for n in (3, 4, 5) for at in range(len(part) + 3 - n)}
+
+    listed = table(spark, enumerate(set().union(*(grams(part) for own in parts for part in own))))
+    bucket_of = dict(listed.selectExpr("text", f"pmod(hash(text), {n_buckets})").collect())
+
+    def unit(part: str) -> np.ndarray:
+        used = np.isin(range(n_buckets), [bucket_of[gram] for gram in grams(part)])
+        return used / np.sqrt(used.sum())
+
+    features = np.array([[*unit(host), *unit(path), 1] for host, path in parts])
+    labels = np.array([blocked for _, blocked in rows])
+    shares = 0.5 / np.where(labels, labels.sum(), (~labels).sum())
+    weights = np.zeros(2 * n_buckets + 1)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (shares * (chances - labels)) + penalty * weights
+        bend = (features.T * shares * chances * (1 - chances)) @ features
+        weights -= np.linalg.solve(bend + penalty * np.eye(len(weights)), slope)
+
+    labelled = table(spark, rows, LABELLED)
+    model = UrlModel.fit(labelled, n_buckets=n_buckets, penalty=penalty, tolerance=1e-5)
+    assert model.slope <= 1e-5 and model.weights == pytest.approx(weights, abs=2e-3)
+    judged = sorted(judge_urls(labelled, model).collect())
+    assert [row.block_probability for row in judged] == pytest.approx(chances, abs=1e-3)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, caplog):
+    assert UrlModel.fit(table(spark, labelled_urls(1, 50), LABELLED), max_steps=1).slope > 2e-3
+    assert "after 1 steps" in caplog.text
+
+
+def test_the_query_judges_every_page(spark, corpus):
+    verdicts = page_verdicts(spark, corpus, table(spark, labelled_urls(1, 50), LABELLED))
+    assert verdicts.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
+    assert verdicts.count() == read_corpus(spark, corpus, "pages").count()
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     cases = {
         "http://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/"),
