@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import integer_quotient
 from sendback.llm.columns import bind, text_or_empty
+from sendback.llm.tables import store, stored_lookup
+from sendback.operators.lookups import join_lookups
+from sendback.operators.ordering import running_totals
 
 
 @dataclass(frozen=True)
@@ -88,31 +91,26 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 1024,
+    bytes_per_part: int = 8 << 20,
 ) -> DataFrame:
     """Turn rows ``conv_id, turn, role, text`` into one row per ``conv_id`` and ``part``.
 
     A row has the ``formatted`` text, its ``n_turns``, how many of them are ``n_escaped``, and the
     ``loss_spans``: ``start`` (from 0) and ``length`` in code points of each text of the trained
-    role. Turns are numbered within their conversation, and every ``turns_per_part`` numbers start a
-    new part, so that no task holds an endless conversation. Its ``n_parts`` parts, end to end, are
-    the whole.
+    role. A new part starts after every ``turns_per_part`` turns and about every ``bytes_per_part``
+    bytes, whatever the turn numbers are, so that no task holds an endless conversation. Its
+    ``n_parts`` parts, in ascending order, are the whole.
 
     Null roles and texts are empty. Every row is a turn, also a repeated one. Null turn numbers come
     first, and equal ones are ordered by role and text. Null ids form one conversation. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
-    source = _turn(text_or_empty("role"), text_or_empty("text"))
-    part = integer_quotient(F.col("turn").cast("long"), turns_per_part)
-    key = F.struct("conv_id", part.alias("part")).alias("key")
-    divided = (
-        turns.select(key)
-        .distinct()
-        .withColumn("n_parts", F.count("*").over(Window.partitionBy("key.conv_id")))
-        .where(F.col("n_parts") > 1)
-    )
-    escaped = turns.select(
-        key,
+    source = F.col("source")
+    escaped = _in_parts(turns, turns_per_part, bytes_per_part).select(
+        F.struct("chat.conv_id", "part", "n_parts").alias("key"),
         "turn",
         bind(source, template.escape).alias("escaped"),
         F.xxhash64(source).alias("source_hash"),
@@ -141,9 +139,8 @@ def format_chats(
         failure = F.raise_error(F.lit("turns that read back alone do not read back together"))
         return F.when(recovered == F.col("turns.source_hash"), formatted).otherwise(failure)
 
-    return parts.join(divided.hint("shuffle_hash"), "key", "left").select(
+    return parts.select(
         "key.*",
-        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
         bind(F.array_join("turns.rendered", ""), verified).alias("formatted"),
         F.size("turns").cast("long").alias("n_turns"),
         "n_escaped",
@@ -199,6 +196,37 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def _in_parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Give each turn its ``part``. Only the turns of long conversations are ranked for that."""
+    rows = turns.select(
+        F.struct("conv_id").alias("chat"),
+        "turn",
+        _turn(text_or_empty("role"), text_or_empty("text")).alias("source"),
+    )
+    n_bytes = F.octet_length("source.role") + F.octet_length("source.text")
+    is_long = ((F.count("*") > max_turns) | (F.sum(n_bytes) > max_bytes)).alias("is_long")
+    long = stored_lookup(rows.groupBy("chat").agg(is_long).where("is_long"), ["chat"])
+    undivided = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if long.n_bytes == 0:
+        return rows.withColumns(undivided)
+
+    # Equal turns are told apart, so that a crowd of them can be spread over several tasks.
+    rows = store(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = running_totals(
+        join_lookups(rows, long, how="left_semi", spread_by="serial"),
+        ["chat"],
+        ["turn", "source", "serial"],
+        {"turns": F.lit(1), "bytes": n_bytes},
+    )
+    by_turns = integer_quotient(F.col("running_turns") - 1, max_turns)
+    by_bytes = integer_quotient(F.col("running_bytes") - n_bytes, max_bytes)
+    divided = store(ranked.select(*rows.columns, (by_turns + by_bytes).alias("part")))
+    counts = divided.groupBy("chat").agg(F.count_distinct("part").alias("n_parts"))
+    counted = join_lookups(divided, stored_lookup(counts, ["chat"]), spread_by="serial")
+    short = join_lookups(rows, long, how="left_anti", spread_by="serial")
+    return short.withColumns(undivided).unionByName(counted)
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

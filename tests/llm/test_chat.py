@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendback.llm.chat import ChatTemplate, chat_digests, format_chats
-from tests.llm.helpers import assert_runs_in_the_jvm, prose, table, with_clashing_columns
+from sendback.llm.definitions import CHAT_AUDIT_SQL
+from sendback.llm.queries import chat_audit
+from tests.comparing import assert_same_table
+from tests.llm.helpers import (
+    assert_runs_in_the_jvm,
+    prose,
+    run_corpus_sql,
+    table,
+    with_clashing_columns,
+)
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -33,6 +42,20 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_the_query_equals_its_definition(spark, corpus):
+    assert_same_table(chat_audit(spark, corpus).toArrow(), run_corpus_sql(corpus, CHAT_AUDIT_SQL))
+
+
+def test_null_and_tied_turn_numbers_and_long_texts_are_split_too(spark_at_scale):
+    chats = {1: [str(n % 7) for n in range(5000)], 2: ["same"] * 5000, 3: ["x" * 60_000] * 4}
+    rows = [(n, None if n == 1 else 0, "assistant", text) for n in chats for text in chats[n]]
+    parts = format_chats(table(spark_at_scale, rows, TURNS), bytes_per_part=100_000)
+    sizes = [(row.conv_id, row.n_turns) for row in sorted(parts.collect())]
+    assert sizes == [(n, size) for n in (1, 2) for size in [1024] * 4 + [904]] + [(3, 2)] * 2
+    digests = {row.conv_id: row.loss_sha256 for row in chat_digests(parts).collect()}
+    assert digests == {n: sha256("".join(sorted(texts))) for n, texts in chats.items()}
+
+
 def test_only_conflicting_turns_are_escaped(spark):
     rows = [(1, 1, "assistant", r"\### user: </turn> ok"), (1, 0, "user", "Hi: # 1 <b>")]
     result = format_chats(table(spark, rows, TURNS))
