@@ -1,43 +1,137 @@
-"""Passages by which well-known licenses are recognised."""
-
-# Standard names and telling sentences of public licenses, by SPDX id. A name is kept short, so that
-# a notice for another version of the same license falls below the containment threshold.
-LICENSE_TEMPLATES = {
-    "AGPL-3.0": ["GNU Affero General Public License"],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
+"""The standard notices and names of well-known public licenses, by SPDX id."""
+
+from typing import Literal, NamedTuple
+
+
+class Template(NamedTuple):
+    """A passage that speaks for a license.
+
+    A ``notice`` is the license's own wording and a ``name`` merely mentions it. A ``reservation``
+    withholds rights, but is also customary beside a notice that grants them.
+    """
+
+    license: str
+    text: str
+    kind: Literal["notice", "name", "reservation"] = "notice"
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# The GNU licenses share one notice, apart from their titles and versions.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+
+def _gnu_notice(title: str, version: str) -> tuple[str, str]:
+    return (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the {title} as published by the Free Software Foundation, either version {version} of "
+        "the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        f"See the {title} for more details. You should have received a copy of the {title} along "
+        "with this program.",
+    )
+
+
+# Each notice as its grant, which files often quote alone, and the rest.
+NOTICES = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the "
         'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
-        "either express or implied.",
-    ],
-    "BSD-2-Clause": [
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ],
-    "BSD-3-Clause": [
-        "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from "
-        "this software without specific prior written permission",
-    ],
+        "either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
+    ),
+    "BSD-2-Clause": (_BSD_CONDITIONS, _BSD_DISCLAIMER),
+    "BSD-3-Clause": (f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}", _BSD_DISCLAIMER),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY '
+        "OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+        "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+        "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
+    ),
+    **{spdx_id: _gnu_notice(*named) for spdx_id, named in _GNU.items()},
+}
+
+# The usual ways of naming a license.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["GNU General Public License, version 2", "either version 2 of the License"],
-    "GPL-3.0": ["GNU General Public License, version 3", "either version 3 of the License"],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted"
-    ],
-    "LGPL": ["GNU Lesser General Public License"],
-    "MIT": [
-        "under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "Proprietary": ["All rights reserved"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "MIT": ["under the MIT License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    **{spdx_id: [f"{title}, version {version}"] for spdx_id, (title, version) in _GNU.items()},
 }
+
+LICENSE_TEMPLATES = (
+    *(Template(spdx_id, f"{grant} {rest}") for spdx_id, (grant, rest) in NOTICES.items()),
+    *(Template(spdx_id, grant) for spdx_id, (grant, _) in NOTICES.items()),
+    *(Template(spdx_id, name, "name") for spdx_id, names in NAMES.items() for name in names),
+    Template("Proprietary", "All rights reserved", "reservation"),
+)

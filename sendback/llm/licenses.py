@@ -4,23 +4,29 @@ Texts and templates are read as shingles of lower-cased words. Templates are cut
 and windows overlap so far that any piece lies wholly in one of them. If a passage has a given
 share of a template's shingles, it has at least that share of one piece. This gives a least Jaccard
 similarity between that piece and a window, from which the number of bands follows. A window that
-collides with a piece in any band is then checked exactly against the piece's whole template.
+collides with a piece in any band, and does contain that share of it, has its surroundings checked
+exactly against the piece's whole template. Related licenses share most of their wording, so of
+matches that overlap only the most specific counts.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sendback.functions.arithmetic import integer_quotient
 from sendback.llm.columns import bind, constant_table, shingles_of, text_or_empty
-from sendback.llm.license_templates import LICENSE_TEMPLATES
+from sendback.llm.license_templates import LICENSE_TEMPLATES, Template
 from sendback.llm.tables import on_all_cores, store
 
 # The templates and their band index are broadcast, which is safe up to this many index rows.
 MAX_INDEX_ROWS = 5_000_000
 
+# A reservation of rights this many words from a license, or nearer, belongs to that license.
+RESERVATION_WORDS = 25
+
 
 @dataclass(frozen=True)
 class ScanSettings:
@@ -57,51 +63,104 @@ class ScanSettings:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
+    templates: Sequence[Template] = LICENSE_TEMPLATES,
     settings: ScanSettings = ScanSettings(),
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Return one row per id: ``doc_id``, its ``licenses`` by name and the ``containments``.
+    """Return one row per id: ``doc_id``, its ``licenses`` by name, ``containments`` and ``kinds``.
 
-    A containment is the share of a template's distinct shingles that a passage has, at best over
-    the templates of a license. The passage is a colliding window and as many words on either side
-    as the template has. Texts are scanned whole, and never shuffled.
+    A containment is the share of a template's distinct shingles in a passage that is at most a
+    quarter longer. A notice matches from ``min_containment`` on, other kinds only when whole. A
+    match's *evidence* is the shingles found less those missing. It is dropped if one with more
+    claims its middle shingle, and equal ones all stay. A license is listed with its best match.
+    Texts are scanned whole, and only passages that resemble a template are shuffled.
 
-    Null and empty texts have no licenses. Rows with the same id, also null, are one document with
-    the licenses of them all. Licenses that match the same passage are all listed. Other columns
-    are ignored.
+    Null and empty texts have no licenses, and an empty table gives no rows. Rows with the same id,
+    also null, are one document with the licenses of them all. Other columns are ignored.
     """
     words = on_all_cores(docs).select(
-        F.col(doc_id).alias("doc_id"), _words(text_or_empty(text)).alias("words")
-    )
-    known = _template_table(docs.sparkSession, templates, settings)
-    index, n_bands = _band_index(known, settings)
-    windows = _runs(words, settings.window, settings.stride, settings)
-    collisions = _with_band_keys(windows, n_bands, settings).join(F.broadcast(index), "band_key")
-
-    reach = F.col("n_words")
-    first = F.greatest(F.col("start") - reach, F.lit(0))
-    end = F.col("start") + (settings.window + settings.shingle_words - 1) + reach
-    passages = collisions.join(F.broadcast(known.drop("words")), "template").select(
-        "doc_id", "license", "shingles", F.slice("words", first + 1, end - first).alias("passage")
+        F.struct(F.col(doc_id).alias("doc_id"), F.hash(text_or_empty(text))).alias("key"),
+        _words(text_or_empty(text)).alias("words"),
     )
-    found = F.array_intersect(shingles_of(F.col("passage"), settings.shingle_words), "shingles")
+    known = store(_template_table(docs.sparkSession, templates, settings))
+    passages = _retrieved_passages(words, known, settings)
+    winners = _most_specific(store(_verified(passages, settings)))
     matches = (
-        passages.groupBy("doc_id", "license")
-        .agg(F.max(F.size(found) / F.size("shingles")).alias("containment"))
-        .where(F.col("containment") >= settings.min_containment)
-        .select("doc_id", F.struct("license", "containment").alias("match"))
+        winners.groupBy("key.doc_id", "license")
+        .agg(F.max(F.struct("evidence", "containment", "kind")).alias("best"))
+        .select("doc_id", F.struct("license", "best.containment", "best.kind").alias("match"))
     )
     return (
         matches.unionByName(docs.select(F.col(doc_id).alias("doc_id")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
-        .select(
-            "doc_id",
-            F.col("matches.license").alias("licenses"),
-            F.col("matches.containment").alias("containments"),
-        )
+        .select("doc_id", "matches.license", "matches.containment", "matches.kind")
+        .toDF("doc_id", "licenses", "containments", "kinds")
+    )
+
+
+def _retrieved_passages(words: DataFrame, known: DataFrame, settings: ScanSettings) -> DataFrame:
+    """The templates that the bands retrieve, each with a ``passage`` and its ``first_word``.
+
+    Passages lie on a coarse grid, so that the many collisions within one notice give only a few.
+    """
+    index, n_bands = _band_index(known, settings)
+    windows = _runs(words, settings.window, settings.stride, settings)
+    shared = F.size(F.array_intersect("piece", F.array(*_hash_columns(windows))))
+    span = F.col("span")
+    first = F.greatest((integer_quotient(F.col("start"), span) - 1) * span, F.lit(0)).cast("int")
+    passage = F.slice("words", first + 1, 3 * span + settings.window + settings.shingle_words)
+    return (
+        _with_band_keys(windows, n_bands, settings)
+        .join(F.broadcast(index), "band_key")
+        .where(shared / F.size("piece") >= settings.min_containment)
+        .select("key", "template", first, F.array_join(passage, " "))
+        .toDF("key", "template", "first_word", "passage")
+        .distinct()
+        .join(F.broadcast(known.drop("words")), "template")
+    )
+
+
+def _verified(passages: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Every match from a shingle of its template on, with the ``places`` of all it finds."""
+    shingles = bind(F.split("passage", " "), lambda own: shingles_of(own, settings.shingle_words))
+    numbers = F.transform(shingles, lambda shingle: F.array_position("shingles", shingle))
+    described = ("key", "template", "license", "kind", "span", "n_shingles")
+    hits = (
+        passages.select(*described, "first_word", F.posexplode(numbers).alias("place", "shingle"))
+        .where(F.col("shingle") > 0)
+        .select(*described, (F.col("first_word") + F.col("place")).alias("first"), "shingle")
+        .distinct()
+    )
+    # A frame needs a constant width, so places are measured in spans, with half a word to spare.
+    in_spans = F.col("first") / (F.col("span") + 0.5)
+    onward = Window.partitionBy("key", "template").orderBy(in_spans).rangeBetween(0, 1)
+    found, whole = F.col("n_found"), F.col("n_shingles")
+    least = F.when(F.col("kind") == "notice", settings.min_containment).otherwise(1.0)
+    return (
+        hits.withColumn("n_found", F.size(F.collect_set("shingle").over(onward)))
+        .withColumn("places", F.collect_list("first").over(onward))
+        .withColumns({"containment": found / whole, "evidence": found - (whole - found)})
+        .where(F.col("containment") >= least)
+    )
+
+
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """Drop the matches whose middle shingle also belongs to one with more evidence."""
+    reach = RESERVATION_WORDS
+    nearby = Window.partitionBy("key").orderBy("place").rangeBetween(-reach, reach)
+    claims = (
+        matches.withColumn("place", F.explode("places"))
+        .groupBy("key", "place")
+        .agg(F.max("evidence").alias("here"))
+        .withColumn("nearby", F.max("here").over(nearby))
+    )
+    rival = F.when(F.col("kind") == "reservation", F.col("nearby")).otherwise(F.col("here"))
+    return (
+        matches.withColumn("place", F.get("places", F.shiftright(F.size("places"), 1)))
+        .join(claims, ["key", "place"])
+        .where(F.col("evidence") == rival)
     )
 
 
@@ -110,30 +169,29 @@ def _words(text: Column) -> Column:
 
 
 def _template_table(
-    spark: SparkSession, templates: Mapping[str, Sequence[str]], settings: ScanSettings
+    spark: SparkSession, templates: Sequence[Template], settings: ScanSettings
 ) -> DataFrame:
-    listed = [(name, passage) for name, passages in templates.items() for passage in passages]
-    records = [
-        {"template": number, "license": name, "text": passage}
-        for number, (name, passage) in enumerate(listed)
-    ]
+    records = [{"template": number, **each._asdict()} for number, each in enumerate(templates)]
     words = _words(F.col("text"))
-    shingles = bind(words, lambda bound: shingles_of(bound, settings.shingle_words))
-    return constant_table(spark, records, "template int, license string, text string").select(
+    shingles = F.array_distinct(bind(words, lambda own: shingles_of(own, settings.shingle_words)))
+    fields = "template int, license string, kind string, text string"
+    return constant_table(spark, records, fields).select(
         "template",
         "license",
+        "kind",
         words.alias("words"),
-        F.size(words).alias("n_words"),
-        F.array_distinct(shingles).alias("shingles"),
+        integer_quotient(5 * F.size(words), 4).cast("int").alias("span"),
+        shingles.alias("shingles"),
+        F.size(shingles).alias("n_shingles"),
     )
 
 
 def _band_index(templates: DataFrame, settings: ScanSettings) -> tuple[DataFrame, int]:
-    """The ``band_key`` of every piece with its ``template``, and the number of bands needed."""
-    pieces = store(_runs(templates, settings.piece, settings.piece, settings))
-    n_distinct = F.size(F.array_distinct(F.array(*_hash_columns(pieces))))
+    """The ``band_key`` of every ``piece`` with its ``template``, and the number of bands needed."""
+    runs = _runs(templates.drop("shingles"), settings.piece, settings.piece, settings)
+    pieces = store(runs.withColumn("piece", F.array_distinct(F.array(*_hash_columns(runs)))))
     sizes, n_pieces, fewest_words = pieces.agg(
-        F.collect_set(n_distinct), F.count("*"), F.min("n_words")
+        F.collect_set(F.size("piece")), F.count("*"), F.min(F.size("words"))
     ).first()
     if not n_pieces or fewest_words < settings.shingle_words:
         raise ValueError(f"give templates of at least {settings.shingle_words} words")
@@ -141,7 +199,7 @@ def _band_index(templates: DataFrame, settings: ScanSettings) -> tuple[DataFrame
     if n_pieces * n_bands > MAX_INDEX_ROWS:
         raise ValueError("too many templates to broadcast; scan with a part of them at a time")
     keyed = _with_band_keys(pieces, n_bands, settings)
-    return keyed.select("band_key", "template").distinct(), n_bands
+    return keyed.select("band_key", "template", "span", "piece").distinct(), n_bands
 
 
 def _runs(texts: DataFrame, length: int, stride: int, settings: ScanSettings) -> DataFrame:

@@ -1,9 +1,12 @@
-"""License scans against exhaustive SQL and planted notices."""
+"""License scans against exhaustive SQL, a plain scan and planted notices."""
+
+import random
+import re
 
 import pytest
 
 from sendback.llm.definitions import LICENSE_SCAN_SQL
-from sendback.llm.license_templates import LICENSE_TEMPLATES
+from sendback.llm.license_templates import LICENSE_TEMPLATES, NOTICES, Template
 from sendback.llm.licenses import ScanSettings, scan_licenses
 from sendback.llm.queries import license_scan
 from tests.comparing import assert_same_table
@@ -20,6 +23,67 @@ def licenses_of(result) -> dict:
     return {row.doc_id: dict(zip(row.licenses, row.containments)) for row in result.collect()}
 
 
+def plain_scan(text: str) -> dict[str, float]:
+    def shingles(passage: str) -> list[tuple]:
+        words = re.findall(r"[^\W_]+", passage.lower())
+        return list(zip(words, words[1:], words[2:]))
+
+    own, matches = shingles(text), []
+    for name, passage, kind in LICENSE_TEMPLATES:
+        wanted, span = set(shingles(passage)), 5 * (len(shingles(passage)) + 2) // 4
+        hits = [place for place, shingle in enumerate(own) if shingle in wanted]
+        for first in hits:
+            within = [place for place in hits if first <= place <= first + span]
+            found = len({own[place] for place in within})
+            if (share := found / len(wanted)) >= (0.8 if kind == "notice" else 1):
+                margin = 25 * (kind == "reservation")
+                matches.append((2 * found - len(wanted), share, name, within, margin))
+
+    def strongest(middle: int, margin: int) -> int:
+        near = (m for m in matches if any(abs(place - middle) <= margin for place in m[3]))
+        return max(near)[0]
+
+    return {
+        name: share
+        for evidence, share, name, within, margin in sorted(matches)
+        if evidence == strongest(within[len(within) // 2], margin)
+    }
+
+
+def test_related_notices_are_told_apart(spark):
+    # The authors and programs are made up for the test.
+    whole = {name: "\n\n".join(parts) for name, parts in NOTICES.items()}
+    reserved = "Copyright (c) 2020, Example Corp.\nAll rights reserved.\n\n"
+    bulleted = re.sub(r"\d\. ", "* ", whole["BSD-3-Clause"])
+    cases = {
+        whole["LGPL-3.0"].replace("This program", "Libexample"): ["LGPL-3.0"],
+        whole["LGPL-2.1"].replace("program", "library"): ["LGPL-2.1"],
+        whole["GPL-2.0"].replace("2 of the License", "2"): ["GPL-2.0"],
+        NOTICES["GPL-2.0"][0].replace("2 of the License", "2"): ["GPL-2.0"],
+        reserved + bulleted.replace("the copyright holder", "Example Corp."): ["BSD-3-Clause"],
+        reserved + whole["BSD-2-Clause"]: ["BSD-2-Clause"],
+        f"{whole['MIT']} {whole['Apache-2.0']}": ["Apache-2.0", "MIT"],
+        f"{reserved} {prose(1, 60)} {whole['ISC']}": ["ISC", "Proprietary"],
+        "GNU Lesser General Public License, version 4": [],
+    }
+    found = licenses_of(scan_licenses(table(spark, enumerate(cases))))
+    assert [list(found[number]) for number in range(len(cases))] == list(cases.values())
+
+
+def test_edited_notices_are_judged_as_by_a_plain_scan(spark):
+    draw = random.Random(1)
+
+    def edited(template: Template) -> str:
+        words = template.text.split()
+        edits = (draw.choices([word, "", "th", f"{word} on"], [90, 1, 1, 1]) for word in words)
+        return " ".join(word for (word,) in edits)
+
+    texts = [" ".join(map(edited, draw.sample(LICENSE_TEMPLATES, 2))) for _ in range(40)]
+    expected = dict(enumerate(map(plain_scan, texts)))
+    assert sum(share < 1 for own in expected.values() for share in own.values()) > 25
+    assert licenses_of(scan_licenses(table(spark, enumerate(texts)))) == expected
+
+
 def test_the_query_equals_its_definition(spark, corpus):
     result = license_scan(spark, corpus)
     assert_runs_in_the_jvm(result)
@@ -32,8 +96,7 @@ def test_the_query_equals_its_definition(spark, corpus):
 def test_every_template_is_found_at_every_offset(spark, settings):
     planted = [
         (name, f"{prose(n, n)} {passage.upper()}\n{prose(-n, 3 * (n % 2))}")
-        for name, passages in LICENSE_TEMPLATES.items()
-        for passage in passages
+        for name, passage, _ in LICENSE_TEMPLATES
         for n in range(9)
     ]
     docs = table(spark, enumerate(text for _, text in planted))
@@ -50,7 +113,8 @@ def test_containment_decides_on_edited_and_scattered_notices(spark):
 
     scattered = f" {prose(0, 200)} ".join(" ".join(words[at : at + 8]) for at in range(0, 32, 6))
     texts = [edited(10), edited(10, 20), edited(10, 20, 31), scattered]
-    found = licenses_of(scan_licenses(table(spark, enumerate(texts)), {"Own": [" ".join(words)]}))
+    own = [Template("Own", " ".join(words))]
+    found = licenses_of(scan_licenses(table(spark, enumerate(texts)), own))
     assert found == {0: {"Own": 0.9}, 1: {"Own": 0.8}, 2: {}, 3: {}}
 
 
@@ -79,7 +143,7 @@ def test_odd_rows_get_defined_results(spark):
     assert scan_licenses(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("templates", [{}, {"Short": ["two words"]}])
+@pytest.mark.parametrize("templates", [[], [Template("Short", "two words")]])
 def test_templates_without_a_shingle_are_refused(spark, templates):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(table(spark, []), templates)
