@@ -5,10 +5,11 @@ Document ``i`` has ``n_i`` tokens, a posterior ``p_id`` for each domain, and a s
 gradient descent on the squared misses of the targets, each relative to the domain's supply.
 
 A step moves ``r_i`` by ``sum_d p_id pull_d``, where ``pull_d`` is that relative miss, and clips it
-to its range. So the short list of all pulls determines every rate. Nothing per document is
-rewritten between steps, and a step is one scan of a narrow table into a sum per domain.
+to its range. So the short list of all pulls determines every rate, and a step is one scan of a few
+narrow columns into a sum per domain. The corpus is classified once.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,61 +30,128 @@ from sendback.llm.domains import DomainClassifier
 from sendback.llm.tables import on_all_cores, store
 from sendback.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
+Tokens = Mapping[str, float]
+
+# Rates are stored after so many steps, so that no step replays more than these.
+_STEPS_PER_STORE = 16
+
+
+@dataclass(frozen=True)
+class MixTargets:
+    """How many tokens a mix should have, and how they are split between the domains.
+
+    Attributes:
+        weights: Each domain's part of the mix. A domain with weight 0 is removed. One without a
+            weight is left as it is, and comes on top of the budget.
+        budget_share: The size of the mix, relative to what the weighted domains have.
+        total_tokens: The size of the mix in tokens, in place of ``budget_share``.
+        max_rate: How often a document may be drawn on average.
+        exact_shares: Shrink the whole mix until its scarcest domain can fill its share. Otherwise
+            a domain that runs short gives all it can, and the others make up for it by weight.
+    """
+
+    weights: Tokens
+    budget_share: float = 1.0
+    total_tokens: float | None = None
+    max_rate: float = 4.0
+    exact_shares: bool = False
+
+    def __post_init__(self) -> None:
+        sizes = (self.budget_share, self.total_tokens, self.max_rate)
+        if any(size is not None and size <= 0 for size in sizes):
+            raise ValueError("the budget and max_rate must be positive")
+        if any(weight < 0 for weight in self.weights.values()):
+            raise ValueError("weights must not be negative")
+
+    def wanted(self, supply: Tokens) -> dict[str, float]:
+        """Split the budget by the weights alone."""
+        per_weight = self._budget(supply) / (sum(self.weights.values()) or 1)
+        return {domain: weight * per_weight for domain, weight in self.weights.items()}
+
+    def reachable(self, supply: Tokens) -> dict[str, float]:
+        """Return a target for each domain that has a ``supply`` of tokens."""
+        limits = {domain: self.max_rate * tokens for domain, tokens in supply.items()}
+        targets = {d: 0.0 if d in self.weights else min(supply[d], limits[d]) for d in supply}
+        weights = {domain: self.weights[domain] for domain in supply if self.weights.get(domain)}
+        budget = self._budget(supply)
+        for domain in sorted(weights, key=lambda d: limits[d] / weights[d]):
+            share = weights[domain] / sum(weights.values())
+            if self.exact_shares:
+                budget = min(budget, limits[domain] / share)
+            targets[domain] = min(budget * share, limits[domain])
+            budget -= targets[domain]
+            del weights[domain]
+        return targets
+
+    def _budget(self, supply: Tokens) -> float:
+        weighted = sum(tokens for domain, tokens in supply.items() if domain in self.weights)
+        return self.total_tokens or self.budget_share * weighted
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates, with the tokens per domain that they aim at and will give."""
+    """The fitted sampling rates of a corpus, whose stored ``members`` end with their posteriors.
 
-    classifier: DomainClassifier
+    ``shortfall`` has the tokens that a domain lacks to fill its share. ``converged`` is false if
+    the steps ran out while the ``expected_tokens`` were still moving toward the ``target_tokens``.
+    """
+
+    members: DataFrame
+    domains: Sequence[str]
     pulls: Sequence[Sequence[float]]
     max_rate: float
-    target_tokens: Mapping[str, float]
-    expected_tokens: Mapping[str, float]
+    target_tokens: Tokens
+    expected_tokens: Tokens
+    shortfall: Tokens
+    converged: bool
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         classifier: DomainClassifier,
-        weights: Mapping[str, float],
-        total_tokens: float | None = None,
-        max_rate: float = 4.0,
+        targets: MixTargets,
+        tokens: Column | str | None = None,
+        keep: Sequence[str] = ("*",),
+        seed: int = 0,
         max_steps: int = 200,
         tolerance: float = 1e-4,
+        doc_id: str = "doc_id",
         text: str = "text",
     ) -> "Mixture":
-        """Fit rates from 0 to ``max_rate`` that split ``total_tokens`` by ``weights``.
+        """Classify every whole text, store the columns to ``keep`` beside it, and fit the rates.
 
-        The total defaults to the size of the corpus, or less if a domain would run short. A domain
-        without a weight gets none. The weight of a domain that the classifier lacks, or for which
-        no document is most likely, is shared among the others. If no weight is left, as for an
-        empty table, every rate is 1. Targets out of reach are met as nearly as possible. Steps end
-        when no domain's tokens change by more than ``tolerance`` of the total.
+        A document's size is its ``tokens``, by default its words; a null size is 0. A domain for
+        which no document is most likely has no target. If none has one, as for an empty table or a
+        classifier that knows nothing, every rate is 1. Steps end when no domain's tokens change by
+        more than ``tolerance`` of the corpus. A shortfall and a fit that ends early are logged.
         """
-        if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
-            raise ValueError("max_rate must be positive, and weights must not be negative")
-        domains, pulls = classifier.domains, []
+        document, domains = classifier.describe(text_or_empty(text)), classifier.domains
+        if tokens is not None:
+            document = document.withField("n_tokens", F.greatest(tokens, F.lit(0)).cast("long"))
+        document = document.withField("draw", uniform_draw(F.lit(seed), document_key(doc_id, text)))
+        name = unused_name(docs, "document")
+        members = store(on_all_cores(docs).select(*keep, document.alias(name)))
+
+        rated = members.select(f"{name}.n_tokens", f"{name}.posteriors", F.lit(1.0).alias("rate"))
+        supply = _expected_tokens(rated, domains)
+        present = {domains[place]: supply[domains[place]] for place in _leading_domains(rated)}
+        goals, wanted = targets.reachable(present), targets.wanted(present)
+        least_change = tolerance * sum(supply.values())
         with scratch_scope(docs.sparkSession):
-            described = classifier.describe(text_or_empty(text)).alias("document")
-            members = store(on_all_cores(docs).select(described)).select("document.*")
-            supply = expected = _expected_tokens(members, F.lit(1.0), len(domains))
-            present = _leading_domains(members)
-            wanted = [weights.get(name, 0.0) * (d in present) for d, name in enumerate(domains)]
-            targets = _targets(supply, wanted, total_tokens, max_rate)
-            while targets != expected and len(pulls) < max_steps:
-                misses = zip(targets, expected, supply)
-                pulls.append([(goal - now) / own if own else 0.0 for goal, now, own in misses])
-                rate = _rate(F.col("posteriors"), pulls, max_rate)
-                before, expected = expected, _expected_tokens(members, rate, len(domains))
-                change = max(abs(new - old) for new, old in zip(expected, before))
-                if change <= tolerance * sum(targets):
-                    break
-        by_domain = (dict(zip(domains, tokens)) for tokens in (targets, expected))
-        return cls(classifier, pulls, max_rate, *by_domain)
-
-    def with_rates(
-        self, docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
-    ) -> DataFrame:
+            pulls, expected, converged = _descend(
+                rated, supply, goals, targets.max_rate, max_steps, least_change
+            )
+        lacking = {d: n - targets.max_rate * present.get(d, 0.0) for d, n in wanted.items()}
+        if shortfall := {domain: n for domain, n in lacking.items() if n > 0}:
+            logger.warning("these domains lack tokens to fill their shares: %s", shortfall)
+        if not converged:
+            logger.warning("after %d steps the rates give %s, not %s", max_steps, expected, goals)
+        return cls(members, domains, pulls, targets.max_rate, goals, expected, shortfall, converged)
+
+    def with_rates(self) -> DataFrame:
         """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``n_copies`` to every row.
 
         ``domain`` is the most likely one, the first by name in a tie. ``n_copies`` is the rate,
@@ -91,67 +159,76 @@ class Mixture:
         empty text has no tokens, equal posteriors and no domain. Repeated rows count each, and are
         drawn alike. Columns of these names are replaced.
         """
-        return with_fields(on_all_cores(docs), self._decision(seed, doc_id, text))
+        return with_fields(self.members, self._decision()).drop(self.members.columns[-1])
 
-    def sample(
-        self, docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
-    ) -> DataFrame:
+    def sample(self) -> DataFrame:
         """Return each row, unchanged, as often as ``with_rates`` says. Nothing is shuffled."""
-        n_copies = self._decision(seed, doc_id, text)["n_copies"]
-        copy = unused_name(docs, "copy")
-        repeated = F.explode(F.array_repeat(F.lit(True), n_copies))
-        return on_all_cores(docs).withColumn(copy, repeated).drop(copy)
-
-    def _decision(self, seed: int, doc_id: str, text: str) -> Column:
-        draw = uniform_draw(F.lit(seed), document_key(doc_id, text))
-        domains = constant(self.classifier.domains, "array<string>")
-
-        def decided(document: Column) -> Column:
-            rate = _rate(document["posteriors"], self.pulls, self.max_rate)
-            domain = F.get(domains, _leading(document["posteriors"]))
+        name = self.members.columns[-1]
+        repeated = F.explode(F.array_repeat(F.lit(True), self._decision()["n_copies"]))
+        return self.members.withColumn(name, repeated).drop(name)
+
+    def _decision(self) -> Column:
+        document = F.col(self.members.columns[-1])
+        domain = F.get(constant(self.domains, "array<string>"), _leading(document["posteriors"]))
+
+        def decided(rate: Column) -> Column:
             return (
-                document.withField("domain", F.when(document["n_tokens"] > 0, domain))
+                document.dropFields("draw")
+                .withField("domain", F.when(document["n_tokens"] > 0, domain))
                 .withField("rate", rate)
-                .withField("n_copies", F.floor(rate + draw).cast("int"))
+                .withField("n_copies", F.floor(rate + document["draw"]).cast("int"))
             )
 
-        return bind(self.classifier.describe(text_or_empty(text)), decided)
-
-
-def _targets(
-    supply: list[float], weights: list[float], total: float | None, max_rate: float
-) -> list[float]:
-    if not any(weights):
-        return supply
-    shares = [weight / sum(weights) for weight in weights]
-    if total is None:
-        reachable = (max_rate * own / share for own, share in zip(supply, shares) if share)
-        total = min(sum(supply), *reachable)
-    return [total * share for share in shares]
-
-
-def _rate(posteriors: Column, pulls: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """Replay the projected steps for one document, from a rate of 1."""
-
-    def step(rate: Column, pull: Column) -> Column:
+        return bind(_moved(F.lit(1.0), document["posteriors"], self.pulls, self.max_rate), decided)
+
+
+def _descend(
+    rated: DataFrame,
+    supply: Tokens,
+    goals: Tokens,
+    max_rate: float,
+    max_steps: int,
+    least_change: float,
+) -> tuple[list[list[float]], Tokens, bool]:
+    """Return the pulls of all steps, the tokens that they lead to, and whether these settled."""
+    pulls, n_stored, expected = [], 0, supply
+    settled = all(goal == supply[domain] for domain, goal in goals.items())
+    while not settled and len(pulls) < max_steps:
+        pulls.append([(goals[d] - expected[d]) / supply[d] if d in goals else 0.0 for d in supply])
+        rate = _moved(F.col("rate"), F.col("posteriors"), pulls[n_stored:], max_rate)
+        current = rated.withColumn("rate", rate)
+        if len(pulls) - n_stored == _STEPS_PER_STORE:
+            rated = current = store(current)
+            n_stored = len(pulls)
+        before, expected = expected, _expected_tokens(current, list(supply))
+        settled = all(abs(expected[domain] - before[domain]) <= least_change for domain in supply)
+    return pulls, expected, settled
+
+
+def _moved(
+    rate: Column, posteriors: Column, pulls: Sequence[Sequence[float]], max_rate: float
+) -> Column:
+    """Replay projected steps for one document."""
+
+    def step(before: Column, pull: Column) -> Column:
         parts = F.zip_with(posteriors, pull, lambda posterior, miss: posterior * miss)
-        return clamp(F.aggregate(parts, rate, lambda total, part: total + part), 0.0, max_rate)
+        return clamp(F.aggregate(parts, before, lambda total, part: total + part), 0.0, max_rate)
 
-    return F.aggregate(constant(pulls, "array<array<double>>"), F.lit(1.0), step)
+    return F.aggregate(constant(pulls, "array<array<double>>"), rate, step)
 
 
-def _expected_tokens(members: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    if n_domains == 0:
-        return []
-    drawn = members.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
-    totals = (sum_or_zero(F.col("tokens") * F.col("posteriors")[d]) for d in range(n_domains))
-    return list(drawn.agg(*totals).first())
+def _expected_tokens(rated: DataFrame, domains: Sequence[str]) -> dict[str, float]:
+    if not domains:
+        return {}
+    drawn = rated.select((F.col("rate") * F.col("n_tokens")).alias("tokens"), "posteriors")
+    totals = (sum_or_zero(F.col("tokens") * F.col("posteriors")[d]) for d in range(len(domains)))
+    return dict(zip(domains, drawn.agg(*totals).first()))
 
 
 def _leading(posteriors: Column) -> Column:
     return F.array_position(posteriors, F.array_max(posteriors)).cast("int") - 1
 
 
-def _leading_domains(members: DataFrame) -> set[int]:
+def _leading_domains(members: DataFrame) -> list[int]:
     leaders = members.where(F.col("n_tokens") > 0).agg(F.collect_set(_leading(F.col("posteriors"))))
-    return set(leaders.first()[0])
+    return sorted(leaders.first()[0])

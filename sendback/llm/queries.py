@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.llm import recipe
+from sendback.llm.chat import chat_digests, format_chats
 from sendback.llm.columns import text_or_empty
 from sendback.llm.embedding_dedup import embedding_groups
 from sendback.llm.language import LanguageModel
 from sendback.llm.lexical_search import SignatureIndex
 from sendback.llm.licenses import scan_licenses
-from sendback.llm.neighbours import MultiIndex
+from sendback.llm.mixing import MixTargets
+from sendback.llm.neighbours import find_neighbours
 from sendback.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from sendback.llm.repeats import find_repeats, kept_bytes, span_bytes
 from sendback.llm.simhash import simhash_groups
 from sendback.llm.tables import read_corpus, use_small_batches
+from sendback.llm.url_filter import judge_urls
+from sendback.llm.url_model import UrlModel
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +25,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(_documents(spark, folder))
 
 
+def page_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """One row per page, judged by the URL rules and a model fitted on ``url, blocked`` rows."""
+    pages = read_corpus(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, UrlModel.fit(labelled), recipe.URL_RULES).drop("url")
+
+
+def chat_audit(spark: SparkSession, folder: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """One row per conversation, with checksums that are read back from its formatted text."""
+    turns = read_corpus(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    if more_turns is not None:
+        turns = turns.unionByName(more_turns)
+    return chat_digests(format_chats(turns))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: how much repeats 100 earlier bytes, and a checksum of the rest."""
     docs = _documents(spark, folder).select("doc_id", "text")
@@ -42,9 +60,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors by inner product, among all, of every twentieth vector."""
     embeddings = read_corpus(spark, folder, "embeddings")
-    index = MultiIndex.build(embeddings)
-    queries = embeddings.where(F.col("vec_id") % 20 == 0)
-    return index.search(queries, 20, index.candidates_for(queries, 20))
+    return find_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), 20)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +75,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document, with its domain posteriors, its fitted rate and its drawn copies."""
-    docs = _documents(spark, folder)
-    mixture = recipe.language_mixture(docs, max_rate=4.0)
-    return mixture.with_rates(docs.select("doc_id", "source", "text")).drop("text")
+    docs, targets = _documents(spark, folder), MixTargets(recipe.LANGUAGE_WEIGHTS)
+    return recipe.language_mixture(docs, targets, keep=("doc_id", "source")).with_rates()
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sendback.llm.domains import DomainClassifier
-from sendback.llm.mixing import Mixture
+from sendback.llm.mixing import MixTargets, Mixture
 from sendback.llm.packing import Limits, pack_examples
 from sendback.llm.tokens import Vocabulary
 from sendback.llm.url_filter import Rule
@@ -22,13 +22,16 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 DOCUMENT_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048, padding=16)
 
 
-def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
-    """Fit rates to ``LANGUAGE_WEIGHTS``, with domains learned from the rows with a ``lang``."""
-    classifier = DomainClassifier.fit(docs, domain="lang")
-    return Mixture.fit(docs, classifier, LANGUAGE_WEIGHTS, max_rate=max_rate)
+def language_mixture(docs: DataFrame, targets: MixTargets, **options) -> Mixture:
+    """Fit rates to targets by language, with the domains learned from the rows with a ``lang``."""
+    return Mixture.fit(docs, DomainClassifier.fit(docs, domain="lang"), targets, **options)
+
+
+def document_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
+    """Load the word-level BPE, with 1 as the end id."""
+    return Vocabulary.load("word_bpe_49k.json", 1, wordwise=True, folder=tokenizer_folder)
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pack documents within ``DOCUMENT_LIMITS``, with the word-level BPE and 1 as the end id."""
-    vocabulary = Vocabulary.load("word_bpe_49k.json", 1, wordwise=True, folder=tokenizer_folder)
-    return pack_examples(docs, vocabulary, DOCUMENT_LIMITS)
+    """Pack documents within ``DOCUMENT_LIMITS``, with the ``document_vocabulary``."""
+    return pack_examples(docs, document_vocabulary(tokenizer_folder), DOCUMENT_LIMITS)

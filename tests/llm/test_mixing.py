@@ -1,18 +1,26 @@
-"""Fitted rates against their targets and against a dense projected-gradient solver."""
+"""Posteriors and fitted rates against a plain classifier and a bounded least-squares solver."""
 
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sendback.llm.domains import DomainClassifier
-from sendback.llm.mixing import Mixture
+from sendback.llm.mixing import MixTargets, Mixture
 from sendback.llm.queries import mixing_rates
 from sendback.llm.recipe import LANGUAGE_WEIGHTS
 from sendback.llm.tables import read_corpus
-from tests.llm.helpers import assert_runs_in_the_jvm, prose, table, with_clashing_columns
+from tests.llm.helpers import (
+    assert_runs_in_the_jvm,
+    physical_plan,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 LABELLED = "text string, domain string"
+LESSONS = [(prose(-1, 3000, language), language) for language in ("de", "en", "fr")]
 
 # Mostly one language, but also texts that are about half in each.
 ROWS = [(n, prose(n, 20 + n % 9)) for n in range(300)]
@@ -22,65 +30,116 @@ ROWS += [(400 + n, f"{prose(n, 60)} {prose(n, 55 + n % 11, 'de')}") for n in ran
 
 @pytest.fixture(scope="module")
 def classifier(spark) -> DomainClassifier:
-    lessons = [(prose(-1, 3000, language), language) for language in ("de", "en", "fr")]
-    return DomainClassifier.fit(table(spark, [*lessons, (None, "es"), ("os", None)], LABELLED))
+    return DomainClassifier.fit(table(spark, [*LESSONS, (None, "es"), ("os", None)], LABELLED))
 
 
 def expected_tokens(rows) -> np.ndarray:
     return sum(row.rate * row.n_tokens * np.array(row.posteriors) for row in rows)
 
 
-def test_soft_members_meet_the_targets_at_the_rates_of_a_dense_solver(spark, classifier):
-    docs = table(spark, ROWS)
-    mixture = Mixture.fit(docs, classifier, {"de": 3, "en": 2, "fr": 9, "unknown": 9})
-    result = mixture.with_rates(docs)
+def best_tokens(shares: np.ndarray, goals: np.ndarray, max_rate: float) -> np.ndarray:
+    """Solve the bounded least squares exactly for one rate at a time, until nothing moves."""
+    supply, rates = shares.sum(axis=0), np.zeros(len(shares))
+    for _ in range(500):
+        for at, own in enumerate(shares):
+            move = own @ ((goals - rates @ shares) / supply) / (own @ (own / supply))
+            rates[at] = min(max(rates[at] + move, 0), max_rate)
+    return rates @ shares
+
+
+def test_posteriors_are_those_of_plain_naive_bayes(spark, classifier):
+    texts = [ROWS[0][1], *(text for _, text in ROWS[-5:]), "th sch", "zzz"]
+    words = {word for text in (*texts, *dict(LESSONS)) for word in text.split()}
+    hashed = table(spark, enumerate(words)).selectExpr("text", "pmod(hash(text), 4096)")
+    bucket_of = dict(hashed.collect())
+
+    def counts(text: str) -> np.ndarray:
+        return np.bincount([bucket_of[word] for word in text.split()], minlength=4096)
+
+    learned = np.array([counts(text) for text, _ in LESSONS])
+    general = (1 + learned.sum(axis=0)) / (4096 + learned.sum())
+    chances = 0.9 * learned / learned.sum(axis=1, keepdims=True) + 0.1 * general
+    described = table(spark, enumerate(texts)).select("text", classifier.describe(F.col("text")))
+    for text, (n_tokens, posteriors) in described.collect():
+        odds = np.exp(np.log(chances) @ counts(text) * min(1, 20 / n_tokens))
+        assert posteriors == pytest.approx(odds / odds.sum(), abs=1e-3)
+
+
+def test_soft_members_meet_the_targets_and_are_classified_once(spark, classifier):
+    targets = MixTargets({"de": 3, "en": 2, "fr": 9, "unknown": 9})
+    mixture = Mixture.fit(table(spark, ROWS), classifier, targets)
+    result = mixture.with_rates()
     assert_runs_in_the_jvm(result)
+    assert "regexp_extract_all" not in physical_plan(result) + physical_plan(mixture.sample())
     rows = result.collect()
-    sizes = np.array([row.n_tokens for row in rows])
+    total = sum(row.n_tokens for row in rows)
     posteriors = np.array([row.posteriors for row in rows])
     assert posteriors.sum(axis=1) == pytest.approx(1) and (posteriors.max(axis=1) < 0.9).sum() > 10
-    targets = sizes.sum() * np.array([0.6, 0.4, 0])
-    assert expected_tokens(rows) == pytest.approx(targets, abs=0.002 * sizes.sum())
+    assert expected_tokens(rows) / total == pytest.approx([0.6, 0.4, 0], abs=0.002)
     assert expected_tokens(rows) == pytest.approx(list(mixture.expected_tokens.values()))
+    assert mixture.converged and set(mixture.shortfall) == {"fr", "unknown"}
 
-    rates = np.ones(len(rows))
-    for _ in mixture.pulls:
-        misses = (targets - rates * sizes @ posteriors) / (sizes @ posteriors)
-        rates = np.clip(rates + posteriors @ misses, 0, 4)
-    assert [row.rate for row in rows] == pytest.approx(rates)
-
-    drawn = Counter(row.doc_id for row in mixture.sample(docs.repartition(5)).collect())
+    drawn = Counter(row.doc_id for row in mixture.sample().collect())
     assert drawn == Counter({row.doc_id: row.n_copies for row in rows})
-    assert drawn.total() == pytest.approx(rates.sum(), rel=0.1)
+    assert drawn.total() == pytest.approx(sum(row.rate for row in rows), rel=0.1)
+
 
+def test_targets_that_conflict_end_at_the_least_squares_optimum(spark, classifier, monkeypatch):
+    monkeypatch.setattr("sendback.llm.mixing._STEPS_PER_STORE", 4)
+    targets = MixTargets({"de": 1, "en": 0}, max_rate=2.0)
+    mixture = Mixture.fit(table(spark, ROWS[360:]), classifier, targets)
+    rows = mixture.with_rates().collect()
+    shares = np.array([row.n_tokens * np.array(row.posteriors[:2]) for row in rows])
+    goals = np.array(list(mixture.target_tokens.values()))
+    best = best_tokens(shares, goals, 2.0)
+    assert abs(best - goals).min() > 0.02 * shares.sum() and len(mixture.pulls) > 4
+    assert expected_tokens(rows)[:2] == pytest.approx(best, abs=0.005 * shares.sum())
 
-def test_rates_stay_in_range_when_the_targets_are_out_of_reach(spark, classifier):
-    docs = table(spark, ROWS[:360])
-    mixture = Mixture.fit(docs, classifier, {"de": 1}, total_tokens=100_000, max_rate=2.0)
-    for row in mixture.with_rates(docs).collect():
+
+def test_rates_stay_in_range_when_the_budget_is_out_of_reach(spark, classifier):
+    targets = MixTargets({"de": 1, "en": 0}, total_tokens=100_000, max_rate=2.0)
+    for row in Mixture.fit(table(spark, ROWS[:360]), classifier, targets).with_rates().collect():
         assert row.rate == pytest.approx(2 if row.domain == "de" else 0, abs=1e-6)
         assert 0 <= row.rate <= 2
 
 
+@pytest.mark.parametrize(
+    "options, expected",
+    [
+        ({}, {"a": 20, "b": 660, "c": 330, "other": 7}),
+        ({"total_tokens": 40}, {"a": 10, "b": 20, "c": 10, "other": 7}),
+        ({"exact_shares": True}, {"a": 20, "b": 40, "c": 20, "other": 7}),
+        ({"budget_share": 9}, {"a": 20, "b": 1000, "c": 1000, "other": 7}),
+    ],
+)
+def test_a_short_domain_saturates_and_shrinks_the_mix_only_on_request(options, expected):
+    targets = MixTargets({"a": 1, "b": 2, "c": 1, "absent": 5}, max_rate=2.0, **options)
+    assert targets.reachable({"a": 10, "b": 500, "c": 500, "other": 7}) == pytest.approx(expected)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, classifier, caplog):
+    targets = MixTargets({"de": 9, "en": 1})
+    assert not Mixture.fit(table(spark, ROWS), classifier, targets, max_steps=1).converged
+    assert "after 1 steps" in caplog.text
+
+
 def test_odd_rows_get_defined_results(spark, classifier):
     rows = [(1, None), (2, ""), (3, prose(3, 40_000, "de")), (None, "th er"), (5, "on"), (5, "on")]
-    docs = with_clashing_columns(table(spark, rows), "rate", "copy", "posteriors", "document")
-    mixture = Mixture.fit(docs, classifier, {"de": 1, "en": 1}, max_steps=5)
-    found = mixture.with_rates(docs).collect()
+    docs = with_clashing_columns(table(spark, rows), "rate", "draw", "posteriors", "document")
+    mixture = Mixture.fit(docs, classifier, MixTargets({"de": 1, "en": 1}), max_steps=5)
+    found = mixture.with_rates().collect()
     assert Counter(row.domain for row in found) == {None: 2, "de": 1, "en": 3}
     assert all(row.posteriors == pytest.approx([1 / 3] * 3) for row in found if not row.text)
     assert len({(row.rate, row.n_copies) for row in found if row.doc_id == 5}) == 1
-    sample = mixture.sample(docs)
+    sample = mixture.sample()
     assert sample.columns == docs.columns and sample.count() == sum(row.n_copies for row in found)
 
 
-def test_empty_tables_leave_every_rate_at_one(spark, classifier):
-    docs = table(spark, ROWS[:3])
-    ignorant = DomainClassifier.fit(table(spark, [], LABELLED))
-    for fitted_on, judge in ((table(spark, []), classifier), (docs, ignorant)):
-        mixture = Mixture.fit(fitted_on, judge, {"en": 1})
-        assert [row.rate for row in mixture.with_rates(docs).collect()] == [1, 1, 1]
-        assert mixture.sample(table(spark, [])).collect() == []
+def test_without_domains_every_rate_is_one_and_an_empty_table_stays_empty(spark, classifier):
+    ignorant, targets = DomainClassifier.fit(table(spark, [], LABELLED)), MixTargets({"en": 1})
+    rated = Mixture.fit(table(spark, ROWS[:3]), ignorant, targets).with_rates()
+    assert [row.rate for row in rated.collect()] == [1, 1, 1]
+    assert Mixture.fit(table(spark, []), classifier, targets).sample().collect() == []
 
 
 def test_the_query_meets_the_weights_by_the_true_languages_too(spark, corpus):

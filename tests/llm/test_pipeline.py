@@ -1,6 +1,17 @@
 """Each stage of the corpus pipeline takes effect on planted cases, and leaves the rest alone."""
 
+import subprocess
+import sys
+from collections import Counter
+from dataclasses import replace
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
+from corpus_pipeline import DEFAULTS, identify_languages, mix_domains, pack_sequences
+from sendback.llm.language import LanguageModel
+from sendback.llm.mixing import MixTargets
 from sendback.llm.tables import store
 from sendback.sources.versions import current_version
 from tests.llm.helpers import SYLLABLES, prose, table, with_clashing_columns
@@ -46,6 +57,49 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     assert {row.doc_id for row in after["packing"]} == {row.doc_id for row in after["mixing"]}
 
 
+def documents_in(**sizes: int) -> list[tuple]:
+    languages = Counter(sizes).elements()
+    return [document(n, prose(n, 30, lang), lang) for n, lang in enumerate(languages)]
+
+
+def test_a_scarce_language_costs_the_others_nothing_and_an_unweighted_one_stays(spark, caplog):
+    def kept(rows) -> Counter:
+        mixed = mix_domains(spark, table(spark, rows, DOCUMENTS), "")
+        return Counter(row.lang for row in mixed.collect())
+
+    unweighted = [document(1000 + n, prose(n, 30, "de"), "it") for n in range(130)]
+    alone, together = kept(documents_in(en=620)), kept(documents_in(en=620, es=1) + unweighted)
+    assert alone["en"] == pytest.approx(0.9 * 620, rel=0.05)
+    assert together == {"en": pytest.approx(alone["en"], abs=2), "es": 1, "it": 130}
+    assert "lack tokens" in caplog.text
+
+
+def test_packed_ids_have_the_given_weights_and_budget(spark):
+    rows, weights = documents_in(en=3000, de=1500, fr=1500), {"en": 0.3, "de": 0.5, "fr": 0.2}
+    mix = MixTargets(weights, total_tokens=200_000, max_rate=1.0)
+    options = replace(DEFAULTS, mix=mix, count_ids=True)
+    mixed, packed = mix_domains(spark, table(spark, rows, DOCUMENTS), "", options), Counter()
+    for piece in pack_sequences(spark, mixed, "").select("doc_id", "length").collect():
+        packed[rows[piece.doc_id][2]] += piece.length / 200_000
+    assert dict(packed) == pytest.approx(weights, abs=0.02)
+
+
+def test_an_unlabelled_corpus_is_refused_unless_a_model_is_given(spark):
+    rows = documents_in(en=5, de=5)
+    unlabelled = table(spark, [document(*row[:2], None) for row in rows], DOCUMENTS)
+    with pytest.raises(ValueError, match="give a fitted language model"):
+        identify_languages(spark, unlabelled, "")
+    options = replace(DEFAULTS, language_model=LanguageModel.fit(table(spark, rows, DOCUMENTS)))
+    assert sorted(identify_languages(spark, unlabelled, "", options).collect()) == rows
+    assert mix_domains(spark, unlabelled, "").count() == len(rows)
+
+
+def test_tokenizer_libraries_are_needed_only_where_they_are_used():
+    hidden = "import sys; sys.modules.update(tokenizers=None, sentencepiece=None)"
+    command = [sys.executable, "-c", f"{hidden}; import corpus_pipeline, sendback.llm.queries"]
+    subprocess.run(command, cwd=Path(corpus_pipeline.__file__).parent, check=True)
+
+
 def test_a_corpus_runs_through_to_full_sequences(spark, corpus, tmp_path):
     corpus_pipeline.main([corpus, str(tmp_path)])
     pieces = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/pieces")
