@@ -1,52 +1,111 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Every stage reads whole texts of any length,
+ignores other columns, and turns an empty table into an empty one.
 """
 
+import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.llm import recipe
 from sendback.llm.language import LanguageModel
+from sendback.llm.mixing import MixTargets
 from sendback.llm.repeats import remove_repeats
 from sendback.llm.simhash import drop_near_duplicates
-from sendback.llm.tables import read_corpus, stored
+from sendback.llm.tables import read_corpus, stored, use_small_batches
 from sendback.sources.versions import new_version
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the labelled languages, and set ``lang`` for the rest."""
-    recognised = LanguageModel.fit(docs).keep_recognised(docs.select(DOCUMENT_COLUMNS))
+@dataclass(frozen=True)
+class Options:
+    """What a run may choose.
+
+    Attributes:
+        language_model: A fitted model. By default one is learned from the rows with a ``lang``.
+        mix: The weights and the token budget. Copies were just removed, so by default nothing is
+            repeated, and a tenth of the corpus is given up to move the languages to their weights.
+        count_ids: Measure the mix in the tokenizer's ids, at the cost of tokenizing twice.
+            Otherwise UTF-8 bytes stand in for them.
+    """
+
+    language_model: LanguageModel | None = None
+    mix: MixTargets = MixTargets(recipe.LANGUAGE_WEIGHTS, budget_share=0.9, max_rate=1.0)
+    count_ids: bool = False
+
+
+DEFAULTS = Options()
+
+
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Drop documents that are in none of the model's languages, and set ``lang`` for the rest.
+
+    Texts that are null, have no letter or tie between languages go too. Repeated rows and rows
+    without an id or a ``lang`` are judged like any other. If no language is known at all, a corpus
+    with text is refused instead of being dropped whole.
+    """
+    docs = _documents(spark, docs)
+    model = options.language_model or LanguageModel.fit(docs)
+    if not model.trees and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a lang to learn from; give a fitted language model")
+    recognised = model.keep_recognised(docs)
     return recognised.withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by 3 bits or fewer."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
+def drop_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Keep the first document of each group whose SimHashes are linked by 3 bits or fewer.
+
+    That is the one with the least id, a null id coming last, and only once if its row is repeated.
+    Null and empty texts form one group.
+    """
+    return drop_near_duplicates(_documents(spark, docs), shingle_words=3, max_distance=3)
 
 
-def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occur earlier, and recount the characters."""
-    remaining = remove_repeats(docs.select(DOCUMENT_COLUMNS), window=100)
+def cut_repeats(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Cut out passages of 100 bytes or more that occur earlier, and recount the characters.
+
+    A document of which nothing is left goes. Null and empty texts and rows without an id stay as
+    they are, and repeated rows are cut alike.
+    """
+    remaining = remove_repeats(_documents(spark, docs), window=100)
     return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus to the target weights. Nothing is repeated, as copies were just removed."""
-    return recipe.language_mixture(docs, max_rate=1.0).sample(docs.select(DOCUMENT_COLUMNS))
+def mix_domains(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Resample the languages to the weights and the budget of ``options.mix``.
+
+    A language that runs short is kept whole, the others fill the budget, and the shortfall is
+    logged. A language without a weight is kept, as is everything if no row has a ``lang``. Null and
+    empty texts count for nothing. Repeated rows are kept or dropped together.
+    """
+    size = recipe.document_vocabulary().id_count() if options.count_ids else F.octet_length("text")
+    return recipe.language_mixture(_documents(spark, docs), options.mix, tokens=size).sample()
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, each with its ids and its sequence."""
-    return recipe.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Tokenize the documents and return their pieces, each with its ids and its sequence.
+
+    A null or empty text is just the end id. Every row is packed, also a repeated one or one without
+    an id, and of equally good pieces the earlier is placed first.
+    """
+    return recipe.pack_documents(_documents(spark, docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,11 +117,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet and read again by the next."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = _apply(docs, stage, sf_dir)
+        docs = _apply(docs, stage, sf_dir, options)
     return docs
 
 
@@ -71,15 +130,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="folder that holds documents.parquet")
     parser.add_argument("output", help="root folder of the results")
+    parser.add_argument("--labelled", help="Parquet with text and lang, to learn languages from")
+    parser.add_argument("--weights", type=json.loads, default=DEFAULTS.mix.weights, help="as JSON")
+    parser.add_argument("--budget-share", type=float, default=DEFAULTS.mix.budget_share)
+    parser.add_argument("--count-ids", action="store_true", help="mix by token ids, not by bytes")
     args = parser.parse_args(argv)
+    mix = replace(DEFAULTS.mix, weights=args.weights, budget_share=args.budget_share)
     spark = SparkSession.builder.appName("sendback corpus").getOrCreate()
     with new_version(spark, args.output) as folder:
-        run(spark, args.corpus).write.parquet(f"{folder}/pieces")
+        model = LanguageModel.fit(spark.read.parquet(args.labelled)) if args.labelled else None
+        pieces = run(spark, args.corpus, Options(model, mix, args.count_ids))
+        pieces.write.parquet(f"{folder}/pieces")
+
+
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    use_small_batches(spark)
+    return docs.select(DOCUMENT_COLUMNS)
 
 
 @stored
-def _apply(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
+def _apply(
+    docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str, options: Options
+) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir, options)
 
 
 if __name__ == "__main__":
