@@ -7,18 +7,23 @@ from functools import cached_property, reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from sendback.functions.arithmetic import hash_bucket
 from sendback.operators.sizing import (
     measure,
+    memory_bytes,
     piece_count,
     shuffle_tasks,
     small_input_bytes,
     small_table_bytes,
 )
 from sendback.shop import LINE_ID
+from sendback.sources import files
+from sendback.sources.buckets import MAX_BUCKETS, read_buckets, write_buckets
+from sendback.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,19 +38,24 @@ _BUCKETS_PER_PIECE = 8
 _MAX_LISTED_KEYS = 10_000
 _MAX_KEY_RANGES = 64
 
+# The types of keys that can hold a hash, by which hot rows are scattered over a table's buckets.
+_SCATTERED_TYPES = (IntegerType(), LongType(), StringType())
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, and its measured size.
 
     ``frequency`` names a column that says how many of the rows to be joined have the key, if there
-    is one. Hot keys are then found without another pass over these rows.
+    is one. Hot keys are then found without another pass over these rows. A table that was stored
+    in ``n_buckets`` by its keys is never shuffled again.
     """
 
     table: DataFrame
     keys: Sequence[str]
     n_bytes: int
     frequency: str | None = None
+    n_buckets: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], frequency: str | None = None) -> "Lookup":
@@ -58,6 +68,32 @@ class Lookup:
         """Wrap the distinct keys of ``rows``, for semi and anti joins."""
         return cls.of(rows.select(*keys).distinct(), keys)
 
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Store and measure a table that is used repeatedly or may be longer than its inputs."""
+        copy = materialize(table)
+        return cls(copy, keys, memory_bytes(copy))
+
+    def save(self, folder: str) -> None:
+        """Write the lookup into a new folder, in buckets if it is too large to be broadcast."""
+        spark, path, n_buckets = self.table.sparkSession, f"{folder}/table", None
+        first_key = self.table.schema[self.keys[0]].dataType
+        if self.strategy != "broadcast" and first_key in _SCATTERED_TYPES:
+            n_buckets = min(shuffle_tasks(spark), MAX_BUCKETS)
+            write_buckets(self.table, path, self.keys, n_buckets)
+        else:
+            self.table.write.parquet(path)
+        layout = {"keys": self.keys, "n_bytes": self.n_bytes, "n_buckets": n_buckets}
+        files.write_json(spark, f"{folder}/lookup.json", layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Lookup":
+        """Read what ``save`` wrote, without measuring it again."""
+        layout, path = files.read_json(spark, f"{folder}/lookup.json"), f"{folder}/table"
+        if layout["n_buckets"]:
+            return cls(read_buckets(spark, path, layout["keys"], layout["n_buckets"]), **layout)
+        return cls(spark.read.parquet(path), **layout)
+
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """For a small table of ``rows``, such as a micro-batch, keep only the keys that it has.
 
@@ -102,6 +138,8 @@ def join_lookups(
         logger.debug("%s join on %s with %d bytes", lookup.strategy, lookup.keys, lookup.n_bytes)
         if lookup.strategy == "broadcast" or spread_by in lookup.keys:
             joined = joined.join(lookup.table.hint(lookup.strategy), list(lookup.keys), how)
+        elif lookup.n_buckets:
+            joined = _bucketed_join(joined, lookup, how, spread_by, key_source)
         else:
             joined = _salted_join(joined, lookup, how, spread_by, key_source)
     own = rows.columns
@@ -164,6 +202,34 @@ def _salted_join(
     return spread.join(repeated.hint(lookup.strategy), [*lookup.keys, "_salt"], how).drop("_salt")
 
 
+def _bucketed_join(
+    rows: DataFrame, lookup: Lookup, how: str, spread_by: str, key_source: DataFrame
+) -> DataFrame:
+    """Bring the rows to the lookup's buckets, which stay where they are.
+
+    A salt would undo the bucketing. Instead the entries of the hot keys, of which there are fewer
+    than ``piece_count``, are broadcast, and their rows pass the buckets under scattered keys.
+    """
+    keys, (first, *others) = list(lookup.keys), lookup.keys
+    entries = lookup.table.select(*keys, F.struct("*").alias("_entry"))
+    piece_rows = key_source.agg(F.count("*") / piece_count(rows.sparkSession)).scalar()
+    hot = materialize(key_source.groupBy(*keys).count().where(F.col("count") > piece_rows))
+    hot = hot.join(entries.join(F.broadcast(hot), keys, "left_semi"), keys, "left")
+    marked = rows.join(F.broadcast(materialize(hot.toDF(*keys, "_heat", "_hot"))), keys, "left")
+
+    is_hot, stored_keys = F.isnotnull("_heat"), [f"_stored_{key}" for key in keys]
+    scattered = F.hash(spread_by).cast(lookup.table.schema[first].dataType)
+    probes = [F.when(is_hot, scattered).otherwise(F.col(first)), *map(F.col, others)]
+    matches = [probe == F.col(name) for probe, name in zip(probes, stored_keys)]
+    joined = marked.join(entries.toDF(*stored_keys, "_cold").hint(lookup.strategy), matches, "left")
+    entry = F.when(is_hot, F.col("_hot")).otherwise(F.col("_cold"))
+    if how != "left":
+        joined = joined.where(entry.isNull() if how == "left_anti" else entry.isNotNull())
+    values = [name for name in lookup.table.columns if name not in keys]
+    added = (entry[name].alias(name) for name in values if how in ("left", "inner"))
+    return joined.select(*rows.columns, *added)
+
+
 def _hot_buckets(counts: DataFrame) -> DataFrame:
     """The buckets whose ``count`` overflows one piece of all rows, with the pieces each needs.
 

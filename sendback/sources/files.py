@@ -20,13 +20,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_json(spark: SparkSession, folder: str) -> list[str]:
-    """Return the paths of a folder's JSON files in name order; none if the folder is absent."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system, and independent of the working folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of a folder's entries in order; none if the folder is absent."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [f"{folder}/{name}" for name in sorted(names) if name.endswith(".json")]
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def list_json(spark: SparkSession, folder: str) -> list[str]:
+    """Return the paths of a folder's JSON files in name order; none if the folder is absent."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".json")]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
