@@ -4,9 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sendback.shop import LABEL, SHOP, ShopRules
@@ -72,16 +73,23 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a Parquet input table as a stream of its files, present and future."""
-    path = table_path(source, table)
-    if is_csv(path):
-        raise ValueError(f"streams read Parquet, so ingest {path} first")
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
+    """Read an input table as a stream of its Parquet or CSV files, present and future.
+
+    All CSV files must have the header of those present or, while there are none, the declared one.
+    """
+    path, schema, reader = table_path(source, table), schemas.BY_TABLE[table], spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     parent, slash, name = path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    pattern = f"{parent}{slash}{{{name}}}"
+    if not is_csv(path):
+        return reader.schema(schema).parquet(pattern)
+    if spark.read.text(path).isEmpty():
+        header = [schemas.CSV_LABEL if name == LABEL else name for name in schema.names]
+    else:
+        header = spark.read.csv(path, **CSV_OPTIONS).columns
+    return _typed_csv(reader, pattern, header, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -89,7 +97,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Columns are found by their headers, in any order. Empty fields and ``NaN`` become null.
     """
-    header = spark.read.csv(path, **CSV_OPTIONS).columns
+    return _typed_csv(spark.read, path, spark.read.csv(path, **CSV_OPTIONS).columns, schema)
+
+
+def _typed_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], schema: StructType
+) -> DataFrame:
     titles = {name: name for name in schema.names}
     if LABEL in titles and LABEL not in header:
         titles[LABEL] = schemas.CSV_LABEL
@@ -97,7 +110,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     types = {titles[field.name]: field.dataType for field in schema}
     layout = StructType([StructField(title, types.get(title, StringType())) for title in header])
-    rows = spark.read.csv(path, layout, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
+    rows = reader.csv(path, layout, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
     doubles = [field.name for field in schema if field.dataType == DoubleType()]
     declared = rows.select(*(F.col(title).alias(name) for name, title in titles.items()))
     return declared.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})

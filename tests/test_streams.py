@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, their order and the stops between them."""
 
+import csv
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -59,6 +60,22 @@ def test_stream_survives_stops_around_a_commit(spark, awkward, tmp_path, monkeyp
     assert_matches_definition(result, awkward, name)
 
 
+@pytest.mark.parametrize("name", ["stream_information_value", "stream_upsert_lines"])
+def test_a_stream_takes_csv_files_that_arrive_between_runs(spark, tmp_path, name):
+    table, inbox = INPUT_OF[name], tmp_path / "inbox.csv"
+    # CSV cannot tell an empty text from a missing one.
+    rows = [row for row in made_up.awkward_tables()[table] if "" not in row.values()]
+    header = ["return" if column == "returned" else column for column in rows[0]]
+    source, output = Inputs(**{table: str(inbox)}), str(tmp_path / "store")
+    inbox.mkdir()
+    assert STREAMS[name](spark, source, output).collect() == []
+    for number in range(2):
+        with open(inbox / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([header, *(row.values() for row in rows[number::2])])
+        result = STREAMS[name](spark, source, output)
+    assert_matches_definition(result, made_up.write_tables(tmp_path, **{table: rows}), name)
+
+
 def test_a_late_date_shifts_the_frames_of_other_articles(spark_at_scale, tmp_path):
     lines = made_up.awkward_tables()["unknown_lines"]
     late = made_up.line(9_000, order_date=made_up.OPENING_DAY + timedelta(50), item_id=9_000)
