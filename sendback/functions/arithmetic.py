@@ -1,6 +1,7 @@
 """Arithmetic that gives the same result whether or not the session is in ANSI mode."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def literal_map(entries: Mapping) -> Column:
     return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
 
 
+def nested_literal(values: Sequence, ddl: str) -> Column:
+    """Turn long or nested lists into one literal of the given type, in a single call to Spark."""
+    return F.from_json(F.lit(json.dumps(values)), ddl)
+
+
 def ratio_or_zero(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Divide, giving 0 where either side is null or the divisor is 0."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -3,20 +3,24 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import zip_longest
 
+from pyspark import SparkContext
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendback.models import learners, leaves
 from sendback.models.settings import TreeSettings, settings_from_document
 from sendback.operators.splitting import SEED
 from sendback.shop import LABEL, LINE_ID
 from sendback.sources import files
+from sendback.sources.scratch import ensure_checkpoint_folder
 
 _MODEL_CLASSES = {
     model.__name__: model
@@ -28,22 +32,27 @@ _MODEL_CLASSES = {
 }
 
 # Starting a training task costs about as much as processing this many rows.
-_TASK_OVERHEAD_ROWS = 25_000
+_TASK_OVERHEAD_ROWS = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
 @contextmanager
-def training_table(lines: DataFrame, n_rows: int | None = None) -> Iterator[DataFrame]:
-    """Cache lines for repeated passes, in a layout that depends only on their ids.
+def training_table(
+    lines: DataFrame, n_rows: int | None = None, n_folds: int = 1
+) -> Iterator[DataFrame]:
+    """Cache lines for repeated passes, in a layout that depends only on their ids and ``n_folds``.
 
     MLlib samples rows by partition and position. A fixed layout makes a seeded fit repeatable on
-    any cluster, whatever runs beside it, and when a lost executor's partitions are rebuilt. Give
-    ``n_rows`` if there is a cheaper way to it than counting ``lines``.
+    any cluster, whatever runs beside it, and when a lost executor's partitions are rebuilt. Folds
+    are fitted side by side, and so need fewer tasks each. Give ``n_rows`` if there is a cheaper way
+    to it than counting ``lines``.
     """
+    ensure_checkpoint_folder(lines.sparkSession)
     n_rows = lines.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no labelled lines to train on")
-    table = lines.repartition(_training_tasks(n_rows), LINE_ID).sortWithinPartitions(LINE_ID)
+    n_tasks = _training_tasks(n_rows, n_folds)
+    table = lines.repartition(n_tasks, LINE_ID).sortWithinPartitions(LINE_ID)
     try:
         table.persist().count()
         yield table
@@ -62,32 +71,77 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A fitted MLlib model with its settings and the columns it reads, in order."""
+    """A fitted MLlib model with its settings and the columns it reads, in order.
+
+    A classification forest also has the return rates in its leaves.
+    """
 
     columns: tuple[str, ...]
     settings: TreeSettings
     model: Model
+    leaf_rates: leaves.LeafRates | None = None
 
     @classmethod
     def fit(
-        cls, lines: DataFrame, columns: Sequence[str], settings: TreeSettings, seed: int = SEED
+        cls,
+        lines: DataFrame,
+        columns: Sequence[str],
+        settings: TreeSettings,
+        seed: int = SEED,
+        stop_on: Column | None = None,
     ) -> "Ensemble":
-        """Learn the label from null-free ``columns`` of a ``training_table``."""
-        examples = _with_vector(lines, columns).select("features", LABEL)
-        return cls(tuple(columns), settings, settings.estimator(LABEL, seed).fit(examples))
+        """Learn the label from null-free ``columns`` of a ``training_table``.
+
+        Boosting sets aside the lines that ``stop_on`` marks, and ends before the first tree that
+        does not lower their loss.
+        """
+        examples, learner = _with_vector(lines, columns), settings.estimator(LABEL, seed)
+        if stop_on is not None:
+            marked = examples.select("features", LABEL, stop_on.alias("validates"))
+            learner.setParams(validationIndicatorCol="validates", validationTol=0.0)
+            model = learner.fit(marked)
+            return cls(tuple(columns), replace(settings, trees=model.getNumTrees), model)
+        examples = examples.select("features", LABEL)
+        if not isinstance(learner, learners.RandomForestClassifier):
+            return cls(tuple(columns), settings, learner.fit(examples))
+        model = learner.fit(leaves.with_class_weights(examples))
+        rates = leaves.measure_leaves(model.transform(examples))
+        return cls(tuple(columns), settings, model, rates)
 
     def with_probability(self, lines: DataFrame) -> DataFrame:
         """Add ``probability``, the chance that the line is returned."""
         scored = self.model.transform(_with_vector(lines, self.columns))
-        if isinstance(self.model, RandomForestRegressionModel):
+        if self.leaf_rates:
+            probability = leaves.mean_leaf_rate(self.leaf_rates)
+        elif isinstance(self.model, RandomForestRegressionModel):
             probability = F.col("prediction")
         else:
             probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*lines.columns, probability.alias("probability"))
 
+    def cut(self, trees: int) -> "Ensemble":
+        """Keep the first boosted trees, which are those that a fit of that size would grow."""
+        if trees == self.settings.trees:
+            return self
+        if not isinstance(self.model, GBTClassificationModel) or trees > self.settings.trees:
+            raise ValueError(f"only {trees} or more boosted trees can be cut to {trees}")
+        models, whole = SparkContext._jvm.org.apache.spark.ml.classification, self.model._java_obj
+        first = whole.trees()[:trees], whole.treeWeights()[:trees]
+        shorter = models.GBTClassificationModel(whole.uid(), *first)
+        model = learners.GBTClassificationModel(shorter)
+        return Ensemble(self.columns, replace(self.settings, trees=trees), model)
+
+    def staged_losses(self, lines: DataFrame) -> list[float]:
+        """The log loss of the first boosted tree, of the first two, and so on, from one pass."""
+        examples = _with_vector(lines, self.columns).select("features", LABEL)
+        labelled = examples.toDF("features", self.model.getLabelCol())
+        # MLlib reports the deviance, which is twice the log loss.
+        return [deviance / 2 for deviance in self.model.evaluateEachIteration(labelled)]
+
     def importances(self) -> dict[str, float]:
         """Each column's share of the ensemble's decrease in impurity."""
-        return dict(zip(self.columns, self.model.featureImportances.toArray().tolist()))
+        shares = self.model.featureImportances.toArray().tolist()
+        return dict(zip_longest(self.columns, shares, fillvalue=0.0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, their settings and the column order into a new folder."""
@@ -96,6 +150,7 @@ class Ensemble:
             "model_class": type(self.model).__name__,
             "columns": self.columns,
             "settings": self.settings.to_document(),
+            "leaf_rates": self.leaf_rates,
         }
         files.write_json(spark, f"{folder}/ensemble.json", description)
 
@@ -105,7 +160,8 @@ class Ensemble:
         description = files.read_json(spark, f"{folder}/ensemble.json")
         reader = _MODEL_CLASSES[description["model_class"]].read().session(spark)
         settings = settings_from_document(description["settings"])
-        return cls(tuple(description["columns"]), settings, reader.load(f"{folder}/trees"))
+        model = reader.load(f"{folder}/trees")
+        return cls(tuple(description["columns"]), settings, model, description.get("leaf_rates"))
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +175,9 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _training_tasks(n_rows: int) -> int:
+def _training_tasks(n_rows: int, n_folds: int) -> int:
     """Weigh the cost of more tasks against longer ones. Powers of two fill most clusters evenly."""
-    balanced = math.sqrt(n_rows / _TASK_OVERHEAD_ROWS)
+    balanced = math.sqrt(n_rows / n_folds / _TASK_OVERHEAD_ROWS)
     return 2 ** math.ceil(math.log2(max(1, balanced, n_rows / _MAX_ROWS_PER_TASK)))
 
 

@@ -6,6 +6,7 @@ from typing import Any, ClassVar
 from pyspark.ml import Estimator
 
 from sendback.models.learners import GBTClassifier, RandomForestClassifier, RandomForestRegressor
+from sendback.models.leaves import LEAVES, WEIGHT
 
 CRITERIA = ("gini", "entropy")
 
@@ -77,7 +78,7 @@ class ForestSettings(TreeSettings):
     MLlib's classifier merges sibling leaves that vote for the same class, which flattens the
     probabilities. So ``gini`` forests are grown as regressions on the 0/1 label, where variance
     is half the Gini impurity and a leaf's mean is its return rate. ``entropy`` needs the
-    classifier.
+    classifier, whose leaves are measured afterwards; see ``leaves``.
     """
 
     family: ClassVar[str] = "forest"
@@ -89,7 +90,8 @@ class ForestSettings(TreeSettings):
         params = self._common_params(label, seed, "sqrt")
         params.update(numTrees=self.trees, minWeightFractionPerNode=self.min_leaf_share)
         if self.criterion == "entropy":
-            return RandomForestClassifier(impurity="entropy", **params)
+            params.update(impurity="entropy", weightCol=WEIGHT, leafCol=LEAVES)
+            return RandomForestClassifier(**params)
         return RandomForestRegressor(**params)
 
     def _checks(self) -> dict[str, bool]:

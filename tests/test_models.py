@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -66,6 +67,21 @@ def test_an_ensemble_generalises_and_reloads_exactly(spark, planted, settings, t
     assert sum(counts.values()) == inner_nodes and "constant" not in counts
 
 
+def test_an_entropy_forest_averages_its_leaves_return_rates_even_if_few_lines_return(planted):
+    rarely = planted.withColumn("returned", planted.returned * (planted.user_id < 400).cast("int"))
+    with training_table(rarely) as table:
+        ensemble = Ensemble.fit(table, COLUMNS, SMALL_MODELS[1])
+    vectors = VectorAssembler(inputCols=list(COLUMNS), outputCol="features").transform(rarely)
+    placed = ensemble.model.transform(vectors).collect()
+    labels = np.array([row.returned for row in placed])
+    by_tree = np.array([row.leaves.toArray() for row in placed], int).T
+    rates = [(np.bincount(leaf, labels) / np.bincount(leaf))[leaf] for leaf in by_tree]
+    probabilities = [row.probability for row in ensemble.with_probability(rarely).collect()]
+    assert probabilities == pytest.approx(np.mean(rates, axis=0))
+    assert max(probabilities) < 0.5 and np.mean(probabilities) == pytest.approx(labels.mean())
+    assert len(set(probabilities)) > 8 and pairwise_auc(probabilities, labels) > 0.75
+
+
 def test_a_fit_does_not_depend_on_the_layout_of_its_input(planted):
     def importances(lines):
         with training_table(lines) as table:
