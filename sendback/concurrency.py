@@ -1,7 +1,8 @@
 """Submit independent Spark actions side by side, so that they share the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -12,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _PARALLELISM = 8
+_POOL = "spark.scheduler.pool"
 
 
 def map_concurrently(
@@ -41,3 +43,19 @@ def call_concurrently(
 ) -> list[Any]:
     """Call argument-free actions side by side and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions, parallelism)
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run the block's jobs, and those of the threads that it starts, in a pool of their own.
+
+    With ``spark.scheduler.mode=FAIR`` all pools get an equal share of the cores, so the many short
+    jobs of one are not held up by the long jobs of another. Otherwise this has no effect.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_POOL)
+    context.setLocalProperty(_POOL, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_POOL, before)

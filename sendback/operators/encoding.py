@@ -195,6 +195,10 @@ class LevelScores:
         mean = mean_of_folds(F.col("score"), self.n_folds)
         return replace(self, table=self.table.withColumn("score", mean), n_folds=None)
 
+    def without_fold(self, fold: int) -> "LevelScores":
+        """Keep, of scores that were fitted by fold, those that have not seen ``fold``."""
+        return LevelScores(self.encoding, self.table.withColumn("score", F.get("score", fold)))
+
     def save(self, folder: str) -> None:
         """Write the scores and their recipe into a new folder."""
         self.table.sortWithinPartitions("level").write.parquet(f"{folder}/levels")
