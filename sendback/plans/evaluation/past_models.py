@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.operators import metrics
+from sendback.operators.calibration import calibration_steps
 from sendback.shop import LABEL, LINE_ID
 from sendback.sources.tables import Source, read_table
 
@@ -38,6 +39,15 @@ def log_loss_by_model(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def calibration_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which return rate each model's stored probabilities really stand for.
+
+    The curve is the rising step function that fits the outcomes best, with a row per step. Where a
+    step's mean probability is more extreme than its return rate, the model is overconfident.
+    """
+    return calibration_steps(_scored_lines(spark, source), ["model_name"])
+
+
 def _scored_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Usable scores with their labels. Copies go first, so no line id is hot in the join."""
     scores = read_table(spark, source, "past_scores").where(F.isnotnull("probability")).distinct()

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendback.functions import durations
-from sendback.operators import distributions, id_matching, profiling, sketches, trends
+from sendback.functions.flags import is_known
+from sendback.operators import distributions, drift, id_matching, profiling, sketches, trends
 from sendback.operators.cleaning import decode_id, with_default_ages_imputed
 from sendback.operators.prices import ROLLING_DAYS
 from sendback.operators.reshaping import to_long
@@ -118,6 +119,25 @@ def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.estimate_overlap(read_pool(spark, source), ID_CATEGORIES)
 
 
+def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure, month by month, how far each feature of the unlabelled lines has moved.
+
+    Each month is compared with all labelled lines: categories level by level, and measures by the
+    labelled lines' deciles. As a rule of thumb, a drift above 0.25 calls for a new model.
+    """
+    pool = read_pool(spark, source)
+    categories = ("brand_id", "item_size", "item_color", "user_title", "user_state")
+    measures = {
+        "item_price": F.col("item_price"),
+        "clt": durations.customer_lifetime(),
+        "delivery_days": durations.delivery_days(),
+    }
+    cells = {name: F.col(name) for name in categories}
+    cells |= drift.quantile_cells(pool.where(is_known()), measures)
+    dated = pool.withColumn("month_start", F.when(~is_known(), F.trunc("order_date", "month")))
+    return drift.stability_indexes(dated, "month_start", cells)
+
+
 def compared_measures() -> dict[str, Column]:
     """The measures whose distributions are compared, on a pool that has an ``age``."""
     measures = {name: F.col(name) for name in ("item_price", *ID_CATEGORIES, "age")}
