@@ -117,13 +117,15 @@ def update_features(
     changed: DataFrame,
     options: FeatureOptions = DEFAULT_OPTIONS,
     rules: ShopRules = SHOP,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Bring a feature table up to date after some of its lines were replaced.
 
     ``previous`` is the table before, ``table`` the one after with stale or missing features, and
     ``changed`` holds the old and new states of the lines that differ. Only the lines of their
     customers and articles are aggregated and joined again. All others pass through a projection,
-    unless a day with prices appeared or vanished, which shifts the frames of all articles.
+    unless a day with prices appeared or vanished, which shifts the frames of all articles. The
+    ``carried`` columns are appended as they are.
     """
     spark, lines = table.sparkSession, table.drop("orderday")
     days_before, days_after, overall, marked = call_concurrently(
@@ -151,13 +153,23 @@ def update_features(
     current = marked.where(~(new_basket | new_price)).union(recomputed.select(*marked.columns))
     as_stored = ({name: F.col(name) for name in names} for names in (baskets_now, prices_now))
     dated = with_day(current, _numbered(spark, days_after), "orderday")
-    return dated.select(*_layout(overall, *as_stored, rules))
+    return dated.select(*_layout(overall, *as_stored, rules), *carried)
 
 
 def time_columns(pool: DataFrame) -> dict[str, Column]:
     """Age, customer lifetime and delivery time, with the pool's medians for implausible values."""
+    return imputed_time_columns(usual_times(pool))
+
+
+def usual_times(lines: DataFrame) -> dict[str, float | None]:
+    """The exact medians of the ``age`` and of the delivery ``days`` that are not negative."""
+    age, days = durations.rounded_age(), durations.delivery_days()
+    return overall_medians(lines, {"age": age, "days": F.when(days >= 0, days)})
+
+
+def imputed_time_columns(usual: Mapping[str, float | None]) -> dict[str, Column]:
+    """Like ``time_columns``, with ``usual_times`` that were measured before."""
     age, days = durations.rounded_age(), durations.delivery_days()
-    usual = overall_medians(pool, {"age": age, "days": F.when(days >= 0, days)})
     return {
         "age": F.coalesce(age.cast("double"), F.lit(usual["age"])),
         "clt": durations.customer_lifetime(),

@@ -1,33 +1,24 @@
-"""Build the stored feature tables and keep them up to date."""
+"""Build the stored feature tables."""
 
 from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from sendback.operators import changes
-from sendback.operators.cleaning import align_ids, blank_placeholder_births, stack, unstack
+from sendback.operators.cleaning import stack
 from sendback.operators.encoding import Encoding
-from sendback.operators.features import (
-    DEFAULT_OPTIONS,
-    FeatureOptions,
-    derive_basic_features,
-    update_features,
-)
+from sendback.operators.features import DEFAULT_OPTIONS, FeatureOptions, derive_basic_features
 from sendback.plans.features.model_tables import (
     LOG_ODDS_ENCODING,
     MEAN_ENCODING,
     feature_rows,
     write_model_tables,
 )
-from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.plans.lines import read_pool
 from sendback.sources import files
 from sendback.sources.schemas import ddl
-from sendback.sources.scratch import scratch_path
-from sendback.sources.tables import Source, read_stored, rules_of, write_table
-from sendback.sources.versions import current_version, new_version
+from sendback.sources.tables import Source, write_table
+from sendback.sources.versions import new_version
 
 
 class FeatureTables(NamedTuple):
@@ -120,40 +111,6 @@ def build_basic_features(spark: SparkSession, source: Source) -> DataFrame:
     return derive_basic_features(read_pool(spark, source))
 
 
-def update_feature_tables(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Apply the change feed to the unencoded tables under ``output``; return the new full table.
-
-    Only the stored tables and the feed are read. Messages that were applied before, or are older
-    than one that was, change nothing.
-    """
-    root, rules = variant_root(output), rules_of(source)
-    previous = current_version(spark, root)
-    description = files.read_json(spark, f"{previous}/description.json")
-    options = FeatureOptions.from_document(description)
-    before = read_stored(spark, f"{previous}/full", StructType.fromDDL(description["schema"]))
-    known, unknown = unstack(before)
-    with new_version(spark, root) as folder:
-        messages = record_new_messages(spark, source, previous, folder).new
-        replaced, untouched = changes.split_by_mention(known, messages)
-        aligned = align_ids(changes.labelled_lines(messages), rules)
-        written = blank_placeholder_births(aligned, rules)
-        after = stack(untouched.unionByName(written, allowMissingColumns=True), unknown)
-        changed = written.union(replaced.select(*written.columns))
-        updated = update_features(after, before, changed, options, rules)
-        return store_feature_tables(updated, folder, options).full
-
-
-def refresh_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build the feature tables, then bring them up to date with the change feed.
-
-    The result equals a fresh build on the merged lines. Use ``update_feature_tables`` to update
-    tables that already exist.
-    """
-    output = output or scratch_path(spark, "output")
-    publish_feature_tables(spark, source, output)
-    return update_feature_tables(spark, source, output)
-
-
 def store_feature_tables(
     features: DataFrame, folder: str, options: FeatureOptions, encoded: bool = False
 ) -> FeatureTables:

@@ -19,6 +19,7 @@ from sendback.operators.information import CORRECTION
 from sendback.plans.features.line_features import stack_order_lines
 from sendback.shop import CATEGORIES, SCORED_CATEGORIES
 from sendback.sources.scratch import as_parquet, materialize
+from sendback.sources.shards import SHARD, is_sharded, read_shards
 from sendback.sources.tables import Source, rules_of, write_table
 
 # Customers with fewer than five lines share one score, which keeps that score from overfitting.
@@ -79,4 +80,6 @@ def write_model_tables(features: DataFrame, folder: str, encoded: bool = False)
 
 def read_model_tables(spark: SparkSession, folder: str) -> ModelTables:
     """Read the model tables that an earlier job wrote into ``folder``."""
+    if is_sharded(spark, folder, "model_tables"):
+        return ModelTables(*unstack(read_shards(spark, folder, "model_tables").drop(SHARD)))
     return ModelTables(*unstack(spark.read.parquet(f"{folder}/model_tables")))

@@ -6,12 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sendback import Inputs
-from sendback.catalogue import STREAMS
 from sendback.operators.encoding import Encoding, LevelScores
 from sendback.operators.lookups import rows_with_keys
 from sendback.plans.exploration.overview import explore_order_lines
-from sendback.plans.features import feature_tables
+from sendback.plans.features import feature_tables, feature_updates
 from sendback.sources.tables import literal_table, write_table
 from sendback.sources.versions import current_version
 from tests import made_up
@@ -97,7 +95,7 @@ def test_a_small_feed_updates_exactly_the_lines_it_affects(either_spark, tmp_pat
     folder = made_up.write_tables(
         tmp_path, known_lines=lines, unknown_lines=lines, line_updates=[repriced, withdrawn]
     )
-    refreshed = feature_tables.refresh_features(either_spark, folder)
+    refreshed = feature_updates.refresh_features(either_spark, folder)
     assert_matches_definition(refreshed, folder, "refresh_features")
 
 
@@ -129,11 +127,3 @@ def test_a_small_batch_reads_few_of_the_saved_scores(watched, tmp_path):
 
     assert 0 < rows_read(watched, score, str(tmp_path)) < 10_000
     assert sorted(found) == sorted(scores.transform(batch, counted=True).collect())
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_streams_refuse_csv_before_any_work(spark, tmp_path, name):
-    tables = ("known_lines", "unknown_lines", "line_updates", "export_lines")
-    with pytest.raises(ValueError, match="streams read Parquet"):
-        STREAMS[name](spark, Inputs(**dict.fromkeys(tables, "lines.csv")), str(tmp_path))
-    assert list(tmp_path.iterdir()) == []

@@ -1,12 +1,16 @@
 """Stored tables end up the same however the change feed is cut up, ordered or repeated."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from sendback import Inputs
+from sendback.operators.cleaning import stack
+from sendback.operators.features import for_models
 from sendback.plans.encodings import woe_maps
-from sendback.plans.features import feature_tables
+from sendback.plans.features import feature_tables, feature_updates
+from sendback.plans.features.model_tables import read_model_tables
 from sendback.plans.ingestion.line_updates import merge_line_updates
 from sendback.sources.tables import read_table
 from sendback.sources.versions import current_version
@@ -19,6 +23,10 @@ from tests.comparing import (
 )
 
 
+def table_bytes(version: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(version).glob("*/part=*/*.parquet"))
+
+
 @pytest.fixture
 def deliveries(awkward, tmp_path):
     """The newer half of the feed, then the older half, then all of it again."""
@@ -51,18 +59,43 @@ def test_feature_tables(spark, awkward, deliveries, tmp_path):
     output = str(tmp_path / "features")
     feature_tables.build_features(spark, awkward, output)
     for delivery in deliveries:
-        updated = feature_tables.update_feature_tables(spark, delivery, output)
+        updated = feature_updates.update_feature_tables(spark, delivery, output)
     assert_matches_definition(updated, awkward, "refresh_features")
     folder = current_version(spark, feature_tables.variant_root(output))
-    known = spark.read.parquet(f"{folder}/model_tables/known=1")
-    assert known.count() == updated.where("known = 1").count()
+    stored = stack(*read_model_tables(spark, folder))
+    assert_same_table(stored.toArrow(), for_models(updated).toArrow())
+    assert table_bytes(folder) == 0
+
+
+def test_a_small_feed_replaces_few_shards_and_a_stop_none(spark, tmp_path, monkeypatch):
+    lines = [
+        made_up.line(n, user_id=n // 2, item_id=2 * (n % 400), item_price=n) for n in range(4_000)
+    ]
+    repriced = made_up.message(1, 0, lines[3] | {"item_price": 1.0})
+    withdrawn = made_up.message(2, 0, lines[8], voided=True)
+    tables = {"known_lines": lines, "unknown_lines": lines[1_000:]}
+    quiet, output = made_up.write_tables(tmp_path / "quiet", **tables), str(tmp_path / "out")
+    fed = made_up.write_tables(tmp_path / "fed", **tables, line_updates=[repriced, withdrawn])
+    feature_updates.refresh_features(spark, quiet, output, n_shards=32)
+    root = feature_tables.variant_root(output)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(feature_updates, "for_models", lambda _: 1 / 0)
+        feature_updates.update_feature_tables(spark, fed, output)
+    unchanged = feature_updates.read_feature_table(spark, current_version(spark, root))
+    assert_matches_definition(unchanged, quiet, "refresh_features")
+
+    updated = feature_updates.update_feature_tables(spark, fed, output)
+    assert_matches_definition(updated, fed, "refresh_features")
+    (first,) = Path(root).glob("v0-*")
+    assert 0 < table_bytes(current_version(spark, root)) < table_bytes(first) / 8
 
 
 def test_a_new_trading_day_shifts_the_frames_of_untouched_articles(spark, tmp_path):
     new_line = made_up.line(9_000, order_date=made_up.OPENING_DAY + timedelta(50), user_id=9_000)
     tables = made_up.awkward_tables() | {"line_updates": [made_up.message(1, 0, new_line)]}
     folder = made_up.write_tables(tmp_path, **tables)
-    refreshed = feature_tables.refresh_features(spark, folder)
+    refreshed = feature_updates.refresh_features(spark, folder)
     assert_matches_definition(refreshed, folder, "refresh_features")
 
 
