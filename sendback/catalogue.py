@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 from sendback.plans.encodings import encoded_lines, evidence, folds, woe_maps
 from sendback.plans.evaluation import past_models
 from sendback.plans.exploration import comparisons, customers, overview, profiles
-from sendback.plans.features import feature_tables, line_features, price_features
+from sendback.plans.features import feature_tables, feature_updates, line_features, price_features
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
-from sendback.plans.training import backtests, experiments, pilots, scoring, tuning, workflows
+from sendback.plans.training import (
+    backtests,
+    experiments,
+    pilots,
+    raw_scoring,
+    scoring,
+    tuning,
+    workflows,
+)
 from sendback.streaming import live_features, live_lines, live_reports, live_scores
 
 
@@ -44,6 +52,7 @@ REPORTS = _reports_in(
     line_features,
     price_features,
     feature_tables,
+    feature_updates,
     evidence,
     woe_maps,
     encoded_lines,
@@ -53,6 +62,7 @@ REPORTS = _reports_in(
     tuning,
     pilots,
     scoring,
+    raw_scoring,
     workflows,
     backtests,
     past_models,

@@ -18,30 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendback.catalogue import REPORTS, STREAMS
 from sendback.models.feature_sets import ENCODERS, FINAL_FEATURES, FeatureSet
-from sendback.models.search import Choice
+from sendback.models.search import Budget, Choice
 from sendback.models.settings import CRITERIA, FAMILIES
+from sendback.models.stopping import PATIENCE
 from sendback.operators.features import DEFAULT_OPTIONS, FeatureOptions
 from sendback.operators.prices import AGGREGATES
 from sendback.operators.splitting import SEED
 from sendback.plans.encodings import woe_maps
 from sendback.plans.exploration import overview
-from sendback.plans.features import feature_tables, model_tables
+from sendback.plans.features import feature_tables, feature_updates, model_tables
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
-from sendback.plans.training import backtests, scoring, tuning, workflows
+from sendback.plans.training import backtests, raw_scoring, scoring, tuning, workflows
 from sendback.shop import CATEGORIES, SHOP, ShopRules
 from sendback.sources import schemas
 from sendback.sources.scratch import scratch_scope
 from sendback.sources.tables import Inputs, write_table
 from sendback.sources.versions import current_version, new_version
 from sendback.streaming.jobs import Pace
+from sendback.streaming.live_exports import watch_export_folder
 
 Job = Callable[[SparkSession], DataFrame | None]
 Options = TypeVar("Options")
 
 # Jobs here run many similar queries in a row. Keep their generated code, and do not record where
-# in Python each column expression was built.
+# in Python each column expression was built. Let the trials of a search share the cores evenly.
 SESSION_SETTINGS = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,7 +55,6 @@ ENCODINGS = {"log_odds": model_tables.LOG_ODDS_ENCODING, "mean": model_tables.ME
 PLAIN_JOBS = {
     "explore": overview.explore_order_lines,
     "merge-updates": line_updates.merge_line_updates,
-    "update-features": feature_tables.update_feature_tables,
     "fit-woe": woe_maps.woe_map,
     "update-woe": woe_maps.update_woe_map,
     "select-features": feature_choice.select_features,
@@ -125,15 +127,34 @@ def build_parser() -> ArgumentParser:
     for name, job in PLAIN_JOBS.items():
         add(name, _summary(job), partial(_bind, job))
 
+    update = add("update-features", "Apply the change feed to the feature tables.", _update)
+    update.add_argument("--shards", type=int, help="partitions per input that are replaced singly")
+
     tune = add("tune", "Search model settings, refit the best and test it.", _tune)
     tune.add_argument("study", choices=tuning.STUDIES)
-    tune.add_argument("--trials", type=int)
-    tune.add_argument("--max-trees", type=int)
-    tune.add_argument("--wave", type=int, help="trials that run side by side")
+    _add_budget(tune)
     tune.add_argument("--criterion", nargs="+", choices=CRITERIA, help="of forests; one or both")
-    tune.add_argument("--seed", type=int, default=SEED)
     _add_feature_choices(tune)
 
+    stop = add("stop-early", _summary(tuning.boosted_early_stopping), _stop_early)
+    stop.add_argument("--settings", help="a settings.json, whose trees are the most to grow")
+    stop.add_argument("--patience", type=int, default=PATIENCE, help="trees to try past the best")
+    stop.add_argument("--seed", type=int, default=SEED)
+
+    tuned = add("score-tuned", _summary(workflows.score_with_tuned_settings), _score_tuned)
+    tuned.add_argument("family", choices=FAMILIES)
+    _add_budget(tuned)
+
+    _add_model(add("fit-raw", _summary(raw_scoring.fit_raw_model), _fit_raw))
+
+    raw = add("score-raw", _summary(raw_scoring.apply_raw_model), _score_raw)
+    raw.add_argument("--model", required=True, help="the output root of fit-raw")
+
+    serve = add("serve", _summary(watch_export_folder), _serve, False)
+    serve.add_argument("csv_folder")
+    serve.add_argument("--model", required=True, help="the output root of fit-raw")
+    _add_pace(serve)
+
     score = add("score", "Train on the labelled lines and score the others.", _score)
     _add_model(score)
     _add_feature_choices(score)
@@ -162,8 +183,7 @@ def build_parser() -> ArgumentParser:
 
     stream = add("stream", "Keep a stored table current as files arrive.", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--interval", help='keep running and poll this often, e.g. "1 minute"')
+    _add_pace(stream)
 
     add("locate", "Print the folder of the last finished run under --output.", _locate, False)
     return parser
@@ -190,6 +210,25 @@ def _add_model(command: ArgumentParser) -> None:
     command.add_argument("--seed", type=int, default=SEED)
 
 
+def _add_budget(command: ArgumentParser) -> None:
+    command.add_argument("--trials", type=int)
+    command.add_argument("--max-trees", type=int)
+    command.add_argument("--wave", type=int, help="settings that are proposed together")
+    command.add_argument("--sizes", type=int, help="tree counts to try each setting with")
+    command.add_argument("--side-by-side", type=int, help="settings to validate at a time")
+    command.add_argument("--seed", type=int, default=SEED)
+
+
+def _add_pace(command: ArgumentParser) -> None:
+    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--interval", help='keep running and poll this often, e.g. "1 minute"')
+
+
+def _budget(defaults: Budget, args: Namespace) -> Budget:
+    names = ("trials", "max_trees", "wave", "sizes", "side_by_side")
+    return _changed(defaults, **{name: getattr(args, name) for name in names})
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -263,13 +302,45 @@ def _build(args: Namespace) -> Job:
 
 def _tune(args: Namespace) -> Job:
     study = tuning.STUDIES[args.study]
-    budget = _changed(study.budget, trials=args.trials, max_trees=args.max_trees, wave=args.wave)
+    budget = _budget(study.budget, args)
     criteria = {"criterion": Choice(tuple(args.criterion))} if args.criterion else {}
     space, features = study.space.with_ranges(**criteria), _features(study.features, args)
     study = replace(study, space=space, features=features, budget=budget)
     return _bind(tuning.run_study, args, study=study, seed=args.seed)
 
 
+def _update(args: Namespace) -> Job:
+    if args.shards is not None and args.shards < 1:
+        raise ValueError("--shards must be at least 1")
+    return _bind(feature_updates.update_feature_tables, args, n_shards=args.shards)
+
+
+def _stop_early(args: Namespace) -> Job:
+    job = _bind(tuning.boosted_early_stopping, args, seed=args.seed, patience=args.patience)
+    if not args.settings:
+        return job
+    return lambda spark: job(spark, settings=scoring.load_settings(spark, "boosted", args.settings))
+
+
+def _score_tuned(args: Namespace) -> Job:
+    budget = _budget(tuning.STUDIES[args.family].budget, args)
+    job = workflows.score_with_tuned_settings
+    return _bind(job, args, family=args.family, budget=budget, seed=args.seed)
+
+
+def _fit_raw(args: Namespace) -> Job:
+    return _bind_model(raw_scoring.fit_raw_model, args)
+
+
+def _score_raw(args: Namespace) -> Job:
+    return _bind(raw_scoring.apply_raw_model, args, model_root=args.model)
+
+
+def _serve(args: Namespace) -> Job:
+    pace = Pace(args.files_per_batch, args.interval)
+    return lambda spark: watch_export_folder(spark, args.csv_folder, args.model, args.output, pace)
+
+
 def _score(args: Namespace) -> Job:
     job = _bind(
         scoring.train_and_score,

@@ -1,5 +1,6 @@
 """What is known about the shop and the quirks of its source systems."""
 
+import json
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -59,6 +60,10 @@ class ShopRules:
             raise ValueError(f"there are no shop rules {sorted(unknown)}")
         return cls(**{name: _typed_like(defaults[name], value) for name, value in document.items()})
 
+    def to_document(self) -> dict[str, Any]:
+        """Invert ``from_document``."""
+        return json.loads(json.dumps(vars(self), default=date.isoformat))
+
 
 def _typed_like(default: Any, value: Any) -> Any:
     if isinstance(default, tuple):
