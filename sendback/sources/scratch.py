@@ -43,6 +43,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{parent.rstrip('/')}/sendback-{purpose}-{uuid4().hex}"
 
 
+def common_path(spark: SparkSession, purpose: str) -> str:
+    """Return a scratch path that all jobs of the current scope, or else this application, share."""
+    ensure_checkpoint_folder(spark)
+    return f"{_scope.get() or spark.sparkContext.getCheckpointDir()}/sendback-{purpose}"
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, into scratch Parquet, and return the stored copy."""
     return write_table(table, scratch_path(table.sparkSession, "table"))
