@@ -29,7 +29,7 @@ from sendback.plans.exploration import overview
 from sendback.plans.features import feature_tables, feature_updates, model_tables
 from sendback.plans.ingestion import csv_exports, line_updates
 from sendback.plans.selection import feature_choice
-from sendback.plans.training import backtests, raw_scoring, scoring, tuning, workflows
+from sendback.plans.training import backtests, experiments, raw_scoring, scoring, tuning, workflows
 from sendback.shop import CATEGORIES, SHOP, ShopRules
 from sendback.sources import schemas
 from sendback.sources.scratch import scratch_scope
@@ -58,6 +58,7 @@ PLAIN_JOBS = {
     "fit-woe": woe_maps.woe_map,
     "update-woe": woe_maps.update_woe_map,
     "select-features": feature_choice.select_features,
+    "compare-encoders": experiments.compare_encoders,
 }
 
 
