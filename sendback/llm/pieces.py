@@ -77,7 +77,7 @@ class PieceEncoder:
         """Return the ids of a UTF-8 text, and the source offsets between and around them."""
         aligned = self._normaliser.normalise(text)
         normalised = aligned.data.tobytes().decode()
-        ids = np.array(self._cutter.encode(normalised), np.int32)
+        ids = self._cutter.encode_as_numpy(normalised)
         sizes = self._piece_bytes[ids]
         if self._cutter.unk_id() in ids:
             # An unknown piece is as long as the text that it stands for.
@@ -122,7 +122,7 @@ def decode_pieces(
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = _processor(model.definition)
         for lists in batches:
-            rows = (row.values.drop_null().to_numpy().tolist() for row in lists)
+            rows = (row.values.drop_null().to_numpy() for row in lists)
             yield pa.array([processor.decode(row) for row in rows], pa.string())
 
     return encoded.withColumn(output, decode(F.coalesce(F.col(ids).cast("array<int>"), F.array())))
