@@ -23,6 +23,7 @@ from sendback.operators.sizing import (
 from sendback.shop import LINE_ID
 from sendback.sources import files
 from sendback.sources.buckets import MAX_BUCKETS, read_buckets, write_buckets
+from sendback.sources.schemas import ddl
 from sendback.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -77,22 +78,23 @@ class Lookup:
     def save(self, folder: str) -> None:
         """Write the lookup into a new folder, in buckets if it is too large to be broadcast."""
         spark, path, n_buckets = self.table.sparkSession, f"{folder}/table", None
-        first_key = self.table.schema[self.keys[0]].dataType
-        if self.strategy != "broadcast" and first_key in _SCATTERED_TYPES:
+        schema = self.table.schema
+        if self.strategy != "broadcast" and schema[self.keys[0]].dataType in _SCATTERED_TYPES:
             n_buckets = min(shuffle_tasks(spark), MAX_BUCKETS)
             write_buckets(self.table, path, self.keys, n_buckets)
         else:
             self.table.write.parquet(path)
         layout = {"keys": self.keys, "n_bytes": self.n_bytes, "n_buckets": n_buckets}
-        files.write_json(spark, f"{folder}/lookup.json", layout)
+        files.write_json(spark, f"{folder}/lookup.json", layout | {"schema": ddl(schema)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Lookup":
         """Read what ``save`` wrote, without measuring it again."""
         layout, path = files.read_json(spark, f"{folder}/lookup.json"), f"{folder}/table"
-        if layout["n_buckets"]:
-            return cls(read_buckets(spark, path, layout["keys"], layout["n_buckets"]), **layout)
-        return cls(spark.read.parquet(path), **layout)
+        schema, n_buckets = layout.pop("schema"), layout["n_buckets"]
+        if n_buckets:
+            return cls(read_buckets(spark, path, schema, layout["keys"], n_buckets), **layout)
+        return cls(spark.read.schema(schema).parquet(path), **layout)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """For a small table of ``rows``, such as a micro-batch, keep only the keys that it has.

@@ -24,13 +24,14 @@ def write_buckets(table: DataFrame, path: str, keys: Sequence[str], n_buckets: i
         writer.saveAsTable(name, "parquet", path=files.absolute(spark, path))
 
 
-def read_buckets(spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Read what ``write_buckets`` wrote with the same keys and number of buckets."""
-    columns = spark.read.parquet(path).schema.toDDL()
+def read_buckets(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], n_buckets: int
+) -> DataFrame:
+    """Read what ``write_buckets`` wrote with the same columns, keys and number of buckets."""
     location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CREATE TABLE {name} ({schema}) USING parquet "
             f"CLUSTERED BY ({', '.join(keys)}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
