@@ -1,10 +1,12 @@
 """Logistic regression on hashed character n-grams of a URL's host and path."""
 
 import logging
-import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ logger = logging.getLogger(__name__)
 
 GRAM_LENGTHS = (3, 4, 5)
 
+_REMEMBERED_STEPS = 10
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -58,24 +61,14 @@ class UrlModel:
         a warning after ``max_steps``. Rows without a label are skipped, and with none left every
         URL gets one half.
         """
-        weights = [0.0] * (2 * n_buckets + 1)
         with scratch_scope(labelled.sparkSession):
             # The sample is bounded, and as one partition it needs no shuffle in any step.
             sample = _sample(labelled, url, blocked, max_urls_per_class, n_buckets)
-            examples = store(sample).coalesce(1)
-            slope, step = _gradient(examples, weights, penalty), 1.0
-            flattest = (math.hypot(*slope), weights)
-            for _ in range(max_steps):
-                if flattest[0] <= tolerance:
-                    break
-                weights = [weight - step * part for weight, part in zip(weights, slope)]
-                before, slope = slope, _gradient(examples, weights, penalty)
-                flattest = min(flattest, (math.hypot(*slope), weights))
-                # Barzilai-Borwein: the inverse of the curvature along the step just taken.
-                step *= _dot(before, before) / (_dot(before, before) - _dot(before, slope))
-        if flattest[0] > tolerance:
-            logger.warning("after %d steps the gradient's length is %.2g", max_steps, flattest[0])
-        return cls(weights=flattest[1], slope=flattest[0])
+            objective = partial(_loss_and_gradient, store(sample).coalesce(1), penalty)
+            weights, slope = _minimise(objective, np.zeros(2 * n_buckets + 1), max_steps, tolerance)
+        if slope > tolerance:
+            logger.warning("after %d steps the gradient's length is %.2g", max_steps, slope)
+        return cls(weights.tolist(), slope)
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """Return the probability that a URL with this host and path should be blocked."""
@@ -104,7 +97,7 @@ def _features(host: Column, path: Column, n_buckets: int) -> Column:
 
 
 def _probability(features: Column, weights: Sequence[float]) -> Column:
-    table = constant([round(weight, 6) for weight in weights], "array<double>")
+    table = constant(list(weights), "array<double>")
     margin = F.aggregate(
         features, F.lit(0.0), lambda total, each: total + table[each["bucket"]] * each["value"]
     )
@@ -126,15 +119,59 @@ def _sample(labelled: DataFrame, url: str, blocked: str, limit: int, n_buckets:
     )
 
 
-def _gradient(examples: DataFrame, weights: Sequence[float], penalty: float) -> list[float]:
-    error = F.col("weight") * (_probability(F.col("features"), weights) - F.col("label"))
-    parts = bind(
-        error,
-        lambda miss: F.transform("features", lambda f: f.withField("value", miss * f["value"])),
-    )
-    sums = dict(examples.select(F.inline(parts)).groupBy("bucket").sum("value").collect())
-    return [sums.get(bucket, 0.0) + penalty * weight for bucket, weight in enumerate(weights)]
+def _loss_and_gradient(
+    examples: DataFrame, penalty: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """One aggregation sums both. The loss takes the bucket after the last weight's."""
+    label, weight = F.col("label"), F.col("weight")
+
+    def parts(probability: Column) -> Column:
+        miss = weight * (probability - label)
+        loss = -weight * F.log(F.greatest(1 - F.abs(probability - label), F.lit(1e-300)))
+        slopes = F.transform("features", lambda f: f.withField("value", miss * f["value"]))
+        last = F.struct(F.lit(len(weights)).alias("bucket"), loss.alias("value"))
+        return F.array_append(slopes, last)
+
+    listed = bind(_probability(F.col("features"), weights.tolist()), parts)
+    sums = np.zeros(len(weights) + 1)
+    for bucket, total in examples.select(F.inline(listed)).groupBy("bucket").sum("value").collect():
+        sums[bucket] = total
+    return sums[-1] + penalty * (weights @ weights) / 2, sums[:-1] + penalty * weights
 
 
-def _dot(left: Sequence[float], right: Sequence[float]) -> float:
-    return math.fsum(a * b for a, b in zip(left, right))
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    max_steps: int,
+    tolerance: float,
+) -> tuple[np.ndarray, float]:
+    """Run L-BFGS on a convex function, and return the last point and its gradient's length.
+
+    A step that does not lower the loss is tried again shorter, so the descent cannot cycle.
+    """
+    (loss, slope), history, length = objective(point), deque(maxlen=_REMEMBERED_STEPS), 1.0
+    for _ in range(max_steps):
+        if np.linalg.norm(slope) <= tolerance:
+            break
+        move = -length * _over_curvature(slope, history)
+        new_loss, new_slope = objective(point + move)
+        if new_loss > loss + 1e-4 * (slope @ move):
+            length /= 4
+            continue
+        history.append((move, new_slope - slope))
+        point, loss, slope, length = point + move, new_loss, new_slope, 1.0
+    return point, float(np.linalg.norm(slope))
+
+
+def _over_curvature(slope: np.ndarray, history: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Divide a gradient by the curvature that past moves and their changes of gradient suggest."""
+    shares = []
+    for move, change in reversed(history):
+        shares.append(move @ slope / (move @ change))
+        slope = slope - shares[-1] * change
+    if history:
+        move, change = history[-1]
+        slope = slope * (move @ change) / (change @ change)
+    for move, change in history:
+        slope = slope + (shares.pop() - change @ slope / (move @ change)) * move
+    return slope
