@@ -50,7 +50,8 @@ class Bm25(NamedTuple):
 
     def dampings(self, lengths: np.ndarray, n_docs: int, n_terms: int) -> np.ndarray:
         """Return, in thousandths, the frequency that earns half a term's weight at each length."""
-        return self.k1 * (100 - self.b + self.b * lengths * n_docs // n_terms)
+        relative = self.b * n_docs * lengths.astype(object) // n_terms
+        return self.k1 * (100 - self.b + relative.astype(np.int64))
 
 
 def saturation(frequencies: np.ndarray, dampings: np.ndarray) -> np.ndarray:
@@ -93,28 +94,31 @@ def term_hashes(terms: pa.Array) -> np.ndarray:
 
 
 def build_block(doc_ids: np.ndarray, texts: pa.Array, bits_per_term: int) -> pa.RecordBatch:
-    """Index documents as one row of ``BLOCK_SCHEMA``.
+    """Index the documents that have a term as one row of ``BLOCK_SCHEMA``.
 
     Beside the slices it holds what exact scores need: the ``entries``, which are the sorted pairs
     of a document and one of the block's ``terms``, as differences, and their ``frequencies``.
     """
     terms, rows = split_terms(texts)
+    lengths = np.bincount(rows, minlength=len(doc_ids))
+    doc_ids, rows = doc_ids[lengths > 0], np.cumsum(lengths > 0)[rows] - 1
     coded = terms.dictionary_encode()
     vocabulary, width = coded.dictionary, max(1, len(coded.dictionary))
     entries, frequencies = np.unique(rows * width + coded.indices.to_numpy(), return_counts=True)
     holders, codes = np.divmod(entries, width)
 
     documents = np.zeros(len(doc_ids), _DOCUMENT)
-    documents["doc_id"], documents["length"] = doc_ids, np.bincount(rows, minlength=len(doc_ids))
+    documents["doc_id"], documents["length"] = doc_ids, lengths[lengths > 0]
     np.maximum.at(documents["top_frequency"], holders, frequencies)
 
-    bits = np.zeros((bits_per_term * (len(entries) // len(doc_ids) + 1), len(doc_ids)), bool)
+    usual_terms = len(entries) // max(1, len(doc_ids))
+    bits = np.zeros((bits_per_term * usual_terms, len(doc_ids)), bool)
     hashes = term_hashes(vocabulary)
     for tier, least in enumerate(TIERS):
         reached = frequencies >= least
         bits[_slices_of(hashes[codes[reached]], tier, len(bits)), holders[reached]] = True
     block = {
-        "n_docs": [np.count_nonzero(documents["length"])],
+        "n_docs": [len(doc_ids)],
         "n_terms": [len(terms)],
         "terms": pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.string())),
         "n_holders": [np.bincount(codes, minlength=len(vocabulary)).astype(np.int32)],

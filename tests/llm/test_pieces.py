@@ -21,8 +21,8 @@ from sendback.llm.tables import read_corpus
 from tests.llm.helpers import physical_plan, prose, table, with_clashing_columns
 
 # Spaces, characters that NFKC splits, joins, widens or drops, and ones that the vocabulary lacks.
-FRAGMENTS = [*" \t\n\0\x01\xa0　​﻿�▁", "  ", "the", *"Eẹ́"]
-FRAGMENTS += [*"ﬁ½㍿ｶﾞﷺ¨ẞİ😀\U00013000한", "<s>", "<0x41>", "<ﬁ>", "<ﬁ>>"]
+FRAGMENTS = [*" \t\n\0\x01\xa0\u3000\u200b\ufeff\ufffd▁", "  ", "the", *"Ee\u0301\u0323"]
+FRAGMENTS += [*"ﬁ½㍿ｶﾞﷺ¨ẞİ😀\U00013000\u1112\u1161\u11ab", "<s>", "<0x41>", "<ﬁ>", "<ﬁ>>"]
 
 
 def field(number: int, value: bytes | int) -> bytes:
@@ -93,10 +93,10 @@ def test_unknown_pieces_span_all_that_they_stand_for(model_type):
 
 def test_surfaces_show_the_text_as_it_was_before_normalisation(spark, model):
     folding = PieceModel(model.definition + VARIANTS["folded and squeezed"])
-    encoded = encode_pieces(table(spark, [(1, "  The ﬁrst \t CAFÉ ")]), folding)
+    encoded = encode_pieces(table(spark, [(1, "  The ﬁrst \t CAFE\u0301 ")]), folding)
     row = decode_pieces(encoded, folding).withColumn("surfaces", piece_surfaces()).first()
     assert row.decoded == "the first café"
-    assert row.surfaces == ["The", " ﬁrst", " \t CAFÉ"]
+    assert row.surfaces == ["The", " ﬁrst", " \t CAFE\u0301"]
 
 
 def test_the_query_has_the_librarys_digests(spark, corpus, model):
@@ -125,4 +125,4 @@ def test_odd_rows_get_defined_results(spark, model):
 def test_decoding_skips_null_and_control_ids_and_marks_broken_characters(spark, model):
     rows = [(0, None), (1, [1, 272, None, 2]), (2, [3 + 0xF0, 272])]
     decoded = decode_pieces(table(spark, rows, "doc_id long, ids array<long>"), model)
-    assert [row.decoded for row in sorted(decoded.collect())] == ["", "the", "� the"]
+    assert [row.decoded for row in sorted(decoded.collect())] == ["", "the", "\ufffd the"]
