@@ -80,7 +80,10 @@ class TreeShape:
         )
         # Equal rows are told apart, so that a crowd of them can be ranked by several tasks.
         hashed = store(hashed.withColumn("serial", F.monotonically_increasing_id()))
-        numbered = with_rank(hashed, ["doc_id"], ["hash", "serial"], "copy")
+        if hashed.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+            numbered = hashed.withColumn("copy", F.lit(1))
+        else:
+            numbered = with_rank(hashed, ["doc_id"], ["hash", "serial"], "copy")
         return numbered.select("part", "hash", F.struct("doc_id", "copy").cast(_ROW).alias("row"))
 
     def n_levels(self, n_leaves: int) -> int:
