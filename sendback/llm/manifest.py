@@ -10,7 +10,7 @@ same query first climbs from the nodes of a few higher levels, top down, and tur
 long link to the root. Only the few climbers beneath such a node then ever share a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -18,14 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendback.functions.arithmetic import integer_quotient
-from sendback.llm.tables import session_setting, store
+from sendback.llm.tables import free_unused_shuffles, session_setting, store
 from sendback.operators.ordering import running_totals, with_rank
 from sendback.sources import files
 from sendback.sources.scratch import scratch_path
 
 # Leaves take this many single steps before their long link, and the far fewer inner nodes more.
-_LEAF_STEPS = 4
-_INNER_STEPS = 10
+_LEAF_STEPS = 3
+_INNER_STEPS = 14
+
+# Levels shrink quickly. Up to this many nodes, one task is faster than a shuffle among many.
+_FEW_NODES = 20_000
 
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
@@ -41,7 +44,7 @@ CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
     SELECT climber, node AS reached, proof, subroot, folded FROM {{starts}}
     UNION ALL
-    SELECT climber, link.parent, concat(climb.proof, link.proof),
+    SELECT {{hints}} climber, link.parent, concat(climb.proof, link.proof),
         coalesce(climb.subroot, link.subroot),
         aggregate(link.proof, folded, (own, step) -> {_FOLD})
     FROM climb JOIN {{links}} AS link ON link.node = climb.reached
@@ -118,17 +121,21 @@ class Manifest:
         spark = docs.sparkSession
         folder = folder or scratch_path(spark, "manifest")
         leaves = store(_positioned(shape.leaves(docs), ["part"], "row"))
-        largest, n_parts = leaves.agg(F.max("size"), F.count_if(F.col("position") == 0)).first()
+        totals = F.count("*"), F.count_if(F.col("position") == 0), F.max("size")
+        n_leaves, n_parts, largest = leaves.agg(*totals).first()
         middle = shape.n_levels(largest or 0)
         n_levels = middle + shape.n_levels(n_parts)
 
         part, nothing = F.col("part"), F.lit(None)
         leaves = leaves.withColumn("node", _node(0, part, F.col("position")))
-        _write_levels(leaves, range(middle), _node(middle, part, F.lit(0)), shape.arity, folder)
+        most_nodes = {level: n_leaves // shape.arity**level + n_parts for level in range(middle)}
+        _write_levels(leaves, most_nodes, _node(middle, part, F.lit(0)), shape.arity, folder)
+
         subroots = _read_nodes(spark, folder).where(F.col("parent.level") == middle)
         lifted = _positioned(subroots.select(F.col("parent").alias("node"), "hash"), [], "node")
         lifted = lifted.withColumns({"part": nothing.cast("string"), "row": nothing.cast(_ROW)})
-        top = _write_levels(lifted, range(middle, n_levels), nothing, shape.arity, folder)
+        most_nodes = {middle + n: n_parts // shape.arity**n + 1 for n in range(n_levels - middle)}
+        top = _write_levels(lifted, most_nodes, nothing, shape.arity, folder)
 
         root = top.agg(F.first(_as_text(F.col("hash")))).first()[0]
         summary = {"root": root, "subroot_level": middle, "n_levels": n_levels}
@@ -189,7 +196,9 @@ class Manifest:
 
         for low, high in reversed(list(pairwise(cuts[1:]))):
             starts = nodes.where(level == low).withColumn("climber", F.col("node"))
-            climbed = _climb(starts.withColumn("folded", F.lit(None)), links_between(low, high))
+            links = links_between(low, high)
+            are_few = links.count() <= _FEW_NODES
+            climbed = _climb(starts.withColumn("folded", F.lit(None)), links, are_few)
             long_links[low] = climbed.select(F.col("climber").alias("node"), "proof", "subroot")
         return links_between(*cuts[:2])
 
@@ -201,7 +210,7 @@ def proof_digests(checked: DataFrame) -> DataFrame:
     return digested.withColumnRenamed("proof", "proof_sha256")
 
 
-def _climb(starts: DataFrame, links: DataFrame) -> DataFrame:
+def _climb(starts: DataFrame, links: DataFrame, are_few: bool = False) -> DataFrame:
     """Take each ``climber`` from its ``node`` to the end of the links, folding ``folded``."""
     spark = starts.sparkSession
     anchor = starts.select(
@@ -211,15 +220,27 @@ def _climb(starts: DataFrame, links: DataFrame) -> DataFrame:
         F.lit(None).cast("binary").alias("subroot"),
         F.col("folded").cast("binary"),
     )
+
+    def climbed(over: DataFrame, hints: str = "") -> DataFrame:
+        return spark.sql(CLIMB_SQL.replace("{hints}", hints), starts=anchor, links=over)
+
     # Spark's guard against endless recursion counts rows. This one ends with the tree's levels.
     with session_setting(spark, _ROW_LIMIT, "-1"):
-        return store(spark.sql(CLIMB_SQL, starts=anchor, links=links))
+        if are_few:
+            return store(climbed(links, "/*+ BROADCAST(link), COALESCE(1) */").coalesce(1))
+        # Every step joins the links, which would otherwise be shuffled again for each.
+        placed = links.repartition("node").persist()
+        try:
+            return store(climbed(placed))
+        finally:
+            placed.unpersist()
+            free_unused_shuffles(spark)
 
 
 def _write_levels(
-    nodes: DataFrame, levels: range, onward: Column, arity: int, folder: str
+    nodes: DataFrame, most_nodes: Mapping[int, int], onward: Column, arity: int, folder: str
 ) -> DataFrame:
-    """Store the trees over ``nodes``, a level at a time, and return the last level.
+    """Store the trees over ``nodes``, one level of ``most_nodes`` at a time; return the last.
 
     A run of siblings is a window of its own, so the size of a part does not matter. The top of each
     tree has no siblings, and ``onward`` for a parent.
@@ -232,7 +253,8 @@ def _write_levels(
 
     step = F.struct(siblings(range(1 - arity, 0)), siblings(range(1, arity)))
     proof = F.when(is_top, F.array()).otherwise(F.array(step)).cast(_PROOF)
-    for level in levels:
+    for level, bound in most_nodes.items():
+        nodes = nodes.coalesce(1) if bound <= _FEW_NODES else nodes
         parent = F.when(is_top, onward).otherwise(_node(level + 1, F.col("part"), run))
         linked = nodes.withColumns({"parent": parent, "proof": proof})
         linked = store(linked, f"{folder}/nodes/level={level}")

@@ -40,6 +40,14 @@ def store(table: DataFrame, path: str | None = None) -> DataFrame:
         return write_table(table, path or scratch_path(spark, "table"))
 
 
+def free_unused_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that ``store`` cannot see, such as a recursive query's.
+
+    Spark deletes them once the driver has collected its garbage, by default every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for a block. Of blocks that overlap, the last to end restores it."""
