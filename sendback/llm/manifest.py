@@ -12,7 +12,7 @@ long link to the root. Only the few climbers beneath such a node then ever share
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ from sendback.operators.ordering import running_totals, with_rank
 from sendback.sources import files
 from sendback.sources.scratch import scratch_path
 
-# Leaves take this many single steps before their long link, and the far fewer inner nodes more.
-_LEAF_STEPS = 3
-_INNER_STEPS = 14
+# How many single steps climbers take before their long link, from the leaves up; the last number
+# repeats. Every step shuffles the proofs so far, so the most numerous climbers take the fewest.
+_STRETCHES = (3, 4, 12)
 
 # Levels shrink quickly. Up to this many nodes, one task is faster than a shuffle among many.
 _FEW_NODES = 20_000
@@ -183,8 +183,9 @@ class Manifest:
         """The links of the lowest levels, and the long links of the nodes at which those end."""
         level, middle = F.col("level"), self.subroot_level
         nodes = self.nodes.withColumn("subroot", F.when(level == middle, F.col("hash")))
-        stages = (range(_LEAF_STEPS, middle), range(middle, self.n_levels))
-        cuts = [0, *(cut for stage in stages for cut in stage[::_INNER_STEPS]), self.n_levels]
+        heights = list(accumulate([0, *_STRETCHES, *_STRETCHES[-1:] * self.n_levels]))
+        trees = pairwise([0, middle, self.n_levels])
+        cuts = [*(low + n for low, high in trees for n in heights if low + n < high), self.n_levels]
         long_links: dict[int, DataFrame] = {}
 
         def links_between(low: int, high: int) -> DataFrame:

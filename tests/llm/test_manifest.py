@@ -73,8 +73,7 @@ def test_exactly_the_altered_rows_of_a_corpus_fail(spark, corpus, tmp_path):
 
 
 def test_odd_rows_in_parts_of_all_sizes_and_wider_nodes(spark_at_scale, monkeypatch):
-    monkeypatch.setattr("sendback.llm.manifest._LEAF_STEPS", 1)
-    monkeypatch.setattr("sendback.llm.manifest._INNER_STEPS", 2)
+    monkeypatch.setattr("sendback.llm.manifest._STRETCHES", (1, 2))
     monkeypatch.setattr("sendback.llm.manifest._FEW_NODES", 12)
     sizes = {None: 2, "": 1, "Z": 3, "a": 10, "～": 4, "😀": 28}
     rows = [(9 - n, None, lang, n, "é" * n) for lang, size in sizes.items() for n in range(size)]
