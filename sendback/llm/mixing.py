@@ -128,11 +128,18 @@ class Mixture:
         classifier that knows nothing, every rate is 1. Steps end when no domain's tokens change by
         more than ``tolerance`` of the corpus. A shortfall and a fit that ends early are logged.
         """
-        document, domains = classifier.describe(text_or_empty(text)), classifier.domains
-        if tokens is not None:
-            document = document.withField("n_tokens", F.greatest(tokens, F.lit(0)).cast("long"))
-        document = document.withField("draw", uniform_draw(F.lit(seed), document_key(doc_id, text)))
-        name = unused_name(docs, "document")
+        domains, name = classifier.domains, unused_name(docs, "document")
+        parts = F.struct(
+            classifier.describe(text_or_empty(text)).alias("described"),
+            F.greatest(F.lit(0) if tokens is None else tokens, F.lit(0)).cast("long").alias("size"),
+            uniform_draw(F.lit(seed), document_key(doc_id, text)).alias("draw"),
+        )
+
+        def flattened(own: Column) -> Column:
+            drawn = own["described"].withField("draw", own["draw"])
+            return drawn if tokens is None else drawn.withField("n_tokens", own["size"])
+
+        document = bind(parts, flattened)
         members = store(on_all_cores(docs).select(*keep, document.alias(name)))
 
         rated = members.select(f"{name}.n_tokens", f"{name}.posteriors", F.lit(1.0).alias("rate"))
