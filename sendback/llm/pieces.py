@@ -7,7 +7,7 @@ carried over to tokens even where normalisation has changed, merged or dropped c
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import TYPE_CHECKING
@@ -17,22 +17,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendback.llm.batches import byte_view, row_slices
 from sendback.llm.columns import bind, text_or_empty, with_fields
-from sendback.llm.normaliser import CharacterMap, Normaliser
+from sendback.llm.normaliser import SPACE_MARK, Aligned, CharacterMap, Normaliser
 from sendback.llm.tables import on_all_cores
+from sendback.llm.word_memory import WordMemory
 
 if TYPE_CHECKING:
     from sentencepiece import SentencePieceProcessor
 
-# Field numbers in a model file, which is a protocol buffer, and the type of a user-defined piece.
+# Field numbers in a model file, which is a protocol buffer, and the types that matter here.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_LAST = 24
+_MODEL_TYPE, _BPE, _SPACE_LAST = 3, 2, 24
 _CHARACTER_MAP, _ADD_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 # Later fields override earlier ones, so this ending empties a model's map and clears its flags.
 _WITHOUT_NORMALISATION = bytes.fromhex("1a08 1200 1800 2000 2800")
 
+# An alignment takes eight bytes for each byte of text, so only this much is encoded at a time.
+_BYTES_PER_CALL = 512 << 10
+_WORD_MEMORY_BYTES = 6 << 20
+
+_INT_LISTS = pa.list_(pa.int32())
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -47,11 +55,8 @@ class PieceModel:
 
     def normaliser(self) -> Normaliser:
         """Read the model's normalisation settings."""
-        fields = list(_message_fields(self.definition))
-        trainer, spec = (
-            dict(_message_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALISER)
-        )
+        trainer, spec = self._settings(_TRAINER), self._settings(_NORMALISER)
+        fields = _message_fields(self.definition)
         pieces = (dict(_message_fields(value)) for number, value in fields if number == _PIECES)
         return Normaliser(
             CharacterMap.parse(spec.get(_CHARACTER_MAP, b"")),
@@ -62,27 +67,70 @@ class PieceModel:
             mark_spaces=bool(spec.get(_MARK_SPACES, True)),
         )
 
+    def cuts_words_alone(self) -> bool:
+        """Whether a word, with the marked spaces before it, has the same ids in every text.
+
+        Byte-pair merges cannot cross the start of a word if no piece does, and a run of unknown
+        characters ends at a known mark. Unused pieces and unigram ties depend on the whole text.
+        """
+        processor, mark = _processor(self.definition), SPACE_MARK.decode()
+        ids = list(range(processor.vocab_size()))
+        pieces = processor.id_to_piece(ids)
+        return (
+            self._settings(_TRAINER).get(_MODEL_TYPE) == _BPE
+            and mark in pieces
+            and not any(mark in piece.lstrip(mark) for piece in pieces)
+            and not any(processor.is_unused(ids))
+        )
+
+    def _settings(self, section: int) -> dict[int, int | bytes]:
+        parts = (value for number, value in _message_fields(self.definition) if number == section)
+        return dict(_message_fields(b"".join(parts)))
+
 
 class PieceEncoder:
-    """One task's encoder."""
+    """One task's encoder.
+
+    With ``wordwise``, for a model that ``cuts_words_alone``, each distinct word is cut only once.
+    """
 
-    def __init__(self, model: PieceModel, normaliser: Normaliser) -> None:
+    def __init__(self, model: PieceModel, normaliser: Normaliser, wordwise: bool = False) -> None:
         self._normaliser = normaliser
         self._cutter = cutter = _processor(model.definition + _WITHOUT_NORMALISATION)
         ids = list(range(cutter.vocab_size()))
         written = [len(piece.encode()) for piece in cutter.id_to_piece(ids)]
         self._piece_bytes = np.where(cutter.is_byte(ids), 1, written)
+        self._memory = WordMemory(self._cut, _WORD_MEMORY_BYTES) if wordwise else None
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of a UTF-8 text, and the source offsets between and around them."""
-        aligned = self._normaliser.normalise(text)
-        normalised = aligned.data.tobytes().decode()
-        ids = self._cutter.encode_as_numpy(normalised)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``encode`` for each text, and much faster for many."""
+        for rows in row_slices(np.fromiter(map(len, texts), np.int64), _BYTES_PER_CALL):
+            aligned = [self._normaliser.normalise(text) for text in texts[rows]]
+            normalised = pa.array([each.data.tobytes() for each in aligned], pa.string())
+            if self._memory:
+                words, first_words = _marked_words(normalised)
+                id_lists = self._memory.recall(words)
+                offsets = id_lists.offsets.to_numpy()[first_words]
+            else:
+                id_lists = self._cut(normalised)
+                offsets = id_lists.offsets.to_numpy()
+            for own, ids in zip(aligned, np.split(id_lists.flatten().to_numpy(), offsets[1:-1])):
+                yield ids, self._source_bounds(own, ids)
+
+    def _cut(self, normalised: pa.Array) -> pa.Array:
+        return pa.array(self._cutter.encode(normalised.to_pylist(), num_threads=1), _INT_LISTS)
+
+    def _source_bounds(self, aligned: Aligned, ids: np.ndarray) -> np.ndarray:
         sizes = self._piece_bytes[ids]
         if self._cutter.unk_id() in ids:
             # An unknown piece is as long as the text that it stands for.
-            sizes = [len(piece.encode()) for piece in self._cutter.encode_as_pieces(normalised)]
-        return ids, aligned.origins[np.append(0, np.cumsum(sizes))].astype(np.int32)
+            pieces = self._cutter.encode_as_pieces(aligned.data.tobytes().decode())
+            sizes = [len(piece.encode()) for piece in pieces]
+        return aligned.origins[np.append(0, np.cumsum(sizes))].astype(np.int32)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -95,14 +143,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     row is encoded, also a repeated one, and an empty table stays empty. Columns of these names are
     replaced, and the others pass through. Nothing is shuffled.
     """
-    normaliser = model.normaliser()
+    normaliser, wordwise = model.normaliser(), model.cuts_words_alone()
 
     @F.arrow_udf("ids array<int>, bounds array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model, normaliser)
+        encoder = PieceEncoder(model, normaliser, wordwise)
         for texts in batches:
-            encoded = [encoder.encode(each) for each in texts.to_pylist()]
-            lists = (pa.array([row[at] for row in encoded], pa.list_(pa.int32())) for at in (0, 1))
+            encoded = list(encoder.encode_all(texts.to_pylist()))
+            lists = (pa.array([row[at] for row in encoded], _INT_LISTS) for at in (0, 1))
             yield pa.StructArray.from_arrays(list(lists), ["ids", "bounds"])
 
     # Spark would otherwise be free to encode a text once for each use of the result.
@@ -145,6 +193,20 @@ def _source_bytes(text: str) -> Column:
     return F.make_valid_utf8(text_or_empty(text)).cast("binary")
 
 
+def _marked_words(normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each run of marked spaces. Also return the words that bound each text."""
+    data, text_bounds = byte_view(normalised)
+    marks = np.flatnonzero(data == SPACE_MARK[0])
+    marks = marks[(data[marks + 1] == SPACE_MARK[1]) & (data[marks + 2] == SPACE_MARK[2])]
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[marks] = True
+    is_bound[marks + len(SPACE_MARK)] = False
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return words, np.searchsorted(bounds, text_bounds)
+
+
 def _processor(definition: bytes) -> "SentencePieceProcessor":
     from sentencepiece import SentencePieceProcessor
 

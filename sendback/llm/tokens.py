@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from sendback.llm.batches import row_slices
 from sendback.llm.columns import text_or_empty
+from sendback.llm.word_memory import WordMemory
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 _ID_LISTS = pa.list_(pa.uint32())
-_MAX_REMEMBERED_WORDS = 2_000_000
 _BYTES_PER_CALL = 64 << 10
 
 
@@ -66,39 +66,21 @@ class Encoder:
         self._tokenizer = _tokenizer(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = vocabulary.wordwise
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], _ID_LISTS)
+        self._memory = WordMemory(self._tokenize) if vocabulary.wordwise else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each whole text, without special tokens added."""
         if not pc.max(pc.binary_length(texts)).as_py():
             return [np.empty(0, np.uint32)] * len(texts)
-        if self._wordwise:
+        if self._memory:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            id_lists = self._recall(words.flatten())
+            id_lists = self._memory.recall(words.flatten())
             offsets = id_lists.offsets.to_numpy()[words.offsets.to_numpy()]
         else:
             id_lists = self._tokenize(texts)
             offsets = id_lists.offsets.to_numpy()
         return np.split(id_lists.flatten().to_numpy(), offsets[1:-1])
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Words are remembered as first seen, so frequent ones get in."""
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        slots = np.full(len(distinct), -1)
-        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
-        is_new = slots < 0
-        slots[is_new] = len(self._words) + np.arange(is_new.sum())
-
-        new_words = distinct.filter(is_new)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
-        if len(self._words) < _MAX_REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(slots).take(encoded.indices)
-
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         id_lists = [pa.array([], _ID_LISTS)]
         for rows in row_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):

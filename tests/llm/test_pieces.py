@@ -1,6 +1,7 @@
 """Ids, offsets and decoded texts against the ``sentencepiece`` library's own."""
 
 import hashlib
+import random
 from importlib import resources
 from itertools import pairwise
 
@@ -51,6 +52,7 @@ VARIANTS = {
     "no added space": field(3, character_map("nmt_nfkc") + field(3, 0) + field(4, 1)),
     "space last": field(2, field(24, 1)) + field(3, character_map("nmt_nfkc") + field(4, 1)),
     "own symbols": symbol("<ﬁ>") + symbol("<ﬁ>>") + field(3, character_map("nmt_nfkc")),
+    "a piece across words": field(1, field(1, "e▁the".encode())),
 }
 
 
@@ -65,7 +67,7 @@ def sha256(text: str) -> str:
 
 def assert_encodes_like_the_library(model: PieceModel) -> None:
     library = SentencePieceProcessor(model_proto=model.definition)
-    encoder = PieceEncoder(model, model.normaliser())
+    encoder = PieceEncoder(model, model.normaliser(), model.cuts_words_alone())
 
     @settings(max_examples=600, deadline=None, derandomize=True)
     @given(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join) | st.text())
@@ -91,6 +93,27 @@ def test_unknown_pieces_span_all_that_they_stand_for(model_type):
     assert_encodes_like_the_library(PieceModel(b"".join([unknown, *pieces, settings])))
 
 
+def test_only_byte_pair_models_without_pieces_across_words_cut_words_alone(model):
+    unused_piece = field(1, field(1, b"thethe") + field(3, 5))
+    endings = [VARIANTS["a piece across words"], unused_piece, field(2, field(3, 1))]
+    assert model.cuts_words_alone()
+    assert not any(PieceModel(model.definition + each).cuts_words_alone() for each in endings)
+
+
+@pytest.mark.parametrize("memory_bytes", [0, 2_000, 1 << 20])
+def test_batches_of_remembered_words_equal_whole_texts(model, monkeypatch, memory_bytes):
+    monkeypatch.setattr("sendback.llm.pieces._BYTES_PER_CALL", 300)
+    monkeypatch.setattr("sendback.llm.pieces._WORD_MEMORY_BYTES", memory_bytes)
+    draw, normaliser = random.Random(memory_bytes), model.normaliser()
+    parts = [*FRAGMENTS, *(f" {prose(seed, 2)}" for seed in range(30))]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(20))).encode() for _ in range(500)]
+    library = SentencePieceProcessor(model_proto=model.definition)
+    encoded = PieceEncoder(model, normaliser, wordwise=True).encode_all(texts)
+    for text, (ids, bounds) in zip(texts, encoded, strict=True):
+        assert ids.tolist() == library.encode(text.decode())
+        assert list(pairwise(bounds.tolist())) == library.encode_as_offset_mapping(text)["offsets"]
+
+
 def test_surfaces_show_the_text_as_it_was_before_normalisation(spark, model):
     folding = PieceModel(model.definition + VARIANTS["folded and squeezed"])
     encoded = encode_pieces(table(spark, [(1, "  The ﬁrst \t CAFE\u0301 ")]), folding)
