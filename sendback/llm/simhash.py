@@ -1,13 +1,16 @@
 """Near-duplicate documents by SimHash, with links found by meeting in the middle."""
 
+import math
 from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendback.functions.arithmetic import sum_or_zero
 from sendback.llm.batches import row_slices
 from sendback.llm.columns import (
     ascii_lower,
@@ -20,7 +23,7 @@ from sendback.llm.columns import (
 )
 from sendback.llm.components import connected_components
 from sendback.llm.tables import on_all_cores, store, stored, stored_lookup
-from sendback.operators.lookups import join_lookups
+from sendback.operators.lookups import Lookup, join_lookups
 from sendback.operators.sizing import shuffle_tasks
 
 MAX_DISTANCE = 6
@@ -29,21 +32,31 @@ _BITS = 64
 _HASHES_PER_VOTE = 1 << 18
 _HUBS_PER_TASK = 1_000_000
 
+# About how many bytes a shuffled variant takes, and how many of them any pass may shuffle.
+_VARIANT_BYTES = 11
+_MIN_PASS_BYTES = 128 << 20
+
+# A variant's pass is read from the exclusive or of its four quarters.
+_QUARTERS = (0, 16, 32, 48)
+_MAX_PASSES = 1 << 16
+
 
 def fingerprint_documents(
     docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Return each row's ``key`` and ``fingerprint``, the 64-bit SimHash of its whole text.
+    """Return each row's ``key``, its text's ``n_bytes`` and ``fingerprint``, its 64-bit SimHash.
 
     A-Z are lower-cased and the text is split at ASCII white space. A bit is 1 if it is set in the
     XXH64 of more than half of the word shingles, repeats included. No words give 0.
     """
     words = on_all_cores(docs).select(
         document_key(doc_id, text).alias("key"),
+        F.octet_length(text_or_empty(text)).alias("n_bytes"),
         words_of(ascii_lower(text_or_empty(text))).alias("words"),
     )
     hashes = F.transform(shingles_of(F.col("words"), shingle_words), lambda each: F.xxhash64(each))
-    return words.select("key", F.arrow_udf(_majority_bits, "long")(hashes).alias("fingerprint"))
+    fingerprint = F.arrow_udf(_majority_bits, "long")(hashes)
+    return words.select("key", "n_bytes", fingerprint.alias("fingerprint"))
 
 
 def simhash_groups(
@@ -73,19 +86,48 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``simhash_groups``.
 
-    That is the row with the least id, and only one of them if it is repeated.
+    That is the row with the least id, and only one of them if it is repeated. The keys that go and
+    those that repeat are found in the fingerprints. While they are few enough to be broadcast, only
+    the texts of repeated rows are shuffled. Otherwise all are, once.
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     groups = _groups(docs, shingle_words, max_distance, doc_id, text)
-    keepers = groups.select(F.col("keeper").alias(key)).distinct()
-    return (
-        docs.withColumn(key, document_key(doc_id, text))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .join(keepers, key)
-        .drop(key, copy)
+    goes, repeats = ~F.bool_or(F.col("key") == F.col("keeper")), F.count("*") > 1
+    fates = groups.groupBy("key").agg(goes.alias("goes"), repeats.alias("repeats"))
+    fates = store(fates.where("goes OR repeats"))
+    dropped, repeated = (
+        stored_lookup(fates.where(fate).select("key.*"), ["doc_id", "text_hash"])
+        for fate in ("goes", "repeats")
     )
 
+    def match(rows: DataFrame, listed: Lookup, how: str) -> DataFrame:
+        keys = listed.table.select(F.struct(*listed.keys).alias(key))
+        return rows.join(keys.hint(listed.strategy), key, how)
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        return rows.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    if repeated.n_bytes == 0:
+        unique = keyed
+    elif repeated.strategy == "broadcast":
+        copies = match(keyed, repeated, "left_semi")
+        unique = match(keyed, repeated, "left_anti").union(first_copies(copies))
+    else:
+        unique = first_copies(keyed)
+    return match(unique, dropped, "left_anti").drop(key)
+
+
+def pass_count(n_fingerprints: int, max_distance: int, text_bytes: int) -> int:
+    """The passes that keep the disk used by ``hamming_links`` within the size of the texts."""
+    half = max_distance // 2
+    ball = sum(math.comb(_BITS, flips) for flips in range(half + 1))
+    further = max_distance % 2 * math.comb(_BITS // 2, half + 1)
+    n_bytes = n_fingerprints * (2 * ball + further) * _VARIANT_BYTES
+    needed = n_bytes / max(_MIN_PASS_BYTES, text_bytes)
+    return min(2 ** math.ceil(math.log2(max(1, needed))), _MAX_PASSES)
+
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, n_passes: int = 2) -> DataFrame:
     """Link distinct values of ``fingerprint`` so that all within ``max_distance`` are connected.
@@ -100,7 +142,11 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, n_passes: int = 2)
     pairs. No variant is hot, as few distinct values are near enough to reach it.
 
     The variants are shuffled in ``n_passes`` shares, one after the other, to limit the disk used.
+    A variant's share is the exclusive or of those of its fingerprint and its flips. So each pass
+    can pick the flips that lead into it, and no variant is made twice.
     """
+    if n_passes.bit_count() != 1 or not 1 <= n_passes <= _MAX_PASSES:
+        raise ValueError(f"n_passes must be a power of two, up to {_MAX_PASSES}")
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     half = max_distance // 2
@@ -108,14 +154,19 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, n_passes: int = 2)
     n_hubs = fingerprints.count() * len(ball) // n_passes
     n_tasks = max(shuffle_tasks(fingerprints.sparkSession), n_hubs // _HUBS_PER_TASK)
     own, mask = F.col("fingerprint"), F.col("mask")
+    folded = reduce(Column.bitwiseXOR, (F.shiftright(own, shift) for shift in _QUARTERS))
 
     def variants(masks: list[int], share: int) -> DataFrame:
+        by_share = [[] for _ in range(n_passes)]
+        for each in masks:
+            by_share[reduce(xor, (each >> shift for shift in _QUARTERS)) % n_passes].append(each)
+        leading_here = folded.bitwiseXOR(share).bitwiseAND(n_passes - 1).cast("int")
+        flips = constant(by_share, "array<array<long>>")[leading_here]
         return (
             fingerprints.repartition(n_tasks, "fingerprint")
-            .select(own, F.explode(constant(masks, "array<long>")).alias("mask"))
+            .select(own, F.explode(flips).alias("mask"))
             .where((F.bit_count(mask) <= half) | (own.bitwiseAND(mask) == mask))
             .select(own.bitwiseXOR(mask).alias("variant"), own)
-            .where(F.pmod(F.xxhash64("variant"), F.lit(n_passes)) == share)
             .repartition(n_tasks, "variant")
         )
 
@@ -137,7 +188,9 @@ def _groups(
     # Copies collapse here, so a group of any size enters the search as one fingerprint.
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    links = hamming_links(distinct.select("fingerprint"), max_distance)
+    text_bytes = prints.agg(sum_or_zero("n_bytes")).first()[0]
+    n_passes = pass_count(distinct.count(), max_distance, text_bytes)
+    links = hamming_links(distinct.select("fingerprint"), max_distance, n_passes)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
 
     linked = distinct.join(roots, "fingerprint")
@@ -146,7 +199,8 @@ def _groups(
     keeper_of = distinct.join(kept_for, "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked", "first")["key"].alias("keeper")
     )
-    return join_lookups(prints, stored_lookup(keeper_of, ["fingerprint"]), spread_by="key")
+    lookup = stored_lookup(keeper_of, ["fingerprint"])
+    return join_lookups(prints.drop("n_bytes"), lookup, spread_by="key")
 
 
 def _flip_masks(max_flips: int) -> list[int]:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from sendback.llm.queries import simhash_duplicates
-from sendback.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from sendback.llm.simhash import drop_near_duplicates, hamming_links, pass_count, simhash_groups
 from sendback.llm.tables import read_corpus
 from tests.llm.helpers import least_reachable, physical_plan, prose, table, with_clashing_columns
 
@@ -45,8 +45,8 @@ def test_odd_texts_equal_brute_force(spark):
     assert sorted((a, bits % 2**64, b) for a, bits, b in found.collect()) == plain_groups(rows)
 
 
-@pytest.mark.parametrize("max_distance", [0, 2, 3])
-def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "n_passes"), [(0, 2), (2, 2), (3, 1), (3, 2), (3, 8)])
+def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, max_distance, n_passes):
     draw = random.Random(max_distance)
     values = {0, 0b111, 0b1111_0000, 2**64 - 1, 2**61 - 1}
     for _ in range(100):
@@ -57,7 +57,7 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, max_d
     signed = [value - 2**64 * (value >> 63) for value in values]
     fingerprints = table(spark, [(value,) for value in signed], "fingerprint long")
 
-    links = hamming_links(fingerprints, max_distance).collect()
+    links = hamming_links(fingerprints, max_distance, n_passes).collect()
     close = [pair for pair in combinations(signed, 2) if distance(*pair) <= max_distance]
     assert all(1 <= distance(*link) <= max_distance for link in links)
     assert least_reachable(signed, links) == least_reachable(signed, close)
@@ -78,5 +78,27 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark_at_scale):
     )
 
 
+@pytest.mark.parametrize("n_repeats", [0, 50])
+def test_only_repeated_rows_are_shuffled_while_few_keys_go(spark, n_repeats):
+    first, second, third = (prose(seed, 300) for seed in range(3))
+    rows = [(5, first), (2, first), (7, second), (None, third), *[(None, third)] * n_repeats]
+    kept = drop_near_duplicates(with_clashing_columns(table(spark, rows), "key", "goes"))
+    plan = physical_plan(kept)
+    assert plan.count("Exchange hashpartitioning") == ("Window" in plan) == (n_repeats > 0)
+    expected = [(2, first), (7, second), (None, third)]
+    assert sorted((row[:2] for row in kept.collect()), key=str) == expected
+
+
+def test_short_texts_take_more_passes_and_a_larger_corpus_does_not():
+    assert [pass_count(n, 3, 2_000 * n) for n in (0, 10**3, 10**6, 10**10)] == [1, 1, 4, 4]
+    assert [pass_count(10**8, 3, size * 10**8) for size in (10_000, 500, 50)] == [1, 16, 256]
+
+
+def test_passes_come_in_powers_of_two(spark):
+    with pytest.raises(ValueError, match="power of two"):
+        hamming_links(table(spark, [], "fingerprint long"), 3, n_passes=3)
+
+
 def test_an_empty_table_has_no_groups(spark):
+    assert drop_near_duplicates(table(spark, [])).collect() == []
     assert simhash_groups(table(spark, [])).collect() == []
