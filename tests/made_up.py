@@ -196,3 +196,19 @@ def _awkward_scores(rng: random.Random, known: list[dict]) -> list[dict]:
         for name, guess in models.items()
     ]
     return rows + rng.choices(rows, k=100) + rows[:1] * 2_000
+
+
+def steady_tables() -> dict[str, list[dict]]:
+    """Lines that are spread evenly over forty trading days."""
+    lines = [
+        line(
+            n,
+            order_date=OPENING_DAY + timedelta(n % 40),
+            user_id=n % 120 if n % 7 else 1_000 + n,
+            item_id=2 * (n % 23 + 1),
+            item_price=float(n % 17),
+            returned=n % 3 % 2,
+        )
+        for n in range(800)
+    ]
+    return {"known_lines": lines[:560], "unknown_lines": lines[560:]}
