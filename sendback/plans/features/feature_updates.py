@@ -7,6 +7,7 @@ reach. So a moved median or a new trading day rewrites exactly the shards that i
 
 import logging
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,8 @@ from sendback.plans.features.model_tables import feature_rows
 from sendback.plans.ingestion.line_updates import record_new_messages
 from sendback.plans.lines import read_pool
 from sendback.sources import files
-from sendback.sources.scratch import scratch_path
+from sendback.sources.scratch import materialize, scratch_path
+from sendback.sources.session import session_setting
 from sendback.sources.shards import SHARD, is_sharded, other_shards, read_shards, write_shards
 from sendback.sources.tables import Source, read_stored, rules_of
 from sendback.sources.versions import current_version, new_version
@@ -62,20 +64,21 @@ def update_feature_tables(
     if not same_shards:
         before = before.withColumn(SHARD, _shard(F.col("known"), n_shards))
     known, unknown = unstack(before.withColumn("stored_hash", _feature_hash(before)))
-    with new_version(spark, root) as folder:
+    with new_version(spark, root) as folder, _releasing_shuffles(spark):
         messages = record_new_messages(spark, source, previous, folder).new
         replaced, untouched = changes.split_by_mention(known, messages)
         aligned = align_ids(changes.labelled_lines(messages), rules)
         written = blank_placeholder_births(aligned, rules).withColumn(SHARD, _shard(1, n_shards))
         after = stack(untouched.unionByName(written, allowMissingColumns=True), unknown)
-        changed = written.union(replaced.select(*written.columns))
+        places = ("user_id", "item_id", SHARD)
+        changed = materialize(written.select(*places).union(replaced.select(*places)))
         updated = update_features(after, before, changed, options, rules, [SHARD, "stored_hash"])
         rows = updated.drop("stored_hash")
         if not same_shards or rows.columns != before.columns:
             return _store(rows, folder, options, n_shards)
-        moved = updated.where(~F.col("stored_hash").eqNullSafe(_feature_hash(rows)))
-        touched = moved.select(SHARD).union(replaced.select(SHARD)).distinct()
-        stale = {shard for (shard,) in touched.collect()}
+        stale = _shards_of(changed)
+        undecided = updated.where(~F.col(SHARD).isin(stale))
+        stale |= _shards_of(undecided.where(~F.col("stored_hash").eqNullSafe(_feature_hash(rows))))
         logger.info("replacing %d of %d shards", len(stale), 2 * n_shards)
         fresh = rows.where(F.col(SHARD).isin(stale))
         return _store(fresh, folder, options, n_shards, previous, stale)
@@ -91,7 +94,7 @@ def refresh_features(
     """
     output = output or scratch_path(spark, "output")
     n_shards = n_shards or _shard_count(read_pool(spark, source))
-    with new_version(spark, variant_root(output)) as folder:
+    with new_version(spark, variant_root(output)) as folder, _releasing_shuffles(spark):
         rows = feature_rows(spark, source).withColumn(SHARD, _shard(F.col("known"), n_shards))
         _store(rows, folder, DEFAULT_OPTIONS, n_shards)
     return update_feature_tables(spark, source, output)
@@ -108,15 +111,27 @@ def _store(
     """Write shards of all tables, keeping those of a ``previous`` version that are not stale."""
     spark = rows.sparkSession
 
-    def write(table: str, content: DataFrame) -> DataFrame:
+    def write(table: str, content: DataFrame, gathered: bool = False) -> DataFrame:
         kept = other_shards(spark, previous, table, stale) if previous else {}
-        return write_shards(content, folder, table, kept)
+        return write_shards(content, folder, table, kept, gathered)
 
-    write("model_tables", for_models(write("full", rows)))
+    write("model_tables", for_models(write("full", rows)), gathered=True)
     files.write_json(spark, f"{folder}/description.json", asdict(options) | {"n_shards": n_shards})
     return read_feature_table(spark, folder)
 
 
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free each step's shuffle files as it ends, not at a later garbage collection.
+
+    Every step stores its result, so nothing reads them again.
+    """
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _shards_of(rows: DataFrame) -> set[int]:
+    return {shard for (shard,) in rows.select(SHARD).distinct().collect()}
+
+
 def _read_full(spark: SparkSession, folder: str) -> DataFrame:
     if is_sharded(spark, folder, "full"):
         return read_shards(spark, folder, "full")

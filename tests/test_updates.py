@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from sendback import Inputs
+from sendback.operators import features
 from sendback.operators.cleaning import stack
 from sendback.operators.features import for_models
 from sendback.plans.encodings import woe_maps
@@ -91,6 +92,22 @@ def test_a_small_feed_replaces_few_shards_and_a_stop_none(spark, tmp_path, monke
     assert 0 < table_bytes(current_version(spark, root)) < table_bytes(first) / 8
 
 
+def test_a_far_reaching_feed_carries_no_stored_features(spark_at_scale, tmp_path, monkeypatch):
+    tables, stored, store = made_up.steady_tables(), [], features.materialize
+    feed = [
+        made_up.message(n, 0, line | {"item_price": 99.0}, voided=n % 9 == 0)
+        for n, line in enumerate(tables["known_lines"][::3])
+    ]
+    folder, output = made_up.write_tables(tmp_path, **tables, line_updates=feed), f"{tmp_path}/out"
+    monkeypatch.setattr(features, "materialize", lambda t: stored.extend(t.columns) or store(t))
+    refreshed = feature_updates.refresh_features(spark_at_scale, folder, output, n_shards=4)
+    assert_matches_definition(refreshed, folder, "refresh_features")
+    assert "item_price" in stored and "rel_pfreq" not in stored
+
+    feature_updates.update_feature_tables(spark_at_scale, folder, output)
+    assert table_bytes(current_version(spark_at_scale, feature_tables.variant_root(output))) == 0
+
+
 def test_a_new_trading_day_shifts_the_frames_of_untouched_articles(spark, tmp_path):
     new_line = made_up.line(9_000, order_date=made_up.OPENING_DAY + timedelta(50), user_id=9_000)
     tables = made_up.awkward_tables() | {"line_updates": [made_up.message(1, 0, new_line)]}
