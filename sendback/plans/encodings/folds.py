@@ -13,20 +13,21 @@ from sendback.models.feature_sets import (
     without_nulls,
 )
 from sendback.operators.cleaning import stack
-from sendback.operators.encoding import Encoding, mean_of_folds, scores_of_fold
+from sendback.operators.encoding import Encoding, LevelScores, mean_of_folds, scores_of_fold
 from sendback.operators.metrics import evaluate
 from sendback.operators.splitting import (
     HOLDOUT_SEED,
     N_FOLDS,
     SEED,
     TEST_SHARE,
+    fold_column,
     is_held_out,
     with_folds,
 )
 from sendback.plans.features.model_tables import feature_rows, write_model_tables
 from sendback.plans.lines import read_known, read_pool
 from sendback.shop import LABEL, LINE_ID, POOL_KEY
-from sendback.sources.scratch import scratch_path
+from sendback.sources.scratch import as_parquet, scratch_path
 from sendback.sources.tables import Source
 
 
@@ -107,11 +108,18 @@ def design_matrix(
 ) -> DataFrame:
     """Turn the stored model tables into the complete numeric features of the final models.
 
-    Categories carry their ``blended_woe`` scores and other missing values become -1.
+    Categories carry their ``blended_woe`` scores and other missing values become -1. The scores
+    are joined along with the features and stored beside them, which spares the lines a shuffle by
+    customer and another by article.
     """
-    tables = write_model_tables(feature_rows(spark, source), scratch_path(spark, "features"))
-    pool, features = stack(tables.known, tables.unknown), FINAL_FEATURES
-    scored = _with_blended_scores(pool, features.encoding, n_folds, seed)
+    source, features = as_parquet(spark, source), FINAL_FEATURES
+    pool = read_pool(spark, source)
+    fold = fold_column(pool, n_folds, seed)
+    scores = _blended_scores(pool.withColumn("fold", fold), features.encoding, n_folds)
+    rows = feature_rows(spark, source, extra=scores.lookups(pool))
+    exact = list(features.encoding.score_columns.values())
+    reloaded = stack(*write_model_tables(rows, scratch_path(spark, "features"), exact=exact))
+    scored = scores.complete(reloaded.withColumn("fold", fold), counted=is_known())
     design = without_nulls(scored, features.columns, features.encoding)
     return design.select(*POOL_KEY, LABEL, "fold", *features.columns)
 
@@ -163,5 +171,8 @@ def _with_fold_scores(known: DataFrame, encoding: Encoding, n_folds: int, seed:
 
 def _with_blended_scores(pool: DataFrame, encoding: Encoding, n_folds: int, seed: int) -> DataFrame:
     dealt = with_folds(pool, n_folds, seed)
-    scores = encoding.fit_by_fold(dealt.where(is_known()), n_folds).blended()
-    return scores.transform(dealt, counted=is_known())
+    return _blended_scores(dealt, encoding, n_folds).transform(dealt, counted=is_known())
+
+
+def _blended_scores(dealt: DataFrame, encoding: Encoding, n_folds: int) -> LevelScores:
+    return encoding.fit_by_fold(dealt.where(is_known()), n_folds).blended()
