@@ -1,18 +1,21 @@
 """Choose the number of boosted trees by the loss on validation lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import replace
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from sendback.models.ensemble import Ensemble
+from sendback.models.binned_trees import grow_boosted
+from sendback.models.ensemble import Ensemble, lines_to_bin
 from sendback.models.settings import BoostedSettings
 from sendback.operators.splitting import SEED
 
 PATIENCE = 25
 
-# A fit cannot be continued, so each new one looks this many times as far ahead as the last.
+# MLlib cannot continue a fit, so each new one looks this many times as far ahead as the last.
 _LOOK_AHEAD_FACTOR = 3
 
 
@@ -37,14 +40,39 @@ def grow_until_stalled(
     ``validates`` marks the lines of a ``training_table`` that are rated and not learned from. MLlib
     itself stops at the first tree that does not help. As that can be bad luck, longer fits follow
     until the best count lies far enough from the end. Of equally good counts the lowest wins.
+    One of the ``binned_fits`` is continued instead, so that no tree is grown twice.
     """
-    train, valid = lines.where(~validates), lines.where(validates)
-    grown, ahead = Ensemble.fit(lines, columns, settings, seed, stop_on=validates), patience
-    while True:
-        losses = grown.staged_losses(valid)
-        best = losses.index(min(losses)) + 1
-        if len(losses) >= min(best + patience, settings.trees):
-            return Growth(grown.cut(best), grown.staged_losses(train), losses)
-        ahead *= _LOOK_AHEAD_FACTOR
-        longer = replace(settings, trees=min(best + ahead, settings.trees))
-        grown = Ensemble.fit(train, columns, longer, seed)
+    train, valid, ahead = lines.where(~validates), lines.where(validates), patience
+    with _growing(lines, validates, columns, settings, seed) as (grown, grow_to):
+        while True:
+            losses = grown.staged_losses(valid)
+            best = losses.index(min(losses)) + 1
+            if len(losses) >= min(best + patience, settings.trees):
+                return Growth(grown.cut(best), grown.staged_losses(train), losses)
+            ahead *= _LOOK_AHEAD_FACTOR
+            grown = grow_to(min(best + ahead, settings.trees))
+
+
+@contextmanager
+def _growing(
+    lines: DataFrame,
+    validates: Column,
+    columns: Sequence[str],
+    settings: BoostedSettings,
+    seed: int,
+) -> Iterator[tuple[Ensemble, Callable[[int], Ensemble]]]:
+    """Give the first few trees, and a function that returns any greater number of them."""
+    train, trees = lines.where(~validates), []
+
+    def refit(n_trees: int) -> Ensemble:
+        return Ensemble.fit(train, columns, replace(settings, trees=n_trees), seed)
+
+    def extend(n_trees: int) -> Ensemble:
+        trees.extend(islice(further, n_trees - len(trees)))
+        return Ensemble.of_trees(lines.sparkSession, columns, settings, trees)
+
+    if n_rows := lines_to_bin(train):
+        with closing(grow_boosted(train, columns, n_rows, settings, seed)) as further:
+            yield extend(1), extend
+    else:
+        yield Ensemble.fit(lines, columns, settings, seed, stop_on=validates), refit
