@@ -1,5 +1,6 @@
 """The jobs that store feature tables inherit the single shuffle, with or without scores."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from sendback.plans.features import feature_tables, model_tables
@@ -18,3 +19,10 @@ def test_customer_and_article_scores_share_the_shuffle(
     assert wide_shuffles(rows, capsys) == 1
     expected = feature_tables.publish_feature_tables(spark, folder, encoding=large).full
     assert_same_table(rows.toArrow(), expected.toArrow())
+
+
+def test_the_full_and_the_model_tables_are_packed_tightly(spark, awkward, tmp_path):
+    feature_tables.build_features(spark, awkward, str(tmp_path))
+    for table in ("full", "model_tables"):
+        footers = map(pq.read_metadata, tmp_path.glob(f"**/{table}/known=*/part-*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
