@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from sendback.models import binned_trees, ensemble, histograms
+from sendback.models.binned_ensemble import BinnedEnsemble
 from sendback.models.ensemble import Ensemble, binned_fits, split_counts, training_table
 from sendback.models.settings import BoostedSettings, ForestSettings
 from tests.comparing import pairwise_auc
@@ -78,6 +79,19 @@ def test_a_fit_generalises_and_reloads_exactly(spark, table, settings, tmp_path)
     assert sum(counts.values()) == sum(tree.numNodes // 2 for tree in fitted.model.trees)
 
 
+@pytest.mark.parametrize("settings", SMALL_MODELS, ids=["gini", "entropy", "boosted"])
+def test_batches_are_scored_as_mllib_scores_their_lines(spark, table, settings):
+    grown = BinnedEnsemble.fit(table, COLUMNS, 6_000, settings, seed=1)
+    wrapped = Ensemble.of_trees(spark, COLUMNS, settings, grown.trees)
+    if isinstance(settings, BoostedSettings):
+        grown, wrapped = grown.cut(2), wrapped.cut(2)
+    feature, last_bin = grown.trees[0].splits[histograms.ROOT]
+    name, edge = COLUMNS[feature], float(grown.trees[0].edges[feature][last_bin])
+    on_the_edge = F.when(F.col("order_item_id") < 500, edge).otherwise(F.col(name))
+    lines = table.withColumn(name, on_the_edge).orderBy("order_item_id")
+    assert probabilities(grown, lines) == pytest.approx(probabilities(wrapped, lines), abs=1e-15)
+
+
 def test_entropy_leaves_hold_the_return_rate_of_all_their_lines(table):
     fitted = fit_binned(table, replace(SMALL_MODELS[1], row_share=0.3))
     placed = fitted.model.setLeafCol("leaves").transform(vectors(table)).collect()
