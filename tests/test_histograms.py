@@ -7,7 +7,7 @@ import pytest
 
 from sendback.models import binned_trees, histograms
 from sendback.models.ensemble import training_table
-from sendback.models.settings import BoostedSettings
+from sendback.models.settings import BoostedSettings, ForestSettings
 from tests.test_models import COLUMNS, planted_lines
 
 SIZES = [32, 2, 1, 3, 2, 17, 2, 5]
@@ -40,6 +40,18 @@ def test_boosting_sums_up_one_of_two_siblings(table, monkeypatch):
     assert sum(tree.nodes[leaf].n_lines for leaf in tree.leaves()) == 6_000
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_counting_in_pairs_grows_the_same_forest(table, criterion, monkeypatch):
+    settings = ForestSettings(trees=4, depth=4, row_share=0.7, criterion=criterion)
+    with monkeypatch.context() as patch:
+        patch.setattr(binned_trees, "_target_sums", None)
+        paired = binned_trees.grow_forest(table, COLUMNS, 6_000, settings, seed=1)
+    monkeypatch.setattr(binned_trees, "_MAX_PAIRED_BINS", 0)
+    monkeypatch.setattr(binned_trees, "_BINS_PER_PASS", 500)
+    single = binned_trees.grow_forest(table, COLUMNS, 6_000, settings, seed=1)
+    assert [(t.splits, t.nodes) for t in paired] == [(t.splits, t.nodes) for t in single]
+
+
 @pytest.mark.parametrize("n_bins", [32, 256, 600])
 def test_bundled_features_keep_their_own_counts(block, n_bins):
     bundles = histograms.Bundles(EDGES, n_bins)
