@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from sendback.models import binned_trees, ensemble, histograms
+from sendback.models import binned_trees, elimination, ensemble, histograms
 from sendback.models.binned_ensemble import BinnedEnsemble
 from sendback.models.ensemble import Ensemble, binned_fits, split_counts, training_table
 from sendback.models.settings import BoostedSettings, ForestSettings
@@ -90,6 +90,20 @@ def test_batches_are_scored_as_mllib_scores_their_lines(spark, table, settings):
     on_the_edge = F.when(F.col("order_item_id") < 500, edge).otherwise(F.col(name))
     lines = table.withColumn(name, on_the_edge).orderBy("order_item_id")
     assert probabilities(grown, lines) == pytest.approx(probabilities(wrapped, lines), abs=1e-15)
+    assert grown.importances() == pytest.approx(wrapped.importances(), abs=1e-12)
+
+
+def test_an_elimination_bins_its_lines_once_for_all_removals(table, monkeypatch):
+    binned, to_blocks = [], binned_trees.to_blocks
+    monkeypatch.setattr(
+        binned_trees, "to_blocks", lambda *args: binned.append(args[2]) or to_blocks(*args)
+    )
+    settings = ForestSettings(trees=3, depth=2, row_share=0.7)
+    with binned_fits():
+        steps = elimination.eliminate(table, COLUMNS, settings, n_folds=2)
+        assert sum(binned) == 3 * 6_000
+        monkeypatch.setattr(elimination, "lines_to_bin", lambda _: None)
+        assert steps == elimination.eliminate(table, COLUMNS, settings, n_folds=2)
 
 
 def test_entropy_leaves_hold_the_return_rate_of_all_their_lines(table):
